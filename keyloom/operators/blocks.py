@@ -117,14 +117,17 @@ def _attach(rows: DataFrame, cuts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _find_blocks(rows: DataFrame, order: Sequence[Sort], most_cuts: int) -> DataFrame:
-    """Count the cut points before each row by binary search, one projection per step."""
+    """Count the cut points before each row by a binary search that stays in generated code."""
     rows = rows.withColumn(BLOCK, F.lit(0))
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col(BLOCK) + 2**bit
         beyond = F.lit(False)
         for sort in reversed(order):
-            cut = F.get(_cuts_of(sort), further - 1)
+            cut = F.get(_cuts_of(sort), F.col(BLOCK) + (2**bit - 1))
             beyond = sort.comes_after(cut) | (F.col(sort.column).eqNullSafe(cut) & beyond)
         exists = F.col(CUT_KEY).isNotNull() & (further <= F.array_size(_cuts_of(order[0])))
-        rows = rows.withColumn(BLOCK, F.when(exists & beyond, further).otherwise(F.col(BLOCK)))
+        step = F.when(exists & beyond, further).otherwise(F.col(BLOCK))
+        # The optimizer would inline a plain column into each of its uses in the next step, which
+        # is exponential in the number of steps. It cannot see through a generator.
+        rows = rows.withColumn(BLOCK, F.explode(F.array(step)))
     return rows.drop(*[_cuts_of(sort) for sort in order])
