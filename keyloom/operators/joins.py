@@ -1,4 +1,4 @@
-"""An equi-join whose hot keys adaptive execution is always free to split."""
+"""Equi-joins shaped so that Spark can split their hot keys, or spare a large side its shuffle."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from keyloom.functions.tokens import token
 
 _TOKEN = "_join_token"
+# Below this ratio of sizes, sparing the larger side its shuffle is not worth a second scan.
+_MUCH_LARGER = 16
 
 
 def splittable_join(
@@ -26,3 +28,23 @@ def splittable_join(
     many = many.withColumn(_TOKEN, token(*like_few))
     few = few.withColumn(_TOKEN, token(*on))
     return many.join(few, [_TOKEN, *on], how).drop(_TOKEN)
+
+
+def full_join(stored: DataFrame, changes: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A full outer join that does not shuffle ``stored`` if ``changes`` is small.
+
+    Spark cannot broadcast either side of a full join. If its own estimate puts ``changes`` within
+    its broadcast threshold, the join is therefore written as a left join plus the unmatched changes.
+    """
+    on = list(on)
+    size = _estimated_bytes(changes)
+    threshold = stored.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if size > threshold or size * _MUCH_LARGER >= _estimated_bytes(stored):
+        return stored.join(changes, on, "full")
+    matched = stored.select(*on).join(changes, on, "left_semi")
+    unmatched = changes.join(matched, on, "left_anti")
+    return stored.join(changes, on, "left").unionByName(unmatched, allowMissingColumns=True)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

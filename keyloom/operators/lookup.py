@@ -121,9 +121,8 @@ def lookup_as_of(
 
     together = stored.unionByName(probes, allowMissingColumns=True)
     series = Series.of(together, list(values), ["_at", "_is_probe", "_tie"])
-    if once_by:
-        series = series.distinct()
-    found = series.filled_forward(into, "_stored").to_df().where("_is_probe")
+    series = series.filled_forward(into, "_stored").where(F.col("_is_probe"))
+    found = (series.distinct() if once_by else series).to_df()
     return (found if how == "left" else found.where(F.isnotnull(into))).select("_input.*", into)
 
 

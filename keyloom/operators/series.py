@@ -68,6 +68,10 @@ class Series:
         """The rows, with the columns added so far."""
         return self.rows.drop(CUT_KEY, BLOCK)
 
+    def where(self, condition: Column) -> Series:
+        """Keep the rows that meet ``condition``, in the same blocks."""
+        return replace(self, rows=self.rows.where(condition))
+
     def distinct(self) -> Series:
         """Keep one row of those that are equal in ``by`` and ``order``."""
         place = F.struct(*[sort.column for sort in self.order])

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.columns import ColumnOrName, as_column, is_finite
 from keyloom.operators.joins import splittable_join
-from keyloom.session import materialize
 
 # Grouping columns travel as one struct, in which null equals null in a join.
 _GROUP = "_group"
-_PROBES_PER_PASS = 48
+# A group of r samples gets this many points times the root of r. The rank error then has a standard
+# deviation of at most 0.00025, which more points than its square are never needed for.
+_POINTS_PER_ROOT = 2000
+_SKETCH_ACCURACY = 5000
 
 
 def roll_up(
@@ -47,102 +49,55 @@ def roll_up(
 def pooled_quantiles(
     summaries: DataFrame,
     by: Sequence[str],
+    summary_id: str,
     n: ColumnOrName,
     quantiles: Mapping[float, ColumnOrName],
     wanted: Sequence[float],
-    tolerance: float = 0.001,
 ) -> DataFrame:
-    """Quantiles of each group's pooled samples: ``level``, ``n`` and ``value``.
+    """Approximate quantiles of each group's pooled samples: ``level``, ``n`` and ``value``.
 
-    Each row gives the size ``n`` of a sample and its ``quantiles`` by level, from 0 to 1. Values are
-    taken as spread evenly between those knots. Rows whose knots are not finite and ascending are
-    left out. A result's rank is within ``tolerance`` of its level, also where many values are equal.
+    Each row gives the size ``n`` of a sample and its ``quantiles`` by level, from 0 to 1. Values
+    are taken as spread evenly between those knots. Rows whose knots are not finite and ascending
+    are left out. A result's rank is within 0.002 of its level, also where many values are equal.
 
-    Each pass measures the pooled distribution at some of the knots inside a bracket and keeps the
-    part that holds the answer. Passes are sums, so a group's rows are never gathered in one place.
+    Every sample is redrawn as evenly spaced points that all stand for equally many values, and the
+    points go into a mergeable sketch. The spacing starts at an offset hashed from ``summary_id``, so
+    that the rounding errors of the samples, at most one point each, cancel instead of adding up.
     """
     levels = sorted(quantiles)
-    if (levels[0], levels[-1]) != (0, 1) or not all(0 < level < 1 for level in wanted):
-        raise ValueError("Summaries need quantiles at 0 and 1, and wanted levels lie between them")
+    if (levels[0], levels[-1]) != (0, 1):
+        raise ValueError("Summaries need quantiles at the levels 0 and 1")
     knots = {level: f"_knot_{place}" for place, level in enumerate(levels)}
-    samples = _usable_samples(summaries, by, n, {knots[k]: quantiles[k] for k in levels})
-    brackets = (
-        samples.groupBy(_GROUP)
-        .agg(F.sum("_size").alias("n"))
-        .withColumn("level", F.explode(F.lit(list(wanted))))
-        .withColumns({"_low": _probe(float("-inf"), 0.0), "_high": _probe(float("inf"), 1.0)})
-    )
-    level, low, high = F.col("level"), F.col("_low"), F.col("_high")
-    is_exact = high["below"] <= level
-    is_settled = is_exact | F.col("_no_knots") | (high["below"] - low["up_to"] <= tolerance)
-    settled = None
-    while True:
-        brackets = materialize(_narrow(samples, brackets, knots), "brackets")
-        done = brackets.where(is_settled)
-        settled = done if settled is None else settled.union(done)
-        brackets = brackets.where(~is_settled).drop("_no_knots")
-        if brackets.isEmpty():
-            break
-
-    part = (level - low["up_to"]) / (high["below"] - low["up_to"])
-    value = F.when(is_exact, high["at"]).otherwise(low["at"] + part * (high["at"] - low["at"]))
-    return settled.select(f"{_GROUP}.*", "level", "n", value.alias("value"))
-
-
-def _usable_samples(
-    summaries: DataFrame, by: Sequence[str], n: ColumnOrName, knots: Mapping[str, ColumnOrName]
-) -> DataFrame:
+    usable = F.col("_size") > 0
+    for lower, upper in pairwise(knots.values()):
+        usable &= is_finite(lower) & is_finite(upper) & (F.col(lower) <= F.col(upper))
     samples = summaries.select(
         F.struct(*by).alias(_GROUP),
         as_column(n).alias("_size"),
-        *[as_column(value).cast("double").alias(name) for name, value in knots.items()],
-    )
-    usable = F.col("_size") > 0
-    for lower, upper in pairwise(knots):
-        usable &= is_finite(lower) & is_finite(upper) & (F.col(lower) <= F.col(upper))
-    return materialize(samples.where(usable), "samples")
-
-
-def _probe(at: float, share: float) -> Column:
-    return F.struct(F.lit(at).alias("at"), F.lit(share).alias("below"), F.lit(share).alias("up_to"))
-
-
-def _narrow(samples: DataFrame, brackets: DataFrame, knots: Mapping[float, str]) -> DataFrame:
-    """Shrink each bracket to two neighbouring probes, or note that no knot is left inside it."""
-    bracket = brackets.columns
-    spread = [place / _PROBES_PER_PASS for place in range(_PROBES_PER_PASS + 1)]
-    inside = (F.col("at") > F.col("_low.at")) & (F.col("at") < F.col("_high.at"))
-    chosen = F.percentile_approx(F.when(inside, F.col("at")), spread, 10 * _PROBES_PER_PASS)
-    probes = (
-        splittable_join(samples, brackets, [_GROUP])
-        .withColumn("at", F.explode(F.array(*knots.values())))
-        .groupBy(*bracket)
-        .agg(F.array_distinct(chosen).alias("_probes"))
-    )
-    below, up_to = (F.sum(F.col("_size") * share) / F.col("n") for share in _shares(knots))
-    probe = F.struct("at", "below", "up_to")
-    reaches = F.col("up_to") >= F.col("level")
-    return (
-        splittable_join(samples, probes, [_GROUP])
-        .withColumn("at", F.explode_outer("_probes"))
-        .groupBy(*bracket, "at")
-        .agg(below.alias("below"), up_to.alias("up_to"))
-        .groupBy(_GROUP, "n", "level")
-        .agg(
-            F.max(F.when(~reaches, probe).otherwise(F.col("_low"))).alias("_low"),
-            F.min(F.when(reaches, probe).otherwise(F.col("_high"))).alias("_high"),
-            (F.count("at") == 0).alias("_no_knots"),
-        )
+        (F.shiftrightunsigned(F.xxhash64(summary_id), 32) / 2**32).alias("_offset"),
+        *[as_column(quantiles[level]).cast("double").alias(name) for level, name in knots.items()],
+    ).where(usable)
+
+    n_points = F.least(F.sqrt(F.count("*")) * _POINTS_PER_ROOT, F.lit(_POINTS_PER_ROOT**2))
+    groups = samples.groupBy(_GROUP).agg(F.sum("_size").alias("n"), n_points.alias("_n_points"))
+    share = F.col("_n_points") * F.col("_size") / F.col("n")
+    points = (
+        splittable_join(samples, groups, [_GROUP], "left")
+        .withColumn("_point", F.explode(F.sequence(F.lit(0), F.floor(share).cast("int"))))
+        .withColumn("_level", (F.col("_point") + F.col("_offset")) / share)
+        .where(F.col("_level") < 1)
+        .select(f"{_GROUP}.*", "n", _value_at(F.col("_level"), knots).alias("value"))
     )
+    values = F.percentile_approx("value", list(wanted), _SKETCH_ACCURACY).alias("value")
+    sketched = points.groupBy(*by).agg(F.max("n").alias("n"), values)
+    answers = F.inline(F.arrays_zip(F.lit(list(wanted)).alias("level"), "value"))
+    return sketched.select(*by, "n", answers).select(*by, "level", "n", "value")
 
 
-def _shares(knots: Mapping[float, str]) -> tuple[Column, Column]:
-    """The shares of a sample's values below the column ``at``, and at or below it."""
-    at = F.col("at")
-    lowest, highest = F.col(knots[0]), F.col(knots[1])
-    below, up_to = F.when(at <= lowest, 0.0), F.when(at < lowest, 0.0)
+def _value_at(level: Column, knots: Mapping[float, str]) -> Column:
+    """A sample's quantile at ``level``, by interpolation between its knots."""
+    pieces = []
     for (start, lower), (end, upper) in pairwise(knots.items()):
-        lower, upper = F.col(lower), F.col(upper)
-        share = start + (end - start) * F.try_divide(at - lower, upper - lower)
-        below, up_to = below.when(at <= upper, share), up_to.when(at < upper, share)
-    return below.when(at > highest, 1.0), up_to.when(at >= highest, 1.0)
+        rise = (F.col(upper) - F.col(lower)) * ((level - start) / (end - start))
+        pieces.append(F.when(level < end, F.col(lower) + rise))
+    return F.coalesce(*pieces)

@@ -51,6 +51,7 @@ def number_sessions(
 
     Rows with the same ``event_id`` are copies, and ``time`` is never null.
     """
-    series = Series.of(events, by, [time, event_id]).distinct().shifted(time, {"_before": -1})
+    series = Series.of(events, by, [time, event_id]).shifted(time, {"_before": -1})
     continues = (F.col(time) - F.col("_before") <= F.lit(gap)).eqNullSafe(True)
-    return series.running_sum("session_no", (~continues).cast("long")).to_df().drop("_before")
+    numbered = series.running_sum("session_no", (~continues).cast("long"))
+    return numbered.distinct().to_df().drop("_before")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.columns import or_zero, quoted
 from keyloom.functions.nested import comparable_sql
+from keyloom.operators.joins import full_join
 from keyloom.operators.lookup import lookup
 from keyloom.table import KeyedTable
 
@@ -133,7 +134,8 @@ def merge_rows(rows: DataFrame, rule: Mapping[str, str]) -> DataFrame:
 
 def with_changes(table: KeyedTable, changes: DataFrame, how: str = "full") -> DataFrame:
     """Join the stored rows to ``changes``, which has one row per key, and mark them ``STORED``."""
-    return table.rows.withColumn(STORED, F.lit(True)).join(changes, list(table.key.columns), how)
+    stored, key = table.rows.withColumn(STORED, F.lit(True)), list(table.key.columns)
+    return full_join(stored, changes, key) if how == "full" else stored.join(changes, key, how)
 
 
 def overwrite(table: KeyedTable, joined: DataFrame, values: Mapping[str, Column]) -> DataFrame:

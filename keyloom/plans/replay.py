@@ -107,7 +107,11 @@ class LogFormat:
 
 
 def replay(
-    target: StoredTable, log: DataFrame, log_format: LogFormat, stored_ts: str | None = None
+    target: StoredTable,
+    log: DataFrame,
+    log_format: LogFormat,
+    stored_ts: str | None = None,
+    rewrite: bool = True,
 ) -> StoredTable:
     """Merge a statement log into ``target``, which keeps versions from then on.
 
@@ -116,11 +120,15 @@ def replay(
 
     Args:
         stored_ts: The column with the stored rows' write time, if the table has no versions yet.
+        rewrite: Without it, a table that has versions already is only appended to. That suits a
+            small log, and leaves the merging to readers until the table is consolidated.
     """
     versions = target.versions(stored_ts)
     screened = log_format.screen(log, target.key)
-    merged = versions.merged(log_format.entries(screened.accepted, versions))
-    return target.replace(merged.entries.rows, screened)
+    entries = log_format.entries(screened.accepted, versions)
+    if target.is_versioned and not rewrite:
+        return target.merging_by(versions.merge_rule).append(entries, screened)
+    return target.replace(versions.merged(entries).entries.rows, screened)
 
 
 def purge(target: StoredTable, as_of: Instant, settled_before: Instant) -> StoredTable:

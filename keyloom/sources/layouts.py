@@ -76,12 +76,10 @@ class Layout:
     def _arrange(self, rows: DataFrame, key: Key) -> DataFrame:
         if self.grouping == "none":
             return rows
-        if self.grouping == "folder":
-            # A rebalance splits the folders that are too large for one task.
-            gathered = rows.hint("rebalance", self.folder_column)
-            return gathered.sortWithinPartitions(self.folder_column, *key.columns)
         order: list[Column] = [F.col(name) for name in key.columns]
-        if self.grouping == "bucket":
+        if self.grouping == "folder":
+            order.insert(0, F.col(self.folder_column))
+        elif self.grouping == "bucket":
             order.insert(0, F.pmod(F.hash(*key.partition), F.lit(self.n_buckets)))
         if not self.file_rows:
             return rows.repartitionByRange(*order).sortWithinPartitions(*order)

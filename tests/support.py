@@ -2,22 +2,56 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
+from keyloom import StoredTable
+from keyloom.session import small_frame
 
-def rows_of(frame: DataFrame) -> list[tuple]:
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of positional rows."""
+    names = StructType.fromDDL(schema).names
+    return small_frame(spark, [dict(zip(names, row)) for row in rows], schema)
+
+
+def on_disk(rows: DataFrame, folder: Path) -> DataFrame:
+    """The same rows, read from Parquet files."""
+    rows.write.parquet(str(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
+
+
+@contextmanager
+def stop_before_publishing(name: str, after: int = 0) -> Iterator[None]:
+    """Make the job in the block die once it has saved the named table ``after`` times."""
+    publish, n_saves = StoredTable.publish, itertools.count()
+
+    def failing(table: StoredTable, **changes: Any) -> StoredTable:
+        if table.name == name and changes.get("folders") and next(n_saves) >= after:
+            raise OSError("stopped for the test")
+        return publish(table, **changes)
+
+    with mock.patch.object(StoredTable, "publish", failing):
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as plain tuples, in a repeatable order."""
-    return sorted((plain(row) for row in frame.collect()), key=_exact_parts)
+    return sorted((plain(row) for row in result.collect()), key=_exact_parts)
 
 
 def plain(value: Any) -> Any:
@@ -27,9 +61,9 @@ def plain(value: Any) -> Any:
     return list(map(plain, value)) if isinstance(value, list) else value
 
 
-def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:
-    """The frame holds exactly the expected rows, in any order."""
-    _assert_same(rows_of(frame), expected)
+def assert_rows(result: DataFrame, expected: list[tuple]) -> None:
+    """The result holds exactly the expected rows, in any order."""
+    _assert_same(rows_of(result), expected)
 
 
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -41,12 +75,12 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """The frame has the columns, types and rows that DuckDB gives for ``sql``."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    """The result has the columns, types and rows that DuckDB gives for ``sql``."""
     expected = pa.table(duckdb_over(data_dir).sql(sql).arrow())
     types = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
-    assert frame.schema.simpleString() == types.simpleString()
-    _assert_same(_arrow_rows(frame.toArrow()), _arrow_rows(expected))
+    assert result.schema.simpleString() == types.simpleString()
+    _assert_same(_arrow_rows(result.toArrow()), _arrow_rows(expected))
 
 
 @contextmanager
@@ -65,15 +99,15 @@ def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-def final_plan(frame: DataFrame) -> str:
-    """The physical plan that Spark ends up running for the frame."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def final_plan(result: DataFrame) -> str:
+    """The physical plan that Spark ends up running for the result."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def n_shuffles(frame: DataFrame) -> int:
+def n_shuffles(result: DataFrame) -> int:
     """The number of shuffles in the final plan."""
-    return len(re.findall(r"\bExchange ", final_plan(frame)))
+    return len(re.findall(r"\bExchange ", final_plan(result)))
 
 
 def _arrow_rows(table: pa.Table) -> list[tuple]:
