@@ -98,7 +98,8 @@ def _spans(warehouse: Warehouse, options: Options) -> Outcome:
 def _lookup(warehouse: Warehouse, options: Options) -> Outcome:
     """Look the rows of a dataset up in a table."""
     table = warehouse.scan(options.table).select(*options.select)
-    return lookup(_input(warehouse, options), table, on=options.on, key=options.key, how=options.how)
+    rows = _input(warehouse, options)
+    return lookup(rows, table, on=options.on, key=options.key, how=options.how)
 
 
 def _coscan(warehouse: Warehouse, options: Options) -> Outcome:
@@ -145,7 +146,8 @@ def _migrate(warehouse: Warehouse, options: Options) -> Outcome:
 def _export(warehouse: Warehouse, options: Options) -> Outcome:
     """Export tables in shards that keep each partition key whole."""
     tables = [warehouse.scan(name) for name in options.tables]
-    return export_tables(tables, options.folder, ShardBounds(options.max_keys, options.max_mb)).tables
+    bounds = ShardBounds(options.max_keys, options.max_mb)
+    return export_tables(tables, options.folder, bounds).tables
 
 
 def _tracker(warehouse: Warehouse, options: Options) -> Outcome:
@@ -187,7 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     select = {"nargs": "+", "default": (), "help": "the table's columns or SQL expressions to keep"}
     columns = {"nargs": "+", "help": "the columns to write, the key included"}
     order = {"help": "the column whose greatest value wins among rows for one key"}
-    as_of = {"type": datetime.fromisoformat, "help": "the time at which to judge expiry"}
+    as_of = {"type": datetime.fromisoformat, "help": "hide the values that expire by this time"}
 
     for option in (add(_attach, "table", "path"), add(_create, "table", "schema")):
         option("--key", required=True, **key)

@@ -12,7 +12,7 @@ from keyloom.table import KeyedTable
 
 GLITCHES = ("dropout", "spike")
 
-_NEIGHBOURS = {"_before_2": -2, "_before": -1, "_after": 1, "_after_2": 2}
+_NEIGHBOURS = {-3: "_before_3", -2: "_before_2", -1: "_before_1", 1: "_after_1", 2: "_after_2"}
 # All distances are between values of ln(1 + count).
 _DOUBLING = math.log(2)
 _USUAL_STEPS = 4
@@ -33,36 +33,22 @@ def flag_anomalies(table: KeyedTable, value: str) -> DataFrame:
     * ``unconfirmed``: the count leapt at the last point, and only the next one can tell why.
     """
     counts = table.where(F.col(value) >= 0).rows.select(*table.key.columns, value)
-    series = Series.of_spans(KeyedTable(counts, table.key)).shifted(value, _NEIGHBOURS)
-    count, before, after = F.col(value), F.col("_before"), F.col("_after")
+    series = Series.of_spans(KeyedTable(counts, table.key))
+    series = series.shifted(value, {name: offset for offset, name in _NEIGHBOURS.items()})
+    count, before = F.col(value), _neighbour(-1)
     step = F.when(before.isNotNull(), F.least(_distance(count, before), F.lit(_DOUBLING)))
-    rows = series.mean("_usual_step", step).to_df()
-
-    # A first or last point has neighbours on one side only. They can show that a count is too high
-    # for what follows or too low for what came before; anything else may be growth.
-    around = F.sort_array(F.array_compact(F.array(count, *_NEIGHBOURS)))
-    lower, upper = F.get(around, 1), F.get(around, F.size(around) - 2)
-    lower, upper = (F.when(F.size(around) == 5, around[2]).otherwise(end) for end in (lower, upper))
-    in_line = (
-        F.when(before.isNull(), F.least(count, F.greatest(after, "_after_2")))
-        .when(after.isNull(), F.greatest(count, F.least(before, "_before_2")))
-        .otherwise(F.least(F.greatest(count, lower), upper))
-    )
-    rows = rows.withColumns(
-        {
-            "_in_line": in_line,
-            "_high_mark": F.greatest(before, "_before_2"),
-            "_low_mark": F.when(_score(before, F.col("_before_2")) <= 1, before),
-        }
-    )
-
-    is_glitch = _score(count, F.col("_in_line")) > 1
-    leapt = (count > F.col("_high_mark")) & (_score(count, F.col("_high_mark")) > 1)
-    expected = F.when(is_glitch, F.col("_in_line")).when(leapt, F.col("_high_mark")).otherwise(before)
+    rows = series.mean("_usual_step", step).to_df().withColumn("_in_line", _in_line(count))
+
+    # Two dropouts in a row can be recognised, so a leap has to clear the three points before it.
+    in_line, high_mark = F.col("_in_line"), F.greatest(before, _neighbour(-2), _neighbour(-3))
+    is_glitch = _score(count, in_line) > 1
+    leapt = (count > high_mark) & (_score(count, high_mark) > 1)
+    fell = (count < before) & (_score(before, _neighbour(-2)) <= 1)
+    expected = F.when(is_glitch, in_line).when(leapt, high_mark).otherwise(before)
     verdict = (
-        F.when(is_glitch, F.when(count < F.col("_in_line"), "dropout").otherwise("spike"))
-        .when(leapt, F.when(after.isNull(), "unconfirmed").otherwise("burst"))
-        .when(count < F.col("_low_mark"), "moderation")
+        F.when(is_glitch, F.when(count < in_line, "dropout").otherwise("spike"))
+        .when(leapt, F.when(_neighbour(1).isNull(), "unconfirmed").otherwise("burst"))
+        .when(fell, "moderation")
     )
     flagged = rows.withColumns({"expected": expected, "verdict": verdict})
     return flagged.where(F.isnotnull("verdict")).select(
@@ -74,6 +60,26 @@ def flag_anomalies(table: KeyedTable, value: str) -> DataFrame:
     )
 
 
+def _neighbour(offset: int) -> Column:
+    return F.col(_NEIGHBOURS[offset])
+
+
+def _in_line(count: Column) -> Column:
+    """The median of a point and two on either side, which in a rising series is the point itself.
+
+    A first or last point can only be shown to be too high for what follows, or too low for what
+    came before. Anything else may be growth.
+    """
+    before, after = [_neighbour(-1), _neighbour(-2)], [_neighbour(1), _neighbour(2)]
+    lows, highs = [F.least(*before), F.least(*after)], [F.greatest(*before), F.greatest(*after)]
+    middle_two = F.greatest(*lows), F.least(*highs)
+    return (
+        F.when(before[0].isNull(), F.least(count, highs[1]))
+        .when(after[0].isNull(), F.greatest(count, lows[0]))
+        .otherwise(F.least(F.greatest(count, F.least(*middle_two)), F.greatest(*middle_two)))
+    )
+
+
 def _distance(count: Column, other: Column) -> Column:
     return F.abs(F.log1p(count) - F.log1p(other))
 

@@ -48,38 +48,76 @@ class Sort:
         return F.coalesce(high > low, high.isNotNull())
 
 
-def assign_blocks(
+@dataclass(frozen=True, eq=False)
+class Cuts:
+    """Where the oversized keys are cut: ``points`` has a row for each, with sorted arrays."""
+
+    points: DataFrame
+    by: Sequence[str]
+    order: Sequence[Sort]
+    most_per_key: int
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``CUT_KEY`` and ``BLOCK`` to ``rows``.
+
+        Within a key, every row of a block sorts before every row of the next one. Rows that tie in
+        the order share a block.
+        """
+        rows = self._attach(rows).withColumn(BLOCK, F.lit(0))
+        for bit in reversed(range(self.most_per_key.bit_length())):
+            # The optimizer would inline a plain column into each of its uses in the next step,
+            # which is exponential in the number of steps. It cannot see through a generator.
+            rows = rows.withColumn(BLOCK, F.explode(F.array(self._search_step(2**bit))))
+        return rows.drop(*[_cuts_of(sort) for sort in self.order])
+
+    def _attach(self, rows: DataFrame) -> DataFrame:
+        """Give each row the cut points of its key. There are at most ``MAX_CUTS`` in all."""
+        if not self.by:
+            only_row = {name: self.points.select(name).scalar() for name in self.points.columns}
+            return rows.withColumns(only_row)
+        theirs = {name: f"_cut_by_{name}" for name in self.by}
+        same_key = [F.col(mine).eqNullSafe(F.col(other)) for mine, other in theirs.items()]
+        points = F.broadcast(self.points.withColumnsRenamed(theirs))
+        return rows.join(points, same_key, "left").drop(*theirs.values())
+
+    def _search_step(self, stride: int) -> Column:
+        """One step of a binary search: pass ``stride`` more cut points if the row is after them."""
+        block, is_after = F.col(BLOCK), F.lit(False)
+        for sort in reversed(self.order):
+            cut = F.get(_cuts_of(sort), block + (stride - 1))
+            is_after = sort.comes_after(cut) | (F.col(sort.column).eqNullSafe(cut) & is_after)
+        exists = block + stride <= F.array_size(_cuts_of(self.order[0]))
+        return F.when(F.isnotnull(CUT_KEY) & exists & is_after, block + stride).otherwise(block)
+
+
+def find_cuts(
     rows: DataFrame, by: Sequence[str], order: Sequence[Sort], block_rows: int | None = None
-) -> DataFrame | None:
-    """Add ``CUT_KEY`` and ``BLOCK`` to ``rows``, or return None if no key needs cutting.
-
-    Within a key, every row of a block sorts before every row of the next one. Rows that tie in
-    ``order`` share a block.
-    """
+) -> Cuts | None:
+    """Sample ``rows`` for keys with more than ``block_rows`` rows. None if there is no such key."""
     places = rows.select(*by, *[sort.column for sort in order])
     n_rows = places.count()
-    block_rows = max(block_rows or _block_rows(rows, n_rows), 2 * n_rows // MAX_CUTS)
+    block_rows = max(block_rows or _block_rows(rows, by, n_rows), 2 * n_rows // MAX_CUTS)
     if n_rows <= block_rows:
         return None
     sampled = _cut_points(places, by, order, block_rows)
-    cuts = sampled.toArrow()
-    if not cuts.num_rows:
+    found = sampled.toArrow()
+    if not found.num_rows:
         return None
-    fixed = rows.sparkSession.createDataFrame(
-        cuts.append_column(CUT_KEY, pa.array(range(cuts.num_rows), pa.int32())),
+    points = rows.sparkSession.createDataFrame(
+        found.append_column(CUT_KEY, pa.array(range(found.num_rows), pa.int32())),
         sampled.schema.toNullable().add(CUT_KEY, "integer"),
     )
-    most_cuts = pc.max(pc.list_value_length(cuts[_cuts_of(order[0])])).as_py()
-    return _find_blocks(_attach(rows, fixed, by), order, most_cuts)
+    return Cuts(points, by, order, pc.max(pc.list_value_length(found[_cuts_of(order[0])])).as_py())
 
 
-def _block_rows(rows: DataFrame, n_rows: int) -> int:
+def _block_rows(rows: DataFrame, by: Sequence[str], n_rows: int) -> int:
     spark = rows.sparkSession
     chosen = spark.conf.get(BLOCK_ROWS_SETTING, None)
     if chosen:
         return int(chosen)
     even_share = n_rows // (_BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    return min(max(even_share, _MIN_BLOCK_ROWS), _MAX_BLOCK_ROWS)
+    # A small key is not worth cutting, but a whole table is never left to one task.
+    return min(max(even_share, _MIN_BLOCK_ROWS if by else 1), _MAX_BLOCK_ROWS)
 
 
 def _cuts_of(sort: Sort) -> str:
@@ -103,31 +141,3 @@ def _cut_points(
         .where(F.size("_points") > 0)
         .select(*by, *[F.col("_points")[sort.column].alias(_cuts_of(sort)) for sort in order])
     )
-
-
-def _attach(rows: DataFrame, cuts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give each row the cut points of its key, of which there are at most ``MAX_CUTS`` in all."""
-    if not by:
-        arrays = {name: cuts.select(name).scalar() for name in cuts.columns}
-        return rows.withColumns({**arrays, CUT_KEY: F.lit(0)})
-    theirs = {name: f"_cut_by_{name}" for name in by}
-    same_key = [F.col(mine).eqNullSafe(F.col(other)) for mine, other in theirs.items()]
-    cuts = F.broadcast(cuts.withColumnsRenamed(theirs))
-    return rows.join(cuts, same_key, "left").drop(*theirs.values())
-
-
-def _find_blocks(rows: DataFrame, order: Sequence[Sort], most_cuts: int) -> DataFrame:
-    """Count the cut points before each row by a binary search that stays in generated code."""
-    rows = rows.withColumn(BLOCK, F.lit(0))
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col(BLOCK) + 2**bit
-        beyond = F.lit(False)
-        for sort in reversed(order):
-            cut = F.get(_cuts_of(sort), F.col(BLOCK) + (2**bit - 1))
-            beyond = sort.comes_after(cut) | (F.col(sort.column).eqNullSafe(cut) & beyond)
-        exists = F.col(CUT_KEY).isNotNull() & (further <= F.array_size(_cuts_of(order[0])))
-        step = F.when(exists & beyond, further).otherwise(F.col(BLOCK))
-        # The optimizer would inline a plain column into each of its uses in the next step, which
-        # is exponential in the number of steps. It cannot see through a generator.
-        rows = rows.withColumn(BLOCK, F.explode(F.array(step)))
-    return rows.drop(*[_cuts_of(sort) for sort in order])

@@ -46,7 +46,7 @@ class Deletes:
         return prefix, table.key.after(prefix)[0]
 
     def bound_to(self, table: KeyedTable) -> DataFrame:
-        """The prefix, ``DELETED_AT`` and any bounds ``_low`` and ``_high``, in the table's types."""
+        """The prefix, ``DELETED_AT`` and any ``_low`` and ``_high``, in the table's types."""
         prefix, axis = self.scope(table)
         columns = [table.stored_form(name).alias(name) for name in prefix]
         columns.append(instant_micros(self.rows, self.at).alias(DELETED_AT))

@@ -74,7 +74,7 @@ class Change(Protocol):
 
 @dataclass(frozen=True, eq=False)
 class CounterAdd:
-    """Add ``amount`` to a counter, null or missing being 0. ``tally`` names a count of the deltas."""
+    """Add ``amount`` to a counter, null or missing being 0. ``tally`` names a delta count."""
 
     column: str
     amount: ColumnOrName

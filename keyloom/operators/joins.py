@@ -33,18 +33,22 @@ def splittable_join(
 def full_join(stored: DataFrame, changes: DataFrame, on: Sequence[str]) -> DataFrame:
     """A full outer join that does not shuffle ``stored`` if ``changes`` is small.
 
-    Spark cannot broadcast either side of a full join. If its own estimate puts ``changes`` within
-    its broadcast threshold, the join is therefore written as a left join plus the unmatched changes.
+    Spark cannot broadcast either side of a full join. So if its own estimate puts ``changes``
+    within its broadcast threshold, the join is written as a left join plus the unmatched changes.
     """
     on = list(on)
-    size = _estimated_bytes(changes)
-    threshold = stored.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if size > threshold or size * _MUCH_LARGER >= _estimated_bytes(stored):
+    if not _dwarfs(stored, changes):
         return stored.join(changes, on, "full")
     matched = stored.select(*on).join(changes, on, "left_semi")
     unmatched = changes.join(matched, on, "left_anti")
     return stored.join(changes, on, "left").unionByName(unmatched, allowMissingColumns=True)
 
 
+def _dwarfs(stored: DataFrame, changes: DataFrame) -> bool:
+    threshold = stored.sparkSession._jconf.autoBroadcastJoinThreshold()
+    most_bytes = min(threshold, _estimated_bytes(stored) // _MUCH_LARGER)
+    return most_bytes > 0 and _estimated_bytes(changes) <= most_bytes
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -12,6 +12,8 @@ from keyloom.operators.joins import splittable_join
 from keyloom.session import materialize
 from keyloom.table import KeyedTable
 
+_JUMPS_PER_PASS = 3
+
 
 def trace_roots(table: KeyedTable, parent: ColumnOrName) -> DataFrame:
     """The key of each row, with ``root_id``, ``depth`` and ``in_loop``.
@@ -41,23 +43,20 @@ def trace_roots(table: KeyedTable, parent: ColumnOrName) -> DataFrame:
 
 
 def _walk(links: DataFrame) -> DataFrame:
-    """Pointer doubling: every walk still under way takes on the walk of the row it has reached.
+    """Pointer jumping: every walk still under way takes on the walk of the row it has reached.
 
-    A chain of length n takes about log2(n) passes, and each pass writes only the walks that were
-    under way. Depths have no gaps, so a pass in which none arrives leaves nothing but loops.
+    Three jumps make walks four times as long, so a chain of length n takes about log4(n) passes.
+    Each pass writes only the walks that were under way. Depths have no gaps, so a pass in which
+    none arrives leaves nothing but loops.
     """
     under_way = links.withColumns({"_steps": F.lit(1).cast("long"), "_arrived": F.lit(False)})
+    under_way = materialize(under_way, "walks")
     arrived: list[DataFrame] = []
     while True:
         onward = reduce(DataFrame.unionByName, arrived, under_way).select(
             F.col("_id").alias("_target"), F.struct("_target", "_steps", "_arrived").alias("onward")
         )
-        advanced = splittable_join(under_way, onward, ["_target"], "left").select(
-            "_id",
-            F.coalesce("onward._target", "_target").alias("_target"),
-            (F.col("_steps") + or_zero("onward._steps")).alias("_steps"),
-            F.coalesce("onward._arrived", F.lit(True)).alias("_arrived"),
-        )
+        advanced = reduce(_jump, [onward] * _JUMPS_PER_PASS, under_way)
         progress = Observation()
         counts = F.count("*").alias("walks"), F.count_if("_arrived").alias("arrived")
         advanced = materialize(advanced.observe(progress, *counts), "walks")
@@ -65,3 +64,13 @@ def _walk(links: DataFrame) -> DataFrame:
             return reduce(DataFrame.unionByName, arrived, advanced)
         arrived.append(advanced.where("_arrived"))
         under_way = advanced.where(~F.col("_arrived"))
+
+
+def _jump(walks: DataFrame, onward: DataFrame) -> DataFrame:
+    """Extend each walk by that of its target. A target without a walk of its own is a root."""
+    return splittable_join(walks, onward, ["_target"], "left").select(
+        "_id",
+        F.coalesce("onward._target", "_target").alias("_target"),
+        (F.col("_steps") + or_zero("onward._steps")).alias("_steps"),
+        F.coalesce("onward._arrived", F.lit(True)).alias("_arrived"),
+    )

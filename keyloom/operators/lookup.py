@@ -119,10 +119,10 @@ def lookup_as_of(
     stored = table.rows.select(*table.key.columns, F.lit(False), F.struct(*table.selection))
     stored = stored.toDF(*values, "_at", "_is_probe", "_stored")
 
-    together = stored.unionByName(probes, allowMissingColumns=True)
-    series = Series.of(together, list(values), ["_at", "_is_probe", "_tie"])
-    series = series.filled_forward(into, "_stored").where(F.col("_is_probe"))
-    found = (series.distinct() if once_by else series).to_df()
+    distinct = probes.dropDuplicates(["_tie"]) if once_by else probes
+    together, with_copies = (stored.unionByName(side, True) for side in (distinct, probes))
+    series = Series.of(together, list(values), ["_at", "_is_probe", "_tie"], like=with_copies)
+    found = series.filled_forward(into, "_stored").to_df().where("_is_probe")
     return (found if how == "left" else found.where(F.isnotnull(into))).select("_input.*", into)
 
 

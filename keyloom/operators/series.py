@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.columns import ColumnOrName, as_column, or_zero
 from keyloom.keys import Names, as_names
-from keyloom.operators.blocks import BLOCK, CUT_KEY, Sort, assign_blocks
+from keyloom.operators.blocks import BLOCK, CUT_KEY, Sort, find_cuts
 from keyloom.table import KeyedTable
 
 _CARRY = "_carry"
@@ -41,12 +41,19 @@ class Series:
         by: Names,
         order: Sequence[Sort | str],
         block_rows: int | None = None,
+        like: DataFrame | None = None,
     ) -> Series:
-        """Find and cut the oversized keys of ``rows``. With no ``by``, all rows are one series."""
+        """Find and cut the oversized keys of ``rows``. With no ``by``, all rows are one series.
+
+        Args:
+            block_rows: The size to aim for; by default it follows the rows and the cluster.
+            like: Rows with a similar spread that are cheaper to sample, such as those before a
+                deduplication.
+        """
         by = as_names(by)
         sorts = tuple(Sort(item) if isinstance(item, str) else item for item in order)
-        in_blocks = assign_blocks(rows, by, sorts, block_rows)
-        return cls(rows if in_blocks is None else in_blocks, by, sorts, in_blocks is not None)
+        cuts = find_cuts(rows if like is None else like, by, sorts, block_rows)
+        return cls(cuts.assign(rows) if cuts else rows, by, sorts, is_cut=cuts is not None)
 
     @classmethod
     def of_spans(cls, table: KeyedTable, by: Names | None = None) -> Series:
@@ -68,17 +75,6 @@ class Series:
         """The rows, with the columns added so far."""
         return self.rows.drop(CUT_KEY, BLOCK)
 
-    def where(self, condition: Column) -> Series:
-        """Keep the rows that meet ``condition``, in the same blocks."""
-        return replace(self, rows=self.rows.where(condition))
-
-    def distinct(self) -> Series:
-        """Keep one row of those that are equal in ``by`` and ``order``."""
-        place = F.struct(*[sort.column for sort in self.order])
-        repeated = F.lag(place).over(self.in_block()).eqNullSafe(place)
-        rows = self.rows.withColumn("_repeated", repeated).where(~F.col("_repeated"))
-        return replace(self, rows=rows.drop("_repeated"))
-
     def numbered(self, name: str) -> Series:
         """Add each row's place in its series, from 0."""
         counted = self.running_sum(name, F.lit(1))
@@ -161,7 +157,7 @@ class Series:
         return self._block_ends(value, n_rows, reverse).withColumn(_CARRY, nearest)
 
 
-def sort_with_position(rows: DataFrame, order: Sequence[Sort | str], name: str = "pos") -> DataFrame:
+def position_overall(rows: DataFrame, order: Sequence[Sort | str], name: str = "pos") -> DataFrame:
     """Add each row's place in one global order, from 0, without a single-task window."""
     return Series.of(rows, (), order).numbered(name).to_df()
 

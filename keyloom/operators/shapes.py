@@ -46,10 +46,11 @@ def growth_shares(table: KeyedTable, value: str, min_points: int) -> DataFrame:
         .where((F.col("_n_points") >= min_points) & (F.col("_last") > F.col("_first")))
     )
     age, life = F.col("_time") - F.col("_start"), F.col("_end") - F.col("_start")
+    first, last = F.max("_first"), F.max("_last")
     shares = []
     for part, name in enumerate(SHARES, start=1):
         reached = F.max_by(value, F.when(age * _PARTS <= life * part, age))
-        shares.append(((reached - F.max("_first")) / (F.max("_last") - F.max("_first"))).alias(name))
+        shares.append(((reached - first) / (last - first)).alias(name))
     return splittable_join(points, ends, by).groupBy(*by).agg(*shares)
 
 

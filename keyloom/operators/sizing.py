@@ -75,7 +75,7 @@ def estimate_sizes(ranges: DataFrame, by: Sequence[str]) -> DataFrame:
     start, end = (parse_whole_number(F.col(name), "long") for name in ("range_start", "range_end"))
     keys = or_zero("partitions_count").cast(_EXACT_LONG)
     width = F.col("_width")
-    only_range = F.count("*") == 1
+    only_range, all_tokens = F.count("*") == 1, F.lit(str(2**64)).cast(_EXACT)
 
     def used(value: ColumnOrName) -> Column:
         in_usable = total(F.when(width.isNotNull(), as_column(value)))
@@ -93,7 +93,7 @@ def estimate_sizes(ranges: DataFrame, by: Sequence[str]) -> DataFrame:
             used(F.lit(1)).alias("n_ranges"),
             used("_keys").alias("_keys"),
             used("_bytes").alias("_bytes"),
-            F.when(only_range, F.lit(str(2**64)).cast(_EXACT)).otherwise(total(width)).alias("_width"),
+            F.when(only_range, all_tokens).otherwise(total(width)).alias("_width"),
         )
         .select(
             *by,

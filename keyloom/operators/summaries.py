@@ -61,8 +61,8 @@ def pooled_quantiles(
     are left out. A result's rank is within 0.002 of its level, also where many values are equal.
 
     Every sample is redrawn as evenly spaced points that all stand for equally many values, and the
-    points go into a mergeable sketch. The spacing starts at an offset hashed from ``summary_id``, so
-    that the rounding errors of the samples, at most one point each, cancel instead of adding up.
+    points go into a mergeable sketch. The spacing starts at an offset hashed from ``summary_id``,
+    so the samples' rounding errors, at most one point each, cancel instead of adding up.
     """
     levels = sorted(quantiles)
     if (levels[0], levels[-1]) != (0, 1):

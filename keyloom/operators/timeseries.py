@@ -49,9 +49,9 @@ def number_sessions(
 ) -> DataFrame:
     """Each event once, with ``session_no``: from 1 per key, and higher after a pause above ``gap``.
 
-    Rows with the same ``event_id`` are copies, and ``time`` is never null.
+    Rows with the same ``event_id`` are equal in all columns, and ``time`` is never null.
     """
-    series = Series.of(events, by, [time, event_id]).shifted(time, {"_before": -1})
-    continues = (F.col(time) - F.col("_before") <= F.lit(gap)).eqNullSafe(True)
-    numbered = series.running_sum("session_no", (~continues).cast("long"))
-    return numbered.distinct().to_df().drop("_before")
+    series = Series.of(events.distinct(), by, [time, event_id], like=events)
+    starts = ~(F.col(time) - F.col("_before") <= F.lit(gap)).eqNullSafe(True)
+    numbered = series.shifted(time, {"_before": -1}).running_sum("session_no", starts.cast("long"))
+    return numbered.to_df().drop("_before")

@@ -115,8 +115,8 @@ def update_if(
     The condition sees the update's own columns and, as the struct ``stored``, the table's selected
     columns as they were before this batch. ``tally`` is as in :func:`insert_if_absent`.
     """
-    judged = lookup(writes.bound_to(table), table, into="stored")
-    statements = _once(table, writes, judged.withColumn(_APPLIES, condition.eqNullSafe(True)))
+    paired = lookup(writes.bound_to(table), table, into="stored")
+    statements = _once(table, writes, paired.withColumn(_APPLIES, condition.eqNullSafe(True)))
     applies = F.col(_APPLIES)
     counts = F.count_if(applies).alias("_n_applied"), F.count_if(~applies).alias("_n_refused")
     changes = _last_writes(table, writes, statements, *counts, only=applies)
@@ -129,7 +129,8 @@ def update_if(
 def merge_rows(rows: DataFrame, rule: Mapping[str, str]) -> DataFrame:
     """Merge the rows that agree outside the columns of ``rule``, by its SQL aggregate for each."""
     merged = [F.expr(sql).cast(rows.schema[c].dataType).alias(c) for c, sql in rule.items()]
-    return rows.groupBy(*[c for c in rows.columns if c not in rule]).agg(*merged).select(rows.columns)
+    others = [name for name in rows.columns if name not in rule]
+    return rows.groupBy(*others).agg(*merged).select(*rows.columns)
 
 
 def with_changes(table: KeyedTable, changes: DataFrame, how: str = "full") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Tables in which every value has a write time and an expiry, so that changes can come in any order.
+"""Tables whose values each have a write time and an expiry, so changes can come in any order.
 
 The rules:
 
@@ -50,7 +50,7 @@ class VersionedTable:
 
     @classmethod
     def from_rows(cls, table: KeyedTable, write_ts: Instant) -> VersionedTable:
-        """Treat the selected columns of each row as an insert at ``write_ts`` that never expires."""
+        """Treat the selected columns of each row as an unexpiring insert at ``write_ts``."""
         shape = replace(table.select(), rows=table.to_df())
         timestamp = instant_micros(table.rows, write_ts)
         rows = table.rows.select(*table.selection, timestamp.alias("_write_ts"))
@@ -210,7 +210,7 @@ class VersionedTable:
 
 
 def value_at(cells: DataFrame, name: str, as_of: Instant) -> Column:
-    """What a column of ``cells_at`` will show at the later time ``as_of``, if nothing is written."""
+    """The value that a column of ``cells_at`` still has at the later time ``as_of``."""
     return F.when(F.col(name)["expires_at"] > instant_micros(cells, as_of), F.col(name)["value"])
 
 
@@ -233,7 +233,8 @@ def _as_entries(shape: KeyedTable, rows: DataFrame, given: dict[str, Column]) ->
     types = {name: shape.column_type(name) for name in key.columns}
     types.update({_upper_bound(name): types[name] for name in key.clustering})
     types.update({_DEPTH: "int", DELETED_AT: "long"})
-    given = {**{name: F.col(name) for name in key.columns}, _DEPTH: F.lit(len(key.columns)), **given}
+    whole_key = {name: F.col(name) for name in key.columns} | {_DEPTH: F.lit(len(key.columns))}
+    given = whole_key | given
     columns = [given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in types.items()]
 
     never = F.lit(END_OF_TIME)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -90,7 +91,7 @@ def migrate(
     if is_merged or origin.state.layout.folder_column:
         raise ValueError(f"The files of {source} cannot be read one by one; use copy_table")
     whole = origin.to_df()
-    files = sorted(whole.inputFiles())
+    files = sorted(map(unquote, whole.inputFiles()))
     schema = whole.withColumns(dict(derived)).schema
     stored = warehouse.create_table(target, schema, key, sets=origin.state.sets, layout=layout)
 

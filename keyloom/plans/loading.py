@@ -41,7 +41,7 @@ def load_delimited_lines(
     order: str | None = None,
     delimiter: str = ",",
 ) -> StoredTable:
-    """Upsert lines whose fields are ``columns`` by position; otherwise as :func:`load_json_lines`."""
+    """Like :func:`load_json_lines`, for lines whose fields are ``columns`` by position."""
     table = target.scan()
     columns = columns or table.rows.columns
     return _load(target, parse_positional(lines, table, columns, text, delimiter), columns, order)

@@ -62,6 +62,10 @@ def save(
         has_no_time = instant_micros(screened.rows, written_at).isNull()
         screened = screen(screened, F.when(has_no_time, "null write time"))
     versions = target.versions(stored_ts)
+    if columns is None:
+        times = {name for name in (timestamp, ttl, written_at) if isinstance(name, str)}
+        not_values = {order, named, *times} - {*target.key.columns, *versions.value_columns}
+        columns = [name for name in screened.accepted.columns if name not in not_values]
     writes = Writes(screened.accepted, columns, order, named)
     entries = versions.written(writes, timestamp=timestamp, ttl=ttl, written_at=written_at)
     return target.replace(versions.merged(entries).entries.rows, screened)

@@ -38,7 +38,7 @@ class Folder:
         """Create a folder, unless it exists."""
         self._files.mkdirs(self._at(name))
 
-    def list(self, name: str = ".") -> list[str]:
+    def names(self, name: str = ".") -> list[str]:
         """The sorted names in a folder, less the hidden ones. A missing folder has none."""
         if not self.exists(name):
             return []

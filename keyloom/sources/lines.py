@@ -38,7 +38,7 @@ def parse_positional(
     fields = {name: F.nullif(F.get("_fields", n), F.lit("")) for n, name in enumerate(columns)}
     values = {name: parse_text(field, table.column_type(name)) for name, field in fields.items()}
     rows = _set_aside(lines, text).withColumn("_fields", F.split("_line", re.escape(delimiter)))
-    return _judge(
+    return _screen_parsed(
         rows.withColumns(values),
         table,
         F.when(F.size("_fields") != len(columns), f"not {len(columns)} fields"),
@@ -66,7 +66,7 @@ def parse_named(
     values = {name: _from_member(line[name], table.column_type(name)) for name in columns}
     values[MEMBERS] = F.array(*[F.when(line[name].isNotNull(), name) for name in columns])
     rows = _set_aside(lines, text).withColumn("_fields", parsed).withColumns(values)
-    return _judge(
+    return _screen_parsed(
         rows,
         table,
         F.when(~is_object, "not one JSON object"),
@@ -93,14 +93,14 @@ def _unparsed(name: str, is_given: Column) -> Column:
     return F.when(is_given & F.isnull(name), f"invalid {name}")
 
 
-def _judge(rows: DataFrame, table: KeyedTable, *checks: Column) -> Screened:
+def _screen_parsed(rows: DataFrame, table: KeyedTable, *checks: Column) -> Screened:
     texts = [c for c in table.key.partition if isinstance(table.column_type(c), T.StringType)]
-    judged = screen(
+    screened = screen(
         rows,
         F.when(F.isnull("_line"), "no text"),
         *checks,
         no_nulls(*table.key.columns),
         *[F.when(F.col(name) == "", f"empty {name}") for name in texts],
     )
-    kept = judged.rows.withColumn("rejected_line", F.when(F.isnotnull(REASON), F.col("_line")))
+    kept = screened.rows.withColumn("rejected_line", F.when(F.isnotnull(REASON), F.col("_line")))
     return Screened(kept.drop("_line", "_fields"))

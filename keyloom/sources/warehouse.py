@@ -8,13 +8,15 @@ a time. Nothing is ever deleted here; ``unused_folders`` lists what may be clean
 
 from __future__ import annotations
 
+import dataclasses
 import difflib
 import json
 import logging
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, astuple, dataclass, field, replace
+from dataclasses import asdict, astuple, dataclass, field
 from functools import reduce
 from typing import Any
 
@@ -24,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from keyloom.functions.clock import END_OF_TIME, Instant, now
 from keyloom.keys import Key, Names, as_names
-from keyloom.operators.screening import Screened
+from keyloom.operators.screening import Screened, screen
 from keyloom.operators.upserts import merge_rows
 from keyloom.operators.versions import VersionedTable
 from keyloom.session import concurrently, empty_frame, small_frame
@@ -40,6 +42,8 @@ _DESCRIPTION = (
     "data_type string"
 )
 
+Folders = tuple[str, ...]
+
 
 class UnknownName(KeyError):
     """No keyspace or table has that name. The message suggests up to two that are close."""
@@ -84,8 +88,8 @@ class TableState:
     sets: tuple[str, ...] = ()
     layout: Layout = UNGROUPED
     merge_rule: Mapping[str, str] | None = None
-    folders: tuple[str, ...] = ()
-    quarantine: tuple[str, ...] = ()
+    folders: Folders = ()
+    quarantine: Folders = ()
     progress: Mapping[str, Any] = field(default_factory=dict)
     report: SaveReport = SaveReport()
 
@@ -116,13 +120,13 @@ class Warehouse:
 
     def keyspaces(self) -> list[str]:
         """The names of all keyspaces."""
-        return self.root.list()
+        return self.root.names()
 
     def tables(self, keyspace: str) -> list[str]:
         """The names of a keyspace's tables."""
         if not self.root.exists(_checked(keyspace)):
             raise UnknownName(f"Keyspace {keyspace}", keyspace, self.keyspaces())
-        return self.root.list(keyspace)
+        return self.root.names(keyspace)
 
     def create_keyspace(self, keyspace: str) -> None:
         """Create a keyspace, unless it exists."""
@@ -157,11 +161,12 @@ class Warehouse:
 
     def find(self, name: str) -> StoredTable | None:
         """A table in its current state, or None if there is none of that name."""
-        states = self.root.list(f"{_home(name)}/state")
-        if not states:
+        home = self.root.subfolder(_home(name))
+        version = _n_versions(home) - 1
+        if version < 0:
             return None
-        state = TableState.from_json(self.root.read_text(f"{_home(name)}/state/{states[-1]}"))
-        return StoredTable(self, name, int(states[-1].removesuffix(".json")), state)
+        state = TableState.from_json(home.read_text(_state_file(version)))
+        return StoredTable(self, name, version, state)
 
     def table(self, name: str) -> StoredTable:
         """A table in its current state. Raises :class:`UnknownName` if there is none."""
@@ -184,6 +189,7 @@ class Warehouse:
         existing = self.find(name)
         if existing is None:
             state.key.require_in(state.schema.names)
+            self.create_keyspace(_split(name)[0])
             return StoredTable(self, name, -1, state).publish(schema=state.schema.toNullable())
         if existing.key != state.key:
             raise ValueError(f"Table {name} exists with key ({existing.key}), not ({state.key})")
@@ -224,7 +230,7 @@ class StoredTable:
         return self._home.path_to(folder)
 
     def scan(self, as_of: Instant | None = None) -> KeyedTable:
-        """A scan of all rows and columns. Expiry is judged at ``as_of``, by default now."""
+        """A scan of all rows and columns. Values that expire by ``as_of`` (now) are gone."""
         if self.is_versioned:
             return self.versions().visible_at(now() if as_of is None else as_of)
         return self._as_stored()
@@ -290,9 +296,9 @@ class StoredTable:
         screened: Screened | None = None,
         progress: Mapping[str, Any] | None = None,
     ) -> StoredTable:
-        """Add rows without reading the stored ones. Without a merge rule, their keys must be new."""
+        """Add rows without reading the stored ones. Without a merge rule, keys must be new."""
         columns = [F.col(c.name).cast(c.dataType).alias(c.name) for c in self.state.schema]
-        return self._add(self._merge(rows.select(*columns)), screened, progress)
+        return self._add(self._merge(rows.select(*columns)), screened or screen(rows), progress)
 
     def merging_by(self, rule: Mapping[str, str]) -> StoredTable:
         """Declare how appended rows merge with stored ones. A table has at most one such rule."""
@@ -304,12 +310,15 @@ class StoredTable:
 
     def consolidate(self) -> StoredTable:
         """Rewrite the latest appends as one folder, leaving earlier ones that dwarf them alone."""
-        folders = self.state.folders
-        sizes = [self._home.size(folder) for folder in folders]
-        n_kept = 0
-        while n_kept < len(folders) - 2 and sizes[n_kept] > sum(sizes[n_kept + 1 :]):
-            n_kept += 1
-        return self._with(folders=folders[:n_kept])._add(self._read(folders[n_kept:]), None, None)
+        folders, recent = self._split_off_recent(self.state.folders)
+        if recent:
+            folders += (_new_folder("rows"),)
+            self.state.layout.write(self._read(recent), self.key, self.path_to(folders[-1]))
+        quarantine, recent = self._split_off_recent(self.state.quarantine)
+        if recent:
+            quarantine += (_new_folder("rejected"),)
+            self._with(quarantine=recent).quarantined().write.parquet(self.path_to(quarantine[-1]))
+        return self.publish(folders=folders, quarantine=quarantine)
 
     def truncate(self) -> StoredTable:
         """Empty the table. Its columns, key and layout stay."""
@@ -318,13 +327,14 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """The table's own folders that only earlier versions or stopped jobs wrote."""
         used = {*self.state.folders, *self.state.quarantine}
-        own = [f"{kind}/{name}" for kind in ("rows", "rejected") for name in self._home.list(kind)]
+        kinds = "rows", "rejected"
+        own = [f"{kind}/{name}" for kind in kinds for name in self._home.names(kind)]
         return [self.path_to(folder) for folder in own if folder not in used]
 
     def publish(self, **changes: Any) -> StoredTable:
         """Make a changed state current. Fails if another writer has done so since this version."""
-        following = replace(self._with(**changes), version=self.version + 1)
-        self._home.publish_text(f"state/{following.version:010d}.json", following.state.to_json())
+        following = dataclasses.replace(self._with(**changes), version=self.version + 1)
+        self._home.publish_text(_state_file(following.version), following.state.to_json())
         return following
 
     @property
@@ -340,9 +350,10 @@ class StoredTable:
         rows, bucketed = self._read(self.state.folders), self.state.layout.grouping == "bucket"
         return KeyedTable(rows, self.key, table, self.state.sets, sibling, bucketed)
 
-    def _read(self, folders: tuple[str, ...]) -> DataFrame:
+    def _read(self, folders: Folders) -> DataFrame:
         spark, state = self.warehouse.spark, self.state
-        parts = [state.layout.read(spark, state.schema, state.key, self.path_to(f)) for f in folders]
+        paths = map(self.path_to, folders)
+        parts = [state.layout.read(spark, state.schema, state.key, path) for path in paths]
         if len(parts) > 1:
             return self._merge(reduce(DataFrame.union, parts))
         return parts[0] if parts else empty_frame(spark, state.schema)
@@ -350,14 +361,23 @@ class StoredTable:
     def _merge(self, rows: DataFrame) -> DataFrame:
         return rows if self.state.merge_rule is None else merge_rows(rows, self.state.merge_rule)
 
+    def _split_off_recent(self, folders: Folders) -> tuple[Folders, Folders]:
+        """The folders that each outweigh all later ones, and the two or more that follow them."""
+        if len(folders) < 2:
+            return folders, ()
+        sizes = [self._home.size(folder) for folder in folders]
+        n_large = 0
+        while n_large < len(folders) - 2 and sizes[n_large] > sum(sizes[n_large + 1 :]):
+            n_large += 1
+        return folders[:n_large], folders[n_large:]
+
     def _with(self, **changes: Any) -> StoredTable:
-        return replace(self, state=replace(self.state, **changes))
+        return dataclasses.replace(self, state=dataclasses.replace(self.state, **changes))
 
     def _add(
         self, rows: DataFrame, screened: Screened | None, progress: Mapping[str, Any] | None
     ) -> StoredTable:
-        attempt = uuid.uuid4().hex
-        folder, quarantine = f"rows/{attempt}", f"rejected/{attempt}"
+        folder, quarantine = _new_folder("rows"), _new_folder("rejected")
 
         def write_rows() -> int:
             return self.state.layout.write(rows, self.key, self.path_to(folder))
@@ -381,6 +401,26 @@ class StoredTable:
         return saved
 
 
+def _state_file(version: int) -> str:
+    return f"state/{version:010d}.json"
+
+
+def _n_versions(home: Folder) -> int:
+    """Count by bisection and not by listing, since a stream leaves a version for every batch."""
+
+    def is_absent(version: int) -> bool:
+        return not home.exists(_state_file(version))
+
+    beyond = 1
+    while not is_absent(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2, key=is_absent)
+
+
+def _new_folder(kind: str) -> str:
+    return f"{kind}/{uuid.uuid4().hex}"
+
+
 def _checked(name: str) -> str:
     if not _NAME.fullmatch(name):
         raise ValueError(f"A name has only letters, digits and '_', unlike {name!r}")

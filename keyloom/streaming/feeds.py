@@ -22,6 +22,7 @@ def replay_feed(archive: DataFrame, folder: str, n_batches: int) -> DataFrame:
     A stream takes whole files, so the archive is first written as at least that many.
     """
     spark = archive.sparkSession
-    archive.write.option("maxRecordsPerFile", math.ceil(archive.count() / n_batches)).parquet(folder)
+    file_rows = math.ceil(archive.count() / n_batches)
+    archive.write.option("maxRecordsPerFile", file_rows).parquet(folder)
     n_files = len(spark.read.schema(archive.schema).parquet(folder).inputFiles())
     return read_feed(spark, folder, archive.schema, max(math.ceil(n_files / n_batches), 1))

@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyloom.functions.columns import quoted
@@ -68,7 +69,8 @@ def stream_aggregates(
         return events.select(*key.columns, *[value.alias(c) for c, value in measures.items()])
 
     rule = {c: f"{'sum' if c in sums else 'max'}({quoted(c)})" for c in measures}
-    table = warehouse.create_table(target, to_rows(stream).schema, key).merging_by(rule)
+    totals = to_rows(stream).groupBy(*key.columns).agg(*[F.expr(rule[c]).alias(c) for c in rule])
+    table = warehouse.create_table(target, totals.schema, key).merging_by(rule)
     screened = screen(once([event_id]), no_nulls(*key.columns))
     return keep_current(table, screened, to_rows, **options)
 
@@ -80,7 +82,7 @@ def stream_statements(
     stored_ts: str | None = None,
     **options: Any,
 ) -> StreamingQuery:
-    """Replay a stream of statements, with the same outcome as :func:`keyloom.plans.replay.replay`."""
+    """Replay a stream of statements, to the same effect as :func:`keyloom.plans.replay.replay`."""
     versions = target.versions(stored_ts)
     if not target.state.folders:
         target = target.publish(schema=versions.entries.rows.schema.toNullable())

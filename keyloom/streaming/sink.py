@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from keyloom.operators.screening import REASON, Screened
+from keyloom.operators.screening import Screened, screen
 from keyloom.session import compute, kept
 from keyloom.sources.warehouse import StoredTable
 
@@ -53,16 +53,14 @@ def keep_current(
         if batch_no == table.state.progress.get(progress_key):
             # The table has this batch, but the stream's own state may not have been saved.
             compute(batch)
-        elif REASON in batch.columns:
+        else:
             with kept(batch):
                 screened = Screened(batch)
                 table = table.append(to_rows(screened.accepted), screened, progress)
-        else:
-            table = table.append(to_rows(batch), progress=progress)
         if len(table.state.folders) > MAX_FOLDERS:
             table.consolidate()
 
-    rows = stream.rows if isinstance(stream, Screened) else stream
+    rows = screen(stream).rows
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(add_batch).trigger(**trigger)
     with _state_on_disk(rows.sparkSession):

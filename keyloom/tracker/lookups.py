@@ -43,7 +43,8 @@ def lookup_select(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_left_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play with two values of its segment, a miss being told from a hit on null values."""
     plays = read(spark, data_dir, "plays").select("play_id", *SEGMENT_KEY)
-    return lookup(plays, scan(spark, data_dir, "segments").select("caption", "watch_ns"), how="left")
+    segments = scan(spark, data_dir, "segments").select("caption", "watch_ns")
+    return lookup(plays, segments, how="left")
 
 
 def lookup_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +83,9 @@ def lookup_by_expression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_by_udf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every play with the segment that the viewer came from, as parsed out of a link in Python."""
-    plays, segments = read(spark, data_dir, "plays"), scan(spark, data_dir, "segments")
-    found = lookup_by_code(plays, segments.select("caption"), parse_links, ["came_from"], how="left")
+    plays = read(spark, data_dir, "plays")
+    segments = scan(spark, data_dir, "segments").select("caption")
+    found = lookup_by_code(plays, segments, parse_links, ["came_from"], how="left")
     return found.select(
         "play_id",
         F.col("lookup_key.video_id").alias("from_video"),
@@ -115,8 +117,8 @@ def lookup_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_and_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site: its plays, how many find their segment, and how many find any of their video's."""
-    segments = scan(spark, data_dir, "segments")
-    plays = lookup(read(spark, data_dir, "plays"), segments.select("seg_no"), how="left", into="row")
+    plays, segments = read(spark, data_dir, "plays"), scan(spark, data_dir, "segments")
+    plays = lookup(plays, segments.select("seg_no"), how="left", into="row")
     plays = lookup(plays, Summary(segments, n=F.count("*")), on="video_id", how="left", into="rows")
     return plays.groupBy("site").agg(
         F.count("*").alias("n_plays"),
@@ -148,7 +150,8 @@ def reading_at_play(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each play once, with the reading of its video that was current at that moment."""
     plays = read(spark, data_dir, "plays").select("play_id", "video_id", "played_at")
     readings = scan(spark, data_dir, "readings").select("read_at", "n_comments", "n_views")
-    return lookup_as_of(plays, readings, "played_at", once_by="play_id").select("play_id", "found.*")
+    found = lookup_as_of(plays, readings, "played_at", once_by="play_id")
+    return found.select("play_id", "found.*")
 
 
 def source_roots(spark: SparkSession, data_dir: str) -> DataFrame:

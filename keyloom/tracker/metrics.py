@@ -66,7 +66,8 @@ def metrics_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, errors and pooled latency per day, over all clusters."""
     reports = _reports(spark, data_dir).withColumn("report_day", F.col("taken_at").cast("date"))
-    return _roll_up(reports, "report_day", {"requests": total(timer("n")), "errors": total(errors())})
+    counts = {"requests": total(timer("n")), "errors": total(errors())}
+    return _roll_up(reports, "report_day", counts)
 
 
 def approx_pooled_latency(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,7 +178,7 @@ def replay_writes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purge_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the log, erase what is deleted or expired, and list the values left with their times."""
+    """Replay the log, erase what is deleted or expired, and show the captions that are left."""
     purged = purge(_replayed(spark, data_dir), READ_TIME, settled_before=datetime(2024, 4, 20))
     cells = purged.versions().cells_at(READ_TIME)
     caption_ts = F.when(F.isnotnull("caption.value"), F.col("caption.write_ts"))

@@ -50,7 +50,7 @@ _PLAY_TABLES = {
 
 
 def create_truncate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table's rows, columns and key after it is created, loaded, re-created, emptied, reloaded."""
+    """A table's state after it is created, loaded, created again, emptied and reloaded."""
     warehouse, charts = workspace(spark, data_dir), read(spark, data_dir, "charts")
     create = partial(warehouse.create_table, "editorial.charts", charts.schema, KEYS["charts"])
     created = create()

@@ -16,7 +16,7 @@ from keyloom.functions.columns import or_zero, total
 from keyloom.functions.tokens import slice_number, token
 from keyloom.operators.blocks import Sort
 from keyloom.operators.profiles import partition_sizes, row_counts
-from keyloom.operators.series import sort_with_position
+from keyloom.operators.series import position_overall
 from keyloom.session import concurrently, small_frame
 from keyloom.tracker.tables import KEYS, KEYSPACE, SCHEMAS, path_of, read, scan, workspace
 
@@ -126,9 +126,11 @@ def key_hash_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Slice i can be read alone with ``in_token_range(token_slice(i, 16))``.
     """
-    tokens = token("video_id")
     return partition_sizes(scan(spark, data_dir, "readings")).select(
-        "video_id", tokens.alias("token"), slice_number(tokens, _N_SLICES).alias("slice_no"), "n_rows"
+        "video_id",
+        token("video_id").alias("token"),
+        slice_number(token("video_id"), _N_SLICES).alias("slice_no"),
+        "n_rows",
     )
 
 
@@ -201,5 +203,5 @@ def take_first(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading's place in one ranking by views, the highest first and unknown ones last."""
     readings = read(spark, data_dir, "readings").select("video_id", "read_at", "n_views")
-    ranked = sort_with_position(readings, [Sort("n_views", descending=True), "video_id", "read_at"])
+    ranked = position_overall(readings, [Sort("n_views", descending=True), "video_id", "read_at"])
     return ranked.select("pos", *readings.columns)

@@ -41,11 +41,12 @@ def span_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything a site published on a day, ordered by topic and place."""
     charts = scan(spark, data_dir, "charts").select("topic", "place", "video_id")
     days = spans.spans(charts, ["site", "chart_day"], into="entries")
-    return days.select("site", "chart_day", F.size("entries").cast("long").alias("n_rows"), "entries")
+    n_rows = F.size("entries").cast("long").alias("n_rows")
+    return days.select("site", "chart_day", n_rows, "entries")
 
 
 def span_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video's view history in pages of 500 readings, so that even the longest can be served."""
+    """Each video's view history in pages of 500 readings, so even the longest can be served."""
     readings = scan(spark, data_dir, "readings").select("read_at", "n_views")
     return spans.span_pages(readings, page_rows=500).select(
         "video_id",
@@ -149,6 +150,7 @@ def channel_top_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def viewer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known viewer's sessions, which end at a pause of more than 30 minutes."""
     plays = read(spark, data_dir, "plays").dropna(subset=["viewer_id", "played_at"])
+    plays = plays.select("play_id", "viewer_id", "played_at", "video_id", "watch_ms")
     return (
         number_sessions(plays, "viewer_id", "played_at", "play_id", _SESSION_GAP)
         .groupBy("viewer_id", "session_no")

@@ -41,6 +41,7 @@ ENRICHED_PLAYS = "live.enriched_plays"
 DAILY_PLAYS = "live.daily_plays"
 HOURLY_METRICS = "live.hourly_metrics"
 
+_HOUR = timedelta(hours=1)
 _REPLAY_BATCHES = 3
 
 
@@ -128,7 +129,7 @@ def stream_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_metrics(warehouse: Warehouse, reports: DataFrame, **options: Any) -> StreamingQuery:
     """Roll a stream of worker reports up by cluster and hour, each report once."""
     # A key is never null, so the name, which may be, is wrapped in a struct.
-    key = {"cluster": F.struct("cluster_name"), "hour_start": floor_time("taken_at", timedelta(hours=1))}
+    key = {"cluster": F.struct("cluster_name"), "hour_start": floor_time("taken_at", _HOUR)}
     timed = F.when((timer("n") > 0) & is_finite(timer("mean_s")), timer("n"))
     return stream_aggregates(
         warehouse,
@@ -152,7 +153,8 @@ def stream_metrics_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly requests, errors and latency per cluster after all reports have been streamed."""
     hourly = _run(spark, data_dir, "worker_metrics", follow_metrics).table(HOURLY_METRICS).to_df()
     mean = (F.col("timed_seconds") / F.col("timed_requests")).alias("mean_s")
-    return hourly.select("cluster.*", "hour_start", "n_reports", "requests", "errors", mean, "p99_max")
+    counts = "n_reports", "requests", "errors"
+    return hourly.select("cluster.cluster_name", "hour_start", *counts, mean, "p99_max")
 
 
 def _run(

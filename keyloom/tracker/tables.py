@@ -15,7 +15,7 @@ from keyloom.table import KeyedTable
 
 KEYSPACE = "tracker"
 
-# The end of the tracked period, at which the jobs judge expiry.
+# The end of the tracked period, at which the jobs read values that can expire.
 READ_TIME = datetime(2024, 4, 30)
 
 SEGMENT_KEY = ("video_id", "seg_no")

@@ -22,7 +22,8 @@ NAN, INF = float("nan"), float("inf")
 MAX_INT, MAX_LONG = 2**31 - 1, 2**63 - 1
 MARCH_FIRST = 1_709_251_200_000_000
 
-IDS = ["hot"] * 12 + ["HOT", " hot", "10", "2", "\uff5a", "\U0001f600"] + [f"v{n}" for n in range(18)]
+IDS = ["hot"] * 12 + ["HOT", " hot", "10", "2", "\uff5a", "\U0001f600"]
+IDS += [f"v{n}" for n in range(18)]
 TEXTS = [None, "", " ", "a", "A", "\u00e9", "e\u0301", "\uff5a", "\U0001f600", "it's, ?"]
 INTS = [None, -MAX_INT - 1, -1, 0, 1, 2, 50, 51, MAX_INT]
 SEG_NOS = [-MAX_INT - 1, -17, -1, 0, 1, 2, 3, 15, 16, 17, 255, 256, MAX_INT]
@@ -125,7 +126,9 @@ def _row_makers(rng: random.Random) -> dict[str, Callable[[int], dict]]:
     loose_key = {"video_id": [None, *IDS], "seg_no": [None, *SEG_NOS]}
     ops = ["insert", "update", "delete_cells"] * 4 + ["delete_row", "delete_range"] * 2
     return {
-        "channels": lambda n: draw(channel_id=[n % 14], handle=TEXTS, country=TEXTS[:2], followers=INTS),
+        "channels": lambda n: draw(
+            channel_id=[n % 14], handle=TEXTS, country=TEXTS[:2], followers=INTS
+        ),
         "videos": lambda n: draw(
             video_id=[*IDS[:-3], "childless"],
             channel_id=[None, 99, *[1] * 8, *range(14)],

@@ -11,9 +11,9 @@ from hypothesis import HealthCheck, Phase
 from hypothesis import settings as hypothesis_settings
 from pyspark.sql import SparkSession
 
-from keyloom import KeyedTable, Warehouse, build_session
+from keyloom import KeyedTable, Warehouse
 from keyloom.operators.blocks import BLOCK_ROWS_SETTING
-from tests.support import frame, settings
+from tests.support import frame, settings, start_session
 
 # Every example costs several Spark jobs, so there are few, each of them large, and no shrinking.
 hypothesis_settings.register_profile(
@@ -30,21 +30,7 @@ hypothesis_settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    folder = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        "local[4]",
-        {
-            "spark.checkpoint.dir": str(folder / "shared"),
-            "spark.driver.memory": "4g",
-            # No result may depend on the zone, so the tests run in one with daylight saving.
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.sql.warehouse.dir": str(folder / "catalog"),
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
-    session.sparkContext.setLogLevel("OFF")
-    return session
+    return start_session(tmp_path_factory.mktemp("spark"))
 
 
 @pytest.fixture(scope="session")

@@ -18,10 +18,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from keyloom import StoredTable
+from keyloom import StoredTable, build_session
 from keyloom.session import small_frame
 
 
+def start_session(folder: Path) -> SparkSession:
+    """A local session that writes only under ``folder`` and gives a failed task a second try."""
+    session = build_session(
+        "local[4,2]",
+        {
+            "spark.checkpoint.dir": str(folder / "shared"),
+            "spark.driver.memory": "4g",
+            # No result may depend on the zone, so the tests run in one with daylight saving.
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.shuffle.partitions": "4",
+            "spark.sql.warehouse.dir": str(folder / "catalog"),
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     """A DataFrame of positional rows."""
     names = StructType.fromDDL(schema).names

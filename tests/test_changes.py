@@ -21,7 +21,8 @@ STATEMENTS = "id int, k string, u int, v string, cols array<string>"
 
 @pytest.fixture(scope="module")
 def table(spark):
-    return KeyedTable(frame(spark, "k string, u int, v string", [("a", 1, "x"), ("b", None, None)]), "k")
+    rows = frame(spark, "k string, u int, v string", [("a", 1, "x"), ("b", None, None)])
+    return KeyedTable(rows, "k")
 
 
 def issued(spark, rows):
@@ -112,8 +113,8 @@ def test_the_last_delta_on_a_set_element_decides(spark):
 def test_a_null_put_removes_but_a_stored_null_stays(spark):
     deltas = [("a", "gone", None), ("a", "X", "1"), ("a", "X", ""), ("none", "x", None)]
     stored = [("a", {"x": "kept", "gone": "1", "unset": None})]
-    change = MapPut("c", "name", "value")
-    result = changed(spark, "map<string,string>", stored, "name string, value string", deltas, change)
+    change = MapPut("c", "x", "y")
+    result = changed(spark, "map<string,string>", stored, "x string, y string", deltas, change)
     assert_rows(result, [("a", {"x": "kept", "X": "", "unset": None})])
 
 
@@ -167,8 +168,8 @@ def test_covering_ranges_agree_with_all_pairs(spark, kind, data):
         values = [value for owner, low, high, value in ranges if owner == k and low <= at <= high]
         expected += [(k, at, max(values))] if values else []
     spans = frame(spark, f"k int, _low {kind}, _high {kind}, value int", ranges)
-    found = greatest_covering(frame(spark, f"k int, at {kind}", points), spans, ["k"], "at", "value")
-    assert_rows(found, expected)
+    places = frame(spark, f"k int, at {kind}", points)
+    assert_rows(greatest_covering(places, spans, ["k"], "at", "value"), expected)
 
 
 def test_many_wide_ranges_on_one_key_take_linear_work(spark):

@@ -57,7 +57,8 @@ def test_a_limit_is_applied_before_the_shuffle(requests, numbers):
 
 
 def test_lookups_chain_on_expressions_of_another_type(spark, numbers):
-    roots = lookup(spark.range(11), numbers, key=[(F.col("id") % 10).cast("string"), "id"], into="a")
+    key = [(F.col("id") % 10).cast("string"), "id"]
+    roots = lookup(spark.range(11), numbers, key=key, into="a")
     key = [(F.col("a.square") % 10).cast("string"), "a.square"]
     found = lookup(roots, numbers, key=key, into="b").select("id", "b.square")
     assert_rows(found, [(n, n**4) for n in range(10)])
@@ -101,8 +102,8 @@ def test_as_of_lookups_agree_with_a_search(spark, small_blocks):
     probes = [(n, rng.choice([*"aaabc", None]), rng.choice(times)) for n in range(80)]
     expected = []
     for n, key, at in probes:
-        earlier = [t for k, t in stored if k == key and at is not None and t <= at]
-        expected.append((n, key, at, (max(earlier), stored[key, max(earlier)]) if earlier else None))
+        earlier = [(t, stored[k, t]) for k, t in stored if k == key and at is not None and t <= at]
+        expected.append((n, key, at, max(earlier, default=None)))
 
     rows = frame(spark, "k string, t int, v int", [(*key, value) for key, value in stored.items()])
     table = KeyedTable(rows, "k; t").select("t", "v")
@@ -121,7 +122,8 @@ def test_few_wanted_keys_become_a_filter_on_the_files(requests, numbers, tmp_pat
 def test_many_or_composite_wanted_keys_are_matched_exactly(spark, numbers, grid):
     many = spark.range(8, 2 * MAX_PUSHED_KEYS).selectExpr("string(id) AS digit")
     assert partitions_of(numbers, many).count() == 20
-    assert partitions_of(grid, frame(spark, "site string, day int", [("a", 1), ("b", 2)])).count() == 8
+    crossed = frame(spark, "site string, day int", [("a", 1), ("b", 2)])
+    assert partitions_of(grid, crossed).count() == 8
 
 
 def test_a_hot_key_is_split_even_between_group_bys_on_it(spark, no_broadcast):

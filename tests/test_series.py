@@ -6,8 +6,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from keyloom import KeyedTable
-from keyloom.operators.blocks import BLOCK, Sort, assign_blocks
-from keyloom.operators.series import Series, sort_with_position
+from keyloom.operators.blocks import BLOCK, Sort, find_cuts
+from keyloom.operators.series import Series, position_overall
 from keyloom.operators.timeseries import daily_closings, number_sessions
 from tests.support import assert_rows, frame, n_shuffles, rows_of
 
@@ -43,20 +43,27 @@ def test_blocked_windows_equal_plain_ones(points, block_rows):
         assert_rows(blocked.to_df(), rows_of(points.withColumns(plain)))
 
 
-def test_copies_are_dropped_across_blocks(points):
-    doubled = Series.of(points.union(points), "key", ["tier", "n"], block_rows=5)
-    assert_rows(doubled.distinct().to_df(), rows_of(points))
+def test_cuts_from_unrelated_rows_change_no_result(points):
+    unrelated = points.selectExpr("key", "n * 7 % 40 AS n").where("key <> 'a'")
+    numbered = Series.of(points, "key", ["n"], block_rows=3, like=unrelated).numbered("pos")
+    position = F.row_number().over(Window.partitionBy("key").orderBy("n")) - 1
+    assert_rows(numbered.to_df(), rows_of(points.withColumn("pos", position)))
+
+
+def test_thousands_of_cuts_in_one_key_still_plan_quickly(spark):
+    numbered = Series.of(spark.range(5000), (), ["id"], block_rows=1).numbered("pos").to_df()
+    assert numbered.where("pos = id").count() == 5000
 
 
 def test_global_positions(points, small_blocks):
-    ranked = sort_with_position(points, [Sort("value", descending=True), "key", "n"])
+    ranked = position_overall(points, [Sort("value", descending=True), "key", "n"])
     position = F.row_number().over(Window.orderBy(F.desc("value"), "key", "n")) - 1
     assert_rows(ranked, rows_of(points.withColumn("pos", position)))
 
 
 def test_a_key_with_a_third_of_the_rows_is_cut_evenly(spark):
     rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", "id")
-    sizes = assign_blocks(rows, ["key"], [Sort("id")], 1000).groupBy("key", BLOCK).count()
+    sizes = find_cuts(rows, ["key"], [Sort("id")], 1000).assign(rows).groupBy("key", BLOCK).count()
     assert sizes.agg(F.max("count")).first()[0] < 2000
     assert_rows(sizes.where(F.col(BLOCK) > 0).select("key").distinct(), [(-1,)])
 
@@ -77,7 +84,8 @@ def test_daily_closings_fill_gaps(spark):
 
 def test_sessions_run_across_blocks_and_end_only_above_the_gap(spark, small_blocks):
     gap, at, session, expected = timedelta(minutes=30), datetime(2024, 3, 10), 1, []
-    for event, pause in enumerate([gap * 0, gap, gap, gap * 0, gap + timedelta(microseconds=1)] * 8):
+    pauses = [timedelta(), gap, gap, timedelta(), gap + timedelta(microseconds=1)]
+    for event, pause in enumerate(pauses * 8):
         at, session = at + pause, session + (pause > gap)
         expected.append((1, at, event, session))
     events = frame(spark, "user int, at timestamp_ntz, event int", expected + expected[::3])

@@ -72,8 +72,8 @@ def test_a_fold_is_the_same_however_its_spans_are_cut(spark, block_rows, batch_r
             previous = value
     rng.shuffle(rows)
     table = KeyedTable(frame(spark, "k string, t int, v bigint", rows), "k; t").select("v")
-    sizes = {BLOCK_ROWS_SETTING: block_rows, "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}
-    with settings(spark, sizes):
+    batch_setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    with settings(spark, {BLOCK_ROWS_SETTING: block_rows, batch_setting: batch_rows}):
         assert_rows(fold_spans(table, Smoothing("v", 0.3)), expected)
 
 
@@ -92,6 +92,6 @@ def test_a_fold_sees_nulls_and_exact_whole_numbers(spark, small_blocks):
             return earlier + later
 
     big = 2**53 + 1
-    rows = frame(spark, "k int, t int, v bigint", [(1, t, big if t % 2 else None) for t in range(30)])
+    rows = frame(spark, "k int, t int, v long", [(1, t, big if t % 2 else None) for t in range(30)])
     totals = fold_spans(KeyedTable(rows, "k; t"), RunningTotal())
     assert_rows(totals, [(1, t, (t + 1) // 2 * big) for t in range(30)])

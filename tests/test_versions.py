@@ -45,8 +45,8 @@ def visible(log: list[tuple], as_of: int) -> list[tuple]:
             cells.setdefault((k, n, name), []).append((ts, value is None, value, expiry))
     rows = {}
     for (k, n, name), writes in cells.items():
-        hidden = max((ts for at, low, high, ts in deletes if at == k and low <= n <= high), default=-1)
-        standing = [write for write in writes if write[0] > hidden]
+        covering = [ts for owner, low, high, ts in deletes if owner == k and low <= n <= high]
+        standing = [write for write in writes if all(write[0] > ts for ts in covering)]
         if standing and not max(standing)[1] and max(standing)[3] > as_of:
             rows.setdefault((k, n), {})[name] = max(standing)[2]
     return [(*key, values.get("u"), values.get("v")) for key, values in rows.items()]
@@ -129,12 +129,19 @@ def test_saves_with_times_turn_a_plain_table_into_a_versioned_one(spark, table):
         mutate(table, fleeting, lambda scan, _: scan.rows)
 
 
+def test_each_row_can_bring_its_own_times(spark, table):
+    rows = [("a", 1, "new", 9, None), ("a", 1, "old", 8, None), ("b", 1, "expired", 9, 1)]
+    timed = frame(spark, "k string, n int, v string, ts long, life int", rows)
+    saved = save(table, timed, timestamp="ts", ttl="life", written_at=0)
+    assert_rows(saved.to_df(), [("a", 1, None, "new")])
+
+
 def test_tied_maps_are_ordered_by_their_entries(spark, numbers):
     versions = VersionedTable.from_rows(numbers.where("n IN (2, 4)"), write_ts=7)
     rows = [("2", 2, {"z": "", "a": ""}), ("4", 4, {"z": ""})]
     writes = Writes(frame(spark, "digit string, n int, notes map<string,string>", rows))
     merged = versions.merged(versions.written(writes, timestamp=7))
-    assert_rows(merged.visible_at(0).select("n", "notes").to_df(), [(2, {"n": "2"}), (4, {"z": ""})])
+    assert_rows(merged.visible_at(0).rows.select("n", "notes"), [(2, {"n": "2"}), (4, {"z": ""})])
 
 
 def test_deletes_on_inner_clustering_columns_are_kept(spark, grid):
