@@ -72,9 +72,6 @@ class Cuts:
 
     def _attach(self, rows: DataFrame) -> DataFrame:
         """Give each row the cut points of its key. There are at most ``MAX_CUTS`` in all."""
-        if not self.by:
-            only_row = {name: self.points.select(name).scalar() for name in self.points.columns}
-            return rows.withColumns(only_row)
         theirs = {name: f"_cut_by_{name}" for name in self.by}
         same_key = [F.col(mine).eqNullSafe(F.col(other)) for mine, other in theirs.items()]
         points = F.broadcast(self.points.withColumnsRenamed(theirs))
@@ -96,7 +93,7 @@ def find_cuts(
     """Sample ``rows`` for keys with more than ``block_rows`` rows. None if there is no such key."""
     places = rows.select(*by, *[sort.column for sort in order])
     n_rows = places.count()
-    block_rows = max(block_rows or _block_rows(rows, by, n_rows), 2 * n_rows // MAX_CUTS)
+    block_rows = max(block_rows or _block_rows(rows, n_rows), 2 * n_rows // MAX_CUTS)
     if n_rows <= block_rows:
         return None
     sampled = _cut_points(places, by, order, block_rows)
@@ -110,14 +107,13 @@ def find_cuts(
     return Cuts(points, by, order, pc.max(pc.list_value_length(found[_cuts_of(order[0])])).as_py())
 
 
-def _block_rows(rows: DataFrame, by: Sequence[str], n_rows: int) -> int:
+def _block_rows(rows: DataFrame, n_rows: int) -> int:
     spark = rows.sparkSession
     chosen = spark.conf.get(BLOCK_ROWS_SETTING, None)
     if chosen:
         return int(chosen)
     even_share = n_rows // (_BLOCKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    # A small key is not worth cutting, but a whole table is never left to one task.
-    return min(max(even_share, _MIN_BLOCK_ROWS if by else 1), _MAX_BLOCK_ROWS)
+    return min(max(even_share, _MIN_BLOCK_ROWS), _MAX_BLOCK_ROWS)
 
 
 def _cuts_of(sort: Sort) -> str:
@@ -127,7 +123,11 @@ def _cuts_of(sort: Sort) -> str:
 def _cut_points(
     places: DataFrame, by: Sequence[str], order: Sequence[Sort], block_rows: int
 ) -> DataFrame:
-    """One row per oversized key, with an array of cut points for each column of the order."""
+    """One row per oversized key, with an array of cut points for each column of the order.
+
+    The window sees only the sample, a fixed number of rows per block. Blocks are sized so that half
+    of ``MAX_CUTS`` is expected; if the limit did bite, some blocks would merely be larger.
+    """
     stride = min(_SAMPLES_PER_BLOCK, block_rows)
     in_order = Window.partitionBy(*by).orderBy(*[sort.expression() for sort in order])
     point = F.struct(_PLACE, *[sort.column for sort in order])
@@ -138,6 +138,5 @@ def _cut_points(
         .limit(MAX_CUTS)
         .groupBy(*by)
         .agg(F.sort_array(F.collect_list(point)).alias("_points"))
-        .where(F.size("_points") > 0)
         .select(*by, *[F.col("_points")[sort.column].alias(_cuts_of(sort)) for sort in order])
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.tokens import token
+from keyloom.session import materialize
 
 _TOKEN = "_join_token"
 # Below this ratio of sizes, sparing the larger side its shuffle is not worth a second scan.
@@ -37,17 +38,20 @@ def full_join(stored: DataFrame, changes: DataFrame, on: Sequence[str]) -> DataF
     within its broadcast threshold, the join is written as a left join plus the unmatched changes.
     """
     on = list(on)
-    if not _dwarfs(stored, changes):
+    if not dwarfs(stored, changes):
         return stored.join(changes, on, "full")
+    # The changes are read three times below, and must be the same rows each time.
+    changes = materialize(changes, "changes")
     matched = stored.select(*on).join(changes, on, "left_semi")
     unmatched = changes.join(matched, on, "left_anti")
     return stored.join(changes, on, "left").unionByName(unmatched, allowMissingColumns=True)
 
 
-def _dwarfs(stored: DataFrame, changes: DataFrame) -> bool:
-    threshold = stored.sparkSession._jconf.autoBroadcastJoinThreshold()
-    most_bytes = min(threshold, _estimated_bytes(stored) // _MUCH_LARGER)
-    return most_bytes > 0 and _estimated_bytes(changes) <= most_bytes
+def dwarfs(large: DataFrame, small: DataFrame) -> bool:
+    """Whether, by Spark's estimates, ``small`` can be broadcast and ``large`` is far larger."""
+    threshold = large.sparkSession._jconf.autoBroadcastJoinThreshold()
+    most_bytes = min(threshold, _estimated_bytes(large) // _MUCH_LARGER)
+    return most_bytes > 0 and _estimated_bytes(small) <= most_bytes
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

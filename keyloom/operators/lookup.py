@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.columns import ColumnOrName, as_column, literal
 from keyloom.functions.nested import holds_map
 from keyloom.keys import Names
-from keyloom.operators.joins import splittable_join
+from keyloom.operators.joins import dwarfs, splittable_join
 from keyloom.operators.series import Series
 from keyloom.operators.slots import Side, slot_or_miss, table_of, to_slots
 from keyloom.table import KeyedTable
@@ -126,23 +126,24 @@ def lookup_as_of(
     return (found if how == "left" else found.where(F.isnotnull(into))).select("_input.*", into)
 
 
-def partitions_of(table: KeyedTable, rows: DataFrame, key: KeyValues | None = None) -> KeyedTable:
-    """Narrow ``table`` to the partition keys that ``rows`` name, ahead of a sparse lookup.
+def narrowed_to(table: KeyedTable, rows: DataFrame, key: KeyValues | None = None) -> KeyedTable:
+    """Cut a large table down to the partitions that few ``rows`` name, ahead of their lookup.
 
-    Up to ``MAX_PUSHED_KEYS`` keys also become a filter on the file scan, which lets a table that is
-    stored in key order skip nearly all of its files. Any number of keys is matched by a semi-join.
+    The table is then filtered where it is read and not shuffled whole. Up to ``MAX_PUSHED_KEYS``
+    keys reach the file scan, so a table that is stored in key order skips nearly all its files. If
+    ``rows`` are too many to broadcast, or the table is small, it is returned as it is.
     """
     partition = table.key.partition
-    wanted = rows.select(*_key_values(key, partition).values()).toDF(*partition).dropna().distinct()
+    wanted = rows.select(*_key_values(key, partition).values()).toDF(*partition).distinct()
+    if not dwarfs(table.rows, wanted):
+        return table
     few = wanted.limit(MAX_PUSHED_KEYS + 1).toArrow()
     if few.num_rows <= MAX_PUSHED_KEYS:
         for name in partition:
-            values = [literal(value) for value in few[name].unique().to_pylist()]
-            table = table.where(F.col(name).isin(values))
-        if len(partition) == 1:
-            return table
-    narrowed = splittable_join(table.rows, wanted, partition, "left_semi")
-    return replace(table, rows=narrowed.select(*table.rows.columns), bucketed=False)
+            values = few[name].drop_null().unique().to_pylist()
+            table = table.where(F.col(name).isin([literal(value) for value in values]))
+    narrowed = table.rows.join(wanted, list(partition), "left_semi")
+    return replace(table, rows=narrowed.select(*table.rows.columns))
 
 
 def _key_values(key: KeyValues | None, prefix: tuple[str, ...]) -> dict[str, Column]:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.columns import ColumnOrName, as_column, or_zero
 from keyloom.keys import Names, as_names
 from keyloom.operators.blocks import BLOCK, CUT_KEY, Sort, find_cuts
+from keyloom.session import materialize, small_frame
 from keyloom.table import KeyedTable
 
 _CARRY = "_carry"
@@ -43,7 +44,7 @@ class Series:
         block_rows: int | None = None,
         like: DataFrame | None = None,
     ) -> Series:
-        """Find and cut the oversized keys of ``rows``. With no ``by``, all rows are one series.
+        """Find and cut the oversized keys of ``rows``.
 
         Args:
             block_rows: The size to aim for; by default it follows the rows and the cluster.
@@ -51,6 +52,8 @@ class Series:
                 deduplication.
         """
         by = as_names(by)
+        if not by or not order:
+            raise ValueError("A series needs columns to group by and columns to order by")
         sorts = tuple(Sort(item) if isinstance(item, str) else item for item in order)
         cuts = find_cuts(rows if like is None else like, by, sorts, block_rows)
         return cls(cuts.assign(rows) if cuts else rows, by, sorts, is_cut=cuts is not None)
@@ -157,9 +160,25 @@ class Series:
         return self._block_ends(value, n_rows, reverse).withColumn(_CARRY, nearest)
 
 
-def position_overall(rows: DataFrame, order: Sequence[Sort | str], name: str = "pos") -> DataFrame:
-    """Add each row's place in one global order, from 0, without a single-task window."""
-    return Series.of(rows, (), order).numbered(name).to_df()
+def position_overall(
+    rows: DataFrame, order: Sequence[ColumnOrName], name: str = "pos"
+) -> DataFrame:
+    """Add each row's place in one global order, from 0.
+
+    Every task numbers its own range of a distributed sort. The ranges are written out, because a
+    second sort would sample different ones, and then each is offset by the rows before it.
+    """
+    numbering = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ranges = materialize(rows.orderBy(*order).withColumns(numbering), "sorted")
+    # One row per task of the sort, which bounds both the collect and the broadcast.
+    extents = sorted(ranges.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
+    offsets, n_before = [], 0
+    for range_no, first_serial, n_rows in extents:
+        offsets.append({"_range": range_no, "_offset": n_before - first_serial})
+        n_before += n_rows
+    shift = F.broadcast(small_frame(rows.sparkSession, offsets, "_range int, _offset bigint"))
+    position = (F.col("_serial") + F.col("_offset")).alias(name)
+    return ranges.join(shift, "_range").select(*rows.columns, position)
 
 
 def position_in_partition(table: KeyedTable, name: str = "pos") -> DataFrame:

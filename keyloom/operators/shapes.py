@@ -50,7 +50,7 @@ def growth_shares(table: KeyedTable, value: str, min_points: int) -> DataFrame:
     shares = []
     for part, name in enumerate(SHARES, start=1):
         reached = F.max_by(value, F.when(age * _PARTS <= life * part, age))
-        shares.append(((reached - first) / (last - first)).alias(name))
+        shares.append((_minus(reached, first) / _minus(last, first)).alias(name))
     return splittable_join(points, ends, by).groupBy(*by).agg(*shares)
 
 
@@ -77,6 +77,11 @@ def cluster_shapes(
     return Shapes(members, [group[1:] for group in means])
 
 
+def _minus(value: Column, other: Column) -> Column:
+    """The difference as a double, taken exactly unless whole numbers would overflow."""
+    return F.coalesce(F.try_subtract(value, other).cast("double"), value.cast("double") - other)
+
+
 def _nearest(centres: list[Centre]) -> Column:
     distances = [
         sum((F.col(name) - float(share)) ** 2 for name, share in zip(SHARES, centre))

@@ -70,7 +70,8 @@ def estimate_sizes(ranges: DataFrame, by: Sequence[str]) -> DataFrame:
     ``ranges`` has the columns ``by``, which name a table; ``range_start`` and ``range_end``, tokens
     as decimal text; ``partitions_count`` and ``mean_partition_size``. Ranges that wrap around or do
     not parse are skipped, but a table's only range stands for the whole table whatever its bounds.
-    Gives ``n_ranges``, ``covered``, ``est_keys`` and ``est_mb``, the last two exact and truncated.
+    Gives ``n_ranges``, ``covered``, ``est_keys`` and ``est_mb``. The last two are exact and then
+    truncated, or null if a sliver of coverage scales them beyond a bigint.
     """
     start, end = (parse_whole_number(F.col(name), "long") for name in ("range_start", "range_end"))
     keys = or_zero("partitions_count").cast(_EXACT_LONG)
@@ -109,7 +110,8 @@ def _scaled(amount: Column, width: Column) -> Column:
     """``amount`` / 2^20 * 2^64 / ``width``, divided in two steps to stay within 38 digits."""
     factor = 2**64 // BYTES_PER_MB
     scaled = quotient(amount, width) * factor + quotient(amount % width * factor, width)
-    return F.when(width > 0, scaled).otherwise(0)
+    fits = F.abs(amount.cast("double")) / width < 2.0**63 / factor
+    return F.when(width == 0, 0).when(fits, scaled)
 
 
 def _parts(amount: ColumnOrName, size: int) -> Column:

@@ -30,7 +30,7 @@ class Summary:
         if not aggregates:
             raise ValueError("A summary needs at least one aggregate")
         self.table = table
-        self.aggregates = [value.alias(name) for name, value in aggregates.items()]
+        self.aggregates = aggregates
 
 
 Side = KeyedTable | Summary
@@ -47,7 +47,8 @@ def to_slots(side: Side, prefix: tuple[str, ...]) -> DataFrame:
     order = table.key.after(prefix)
     rows = limited_rows(table, prefix)
     if isinstance(side, Summary):
-        return rows.groupBy(*prefix).agg(F.struct(*side.aggregates))
+        figures = [value.alias(name) for name, value in side.aggregates.items()]
+        return rows.groupBy(*prefix).agg(F.struct(*figures))
     row = F.struct(*table.selection)
     if not order:
         return rows.select(*prefix, row)

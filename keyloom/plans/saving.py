@@ -55,6 +55,7 @@ def save(
         rows = rows.toDF(*(columns or target.to_df().columns))
     screened = _with_keys(target, rows)
     if not target.is_versioned and timestamp is None and ttl is None and written_at is None:
+        screened = screen(screened, no_nulls(order)) if order else screened
         writes = Writes(screened.accepted, columns, order, named)
         return target.replace(upsert(target.scan(), writes), screened)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.columns import total
 from keyloom.operators.lineage import trace_roots
-from keyloom.operators.lookup import lookup, lookup_as_of, lookup_by_code, partitions_of
+from keyloom.operators.lookup import lookup, lookup_as_of, lookup_by_code, narrowed_to
 from keyloom.operators.slots import Summary
 from keyloom.session import materialize
 from keyloom.table import KeyedTable
@@ -108,9 +108,9 @@ def lookup_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest reading of each removed video, for which only those videos' readings are read."""
+    """The latest reading of each removed video, found without grouping all other readings."""
     removed = read(spark, data_dir, "videos").where("visibility = 'removed'").select("video_id")
-    readings = partitions_of(scan(spark, data_dir, "readings"), removed)
+    readings = narrowed_to(scan(spark, data_dir, "readings"), removed)
     latest = Summary(readings, read_at=F.max("read_at"), n_views=F.max_by("n_views", "read_at"))
     return lookup(removed, latest, on="video_id").select("video_id", "found.*")
 

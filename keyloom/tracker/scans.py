@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from keyloom.functions.clock import MICROS_PER_SECOND, epoch_micros, from_epoch_micros
 from keyloom.functions.columns import or_zero, total
 from keyloom.functions.tokens import slice_number, token
-from keyloom.operators.blocks import Sort
 from keyloom.operators.profiles import partition_sizes, row_counts
 from keyloom.operators.series import position_overall
 from keyloom.session import concurrently, small_frame
@@ -203,5 +202,5 @@ def take_first(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading's place in one ranking by views, the highest first and unknown ones last."""
     readings = read(spark, data_dir, "readings").select("video_id", "read_at", "n_views")
-    ranked = position_overall(readings, [Sort("n_views", descending=True), "video_id", "read_at"])
+    ranked = position_overall(readings, [F.desc_nulls_last("n_views"), "video_id", "read_at"])
     return ranked.select("pos", *readings.columns)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from keyloom.functions.clock import floor_time
 from keyloom.functions.columns import is_finite, or_zero, without_nan
-from keyloom.operators.lookup import lookup
+from keyloom.operators.lookup import lookup, narrowed_to
 from keyloom.session import empty_frame, scratch_folder
 from keyloom.sources.lines import parse_positional
 from keyloom.sources.warehouse import Warehouse
@@ -86,8 +86,8 @@ def follow_plays(warehouse: Warehouse, plays: DataFrame, **options: Any) -> Stre
     def enrich(batch: DataFrame) -> DataFrame:
         videos = warehouse.scan("tracker.videos").select("channel_id", "title")
         segments = warehouse.scan("tracker.segments").select("caption")
-        batch = lookup(batch, videos, how="left", into="video")
-        return lookup(batch, segments, how="left", into="segment").select(
+        found = lookup(batch, narrowed_to(videos, batch), how="left", into="video")
+        return lookup(found, narrowed_to(segments, batch), how="left", into="segment").select(
             "play_id",
             "played_at",
             F.isnotnull("video").alias("has_video"),

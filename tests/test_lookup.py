@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom import KeyedTable, Summary, lookup, lookup_as_of, lookup_by_code
-from keyloom.operators.lookup import MAX_PUSHED_KEYS, partitions_of
+from keyloom.operators.lookup import MAX_PUSHED_KEYS, narrowed_to
 from tests.support import assert_rows, final_plan, frame, on_disk, settings
 
 SKEW_SETTINGS = {
@@ -112,18 +112,16 @@ def test_as_of_lookups_agree_with_a_search(spark, small_blocks):
     assert_rows(lookup_as_of(twice, table, "at", how="inner"), [e for e in expected if e[-1]] * 2)
 
 
-def test_few_wanted_keys_become_a_filter_on_the_files(requests, numbers, tmp_path):
-    stored = KeyedTable(on_disk(numbers.rows, tmp_path / "numbers"), numbers.key)
-    narrowed = partitions_of(stored, requests)
-    assert "PushedFilters: [In(digit" in final_plan(narrowed.to_df())
-    assert narrowed.count() == 10
+def test_a_large_table_is_narrowed_to_few_keys_but_not_to_many(spark, tmp_path):
+    rows = spark.range(100_000).selectExpr("id % 5000 AS k", "id AS n")
+    stored = KeyedTable(on_disk(rows, tmp_path / "rows"), "k; n")
 
-
-def test_many_or_composite_wanted_keys_are_matched_exactly(spark, numbers, grid):
-    many = spark.range(8, 2 * MAX_PUSHED_KEYS).selectExpr("string(id) AS digit")
-    assert partitions_of(numbers, many).count() == 20
-    crossed = frame(spark, "site string, day int", [("a", 1), ("b", 2)])
-    assert partitions_of(grid, crossed).count() == 8
+    few = narrowed_to(stored, frame(spark, "k int", [(1,), (1,), (2,), (None,)]))
+    assert "In(k, [1,2])" in final_plan(few.to_df()).replace("[2,1]", "[1,2]")
+    assert few.count() == 2 * 20
+    more = narrowed_to(stored, spark.range(2 * MAX_PUSHED_KEYS), key="id")
+    assert more.count() == 2 * MAX_PUSHED_KEYS * 20
+    assert narrowed_to(stored, spark.range(10**7), key="id") is stored
 
 
 def test_a_hot_key_is_split_even_between_group_bys_on_it(spark, no_broadcast):

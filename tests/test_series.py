@@ -9,7 +9,7 @@ from keyloom import KeyedTable
 from keyloom.operators.blocks import BLOCK, Sort, find_cuts
 from keyloom.operators.series import Series, position_overall
 from keyloom.operators.timeseries import daily_closings, number_sessions
-from tests.support import assert_rows, frame, n_shuffles, rows_of
+from tests.support import assert_rows, frame, n_shuffles, rows_of, settings
 
 
 @pytest.fixture(scope="module")
@@ -51,12 +51,14 @@ def test_cuts_from_unrelated_rows_change_no_result(points):
 
 
 def test_thousands_of_cuts_in_one_key_still_plan_quickly(spark):
-    numbered = Series.of(spark.range(5000), (), ["id"], block_rows=1).numbered("pos").to_df()
+    rows = spark.range(5000).selectExpr("id < 0 AS key", "id")
+    numbered = Series.of(rows, "key", ["id"], block_rows=1).numbered("pos").to_df()
     assert numbered.where("pos = id").count() == 5000
 
 
-def test_global_positions(points, small_blocks):
-    ranked = position_overall(points, [Sort("value", descending=True), "key", "n"])
+def test_global_positions_run_on_across_ranges(spark, points):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        ranked = position_overall(points, [F.desc("value"), "key", "n"])
     position = F.row_number().over(Window.orderBy(F.desc("value"), "key", "n")) - 1
     assert_rows(ranked, rows_of(points.withColumn("pos", position)))
 

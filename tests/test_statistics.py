@@ -36,6 +36,8 @@ def test_size_estimates_are_exact_beyond_double_precision(spark):
         ("only", "x", "y", 3, 2**20),
         ("unusable", "+1", "2", 1, 1),
         ("unusable", "4", "4", 1, None),
+        ("sliver", "0", "1", 1, 1),
+        ("sliver", "1", "1", 0, 0),
     ]
     bounds = "range_start string, range_end string"
     schema = f"t string, {bounds}, partitions_count long, mean_partition_size long"
@@ -43,6 +45,7 @@ def test_size_estimates_are_exact_beyond_double_precision(spark):
         ("wide", 1, 0.75, many * 2**64 // width, many * 1000 * 2**44 // width),
         ("only", 1, 1.0, 3, 3),
         ("unusable", 1, 0.0, 0, 0),
+        ("sliver", 2, 2.0**-64, None, 2**44),
     ]
     assert_rows(estimate_sizes(frame(spark, schema, ranges), ["t"]), expected)
 
