@@ -15,8 +15,11 @@ from keyloom.operators.upserts import Writes
 from keyloom.plans.copying import copy_table
 from keyloom.plans.saving import mutate, save, save_to_many
 from keyloom.session import build_session
+from keyloom.sources.catalog import declare_key, scan_catalog
 from keyloom.sources.layouts import Layout
-from keyloom.sources.warehouse import StoredTable, UnknownName, Warehouse
+from keyloom.sources.names import UnknownName
+from keyloom.sources.stored import StoredTable
+from keyloom.sources.warehouse import Warehouse
 from keyloom.table import KeyedTable
 
 __all__ = [
@@ -33,6 +36,7 @@ __all__ = [
     "build_session",
     "copy_table",
     "coscan",
+    "declare_key",
     "describe_spans",
     "fold_spans",
     "lookup",
@@ -41,6 +45,7 @@ __all__ = [
     "mutate",
     "save",
     "save_to_many",
+    "scan_catalog",
     "span_pages",
     "spans",
 ]

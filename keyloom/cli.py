@@ -25,7 +25,9 @@ from keyloom.plans.loading import load_delimited_lines, load_json_lines
 from keyloom.plans.replay import LogFormat, replay
 from keyloom.plans.saving import save
 from keyloom.session import build_session, scratch_folder
-from keyloom.sources.warehouse import StoredTable, UnknownName, Warehouse
+from keyloom.sources.names import UnknownName
+from keyloom.sources.stored import StoredTable
+from keyloom.sources.warehouse import Warehouse
 
 Options = argparse.Namespace
 Outcome = DataFrame | list[StoredTable]

@@ -23,6 +23,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def quoted_text(text: str) -> str:
+    """``text`` as a SQL string, for the clauses that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def type_of(rows: DataFrame, value: ColumnOrName) -> DataType:
     """The type that ``value`` has over ``rows``."""
     return rows.select(value).schema[0].dataType

@@ -90,8 +90,8 @@ def coscan(first: Side, *others: Side | str, keys: Keys = None) -> CoScan:
     On a shorter prefix it has an array in clustering order, empty where it lacks the key.
 
     Args:
-        others: Scans, or the names of tables in the first one's warehouse, as ``'table'`` or
-            ``'keyspace.table'``.
+        others: Scans, or the names of tables in the first one's warehouse or catalog, as
+            ``'table'`` or ``'keyspace.table'``.
         keys: One key prefix per table, or one column name for all. The default is each table's
             whole key.
     """
@@ -103,7 +103,7 @@ def _resolve(
 ) -> tuple[tuple[Side, ...], tuple[tuple[str, ...], ...]]:
     sibling = table_of(first).sibling
     if sibling is None and any(isinstance(table, str) for table in tables):
-        raise ValueError("Tables can be given by name only if the first came from a warehouse")
+        raise ValueError("Tables can be given by name only if the first was opened by name")
     sides = tuple(sibling(table) if isinstance(table, str) else table for table in tables)
     per_table = [keys] * len(sides) if keys is None or isinstance(keys, str) else keys
     if len(per_table) != len(sides):

@@ -16,7 +16,8 @@ from keyloom.operators.screening import screen
 from keyloom.operators.slots import Summary
 from keyloom.plans.saving import mutate
 from keyloom.session import concurrently
-from keyloom.sources.warehouse import StoredTable, Warehouse
+from keyloom.sources.stored import StoredTable
+from keyloom.sources.warehouse import Warehouse
 from keyloom.table import KeyedTable
 
 

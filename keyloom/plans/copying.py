@@ -12,7 +12,8 @@ from keyloom.keys import Key
 from keyloom.operators.screening import no_nulls, screen
 from keyloom.plans.saving import save
 from keyloom.sources.layouts import IN_KEY_ORDER, UNGROUPED, Layout
-from keyloom.sources.warehouse import StoredTable, Warehouse
+from keyloom.sources.stored import StoredTable
+from keyloom.sources.warehouse import Warehouse
 from keyloom.table import KeyedTable
 
 _MIGRATION = "migration"

@@ -9,7 +9,8 @@ from functools import partial
 from keyloom.operators.sizing import ShardBounds, Sharding
 from keyloom.session import concurrently
 from keyloom.sources.layouts import Layout
-from keyloom.sources.warehouse import StoredTable, Warehouse
+from keyloom.sources.stored import StoredTable
+from keyloom.sources.warehouse import Warehouse
 from keyloom.table import KeyedTable
 
 SHARD = "shard"

@@ -10,7 +10,7 @@ from keyloom.operators.screening import Screened
 from keyloom.plans.saving import save
 from keyloom.session import kept
 from keyloom.sources.lines import MEMBERS, parse_named, parse_positional
-from keyloom.sources.warehouse import StoredTable
+from keyloom.sources.stored import StoredTable
 
 
 def load_json_lines(

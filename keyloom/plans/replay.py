@@ -14,7 +14,7 @@ from keyloom.operators.deletes import Deletes
 from keyloom.operators.screening import Screened, no_nulls, screen
 from keyloom.operators.upserts import Writes
 from keyloom.operators.versions import VersionedTable
-from keyloom.sources.warehouse import StoredTable
+from keyloom.sources.stored import StoredTable
 
 
 @dataclass(frozen=True)

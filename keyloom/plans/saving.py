@@ -16,7 +16,7 @@ from keyloom.functions.clock import Duration, Instant, instant_micros
 from keyloom.operators.screening import Screened, no_nulls, screen
 from keyloom.operators.upserts import Writes, upsert
 from keyloom.session import concurrently, kept
-from keyloom.sources.warehouse import StoredTable
+from keyloom.sources.stored import StoredTable
 from keyloom.table import KeyedTable
 
 

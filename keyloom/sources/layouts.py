@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keyloom.functions.columns import quoted
+from keyloom.functions.columns import quoted, quoted_text
 from keyloom.keys import Key
 
 GROUPINGS = ("none", "partition_key", "bucket", "folder")
@@ -64,12 +64,11 @@ class Layout:
             rows = spark.read.schema(schema).parquet(folder)
             return rows.select(*schema.names) if self.folder_column else rows
         # Spark knows of buckets only through its catalog, where a new session may lack the entry.
-        location = folder.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {_catalog_name(folder)} ({schema.toDDL()}) USING parquet "
             f"CLUSTERED BY ({', '.join(map(quoted, key.partition))}) "
             f"SORTED BY ({', '.join(map(quoted, key.columns))}) "
-            f"INTO {self.n_buckets} BUCKETS LOCATION '{location}'"
+            f"INTO {self.n_buckets} BUCKETS LOCATION {quoted_text(folder)}"
         )
         return spark.table(_catalog_name(folder))
 

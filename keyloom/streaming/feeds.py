@@ -3,10 +3,20 @@
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+_PARTITION_ROWS = 10_000_000
+
+
+class Replay(NamedTuple):
+    """An archived feed as a stream, and a number of partitions that suits its size."""
+
+    stream: DataFrame
+    n_partitions: int
+
 
 def read_feed(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
@@ -16,13 +26,13 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def replay_feed(archive: DataFrame, folder: str, n_batches: int) -> DataFrame:
-    """A stream of an archived feed in about ``n_batches`` batches, by way of a new ``folder``.
+def replay_feed(archive: DataFrame, folder: str, n_batches: int) -> Replay:
+    """Stream an archived feed in about ``n_batches`` batches, by way of a new ``folder``.
 
     A stream takes whole files, so the archive is first written as at least that many.
     """
-    spark = archive.sparkSession
-    file_rows = math.ceil(archive.count() / n_batches)
-    archive.write.option("maxRecordsPerFile", file_rows).parquet(folder)
+    spark, n_rows = archive.sparkSession, archive.count()
+    archive.write.option("maxRecordsPerFile", math.ceil(n_rows / n_batches)).parquet(folder)
     n_files = len(spark.read.schema(archive.schema).parquet(folder).inputFiles())
-    return read_feed(spark, folder, archive.schema, max(math.ceil(n_files / n_batches), 1))
+    stream = read_feed(spark, folder, archive.schema, max(math.ceil(n_files / n_batches), 1))
+    return Replay(stream, max(spark.sparkContext.defaultParallelism, n_rows // _PARTITION_ROWS))

@@ -18,7 +18,8 @@ from keyloom.keys import Key
 from keyloom.operators.screening import Screened, no_nulls, screen
 from keyloom.plans.replay import LogFormat
 from keyloom.session import empty_frame
-from keyloom.sources.warehouse import StoredTable, Warehouse
+from keyloom.sources.stored import StoredTable
+from keyloom.sources.warehouse import Warehouse
 from keyloom.streaming.sink import keep_current
 
 

@@ -7,20 +7,20 @@ together with the rows, so a batch that Spark delivers again after a stop is rec
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from keyloom.operators.screening import Screened, screen
-from keyloom.session import compute, kept
-from keyloom.sources.warehouse import StoredTable
+from keyloom.session import compute, configured, kept
+from keyloom.sources.stored import StoredTable
 
-# With more appended folders than this, the latest are rewritten as one.
-MAX_FOLDERS = 16
+# After this many batches the table is rewritten, so that readers have few folders to merge.
+MAX_FOLDERS = 100
 
-_STATE_SETTINGS = {
+# Unless the session says otherwise, state is kept where it can outgrow the heap.
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -35,6 +35,7 @@ def keep_current(
     *,
     name: str = "feed",
     interval: str | None = None,
+    n_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start merging ``stream`` into ``target``, or carry on from where it stopped.
 
@@ -44,37 +45,31 @@ def keep_current(
         name: Names this stream's saved progress, which is kept in the table's folder.
         interval: How often to look for new rows, such as ``'1 minute'``. Without it the query works
             through the rows that are there and ends.
+        n_partitions: Over how many partitions to spread the stream's state, which is fixed at its
+            first start. The default is the session's number of shuffle partitions.
     """
     progress_key = f"stream:{name}"
+    table = target.warehouse.table(target.name)
 
     def add_batch(batch: DataFrame, batch_no: int) -> None:
-        table = target.warehouse.table(target.name)
-        progress = {progress_key: batch_no}
+        nonlocal table
         if batch_no == table.state.progress.get(progress_key):
             # The table has this batch, but the stream's own state may not have been saved.
             compute(batch)
         else:
             with kept(batch):
                 screened = Screened(batch)
-                table = table.append(to_rows(screened.accepted), screened, progress)
+                table = table.append(to_rows(screened.accepted), screened, {progress_key: batch_no})
         if len(table.state.folders) > MAX_FOLDERS:
-            table.consolidate()
+            table = table.consolidate()
 
     rows = screen(stream).rows
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(add_batch).trigger(**trigger)
-    with _state_on_disk(rows.sparkSession):
+    spark = rows.sparkSession
+    settings = {key: spark.conf.get(key, None) or ours for key, ours in _STATE_ON_DISK.items()}
+    if n_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(n_partitions)
+    # A query copies the session's settings when it starts.
+    with configured(spark, settings):
         return writer.option("checkpointLocation", target.path_to(f"streams/{name}")).start()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with state that can outgrow the heap, unless the session says otherwise."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -41,7 +41,7 @@ class KeyedTable:
         key: The primary key; its text form is accepted too.
         name: Names the table's slot in a co-scan and its row in a report.
         sets: The array columns that hold sets rather than lists.
-        sibling: Opens another table by name, if this one came from a warehouse.
+        sibling: Opens another table by name, if this one was opened by name.
     """
 
     rows: DataFrame

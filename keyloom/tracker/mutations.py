@@ -18,7 +18,7 @@ from keyloom.operators.upserts import Writes
 from keyloom.plans import cascade
 from keyloom.plans.replay import purge, replay
 from keyloom.plans.saving import mutate
-from keyloom.sources.warehouse import StoredTable
+from keyloom.sources.stored import StoredTable
 from keyloom.table import KeyedTable
 from keyloom.tracker.tables import (
     READ_TIME,

@@ -161,10 +161,10 @@ def _run(
     spark: SparkSession,
     data_dir: str,
     feed: str,
-    follow: Callable[[Warehouse, DataFrame], StreamingQuery],
+    follow: Callable[..., StreamingQuery],
     *tables: str,
 ) -> Warehouse:
-    warehouse = workspace(spark, data_dir, *tables)
-    stream = replay_feed(read(spark, data_dir, feed), scratch_folder(spark, feed), _REPLAY_BATCHES)
-    follow(warehouse, stream).awaitTermination()
+    warehouse, archive = workspace(spark, data_dir, *tables), read(spark, data_dir, feed)
+    replay = replay_feed(archive, scratch_folder(spark, feed), _REPLAY_BATCHES)
+    follow(warehouse, replay.stream, n_partitions=replay.n_partitions).awaitTermination()
     return warehouse

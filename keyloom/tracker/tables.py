@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from keyloom.plans.replay import LogFormat
 from keyloom.session import scratch_folder
-from keyloom.sources.warehouse import StoredTable, Warehouse
+from keyloom.sources.stored import StoredTable
+from keyloom.sources.warehouse import Warehouse
 from keyloom.table import KeyedTable
 
 KEYSPACE = "tracker"

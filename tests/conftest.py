@@ -7,16 +7,16 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from hypothesis import HealthCheck, Phase
-from hypothesis import settings as hypothesis_settings
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
 from keyloom import KeyedTable, Warehouse
 from keyloom.operators.blocks import BLOCK_ROWS_SETTING
-from tests.support import frame, settings, start_session
+from keyloom.session import configured
+from tests.support import frame, start_session
 
 # Every example costs several Spark jobs, so there are few, each of them large, and no shrinking.
-hypothesis_settings.register_profile(
+settings.register_profile(
     "spark",
     max_examples=3,
     deadline=None,
@@ -25,7 +25,7 @@ hypothesis_settings.register_profile(
     phases=[Phase.explicit, Phase.generate],
     suppress_health_check=list(HealthCheck),
 )
-hypothesis_settings.load_profile("spark")
+settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
@@ -47,14 +47,14 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 @pytest.fixture
 def small_blocks(spark: SparkSession) -> Iterator[None]:
     """Treat every key with more than a few rows as oversized."""
-    with settings(spark, {BLOCK_ROWS_SETTING: 7}):
+    with configured(spark, {BLOCK_ROWS_SETTING: 7}):
         yield
 
 
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Plan joins as for tables that are all large."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
@@ -101,22 +101,6 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     _assert_same(_arrow_rows(result.toArrow()), _arrow_rows(expected))
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
-    """Change session settings for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def final_plan(result: DataFrame) -> str:
     """The physical plan that Spark ends up running for the result."""
     result.collect()

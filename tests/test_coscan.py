@@ -61,7 +61,7 @@ def test_malformed_coscans_are_refused(parents, children, grid):
         ("ordered prefix", [parents, children], ["pk", "part"]),
         ("partition key", [parents, grid], ["pk", "site"]),
         ("distinct names", [parents, parents], None),
-        ("warehouse", [parents, "children"], None),
+        ("opened by name", [parents, "children"], None),
     ]:
         with pytest.raises(ValueError, match=complaint):
             coscan(*tables, keys=keys)

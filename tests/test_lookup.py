@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from keyloom import KeyedTable, Summary, lookup, lookup_as_of, lookup_by_code
 from keyloom.operators.lookup import MAX_PUSHED_KEYS, narrowed_to
-from tests.support import assert_rows, final_plan, frame, on_disk, settings
+from keyloom.session import configured
+from tests.support import assert_rows, final_plan, frame, on_disk
 
 SKEW_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
@@ -41,7 +42,7 @@ def test_a_hit_on_null_values_is_not_a_miss(requests, numbers):
 @pytest.mark.parametrize("trimmed_by_spark", [1000, 1])
 def test_a_limit_caps_each_list(spark, numbers, trimmed_by_spark):
     three = frame(spark, "digit string", [("3",)])
-    with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": trimmed_by_spark}):
+    with configured(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": trimmed_by_spark}):
         for limited, expected in [
             (numbers.limit(2), [3, 13]),
             (numbers.limit(2, last=True), [83, 93]),
@@ -127,6 +128,6 @@ def test_a_large_table_is_narrowed_to_few_keys_but_not_to_many(spark, tmp_path):
 def test_a_hot_key_is_split_even_between_group_bys_on_it(spark, no_broadcast):
     stored = spark.range(4000).selectExpr("id % 2000 AS k", "id AS n")
     probes = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 7, id % 2000) k", "hash(id) h")
-    with settings(spark, SKEW_SETTINGS):
+    with configured(spark, SKEW_SETTINGS):
         found = lookup(probes, Summary(KeyedTable(stored, "k; n"), n=F.count("*")), on="k")
         assert "skew=true" in final_plan(found.groupBy("k").agg(F.sum("found.n"), F.sum("h")))

@@ -15,7 +15,7 @@ from keyloom.plans.cascade import cascade_delete
 from keyloom.plans.copying import build_index, migrate
 from keyloom.plans.export import SHARD, export_tables
 from keyloom.plans.loading import load_delimited_lines, load_json_lines
-from keyloom.sources.warehouse import SaveReport
+from keyloom.sources.stored import SaveReport
 from tests.support import assert_rows, frame, rows_of, stop_before_publishing
 
 NOON = datetime(2024, 3, 1, 12)

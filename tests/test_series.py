@@ -9,7 +9,8 @@ from keyloom import KeyedTable
 from keyloom.operators.blocks import BLOCK, Sort, find_cuts
 from keyloom.operators.series import Series, position_overall
 from keyloom.operators.timeseries import daily_closings, number_sessions
-from tests.support import assert_rows, frame, n_shuffles, rows_of, settings
+from keyloom.session import configured
+from tests.support import assert_rows, frame, n_shuffles, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +58,7 @@ def test_thousands_of_cuts_in_one_key_still_plan_quickly(spark):
 
 
 def test_global_positions_run_on_across_ranges(spark, points):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         ranked = position_overall(points, [F.desc("value"), "key", "n"])
     position = F.row_number().over(Window.orderBy(F.desc("value"), "key", "n")) - 1
     assert_rows(ranked, rows_of(points.withColumn("pos", position)))

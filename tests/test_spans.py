@@ -5,8 +5,9 @@ import pytest
 
 from keyloom import KeyedTable, apply_to_spans, describe_spans, fold_spans, span_pages, spans
 from keyloom.operators.blocks import BLOCK_ROWS_SETTING
+from keyloom.session import configured
 from keyloom.tracker.series import Smoothing
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_rows, frame
 
 
 def test_spans_are_in_clustering_order_also_with_a_map_column(numbers):
@@ -73,7 +74,7 @@ def test_a_fold_is_the_same_however_its_spans_are_cut(spark, block_rows, batch_r
     rng.shuffle(rows)
     table = KeyedTable(frame(spark, "k string, t int, v bigint", rows), "k; t").select("v")
     batch_setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    with settings(spark, {BLOCK_ROWS_SETTING: block_rows, batch_setting: batch_rows}):
+    with configured(spark, {BLOCK_ROWS_SETTING: block_rows, batch_setting: batch_rows}):
         assert_rows(fold_spans(table, Smoothing("v", 0.3)), expected)
 
 

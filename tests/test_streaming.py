@@ -89,7 +89,7 @@ def test_a_late_write_never_revives_a_deleted_row(spark, warehouse, arrive):
 
 
 def test_an_archive_is_replayed_in_several_batches(warehouse, numbers, tmp_path):
-    stream = replay_feed(numbers.rows.coalesce(1), str(tmp_path / "replay"), n_batches=3)
+    stream = replay_feed(numbers.rows.coalesce(1), str(tmp_path / "replay"), n_batches=3).stream
     query = stream_upserts(warehouse, "a.numbers", numbers.key, stream, order=["n"])
     query.awaitTermination()
     assert len(query.recentProgress) == 3

@@ -4,7 +4,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from keyloom import Key, KeyedTable, Layout, UnknownName, Warehouse, copy_table, save
+from keyloom import Key, KeyedTable, Layout, UnknownName, Warehouse, copy_table, coscan, save
+from keyloom.operators.screening import no_nulls, screen
+from keyloom.sources.catalog import declare_key, scan_catalog
 from tests.support import assert_rows, frame, on_disk, rows_of
 
 
@@ -28,6 +30,23 @@ def test_malformed_names_are_refused(warehouse, name):
         warehouse.create_table(name, "id int", "id")
 
 
+def test_catalog_tables_keep_their_key_in_their_properties(spark, numbers):
+    spark.sql("CREATE NAMESPACE shop")
+    numbers.rows.write.saveAsTable("shop.numbers", format="orc")
+    numbers.rows.where("n < 3").write.saveAsTable("shop.digits")
+    with pytest.raises(ValueError, match="has no key"):
+        scan_catalog(spark, "shop.numbers")
+    declare_key(spark, "shop.numbers", numbers.key)
+    declare_key(spark, "shop.digits", "digit")
+
+    reopened = scan_catalog(spark.newSession(), "shop.numbers")
+    assert reopened.key == numbers.key
+    assert coscan(reopened, "digits", keys="digit").to_df().dropna().count() == 3
+    for typo, suggestion in {"shopx.numbers": "shop", "shop.numbersx": "numbers"}.items():
+        with pytest.raises(UnknownName, match=f"did you mean {suggestion}"):
+            scan_catalog(spark, typo)
+
+
 def test_keys_and_rows_are_kept_with_the_files(spark, warehouse, grid):
     copy_table(warehouse, grid.select("seq", "site", "day", "hour", "1.5D AS x"), "a.grid")
     reopened = Warehouse(spark.newSession(), warehouse.root.path)
@@ -71,16 +90,18 @@ def test_a_writer_that_missed_a_version_is_refused(warehouse, grid):
     assert warehouse.scan("a.grid").count() == 16
 
 
-def test_appends_merge_on_reading_and_consolidate_without_the_large_base(spark, warehouse):
+def test_appends_merge_on_reading_and_on_consolidating(spark, warehouse):
     table = warehouse.create_table("a.sums", "k bigint, n bigint", "k").merging_by({"n": "sum(n)"})
     table = table.append(spark.range(5000).selectExpr("id AS k", "1 AS n"))
     for _ in range(3):
-        table = table.append(frame(spark, "n int, k int", [(10, 0), (10, 0)]))
+        batch = screen(frame(spark, "n int, k int", [(10, 0), (10, 0), (1, None)]), no_nulls("k"))
+        table = table.append(batch.accepted, batch)
     consolidated = table.consolidate()
-    assert (len(consolidated.paths), consolidated.paths[0]) == (2, table.paths[0])
-    assert consolidated.report.n_saved == table.report.n_saved
+    assert (len(table.paths), len(consolidated.paths)) == (4, 1)
+    assert consolidated.report.n_saved == table.report.n_saved == 5006
     for version in (table, consolidated):
         assert_rows(version.to_df().where("k < 2"), [(0, 61), (1, 1)])
+        assert_rows(version.quarantined(), [(1, None, "null k")] * 3)
 
 
 @pytest.mark.parametrize(
