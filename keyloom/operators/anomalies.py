@@ -7,70 +7,97 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.clock import instant_micros
 from keyloom.operators.series import Series
 from keyloom.table import KeyedTable
 
 GLITCHES = ("dropout", "spike")
 
-_NEIGHBOURS = {-3: "_before_3", -2: "_before_2", -1: "_before_1", 1: "_after_1", 2: "_after_2"}
+# The working columns with a point's count and time, and with those of its neighbours, by offset.
+_POINTS = {-3: "_back_3", -2: "_back_2", -1: "_back_1", 0: "_here", 1: "_ahead_1", 2: "_ahead_2"}
+
 # All distances are between values of ln(1 + count).
 _DOUBLING = math.log(2)
 _USUAL_STEPS = 4
 _COUNTING_DEVIATIONS = 1.5
+_BURST_SPEED_UP = 3
 
 
 def flag_anomalies(table: KeyedTable, value: str) -> DataFrame:
     """The unusual points of each span, with ``expected``, ``score``, ``verdict`` and ``is_glitch``.
 
-    A span's normal growth is its mean step on a log scale, clipped so that glitches do not widen
-    it. A point is out of line if it is further off than a doubling and than a few such steps, with
-    more leeway for small counts; ``score`` is its distance in those terms. The verdicts are:
+    The last key column is the time. A span's normal growth is its mean step on a log scale, clipped
+    so that glitches do not widen it. A point is out of line if it is further off than a doubling
+    and than a few such steps, with more leeway for small counts; ``score`` is its distance in those
+    terms. The verdicts are:
 
-    * ``dropout`` or ``spike``, a glitch: the count is out of line with the median of up to two
-      points on either side, so the series went on as if nothing had happened;
-    * ``burst``: the count leapt and stayed up;
+    * ``dropout`` or ``spike``, a glitch: the count is out of line with the points on both sides,
+      or went to zero and straight back, so the series went on as if nothing had happened;
+    * ``burst``: the count leapt, far faster than it had been growing, and stayed up;
     * ``moderation``: the count fell, within reason or for good;
     * ``unconfirmed``: the count leapt at the last point, and only the next one can tell why.
     """
-    counts = table.where(F.col(value) >= 0).rows.select(*table.key.columns, value)
-    series = Series.of_spans(KeyedTable(counts, table.key))
-    series = series.shifted(value, {name: offset for offset, name in _NEIGHBOURS.items()})
-    count, before = F.col(value), _neighbour(-1)
-    step = F.when(before.isNotNull(), F.least(_distance(count, before), F.lit(_DOUBLING)))
-    rows = series.mean("_usual_step", step).to_df().withColumn("_in_line", _in_line(count))
+    rows = table.where(F.col(value) >= 0).rows
+    time = instant_micros(rows, table.key.columns[-1])
+    here = F.struct(F.col(value).alias("count"), time.alias("time")).alias(_POINTS[0])
+    series = Series.of_spans(KeyedTable(rows.select(*table.key.columns, here), table.key))
+    series = series.shifted(_POINTS[0], {name: at for at, name in _POINTS.items() if at})
+    step = _distance(_count(0), _count(-1))
+    clipped = F.when(step > _DOUBLING, _DOUBLING).otherwise(step)
+    rows = series.mean("_usual_step", clipped).to_df().withColumn("_in_line", _in_line())
+    # Most points are in order and rose only a little, which is much cheaper to see than to score.
+    is_calm = (_count(0) == F.col("_in_line")) & (_count(0) - _count(-1)).between(0, _count(-1))
+    return (
+        rows.where(~is_calm.eqNullSafe(True))
+        .withColumns(_findings())
+        .where(F.isnotnull("verdict"))
+        .select(
+            *table.key.columns,
+            _count(0).alias(value),
+            "expected",
+            _score(_count(0), F.col("expected")).alias("score"),
+            "verdict",
+            F.col("verdict").isin(*GLITCHES).alias("is_glitch"),
+        )
+    )
+
 
+def _findings() -> dict[str, Column]:
+    count, before, after, in_line = _count(0), _count(-1), _count(1), F.col("_in_line")
+    blinked = (count == 0) & (before > 1) & (after >= before)
+    is_glitch = blinked | (_score(count, in_line) > 1)
     # Two dropouts in a row can be recognised, so a leap has to clear the three points before it.
-    in_line, high_mark = F.col("_in_line"), F.greatest(before, _neighbour(-2), _neighbour(-3))
-    is_glitch = _score(count, in_line) > 1
-    leapt = (count > high_mark) & (_score(count, high_mark) > 1)
-    fell = (count < before) & (_score(before, _neighbour(-2)) <= 1)
-    expected = F.when(is_glitch, in_line).when(leapt, high_mark).otherwise(before)
-    verdict = (
-        F.when(is_glitch, F.when(count < in_line, "dropout").otherwise("spike"))
-        .when(leapt, F.when(_neighbour(1).isNull(), "unconfirmed").otherwise("burst"))
-        .when(fell, "moderation")
-    )
-    flagged = rows.withColumns({"expected": expected, "verdict": verdict})
-    return flagged.where(F.isnotnull("verdict")).select(
-        *counts.columns,
-        "expected",
-        _score(count, F.col("expected")).alias("score"),
-        "verdict",
-        F.col("verdict").isin(*GLITCHES).alias("is_glitch"),
-    )
+    high_mark = F.greatest(before, _count(-2), _count(-3))
+    sped_up = _speed(0) > _BURST_SPEED_UP * _speed(-1)
+    leapt = (count > high_mark) & (_score(count, high_mark) > 1) & sped_up
+    fell = (count < before) & (_score(before, _count(-2)) <= 1)
+    return {
+        "expected": F.when(is_glitch, in_line).when(leapt, high_mark).otherwise(before),
+        "verdict": (
+            F.when(is_glitch, F.when(count > in_line, "spike").otherwise("dropout"))
+            .when(leapt, F.when(after.isNull(), "unconfirmed").otherwise("burst"))
+            .when(fell, "moderation")
+        ),
+    }
+
+
+def _count(offset: int) -> Column:
+    return F.col(_POINTS[offset])["count"]
 
 
-def _neighbour(offset: int) -> Column:
-    return F.col(_NEIGHBOURS[offset])
+def _speed(offset: int) -> Column:
+    """How fast the count rose on the way to a point, taking a rise of at least one."""
+    time, time_before = (F.col(_POINTS[at])["time"] for at in (offset, offset - 1))
+    return F.greatest(_count(offset) - _count(offset - 1), F.lit(1)) / (time - time_before)
 
 
-def _in_line(count: Column) -> Column:
+def _in_line() -> Column:
     """The median of a point and two on either side, which in a rising series is the point itself.
 
     A first or last point can only be shown to be too high for what follows, or too low for what
     came before. Anything else may be growth.
     """
-    before, after = [_neighbour(-1), _neighbour(-2)], [_neighbour(1), _neighbour(2)]
+    count, before, after = _count(0), [_count(-1), _count(-2)], [_count(1), _count(2)]
     lows, highs = [F.least(*before), F.least(*after)], [F.greatest(*before), F.greatest(*after)]
     middle_two = F.greatest(*lows), F.least(*highs)
     return (

@@ -85,49 +85,48 @@ class Series:
 
     def running_sum(self, name: str, value: ColumnOrName) -> Series:
         """Add the sum of ``value`` up to and including each row; null counts as 0."""
-        so_far = or_zero(F.sum(value).over(_up_to(self.in_block(), 0)))
+        local = self._with({name: or_zero(F.sum(value).over(_up_to(self.in_block(), 0)))})
         if not self.is_cut:
-            return self._with({name: so_far})
+            return local
         sums = self._cut_rows().groupBy(CUT_KEY, BLOCK).agg(F.sum(value).alias(_CARRY))
         earlier = sums.withColumn(_CARRY, F.sum(_CARRY).over(_up_to(_across_blocks(), -1)))
-        return self._with({name: so_far + or_zero(_CARRY)}, earlier)
+        return local._with({name: F.col(name) + or_zero(_CARRY)}, earlier)
 
     def mean(self, name: str, value: ColumnOrName) -> Series:
         """Add the mean of ``value`` over the row's whole series."""
-        in_block = F.avg(value).over(Window.partitionBy(*self.block_columns))
+        local = self._with({name: F.avg(value).over(Window.partitionBy(*self.block_columns))})
         if not self.is_cut:
-            return self._with({name: in_block})
+            return local
         overall = self._cut_rows().groupBy(CUT_KEY).agg(F.avg(value).alias(_CARRY))
-        return self._with({name: F.coalesce(_CARRY, in_block)}, overall)
+        return local._with({name: F.coalesce(_CARRY, name)}, overall)
 
     def filled_forward(self, name: str, value: ColumnOrName) -> Series:
         """Add the latest non-null ``value`` at or before each row."""
-        latest = F.last(value, ignorenulls=True).over(_up_to(self.in_block(), 0))
+        local = self._with({name: F.last(value, ignorenulls=True).over(_up_to(self.in_block(), 0))})
         if not self.is_cut:
-            return self._with({name: latest})
+            return local
         ends = self._block_ends(value, 1, reverse=False, prefer=F.isnotnull(value))
         closing = F.last(F.get(_CARRY, 0), ignorenulls=True).over(_up_to(_across_blocks(), -1))
-        return self._with({name: F.coalesce(latest, _CARRY)}, ends.withColumn(_CARRY, closing))
+        return local._with({name: F.coalesce(name, _CARRY)}, ends.withColumn(_CARRY, closing))
 
     def shifted(self, value: ColumnOrName, offsets: Mapping[str, int]) -> Series:
         """Add ``value`` of neighbouring rows: offset -1 is the row before, and 1 the row after."""
-        reach = max(abs(offset) for offset in offsets.values())
-        columns = {}
-        for name, offset in offsets.items():
-            columns[name] = F.lag(value, -offset).over(self.in_block())
-            if self.is_cut and offset:
-                between = self.in_block().rowsBetween(min(offset, 1), max(offset, -1))
-                short_by = abs(offset) - F.count("*").over(between).cast("int")
-                outside = F.get(F.col(_CARRY)["after" if offset > 0 else "before"], short_by - 1)
-                columns[name] = F.when(short_by > 0, outside).otherwise(columns[name])
+        window = self.in_block()
+        columns = {name: F.lag(value, -offset).over(window) for name, offset in offsets.items()}
         if not self.is_cut:
             return self._with(columns)
-        before = self._beyond_block(value, reach, reverse=False).withColumnRenamed(_CARRY, "before")
-        after = self._beyond_block(value, reach, reverse=True).withColumnRenamed(_CARRY, "after")
-        sides = [before] * (min(offsets.values()) < 0) + [after] * (max(offsets.values()) > 0)
-        around = sides[0] if len(sides) == 1 else before.join(after, [CUT_KEY, BLOCK])
-        carry = F.struct(*around.columns[2:]).alias(_CARRY)
-        return self._with(columns, around.select(CUT_KEY, BLOCK, carry))
+
+        # Only the rows near the edges of a block need what lies beyond it.
+        place = F.row_number().over(window)
+        size = F.count("*").over(_up_to(window, Window.unboundedFollowing)).cast("int")
+        series = self._with({**columns, "_n_before": place - 1, "_n_after": size - place})
+        for direction, n_inside in ((-1, F.col("_n_before")), (1, F.col("_n_after"))):
+            steps = {name: at * direction for name, at in offsets.items() if at * direction > 0}
+            if steps:
+                beyond = self._beyond_block(value, max(steps.values()), reverse=direction > 0)
+                outside = {name: F.get(_CARRY, n - n_inside - 1) for name, n in steps.items()}
+                series = series._with({c: F.coalesce(c, outside[c]) for c in steps}, beyond)
+        return replace(self, rows=series.rows.drop("_n_before", "_n_after"))
 
     def _with(self, columns: dict[str, Column], carries: DataFrame | None = None) -> Series:
         rows = self.rows
