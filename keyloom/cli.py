@@ -28,6 +28,9 @@ from keyloom.session import build_session, scratch_folder
 from keyloom.sources.names import UnknownName
 from keyloom.sources.stored import StoredTable
 from keyloom.sources.warehouse import Warehouse
+from keyloom.streaming.feeds import FILES_PER_BATCH, read_feed
+from keyloom.tracker.streams import FOLLOWERS
+from keyloom.tracker.tables import SCHEMAS
 
 Options = argparse.Namespace
 Outcome = DataFrame | list[StoredTable]
@@ -41,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("keyloom").setLevel(logging.INFO)
-    spark = build_session(options.master)
+    spark = build_session(options.master, dict(options.conf))
     warehouse = Warehouse(spark, options.warehouse or scratch_folder(spark, "warehouse"))
     try:
         outcome = options.command(warehouse, options)
@@ -162,6 +165,14 @@ def _tracker(warehouse: Warehouse, options: Options) -> Outcome:
     return job(warehouse.spark, options.data_dir)
 
 
+def _follow(warehouse: Warehouse, options: Options) -> Outcome:
+    """Keep one of the tracker's live tables current from a folder of feed files, or resume that."""
+    feed, follow = FOLLOWERS[options.table]
+    stream = read_feed(warehouse.spark, options.folder, SCHEMAS[feed], options.files_per_batch)
+    follow(warehouse, stream, interval=options.interval).awaitTermination()
+    return [warehouse.table(options.table)]
+
+
 def _input(warehouse: Warehouse, options: Options) -> DataFrame:
     return warehouse.spark.read.parquet(options.input).where(options.where)
 
@@ -169,6 +180,7 @@ def _input(warehouse: Warehouse, options: Options) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="keyloom", description=__doc__)
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
+    parser.add_argument("--conf", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Command, *positional: str, gives_rows: bool = False) -> Callable:
@@ -249,4 +261,9 @@ def _parser() -> argparse.ArgumentParser:
     option("--max-mb", type=int, default=ShardBounds.max_mb, help="megabytes per shard")
 
     add(_tracker, "job", "data_dir", gives_rows=True)
+
+    option = add(_follow, "folder")
+    option("table", choices=FOLLOWERS)
+    option("--interval", help="keep running and look for files this often, like '1 minute'")
+    option("--files-per-batch", type=int, default=FILES_PER_BATCH)
     return parser

@@ -20,7 +20,11 @@ from keyloom.table import KeyedTable
 # The array column in which `parse_named` lists the columns that a line has a member for.
 MEMBERS = "_members"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 
 
 def parse_positional(
@@ -55,13 +59,17 @@ def parse_named(
     """
     table.key.require_in(columns)
     members = T.StructType([T.StructField(name, T.VariantType()) for name in columns])
-    # Spark stops reading after the first JSON value. Putting the line in an array, ahead of a seal
-    # that it cannot know, makes the parser account for all of it.
+    parts = T.ArrayType(members.add("_seal", "string"))
+    # Spark stops reading after the first JSON value. Putting the line between two seals that it
+    # cannot know makes the parser account for all of it.
     seal = F.xxhash64("_line").cast("string")
-    sealed = F.concat(F.lit("["), "_line", F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    parsed = F.from_json(sealed, T.ArrayType(members.add("_seal", "string")), _STRICT_JSON)
-    line, end = F.get("_fields", 0), F.get("_fields", 1)
-    is_object = line.isNotNull() & end["_seal"].eqNullSafe(seal)
+    opening = F.lit('{"parts":[{"_seal":"'), seal, F.lit('"},')
+    sealed = F.concat(*opening, "_line", F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    document = T.StructType().add("parts", parts).add("damage", "string")
+    parsed = F.from_json(sealed, document, _STRICT_JSON)
+    start, line, end = (F.get("_fields.parts", place) for place in range(3))
+    is_whole = start["_seal"].eqNullSafe(seal) & end["_seal"].eqNullSafe(seal)
+    is_object = is_whole & line.isNotNull() & F.isnull("_fields.damage")
 
     values = {name: _from_member(line[name], table.column_type(name)) for name in columns}
     values[MEMBERS] = F.array(*[F.when(line[name].isNotNull(), name) for name in columns])

@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+FILES_PER_BATCH = 1000
+
 _PARTITION_ROWS = 10_000_000
 
 
@@ -19,7 +21,10 @@ class Replay(NamedTuple):
 
 
 def read_feed(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """A stream of the files that are in ``folder`` or arrive there."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)

@@ -157,6 +157,16 @@ def stream_metrics_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.select("cluster.cluster_name", "hour_start", *counts, mean, "p99_max")
 
 
+# Each live table, with the feed it is made from and the function that keeps it current.
+FOLLOWERS = {
+    LIVE_SEGMENTS: ("segment_writes", follow_writes),
+    LATEST_READINGS: ("crawl_lines", follow_lines),
+    ENRICHED_PLAYS: ("plays", follow_plays),
+    DAILY_PLAYS: ("plays", follow_counters),
+    HOURLY_METRICS: ("worker_metrics", follow_metrics),
+}
+
+
 def _run(
     spark: SparkSession,
     data_dir: str,

@@ -3,6 +3,7 @@ import shlex
 
 import pytest
 
+from keyloom import Warehouse
 from keyloom.cli import main
 from keyloom.tracker import expected_sql
 from tests.awkward_tables import write_tables
@@ -12,7 +13,7 @@ from tests.support import assert_matches_sql
 @pytest.fixture
 def run(spark, tmp_path, capsys, monkeypatch):
     """Run a command line in a folder with the tracker's tables; ``@`` stands for that folder."""
-    monkeypatch.setattr("keyloom.cli.build_session", lambda master: spark)
+    monkeypatch.setattr("keyloom.cli.build_session", lambda master, settings: spark)
     write_tables(tmp_path, n_rows=60)
 
     def command(line, status=0):
@@ -72,3 +73,12 @@ def test_loading_and_replaying_give_the_jobs_results(run, spark, tmp_path):
     for job in ("load_positional_rows", "stream_replay_writes"):
         written = spark.read.parquet(str(tmp_path / job))
         assert_matches_sql(written, expected_sql()[job], str(tmp_path))
+
+
+def test_following_a_feed_resumes_with_the_files_that_have_arrived(run, spark, tmp_path):
+    plays = spark.read.parquet(str(tmp_path / "plays.parquet"))
+    for arrival in (plays.where("play_id < 30"), plays):
+        arrival.write.mode("append").parquet(str(tmp_path / "feed"))
+        run("follow @/w @/feed live.daily_plays")
+    counters = Warehouse(spark, str(tmp_path / "w")).scan("live.daily_plays").to_df()
+    assert_matches_sql(counters, expected_sql()["stream_counters"], str(tmp_path))

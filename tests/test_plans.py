@@ -172,6 +172,7 @@ def test_json_lines_tell_absent_from_null_and_explain_rejections(spark, readings
         head + "} x": "not one JSON object",
         head + '},{"_seal":"0"}]': "not one JSON object",
         head.replace('"', "'") + "}": "not one JSON object",
+        head + ',"a":{"x":1,"x":2}}': "not one JSON object",
         head + ',"a":1.0}': "invalid a",
         head + ',"a":"1"}': "invalid a",
         head + ',"a":2147483648}': "invalid a",
