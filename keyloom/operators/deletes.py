@@ -28,13 +28,14 @@ class Deletes:
         rows: Has the columns ``on``, named like the table's.
         on: The key prefix that a statement matches exactly; the default is the whole key.
         between: Inclusive lower and upper bounds on the key column that follows ``on``.
-        at: When a statement was issued. It spares what was written later.
+        at: When a statement was issued. It spares what was written later. Without it, a delete
+            covers everything written so far.
     """
 
     rows: DataFrame
     on: Names | None = None
     between: tuple[ColumnOrName, ColumnOrName] | None = None
-    at: Instant = END_OF_TIME
+    at: Instant | None = None
 
     def scope(self, table: KeyedTable) -> tuple[tuple[str, ...], str | None]:
         """The prefix that is matched exactly, and the column that is bounded, if any."""
@@ -49,7 +50,8 @@ class Deletes:
         """The prefix, ``DELETED_AT`` and any ``_low`` and ``_high``, in the table's types."""
         prefix, axis = self.scope(table)
         columns = [table.stored_form(name).alias(name) for name in prefix]
-        columns.append(instant_micros(self.rows, self.at).alias(DELETED_AT))
+        issued = END_OF_TIME if self.at is None else self.at
+        columns.append(instant_micros(self.rows, issued).alias(DELETED_AT))
         for bound, name in zip(self.between or (), ("_low", "_high")):
             columns.append(as_column(bound).cast(table.column_type(axis)).alias(name))
         return self.rows.select(*columns)

@@ -13,9 +13,6 @@ from keyloom.functions.sizes import row_bytes
 from keyloom.functions.tokens import TokenRange
 from keyloom.table import KeyedTable
 
-# Percentiles are off by at most one rank in this many.
-_PERCENTILE_ACCURACY = 10_000
-
 
 def partition_sizes(table: KeyedTable) -> DataFrame:
     """One row per partition key, with its ``n_rows`` and ``n_bytes``."""
@@ -66,17 +63,24 @@ def widest_partitions(tables: Iterable[KeyedTable], n_keys: int) -> DataFrame:
 
 
 def width_quantiles(tables: Iterable[KeyedTable], per_mille: Sequence[int]) -> DataFrame:
-    """Approximate quantiles of the rows per partition key, as ``width``, in each table."""
-    levels = [level / 1000 for level in per_mille]
+    """Quantiles of the rows per partition key, as ``width``, in each table; null if it is empty.
+
+    They are read off a histogram, which stays small: n rows have at most sqrt(2n) distinct widths.
+    """
 
-    def quantiles(table: KeyedTable) -> DataFrame:
-        widths = F.percentile_approx("n_rows", levels, _PERCENTILE_ACCURACY).alias("widths")
-        return partition_sizes(table).agg(F.count("*").alias("n_keys"), widths)
+    def histogram(table: KeyedTable) -> DataFrame:
+        widths = partition_sizes(table).groupBy(F.col("n_rows").alias("width")).count()
+        return widths.union(table.rows.sparkSession.sql("SELECT NULL, 0"))
 
+    in_table = Window.partitionBy("table_name")
+    is_reached = F.col("_up_to") * 1000 >= F.col("per_mille") * F.col("n_keys")
     return (
-        _per_table(tables, quantiles)
-        .select("*", F.posexplode(F.lit(list(per_mille))).alias("place", "per_mille"))
-        .select("table_name", "per_mille", "n_keys", F.get("widths", "place").alias("width"))
+        _per_table(tables, histogram)
+        .withColumn("n_keys", F.sum("count").over(in_table))
+        .withColumn("_up_to", F.sum("count").over(in_table.orderBy("width")))
+        .withColumn("per_mille", F.explode(F.lit(list(per_mille))))
+        .groupBy("table_name", "per_mille", "n_keys")
+        .agg(F.min(F.when(is_reached, F.col("width"))).alias("width"))
     )
 
 

@@ -30,19 +30,23 @@ def roll_up(
     """Per group: the aggregates ``others``, and ``mean`` and ``stddev`` of the pooled samples.
 
     Each row stands for a sample of ``n`` values; it is pooled if ``n`` is above 0 and both figures
-    are finite. Deviations are taken from the pooled mean in a second pass, because a difference of
-    sums of squares loses all precision when the spread is small.
+    are finite.
     """
     mean, stddev = as_column(mean), as_column(stddev)
-    size = F.when((as_column(n) > 0) & is_finite(mean) & is_finite(stddev), as_column(n))
-    grouped = summaries.withColumn(_GROUP, F.struct(*by))
-    centres = grouped.groupBy(_GROUP).agg((F.sum(size * mean) / F.sum(size)).alias("_centre"))
-    squares = F.sum((size - 1) * stddev**2 + size * (mean - F.col("_centre")) ** 2)
-    spread = F.when(F.sum(size) > 1, F.sqrt(squares / (F.sum(size) - 1)))
-    return (
-        splittable_join(grouped, centres, [_GROUP])
-        .groupBy(*by)
-        .agg(*others, F.max("_centre").alias("mean"), spread.alias("stddev"))
+    is_pooled = (as_column(n) > 0) & is_finite(mean) & is_finite(stddev)
+    size = F.when(is_pooled, as_column(n).cast("double"))
+    n_samples, n_values, pivot = F.count(size), F.sum(size), F.avg(F.when(is_pooled, mean))
+
+    # A difference of raw sums of squares loses all precision when the spread is small. Covariances
+    # are summed around the means' plain average, and give both weighted moments about that pivot.
+    first_moment = n_samples * F.covar_pop(size, mean)
+    second_moment = n_samples * F.covar_pop(size * mean, mean) - pivot * first_moment
+    between = F.greatest(second_moment - first_moment**2 / n_values, F.lit(0.0))
+    within = F.sum((size - 1) * stddev**2)
+    return summaries.groupBy(*by).agg(
+        *others,
+        (F.sum(size * mean) / n_values).alias("mean"),
+        F.when(n_values > 1, F.sqrt((within + between) / (n_values - 1))).alias("stddev"),
     )
 
 

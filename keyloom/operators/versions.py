@@ -101,7 +101,7 @@ class VersionedTable:
 
     def deleted(self, deletes: Deletes) -> DataFrame:
         """The entries for deletes. They are kept, so that a late write cannot revive a row."""
-        if deletes.at is END_OF_TIME:
+        if deletes.at is None:
             deletes = replace(deletes, at=clock.now())
         prefix, axis = deletes.scope(self._shape)
         given = {name: F.lit(None) for name in self._shape.key.after(prefix)}

@@ -36,6 +36,9 @@ def export_tables(
     The folder is a warehouse of its own, with the one keyspace ``shards``. After a stop the same
     call keeps the number of shards and the finished tables, and writes only the others.
     """
+    names = [table.name for table in tables]
+    if len(set(names)) != len(names) or any(SHARD in table.rows.columns for table in tables):
+        raise ValueError(f"Tables {names} need distinct names, and none a column {SHARD!r}")
     spark = tables[0].rows.sparkSession
     warehouse = Warehouse(spark, folder)
     if not warehouse.root.exists(_SHARD_COUNT_FILE):

@@ -8,6 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from keyloom.session import scratch_folder
+
 FILES_PER_BATCH = 1000
 
 _PARTITION_ROWS = 10_000_000
@@ -31,13 +33,18 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def replay_feed(archive: DataFrame, folder: str, n_batches: int) -> Replay:
-    """Stream an archived feed in about ``n_batches`` batches, by way of a new ``folder``.
+def replay_feed(spark: SparkSession, path: str, schema: StructType | str, n_batches: int) -> Replay:
+    """Stream the archived feed at ``path`` in about ``n_batches`` batches, or more if it is large.
 
-    A stream takes whole files, so the archive is first written as at least that many.
+    A stream takes whole files, so an archive with too few is first split in the shared folder.
     """
-    spark, n_rows = archive.sparkSession, archive.count()
-    archive.write.option("maxRecordsPerFile", math.ceil(n_rows / n_batches)).parquet(folder)
-    n_files = len(spark.read.schema(archive.schema).parquet(folder).inputFiles())
-    stream = read_feed(spark, folder, archive.schema, max(math.ceil(n_files / n_batches), 1))
-    return Replay(stream, max(spark.sparkContext.defaultParallelism, n_rows // _PARTITION_ROWS))
+    reader = spark.read.schema(schema)
+    archive = reader.parquet(path)
+    n_rows, n_files = archive.count(), len(archive.inputFiles())
+    if n_files < max(n_batches, 2):
+        path = scratch_folder(spark, "feed")
+        archive.write.option("maxRecordsPerFile", math.ceil(n_rows / n_batches)).parquet(path)
+        n_files = len(reader.parquet(path).inputFiles())
+    files_per_batch = min(max(math.ceil(n_files / n_batches), 1), FILES_PER_BATCH)
+    n_partitions = max(spark.sparkContext.defaultParallelism, n_rows // _PARTITION_ROWS)
+    return Replay(read_feed(spark, path, schema, files_per_batch), n_partitions)

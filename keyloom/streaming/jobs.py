@@ -1,7 +1,8 @@
 """Streams that upsert rows, keep running aggregates, or replay statements.
 
 Each creates its table if it is absent, and passes further options on to
-:func:`keyloom.streaming.sink.keep_current`. None drops a row for being late.
+:func:`keyloom.streaming.sink.keep_current`. Unless the caller sets a watermark, none drops a
+row for being late.
 """
 
 from __future__ import annotations

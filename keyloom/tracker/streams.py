@@ -6,7 +6,6 @@ The ``stream_`` job beside it runs that query over an archived feed and returns
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import timedelta
 from typing import Any
 
@@ -18,7 +17,7 @@ from pyspark.sql.types import StructType
 from keyloom.functions.clock import floor_time
 from keyloom.functions.columns import is_finite, or_zero, without_nan
 from keyloom.operators.lookup import lookup, narrowed_to
-from keyloom.session import empty_frame, scratch_folder
+from keyloom.session import empty_frame
 from keyloom.sources.lines import parse_positional
 from keyloom.sources.warehouse import Warehouse
 from keyloom.streaming.feeds import replay_feed
@@ -31,7 +30,7 @@ from keyloom.tracker.tables import (
     SCHEMAS,
     SEGMENT_KEY,
     SEGMENT_LOG,
-    read,
+    path_of,
     workspace,
 )
 
@@ -54,8 +53,7 @@ def follow_writes(warehouse: Warehouse, statements: DataFrame, **options: Any) -
 
 def stream_replay_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is visible after the statement log has been streamed into an empty table."""
-    warehouse = _run(spark, data_dir, "segment_writes", follow_writes)
-    return warehouse.table(LIVE_SEGMENTS).to_df(READ_TIME)
+    return _replayed(spark, data_dir, LIVE_SEGMENTS)
 
 
 def follow_lines(warehouse: Warehouse, lines: DataFrame, **options: Any) -> StreamingQuery:
@@ -76,7 +74,7 @@ def follow_lines(warehouse: Warehouse, lines: DataFrame, **options: Any) -> Stre
 
 def stream_load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's latest reading after the crawler's lines have been streamed."""
-    return _run(spark, data_dir, "crawl_lines", follow_lines).table(LATEST_READINGS).to_df()
+    return _replayed(spark, data_dir, LATEST_READINGS)
 
 
 def follow_plays(warehouse: Warehouse, plays: DataFrame, **options: Any) -> StreamingQuery:
@@ -103,8 +101,7 @@ def follow_plays(warehouse: Warehouse, plays: DataFrame, **options: Any) -> Stre
 
 def stream_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched plays after all plays have been streamed."""
-    warehouse = _run(spark, data_dir, "plays", follow_plays, "videos", "segments")
-    return warehouse.table(ENRICHED_PLAYS).to_df()
+    return _replayed(spark, data_dir, ENRICHED_PLAYS, "videos", "segments")
 
 
 def follow_counters(warehouse: Warehouse, plays: DataFrame, **options: Any) -> StreamingQuery:
@@ -123,7 +120,7 @@ def follow_counters(warehouse: Warehouse, plays: DataFrame, **options: Any) -> S
 
 def stream_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily counters after all plays have been streamed."""
-    return _run(spark, data_dir, "plays", follow_counters).table(DAILY_PLAYS).to_df()
+    return _replayed(spark, data_dir, DAILY_PLAYS)
 
 
 def follow_metrics(warehouse: Warehouse, reports: DataFrame, **options: Any) -> StreamingQuery:
@@ -151,7 +148,7 @@ def follow_metrics(warehouse: Warehouse, reports: DataFrame, **options: Any) ->
 
 def stream_metrics_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly requests, errors and latency per cluster after all reports have been streamed."""
-    hourly = _run(spark, data_dir, "worker_metrics", follow_metrics).table(HOURLY_METRICS).to_df()
+    hourly = _replayed(spark, data_dir, HOURLY_METRICS)
     mean = (F.col("timed_seconds") / F.col("timed_requests")).alias("mean_s")
     counts = "n_reports", "requests", "errors"
     return hourly.select("cluster.cluster_name", "hour_start", *counts, mean, "p99_max")
@@ -167,14 +164,10 @@ FOLLOWERS = {
 }
 
 
-def _run(
-    spark: SparkSession,
-    data_dir: str,
-    feed: str,
-    follow: Callable[..., StreamingQuery],
-    *tables: str,
-) -> Warehouse:
-    warehouse, archive = workspace(spark, data_dir, *tables), read(spark, data_dir, feed)
-    replay = replay_feed(archive, scratch_folder(spark, feed), _REPLAY_BATCHES)
+def _replayed(spark: SparkSession, data_dir: str, live_table: str, *stored: str) -> DataFrame:
+    """Follow the archived feed of ``live_table`` to its end, beside the tables ``stored``."""
+    feed, follow = FOLLOWERS[live_table]
+    warehouse = workspace(spark, data_dir, *stored)
+    replay = replay_feed(spark, path_of(data_dir, feed), SCHEMAS[feed], _REPLAY_BATCHES)
     follow(warehouse, replay.stream, n_partitions=replay.n_partitions).awaitTermination()
-    return warehouse
+    return warehouse.table(live_table).to_df(READ_TIME)

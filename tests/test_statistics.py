@@ -84,6 +84,11 @@ def test_rolled_up_summaries_equal_those_of_the_raw_values(spark, centre):
     assert_rows(roll_up(summaries, ["g"], "n", "m", "s", F.count("*")), expected)
 
 
+def test_samples_of_one_repeated_value_have_no_spread(spark):
+    summaries = frame(spark, "g int, n long, m double", [(1, n, 0.1) for n in (3, 10**9, 7, 1)])
+    assert roll_up(summaries, ["g"], "n", "m", F.lit(0.0)).first().stddev == 0
+
+
 def rank_bounds(value: float, samples: list[tuple], levels: list[float]) -> tuple[float, float]:
     """The shares of all values below ``value``, and at or below it, given ``(n, *knots)`` rows."""
     sizes = [size for size, *_ in samples]

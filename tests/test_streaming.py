@@ -88,8 +88,11 @@ def test_a_late_write_never_revives_a_deleted_row(spark, warehouse, arrive):
     assert_rows(follow(*late), [(3, "late"), (9, "stored")])
 
 
-def test_an_archive_is_replayed_in_several_batches(warehouse, numbers, tmp_path):
-    stream = replay_feed(numbers.rows.coalesce(1), str(tmp_path / "replay"), n_batches=3).stream
+@pytest.mark.parametrize("n_files", [1, 6])
+def test_an_archive_is_replayed_in_several_batches(spark, warehouse, numbers, tmp_path, n_files):
+    archive = str(tmp_path / "archive")
+    numbers.rows.repartition(n_files).write.parquet(archive)
+    stream = replay_feed(spark, archive, numbers.rows.schema, n_batches=3).stream
     query = stream_upserts(warehouse, "a.numbers", numbers.key, stream, order=["n"])
     query.awaitTermination()
     assert len(query.recentProgress) == 3

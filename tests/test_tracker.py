@@ -226,7 +226,8 @@ def test_span_anomalies_finds_the_plain_glitches_and_little_else(spark, data_dir
                before >= 20 AND after < 2 * before AND 2 * after > before
                    AND (n_comments = 0 OR n_comments > 8 * after) AS is_plain_glitch,
                n_comments BETWEEN before AND after AS is_in_line
-        FROM (SELECT *, lag(n_comments) OVER w AS before, lead(n_comments) OVER w AS after
+        FROM (SELECT *, lag(n_comments::BIGINT) OVER w AS before,
+                     lead(n_comments::BIGINT) OVER w AS after
               FROM readings WHERE n_comments IS NOT NULL
               WINDOW w AS (PARTITION BY video_id ORDER BY read_at))
     """
