@@ -20,7 +20,7 @@ from keyloom.operators.series import Series
 
 _LEVEL_BITS = 4
 _LAST_CHILD = 2**_LEVEL_BITS - 1
-_SHIFTS = range(0, 64, _LEVEL_BITS)
+_TOP_SHIFT = 64 - _LEVEL_BITS
 
 
 def greatest_covering(
@@ -36,16 +36,17 @@ def greatest_covering(
     identity = points.columns
     ranges = ranges.where(F.col("_low") <= F.col("_high"))
     points, ranges = _on_whole_numbers(points, ranges, on, axis)
-    marks = _marks(ranges, on, value)
-    levels = marks.groupBy(*on).agg(F.collect_set("_shift").alias("_shifts"))
+    # No unit that is wider than a range can lie inside it, so the levels above are of no use.
+    width_bits = F.length(F.bin(F.try_subtract("_high", "_low")))
+    ranges = ranges.withColumn("_top", F.least(width_bits, F.lit(_TOP_SHIFT)))
+    tops = ranges.groupBy(*on).agg(F.max("_top").alias("_top"))
     ancestors = (
-        splittable_join(points, levels, on)
-        .select(*points.columns, F.explode("_shifts").alias("_shift"))
+        _on_each_level(splittable_join(points, tops, on))
         .withColumn("_unit", _shift_right(F.col("_at")))
         .withColumn("_parent", F.shiftright("_unit", _LEVEL_BITS))
     )
     return (
-        splittable_join(ancestors, marks, [*on, "_shift", "_parent"])
+        splittable_join(ancestors, _marks(ranges, on, value), [*on, "_shift", "_parent"])
         .where(F.col("_unit").between(F.col("_first"), F.col("_last")))
         .groupBy(*identity)
         .agg(F.max(value).alias(value))
@@ -64,7 +65,7 @@ def _marks(ranges: DataFrame, on: Sequence[str], value: str) -> DataFrame:
     opening = first, F.least(last, first.bitwiseOR(_LAST_CHILD)).alias("_last")
     closing = F.greatest(first, last.bitwiseAND(~_LAST_CHILD)).alias("_first"), last
     return (
-        ranges.withColumn("_shift", F.explode(F.lit(list(_SHIFTS))))
+        _on_each_level(ranges)
         .withColumn("_first", _shift_right(low) + starts_late)
         .withColumn("_last", _shift_right(high) - ends_early)
         .where(first <= last)
@@ -75,6 +76,11 @@ def _marks(ranges: DataFrame, on: Sequence[str], value: str) -> DataFrame:
     )
 
 
+def _on_each_level(rows: DataFrame) -> DataFrame:
+    """Repeat rows for each level up to ``_top``. A level's units hold 2 ** ``_shift`` values."""
+    return rows.withColumn("_shift", F.explode(F.sequence(F.lit(0), "_top", F.lit(_LEVEL_BITS))))
+
+
 def _shift_right(number: Column) -> Column:
     return F.call_function("shiftright", number, F.col("_shift"))
 

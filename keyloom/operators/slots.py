@@ -81,9 +81,7 @@ def top_per_group(
     trimmed_by_spark = rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
     if n_rows > int(trimmed_by_spark):
         # Spark trims early only for small limits, so a salted pass does it for larger ones.
-        hashable = [field.name for field in rows.schema if not holds_map(field.dataType)]
-        n_salts = rows.sparkSession.sparkContext.defaultParallelism
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*hashable), F.lit(n_salts)))
+        salted = rows.withColumn("_salt", F.spark_partition_id())
         rows = trim(salted, *by, "_salt").drop("_salt", rank)
     return trim(rows, *by)
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from keyloom.functions.columns import quoted, quoted_text
 from keyloom.keys import Key
 
-GROUPINGS = ("none", "partition_key", "bucket", "folder")
+GROUPINGS = ("none", "sorted", "partition_key", "bucket", "folder")
 
 _MAX_WRITE_TASKS = 100_000
 
@@ -25,10 +25,11 @@ class Layout:
     """The arrangement of a table's files.
 
     Attributes:
-        grouping: ``'none'`` writes rows where they are, without a shuffle. ``'partition_key'`` puts
-            the table in key order, so that a read by key skips most files. ``'bucket'`` does so
-            within ``n_buckets`` Spark buckets of the partition key, so that spans and co-scans need
-            no shuffle. ``'folder'`` makes one subfolder per value of ``folder_column``.
+        grouping: ``'none'`` writes rows where they are, and ``'sorted'`` puts each file in key
+            order; neither shuffles. ``'partition_key'`` puts the whole table in key order, so that
+            a read by key skips most files. ``'bucket'`` does so within ``n_buckets`` Spark buckets
+            of the partition key, so that spans and co-scans need no shuffle. ``'folder'`` does so
+            within one subfolder per value of ``folder_column``.
         file_rows: The most rows in a file; 0 sets no bound.
     """
 
@@ -75,6 +76,8 @@ class Layout:
     def _arrange(self, rows: DataFrame, key: Key) -> DataFrame:
         if self.grouping == "none":
             return rows
+        if self.grouping == "sorted":
+            return rows.sortWithinPartitions(*key.columns)
         order: list[Column] = [F.col(name) for name in key.columns]
         if self.grouping == "folder":
             order.insert(0, F.col(self.folder_column))
@@ -88,6 +91,7 @@ class Layout:
 
 
 UNGROUPED = Layout()
+SORTED_FILES = Layout("sorted")
 IN_KEY_ORDER = Layout("partition_key")
 
 

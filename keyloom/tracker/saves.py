@@ -24,7 +24,7 @@ from keyloom.plans.export import SHARD, export_tables
 from keyloom.plans.loading import load_delimited_lines, load_json_lines
 from keyloom.plans.saving import save, save_to_many
 from keyloom.session import concurrently, scratch_folder
-from keyloom.sources.layouts import IN_KEY_ORDER, Layout
+from keyloom.sources.layouts import IN_KEY_ORDER, SORTED_FILES, Layout
 from keyloom.tracker.tables import (
     KEYS,
     READ_TIME,
@@ -115,6 +115,7 @@ def rebucket_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
         "tracker.readings_by_day",
         "video_id, read_day; read_at",
         {"read_day": F.col("read_at").cast("date")},
+        layout=SORTED_FILES,
     )
     return (
         by_day.to_df()
@@ -246,8 +247,8 @@ def save_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, plays = workspace(spark, data_dir), read(spark, data_dir, "plays")
     targets = []
     for name, key in _PLAY_TABLES.items():
-        columns = dict.fromkeys([*key.columns, "played_at", "watch_ms"])
-        targets.append(warehouse.create_table(f"plays.{name}", plays.select(*columns).schema, key))
+        schema = plays.select(*dict.fromkeys([*key.columns, "played_at", "watch_ms"])).schema
+        targets.append(warehouse.create_table(f"plays.{name}", schema, key, layout=SORTED_FILES))
     read_back = [
         table.to_df().select(
             F.lit(name).alias("target"),

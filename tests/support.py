@@ -101,10 +101,15 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     _assert_same(_arrow_rows(result.toArrow()), _arrow_rows(expected))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan of the result, as it stands."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan that Spark ends up running for the result."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan_of(result).split("== Initial Plan ==")[0]
 
 
 def n_shuffles(result: DataFrame) -> int:

@@ -2,6 +2,7 @@
 
 import inspect
 import math
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -20,7 +21,7 @@ from keyloom.tracker import (
     streams,
 )
 from tests.awkward_tables import write_tables
-from tests.support import assert_matches_sql, assert_rows, duckdb_over, rows_of
+from tests.support import assert_matches_sql, assert_rows, duckdb_over, plan_of, rows_of
 from tests.test_statistics import rank_bounds
 
 JOBS = {
@@ -30,6 +31,7 @@ JOBS = {
     if job.__module__ == module.__name__
 }
 SQL = tracker.expected_sql()
+RUN_PYTHON_CODE = {"lookup_by_udf", "map_batches", "span_apply"}
 PARTITION_KEYS = {"readings": "video_id", "segments": "video_id", "charts": "site, chart_day"}
 
 
@@ -53,7 +55,11 @@ def widths(tables, name):
 
 @pytest.mark.parametrize("name", SQL)
 def test_job_matches_its_sql(spark, tables, name):
-    assert_matches_sql(JOBS[name](spark, tables), SQL[name], tables)
+    result = JOBS[name](spark, tables)
+    assert_matches_sql(result, SQL[name], tables)
+    plan = plan_of(result)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert bool(re.search("Arrow|Pandas", plan)) == (name in RUN_PYTHON_CODE)
 
 
 def test_describe_table(spark, data_dir):

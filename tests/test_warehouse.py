@@ -105,9 +105,10 @@ def test_appends_merge_on_reading_and_on_consolidating(spark, warehouse):
 
 
 @pytest.mark.parametrize(
-    "layout", [Layout("none", 500), Layout("partition_key", 500), Layout("bucket", 500, 4)]
+    ("grouping", "n_buckets"), [("none", 0), ("sorted", 0), ("partition_key", 0), ("bucket", 4)]
 )
-def test_layouts_cap_files_and_keep_keys_together(spark, warehouse, layout):
+def test_layouts_cap_files_and_keep_keys_together(spark, warehouse, grouping, n_buckets):
+    layout = Layout(grouping, file_rows=500, n_buckets=n_buckets)
     rows = spark.range(6000).selectExpr("if(id % 3 = 0, -1, id % 50) AS k", "xxhash64(id) AS n")
     copy = copy_table(warehouse, KeyedTable(rows, Key.of("k; n")), "a.rows", layout=layout)
     assert_rows(copy.to_df(), rows_of(rows))
@@ -121,5 +122,5 @@ def test_layouts_cap_files_and_keep_keys_together(spark, warehouse, layout):
         for key in {key for key, _ in held}:
             files_of[key].append(file.name)
     assert len({name.split("-")[1] for name in files_of[-1]}) > 1, "one task wrote the hot key"
-    if layout.grouping != "none":
+    if grouping in ("partition_key", "bucket"):
         assert all(len(files_of[key]) <= 3 + n_rows / 250 for key, n_rows in widths.items())
