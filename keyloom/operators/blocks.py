@@ -1,8 +1,8 @@
 """Cut the rows of oversized keys into contiguous blocks, so that no task gets a whole hot key.
 
-Cut points come from a sample, as in a range partitioning. They decide only how evenly the work is
-spread, never a result. They are fixed before the main job starts, so a task that is run again
-after the loss of an executor puts each row in the same block.
+This is salting that keeps the order. Cut points come from a sample, and decide only how evenly the
+work is spread, never a result. They are fixed before the main job starts, so a task that is run
+again after the loss of an executor puts each row in the same block.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # The number of a key that was cut, null for every other key, and the block within that key.
@@ -28,87 +28,56 @@ _MIN_BLOCK_ROWS = 2**15
 _MAX_BLOCK_ROWS = 2**21
 _BLOCKS_PER_CORE = 4
 _SAMPLES_PER_BLOCK = 64
-_PLACE = "_sample_place"
-
-
-@dataclass(frozen=True)
-class Sort:
-    """One column of an ordering. Null is the lowest value, as in Spark's default order."""
-
-    column: str
-    descending: bool = False
-
-    def expression(self, reverse: bool = False) -> Column:
-        """The column as an argument of ``orderBy``."""
-        return F.desc(self.column) if self.descending != reverse else F.asc(self.column)
-
-    def comes_after(self, other: Column) -> Column:
-        """Whether a row sorts strictly after the value ``other``."""
-        high, low = (other, F.col(self.column)) if self.descending else (F.col(self.column), other)
-        return F.coalesce(high > low, high.isNotNull())
+_POINTS = "_cut_points"
 
 
 @dataclass(frozen=True, eq=False)
 class Cuts:
-    """Where the oversized keys are cut: ``points`` has a row for each, with sorted arrays."""
+    """Where the oversized keys are cut: ``points`` has a row for each, with a sorted array."""
 
     points: DataFrame
     by: Sequence[str]
-    order: Sequence[Sort]
+    order: Sequence[str]
     most_per_key: int
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``CUT_KEY`` and ``BLOCK`` to ``rows``.
-
-        Within a key, every row of a block sorts before every row of the next one. Rows that tie in
-        the order share a block.
-        """
-        rows = self._attach(rows).withColumn(BLOCK, F.lit(0))
-        for bit in reversed(range(self.most_per_key.bit_length())):
-            # The optimizer would inline a plain column into each of its uses in the next step,
-            # which is exponential in the number of steps. It cannot see through a generator.
-            rows = rows.withColumn(BLOCK, F.explode(F.array(self._search_step(2**bit))))
-        return rows.drop(*[_cuts_of(sort) for sort in self.order])
-
-    def _attach(self, rows: DataFrame) -> DataFrame:
-        """Give each row the cut points of its key. There are at most ``MAX_CUTS`` in all."""
+        """Add ``CUT_KEY`` and ``BLOCK``, the number of cut points before a row, to ``rows``."""
         theirs = {name: f"_cut_by_{name}" for name in self.by}
         same_key = [F.col(mine).eqNullSafe(F.col(other)) for mine, other in theirs.items()]
         points = F.broadcast(self.points.withColumnsRenamed(theirs))
-        return rows.join(points, same_key, "left").drop(*theirs.values())
+        rows = rows.join(points, same_key, "left").withColumn(BLOCK, F.lit(0))
 
-    def _search_step(self, stride: int) -> Column:
-        """One step of a binary search: pass ``stride`` more cut points if the row is after them."""
-        block, is_after = F.col(BLOCK), F.lit(False)
-        for sort in reversed(self.order):
-            cut = F.get(_cuts_of(sort), block + (stride - 1))
-            is_after = sort.comes_after(cut) | (F.col(sort.column).eqNullSafe(cut) & is_after)
-        exists = block + stride <= F.array_size(_cuts_of(self.order[0]))
-        return F.when(F.isnotnull(CUT_KEY) & exists & is_after, block + stride).otherwise(block)
+        for bit in reversed(range(self.most_per_key.bit_length())):
+            further = F.col(BLOCK) + 2**bit
+            is_after = F.get(_POINTS, further - 1) < F.struct(*self.order)
+            step = F.when(is_after, further).otherwise(F.col(BLOCK))
+            # A binary search. The optimizer would inline a plain column into each of its uses in
+            # the next step, which is exponential, but it cannot see through a generator.
+            rows = rows.withColumn(BLOCK, F.explode(F.array(step)))
+        return rows.drop(_POINTS, *theirs.values())
 
 
 def find_cuts(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Sort], block_rows: int | None = None
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], block_rows: int | None = None
 ) -> Cuts | None:
     """Sample ``rows`` for keys with more than ``block_rows`` rows. None if there is no such key."""
-    places = rows.select(*by, *[sort.column for sort in order])
+    spark, places = rows.sparkSession, rows.select(*by, *order)
     n_rows = places.count()
-    block_rows = max(block_rows or _block_rows(rows, n_rows), 2 * n_rows // MAX_CUTS)
+    block_rows = max(block_rows or _block_rows(spark, n_rows), 2 * n_rows // MAX_CUTS)
     if n_rows <= block_rows:
         return None
     sampled = _cut_points(places, by, order, block_rows)
     found = sampled.toArrow()
     if not found.num_rows:
         return None
-    points = rows.sparkSession.createDataFrame(
+    points = spark.createDataFrame(
         found.append_column(CUT_KEY, pa.array(range(found.num_rows), pa.int32())),
         sampled.schema.toNullable().add(CUT_KEY, "integer"),
     )
-    return Cuts(points, by, order, pc.max(pc.list_value_length(found[_cuts_of(order[0])])).as_py())
+    return Cuts(points, by, order, pc.max(pc.list_value_length(found[_POINTS])).as_py())
 
 
-def _block_rows(rows: DataFrame, n_rows: int) -> int:
-    spark = rows.sparkSession
+def _block_rows(spark: SparkSession, n_rows: int) -> int:
     chosen = spark.conf.get(BLOCK_ROWS_SETTING, None)
     if chosen:
         return int(chosen)
@@ -116,27 +85,20 @@ def _block_rows(rows: DataFrame, n_rows: int) -> int:
     return min(max(even_share, _MIN_BLOCK_ROWS), _MAX_BLOCK_ROWS)
 
 
-def _cuts_of(sort: Sort) -> str:
-    return f"_cuts_{sort.column}"
-
-
 def _cut_points(
-    places: DataFrame, by: Sequence[str], order: Sequence[Sort], block_rows: int
+    places: DataFrame, by: Sequence[str], order: Sequence[str], block_rows: int
 ) -> DataFrame:
-    """One row per oversized key, with an array of cut points for each column of the order.
+    """One row per oversized key, with its cut points.
 
     The window sees only the sample, a fixed number of rows per block. Blocks are sized so that half
     of ``MAX_CUTS`` is expected; if the limit did bite, some blocks would merely be larger.
     """
     stride = min(_SAMPLES_PER_BLOCK, block_rows)
-    in_order = Window.partitionBy(*by).orderBy(*[sort.expression() for sort in order])
-    point = F.struct(_PLACE, *[sort.column for sort in order])
     return (
         places.sample(stride / block_rows, seed=0)
-        .withColumn(_PLACE, F.row_number().over(in_order))
-        .where(F.col(_PLACE) % stride == 0)
+        .withColumn("_place", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+        .where(F.col("_place") % stride == 0)
         .limit(MAX_CUTS)
         .groupBy(*by)
-        .agg(F.sort_array(F.collect_list(point)).alias("_points"))
-        .select(*by, *[F.col("_points")[sort.column].alias(_cuts_of(sort)) for sort in order])
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias(_POINTS))
     )

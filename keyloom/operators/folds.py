@@ -80,8 +80,7 @@ def fold_spans(
 
 
 def _in_order(rows: DataFrame, series: Series) -> DataFrame:
-    order = [sort.expression() for sort in series.order]
-    return rows.sortWithinPartitions(*series.block_columns, *order)
+    return rows.sortWithinPartitions(*series.block_columns, *series.order)
 
 
 def _with_earlier_summaries(

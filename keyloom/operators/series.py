@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.columns import ColumnOrName, as_column, or_zero
 from keyloom.keys import Names, as_names
-from keyloom.operators.blocks import BLOCK, CUT_KEY, Sort, find_cuts
+from keyloom.operators.blocks import BLOCK, CUT_KEY, find_cuts
+from keyloom.operators.slots import collect_in_order, top_per_group
 from keyloom.session import materialize, small_frame
 from keyloom.table import KeyedTable
 
@@ -25,14 +26,14 @@ _RANK = "_edge_rank"
 
 @dataclass(frozen=True, eq=False)
 class Series:
-    """Rows grouped by the columns ``by`` and ordered within each group. Build one with ``of``.
+    """Rows grouped by the columns ``by`` and ascending in ``order``. Build one with ``of``.
 
     The rows are read more than once, so they must be the same every time they are computed.
     """
 
     rows: DataFrame
     by: tuple[str, ...]
-    order: tuple[Sort, ...]
+    order: tuple[str, ...]
     is_cut: bool
 
     @classmethod
@@ -40,7 +41,7 @@ class Series:
         cls,
         rows: DataFrame,
         by: Names,
-        order: Sequence[Sort | str],
+        order: Names,
         block_rows: int | None = None,
         like: DataFrame | None = None,
     ) -> Series:
@@ -51,12 +52,11 @@ class Series:
             like: Rows with a similar spread that are cheaper to sample, such as those before a
                 deduplication.
         """
-        by = as_names(by)
+        by, order = as_names(by), as_names(order)
         if not by or not order:
             raise ValueError("A series needs columns to group by and columns to order by")
-        sorts = tuple(Sort(item) if isinstance(item, str) else item for item in order)
-        cuts = find_cuts(rows if like is None else like, by, sorts, block_rows)
-        return cls(cuts.assign(rows) if cuts else rows, by, sorts, is_cut=cuts is not None)
+        cuts = find_cuts(rows if like is None else like, by, order, block_rows)
+        return cls(cuts.assign(rows) if cuts else rows, by, order, is_cut=cuts is not None)
 
     @classmethod
     def of_spans(cls, table: KeyedTable, by: Names | None = None) -> Series:
@@ -69,10 +69,9 @@ class Series:
         """The columns that tell one block from another."""
         return (*self.by, CUT_KEY, BLOCK) if self.is_cut else self.by
 
-    def in_block(self, reverse: bool = False) -> WindowSpec:
+    def in_block(self) -> WindowSpec:
         """The window over one block."""
-        order = [sort.expression(reverse) for sort in self.order]
-        return Window.partitionBy(*self.block_columns).orderBy(*order)
+        return Window.partitionBy(*self.block_columns).orderBy(*self.order)
 
     def to_df(self) -> DataFrame:
         """The rows, with the columns added so far."""
@@ -143,13 +142,11 @@ class Series:
         self, value: ColumnOrName, n_rows: int, reverse: bool, prefer: Column | None = None
     ) -> DataFrame:
         """Per block, ``value`` of its last rows, the very last first; of its first if reversed."""
-        inward = [sort.expression(not reverse) for sort in self.order]
+        inward = [F.asc(name) if reverse else F.desc(name) for name in self.order]
         if prefer is not None:
             inward.insert(0, prefer.desc())
-        rank = F.row_number().over(Window.partitionBy(CUT_KEY, BLOCK).orderBy(*inward))
-        ranked = F.sort_array(F.collect_list(F.struct(_RANK, as_column(value).alias("value"))))
-        values = F.array(F.first(value)) if n_rows == 1 else ranked["value"]
-        ends = self._cut_rows().withColumn(_RANK, rank).where(F.col(_RANK) <= n_rows)
+        ends = top_per_group(self._cut_rows(), [CUT_KEY, BLOCK], inward, n_rows, _RANK)
+        values = collect_in_order(ends, as_column(value), [_RANK])
         return ends.groupBy(CUT_KEY, BLOCK).agg(values.alias(_CARRY))
 
     def _beyond_block(self, value: ColumnOrName, n_rows: int, reverse: bool) -> DataFrame:
@@ -187,7 +184,7 @@ def position_in_partition(table: KeyedTable, name: str = "pos") -> DataFrame:
 
 
 def _across_blocks(reverse: bool = False) -> WindowSpec:
-    return Window.partitionBy(CUT_KEY).orderBy(Sort(BLOCK).expression(reverse))
+    return Window.partitionBy(CUT_KEY).orderBy(F.desc(BLOCK) if reverse else BLOCK)
 
 
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:

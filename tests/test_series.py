@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from keyloom import KeyedTable
-from keyloom.operators.blocks import BLOCK, Sort, find_cuts
+from keyloom.operators.blocks import BLOCK, find_cuts
 from keyloom.operators.series import Series, position_overall
 from keyloom.operators.timeseries import daily_closings, number_sessions
 from keyloom.session import configured
@@ -26,9 +26,9 @@ def points(spark):
 
 @pytest.mark.parametrize("block_rows", [1, 9, 1000])
 def test_blocked_windows_equal_plain_ones(points, block_rows):
-    series = Series.of(points, "key", [Sort("tier", descending=True), "n"], block_rows)
+    series = Series.of(points, "key", ["tier", "n"], block_rows)
     assert series.is_cut == (block_rows < 1000)
-    window = Window.partitionBy("key").orderBy(F.desc("tier"), "n")
+    window = Window.partitionBy("key").orderBy("tier", "n")
     offsets = {"far_back": -3, "back": -1, "ahead": 2}
     cases = [
         (series.numbered("x"), {"x": F.row_number().over(window) - 1}),
@@ -66,7 +66,7 @@ def test_global_positions_run_on_across_ranges(spark, points):
 
 def test_a_key_with_a_third_of_the_rows_is_cut_evenly(spark):
     rows = spark.range(90_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS key", "id")
-    sizes = find_cuts(rows, ["key"], [Sort("id")], 1000).assign(rows).groupBy("key", BLOCK).count()
+    sizes = find_cuts(rows, ["key"], ["id"], 1000).assign(rows).groupBy("key", BLOCK).count()
     assert sizes.agg(F.max("count")).first()[0] < 2000
     assert_rows(sizes.where(F.col(BLOCK) > 0).select("key").distinct(), [(-1,)])
 
