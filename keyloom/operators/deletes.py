@@ -13,6 +13,7 @@ from keyloom.functions.clock import END_OF_TIME, Instant, instant_micros
 from keyloom.functions.columns import ColumnOrName, as_column
 from keyloom.keys import Names
 from keyloom.operators.joins import splittable_join
+from keyloom.operators.lookup import lookup
 from keyloom.operators.ranges import greatest_covering
 from keyloom.operators.upserts import names_column, overwrite, with_changes
 from keyloom.table import KeyedTable
@@ -65,6 +66,14 @@ def delete_rows(table: KeyedTable, *deletes: Deletes, write_ts: str | None = Non
     return joined.where(_survives(table, F.col(DELETED_AT), write_ts)).select(*table.rows.columns)
 
 
+def delete_if(table: KeyedTable, statements: DataFrame, condition: Column) -> DataFrame:
+    """The rows that remain after deleting those for which a statement's ``condition`` holds.
+
+    The condition sees the statement's columns, and the table's selection as the struct ``stored``.
+    """
+    return delete_rows(table, Deletes(lookup(statements, table, into="stored").where(condition)))
+
+
 def delete_cells(
     table: KeyedTable,
     statements: DataFrame,

@@ -34,7 +34,7 @@ class _Feed:
 
     def distinct(self, operand: Column) -> DataFrame:
         """Each delta with an operand, once."""
-        return self._operands(operand).dropDuplicates([*self.table.key.columns, _SEQUENCE])
+        return self._operands(operand).dropDuplicates([*self._key, _SEQUENCE])
 
     def last_effects(self, operand: Column, effect: Column) -> DataFrame:
         """Per key and operand, the effect of its last delta."""
@@ -95,19 +95,22 @@ class CounterAdd:
 
 @dataclass(frozen=True, eq=False)
 class ListAppend:
-    """Append the array ``elements`` to a list, in order of issue. An empty array does nothing."""
+    """Put the array ``elements`` after a list, or ``in_front`` of it, in order of issue."""
 
     column: str
     elements: ColumnOrName
+    in_front: bool = False
 
     def net(self, feed: _Feed, kind: DataType) -> DataFrame:
         elements = as_column(self.elements).cast(kind)
         appends = feed.distinct(F.when(F.size(elements) > 0, elements))
-        tail = F.flatten(collect_in_order(appends, F.col(_OPERAND), [_SEQUENCE]))
-        return feed.per_key(appends, tail=tail)
+        arrays = collect_in_order(appends, F.col(_OPERAND), [_SEQUENCE])
+        added = F.flatten(F.reverse(arrays) if self.in_front else arrays)
+        return feed.per_key(appends, added=added)
 
     def values(self, net: Column, kind: DataType) -> dict[str, Column]:
-        extended = F.concat(or_empty(self.column, kind), net["tail"])
+        stored, added = or_empty(self.column, kind), net["added"]
+        extended = F.concat(added, stored) if self.in_front else F.concat(stored, added)
         return {self.column: F.coalesce(extended, self.column)}
 
     def makes_row(self, net: Column) -> Column:
@@ -155,9 +158,8 @@ class MapPut:
 
     def values(self, net: Column, kind: DataType) -> dict[str, Column]:
         def decide(_: Column, stored: Column, put: Column) -> Column:
-            return F.when(put.isNull(), F.struct(stored.alias(_EFFECT))).when(
-                put[_EFFECT].isNotNull(), put
-            )
+            untouched = F.struct(stored.alias(_EFFECT))
+            return F.when(put.isNull(), untouched).when(put[_EFFECT].isNotNull(), put)
 
         decided = F.map_zip_with(or_empty(self.column, kind), net["puts"], decide)
         remaining = F.map_filter(decided, lambda _, box: box.isNotNull())

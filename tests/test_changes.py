@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from keyloom import Deletes, KeyedTable, Writes
-from keyloom.operators.deletes import delete_cells, delete_rows
+from keyloom.operators.deletes import delete_cells, delete_if, delete_rows
 from keyloom.operators.deltas import CounterAdd, ListAppend, MapPut, SetChange, accumulate
 from keyloom.operators.ranges import greatest_covering
 from keyloom.operators.upserts import insert_if_absent, update, update_if, upsert
@@ -94,11 +94,12 @@ def test_counters_count_each_delta_once_and_exactly(spark):
     assert_rows(result, [("a", Decimal(2 * big + 1), 2), ("b", None, 0), ("new", Decimal(-1), 1)])
 
 
-def test_lists_grow_in_order_of_issue(spark):
-    deltas = [("a", [2, None]), ("a", [1]), ("b", []), ("new", [5]), ("none", [])]
-    stored = [("a", [1]), ("b", None)]
-    result = changed(spark, "array<int>", stored, "x array<int>", deltas, ListAppend("c", "x"))
-    assert_rows(result, [("a", [1, 2, None, 1]), ("b", None), ("new", [5])])
+@pytest.mark.parametrize(("in_front", "grown"), [(False, [1, 2, None, 3]), (True, [3, 2, None, 1])])
+def test_lists_grow_in_order_of_issue(spark, in_front, grown):
+    deltas = [("a", [2, None]), ("a", [3]), ("b", []), ("new", [5, 5]), ("none", [])]
+    stored, change = [("a", [1]), ("b", None)], ListAppend("c", "x", in_front)
+    result = changed(spark, "array<int>", stored, "x array<int>", deltas, change)
+    assert_rows(result, [("a", grown), ("b", None), ("new", [5, 5])])
 
 
 def test_the_last_delta_on_a_set_element_decides(spark):
@@ -136,6 +137,12 @@ def test_deletes_of_every_scope(spark, grid):
     assert_rows(remaining, [("a", 2, 2, 2), ("b", 2, 1, 1), ("b", 2, 1, 2)])
 
 
+def test_a_conditional_delete_needs_its_condition_to_be_true(spark, table):
+    statements = frame(spark, "k string, expected int", [("a", 0), ("a", 1), ("b", 1), ("c", 1)])
+    remaining = delete_if(table, statements, F.col("stored.u") == F.col("expected"))
+    assert_rows(remaining, [("b", None, None)])
+
+
 def test_deletes_spare_what_was_written_later(spark):
     rows = [("k", n, "x", "y", n) for n in (9, 10, 11)]
     table = KeyedTable(frame(spark, "k string, n int, a string, b string, ts long", rows), "k; n")

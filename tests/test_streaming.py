@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from keyloom import StoredTable, save
+from keyloom import StoredTable, lookup, save
 from keyloom.plans.replay import LogFormat
 from keyloom.streaming import sink
 from keyloom.streaming.feeds import read_feed, replay_feed
@@ -75,6 +75,13 @@ def test_a_late_row_never_replaces_a_newer_one(warehouse, arrive):
     assert_rows(warehouse.scan("a.latest").to_df(), [(5, "a", None), (2, "b", 2)])
 
 
+def test_a_stream_can_be_looked_up_in_a_table(warehouse, arrive, numbers):
+    stream = arrive(EVENTS, [(12, "2", 0), (12, "3", 0)])
+    found = lookup(stream, numbers.select("square"), key=["k", "id"], how="left")
+    stream_upserts(warehouse, "a.found", "k", found, order=["id"]).awaitTermination()
+    assert_rows(warehouse.scan("a.found").rows.select("k", "found"), [("2", (144,)), ("3", None)])
+
+
 def test_a_late_write_never_revives_a_deleted_row(spark, warehouse, arrive):
     def follow(*statements):
         stream = arrive(LOG, statements)
