@@ -60,11 +60,11 @@ class Cuts:
 def find_cuts(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], block_rows: int | None = None
 ) -> Cuts | None:
-    """Sample ``rows`` for keys with more than ``block_rows`` rows. None if there is no such key."""
+    """Sample ``rows`` for keys that fill more than two blocks. None if there is no such key."""
     spark, places = rows.sparkSession, rows.select(*by, *order)
     n_rows = places.count()
     block_rows = max(block_rows or _block_rows(spark, n_rows), 2 * n_rows // MAX_CUTS)
-    if n_rows <= block_rows:
+    if n_rows <= 2 * block_rows:
         return None
     sampled = _cut_points(places, by, order, block_rows)
     found = sampled.toArrow()
@@ -101,4 +101,5 @@ def _cut_points(
         .limit(MAX_CUTS)
         .groupBy(*by)
         .agg(F.sort_array(F.collect_list(F.struct(*order))).alias(_POINTS))
+        .where(F.size(_POINTS) > 1)
     )
