@@ -8,7 +8,7 @@ from keyloom.keys import Key
 from keyloom.operators.coscan import coscan
 from keyloom.operators.deletes import Deletes
 from keyloom.operators.folds import fold_spans
-from keyloom.operators.lookup import lookup, lookup_as_of, lookup_by_code
+from keyloom.operators.lookup import lookup, lookup_as_of, lookup_by_code, narrowed_to
 from keyloom.operators.slots import Summary
 from keyloom.operators.spans import apply_to_spans, describe_spans, span_pages, spans
 from keyloom.operators.upserts import Writes
@@ -43,6 +43,7 @@ __all__ = [
     "lookup_as_of",
     "lookup_by_code",
     "mutate",
+    "narrowed_to",
     "save",
     "save_to_many",
     "scan_catalog",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import dataclass
 from datetime import timedelta
@@ -22,6 +23,8 @@ from keyloom.operators.slots import top_per_group
 from keyloom.operators.timeseries import daily_closings, number_sessions
 from keyloom.operators.trends import fit_trends, forecast_last
 from keyloom.plans.copying import copy_table
+from keyloom.session import scratch_folder
+from keyloom.sources.files import Folder
 from keyloom.table import KeyedTable
 from keyloom.tracker.tables import read, scan, workspace
 
@@ -171,19 +174,27 @@ def span_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each video's held-out last view total, and log the error beside the naive one."""
+    """Forecast each video's held-out last view total, and report the error beside the naive one."""
     forecast = forecast_last(scan(spark, data_dir, "readings"), "n_views")
-    log.info("Held-out error %s; of the previous value %s", forecast.error, forecast.baseline_error)
+    errors = {"held_out_error": forecast.error, "previous_value_error": forecast.baseline_error}
+    _report(spark, "forecast", weights=forecast.weights, **errors)
     return forecast.predictions
 
 
 def cluster_growth_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort videos into late take-offs, steady risers and early bursts, and log the centres."""
+    """Sort videos into late take-offs, steady risers and early bursts, and report the centres."""
     shapes = cluster_shapes(scan(spark, data_dir, "readings"), "n_views")
-    log.info("Centres of the shapes, as %s: %s", SHARES, shapes.centres)
+    _report(spark, "shapes", centres=[dict(zip(SHARES, centre)) for centre in shapes.centres])
     return shapes.members
 
 
 def span_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unusual comment counts, with crawler glitches told from bursts and moderation."""
     return flag_anomalies(scan(spark, data_dir, "readings"), "n_comments")
+
+
+def _report(spark: SparkSession, model: str, **figures: Any) -> None:
+    """Save what a model learned as JSON in the shared folder, and log it."""
+    folder = Folder(spark, scratch_folder(spark, model))
+    folder.publish_text("report.json", json.dumps(figures, indent=1))
+    log.info("Saved %s: %s", folder.path_to("report.json"), figures)
