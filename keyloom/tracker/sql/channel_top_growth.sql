@@ -9,7 +9,8 @@ per_channel AS (
     GROUP BY country, channel_id, handle
 )
 SELECT country,
-       CAST(row_number() OVER (PARTITION BY country ORDER BY gain DESC, channel_id) AS INT) AS rank_no,
+       CAST(row_number()
+           OVER (PARTITION BY country ORDER BY gain DESC, channel_id) AS INT) AS rank_no,
        channel_id, handle, n_videos, gain
 FROM per_channel
 QUALIFY rank_no <= 10

@@ -1,4 +1,6 @@
-WITH deltas AS (SELECT DISTINCT * FROM segment_deltas WHERE video_id IS NOT NULL AND seg_no IS NOT NULL),
+WITH deltas AS (
+    SELECT DISTINCT * FROM segment_deltas WHERE video_id IS NOT NULL AND seg_no IS NOT NULL
+),
 added AS (
     SELECT video_id, seg_no, CAST(sum(amount) AS DECIMAL(38, 0)) AS amount, count(*) AS n
     FROM deltas WHERE op = 'add' AND amount IS NOT NULL GROUP BY video_id, seg_no

@@ -14,7 +14,8 @@ sums AS (
 ),
 estimates AS (
     SELECT keyspace_name, table_name, n_ranges, width / 18446744073709551616 AS covered,
-           CAST(coalesce(n_keys * 18446744073709551616 // nullif(width, 0), 0) AS BIGINT) AS est_keys,
+           CAST(coalesce(n_keys * 18446744073709551616 // nullif(width, 0), 0) AS BIGINT)
+               AS est_keys,
            CAST(coalesce(n_bytes * 17592186044416 // nullif(width, 0), 0) AS BIGINT) AS est_mb
     FROM sums
 )

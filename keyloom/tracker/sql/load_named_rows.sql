@@ -1,5 +1,6 @@
 WITH documents AS (
-    SELECT line_id, CASE WHEN json_valid(body) THEN body END AS doc FROM crawl_lines WHERE fmt = 'json'
+    SELECT line_id, CASE WHEN json_valid(body) THEN body END AS doc
+    FROM crawl_lines WHERE fmt = 'json'
 ),
 members AS (
     SELECT line_id, json_extract_string(doc, '$.video_id') AS video_id,

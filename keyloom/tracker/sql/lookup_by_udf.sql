@@ -1,6 +1,7 @@
 WITH links AS (
     SELECT play_id,
-           regexp_extract(came_from, '(?s)^/v/([A-Za-z0-9_-]+)/([0-9]{1,9})(?:\?.*)?$', ['id', 'n']) AS link
+           regexp_extract(came_from, '(?s)^/v/([A-Za-z0-9_-]+)/([0-9]{1,9})(?:\?.*)?$', ['id',
+               'n']) AS link
     FROM plays
 ),
 keyed AS (

@@ -5,7 +5,8 @@ WITH reports AS (
     FROM (SELECT DISTINCT * FROM worker_metrics)
 ),
 sized AS (
-    SELECT *, CASE WHEN n > 0 AND isfinite(mean_s) AND isfinite(stddev_s) THEN n END AS size FROM reports
+    SELECT *, CASE WHEN n > 0 AND isfinite(mean_s) AND isfinite(stddev_s) THEN n END AS size
+    FROM reports
 ),
 centred AS (
     SELECT *, sum(size * mean_s) OVER pool / sum(size) OVER pool AS centre

@@ -1,4 +1,6 @@
-WITH deltas AS (SELECT DISTINCT * FROM segment_deltas WHERE video_id IS NOT NULL AND seg_no IS NOT NULL),
+WITH deltas AS (
+    SELECT DISTINCT * FROM segment_deltas WHERE video_id IS NOT NULL AND seg_no IS NOT NULL
+),
 added AS (
     SELECT video_id, seg_no, CAST(sum(amount) AS DECIMAL(38, 0)) AS amount, count(*) AS n
     FROM deltas WHERE op = 'add' AND amount IS NOT NULL GROUP BY video_id, seg_no
@@ -14,7 +16,8 @@ elements AS (
         UNION ALL SELECT video_id, seg_no, unnest(speeds), true, NULL FROM segments
     )
     WHERE speed IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY video_id, seg_no, speed ORDER BY delta_id DESC NULLS LAST) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY video_id, seg_no, speed ORDER BY delta_id DESC NULLS LAST) = 1
 ),
 new_sets AS (
     SELECT video_id, seg_no, count(delta_id) > 0 AS set_changed,
@@ -27,11 +30,13 @@ entries AS (
         FROM deltas WHERE op = 'put' AND attr_key IS NOT NULL
         UNION ALL SELECT video_id, seg_no, unnest(map_entries(attrs)), NULL FROM segments
     )
-    QUALIFY row_number() OVER (PARTITION BY video_id, seg_no, entry.key ORDER BY delta_id DESC NULLS LAST) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY video_id, seg_no, entry.key ORDER BY delta_id DESC NULLS LAST) = 1
 ),
 new_maps AS (
     SELECT video_id, seg_no, count(delta_id) > 0 AS map_changed,
-           list(entry ORDER BY entry.key) FILTER (delta_id IS NULL OR entry.value IS NOT NULL) AS new_attrs
+           list(entry ORDER BY entry.key)
+               FILTER (delta_id IS NULL OR entry.value IS NOT NULL) AS new_attrs
     FROM entries GROUP BY video_id, seg_no
 )
 SELECT video_id, seg_no, if(tail IS NULL, marks, coalesce(marks, []) || tail) AS marks,

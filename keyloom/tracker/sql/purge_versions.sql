@@ -1,5 +1,6 @@
 WITH log AS (
-    SELECT *, coalesce(write_ts, epoch_us(written_at)) AS ts FROM segment_writes WHERE video_id IS NOT NULL
+    SELECT *, coalesce(write_ts, epoch_us(written_at)) AS ts
+    FROM segment_writes WHERE video_id IS NOT NULL
 ),
 writes AS (
     SELECT video_id, seg_no, op = 'insert' AS is_insert, cols, ts,
@@ -9,7 +10,8 @@ writes AS (
            if(op = 'delete_cells', NULL, watch_ns) AS watch_ns
     FROM log WHERE op IN ('insert', 'update', 'delete_cells') AND seg_no IS NOT NULL
     UNION ALL
-    SELECT video_id, seg_no, true, ['caption', 'edited_at', 'watch_ns'], write_ts, TIMESTAMP 'infinity',
+    SELECT video_id, seg_no, true, ['caption', 'edited_at', 'watch_ns'], write_ts,
+        TIMESTAMP 'infinity',
            caption, edited_at, watch_ns
     FROM segments
 ),
@@ -30,9 +32,11 @@ cells AS (
            max(ts) FILTER ('caption' IN cols) AS caption_ts,
            first(if(is_live, caption, NULL) ORDER BY ts DESC, caption DESC NULLS FIRST, expiry DESC)
                FILTER ('caption' IN cols) AS caption,
-           first(if(is_live, edited_at, NULL) ORDER BY ts DESC, edited_at DESC NULLS FIRST, expiry DESC)
+           first(if(is_live, edited_at, NULL) ORDER BY ts DESC, edited_at DESC NULLS FIRST,
+               expiry DESC)
                FILTER ('edited_at' IN cols) AS edited_at,
-           first(if(is_live, watch_ns, NULL) ORDER BY ts DESC, watch_ns DESC NULLS FIRST, expiry DESC)
+           first(if(is_live, watch_ns, NULL) ORDER BY ts DESC, watch_ns DESC NULLS FIRST,
+               expiry DESC)
                FILTER ('watch_ns' IN cols) AS watch_ns
     FROM standing GROUP BY video_id, seg_no
 )

@@ -6,9 +6,11 @@ WITH writes AS (
     FROM segment_writes WHERE op = 'insert' AND video_id IS NOT NULL AND seg_no IS NOT NULL
 )
 SELECT video_id, seg_no,
-       first(caption ORDER BY ts DESC, caption DESC NULLS FIRST) FILTER ('caption' IN cols) AS caption,
+       first(caption ORDER BY ts DESC, caption DESC NULLS FIRST)
+           FILTER ('caption' IN cols) AS caption,
        max(ts) FILTER ('caption' IN cols) AS caption_ts,
-       first(watch_ns ORDER BY ts DESC, watch_ns DESC NULLS FIRST) FILTER ('watch_ns' IN cols) AS watch_ns,
+       first(watch_ns ORDER BY ts DESC, watch_ns DESC NULLS FIRST)
+           FILTER ('watch_ns' IN cols) AS watch_ns,
        max(ts) FILTER ('watch_ns' IN cols) AS watch_ts
 FROM writes
 GROUP BY video_id, seg_no

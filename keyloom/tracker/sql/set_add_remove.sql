@@ -1,4 +1,6 @@
-WITH deltas AS (SELECT DISTINCT * FROM segment_deltas WHERE video_id IS NOT NULL AND seg_no IS NOT NULL),
+WITH deltas AS (
+    SELECT DISTINCT * FROM segment_deltas WHERE video_id IS NOT NULL AND seg_no IS NOT NULL
+),
 elements AS (
     FROM (
         SELECT video_id, seg_no, speed, op = 'set_add' AS present, delta_id
@@ -6,7 +8,8 @@ elements AS (
         UNION ALL SELECT video_id, seg_no, unnest(speeds), true, NULL FROM segments
     )
     WHERE speed IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY video_id, seg_no, speed ORDER BY delta_id DESC NULLS LAST) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY video_id, seg_no, speed ORDER BY delta_id DESC NULLS LAST) = 1
 ),
 new_sets AS (
     SELECT video_id, seg_no, count(delta_id) > 0 AS set_changed,

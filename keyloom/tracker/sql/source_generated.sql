@@ -1,4 +1,6 @@
-WITH counted AS (SELECT date_trunc('hour', read_at) AS hour_start, count(*) AS n FROM readings GROUP BY 1),
+WITH counted AS (
+    SELECT date_trunc('hour', read_at) AS hour_start, count(*) AS n FROM readings GROUP BY 1
+),
 hours AS (
     SELECT unnest(generate_series(min(hour_start), max(hour_start), INTERVAL 1 HOUR)) AS hour_start
     FROM counted

@@ -1,6 +1,7 @@
 WITH per_key AS (
     SELECT 'videos' AS table_name, count(*) AS n,
-           sum(strlen(concat(video_id, title, about, array_to_string(tags, ''), visibility, source_id)))
+           sum(strlen(concat(video_id, title, about, array_to_string(tags, ''), visibility,
+               source_id)))
            + 8 * (count(channel_id) + count(published_at)) + 4 * count(duration_s) AS bytes
     FROM videos GROUP BY video_id
     UNION ALL
@@ -9,7 +10,8 @@ WITH per_key AS (
     FROM readings GROUP BY video_id
     UNION ALL
     SELECT 'segments', count(*),
-           sum(strlen(concat(video_id, caption, array_to_string(map_keys(attrs) || map_values(attrs), '')))
+           sum(strlen(concat(video_id, caption,
+               array_to_string(map_keys(attrs) || map_values(attrs), '')))
                + 4 * coalesce(list_count(marks), 0) + 8 * coalesce(list_count(speeds), 0) + 12)
            + 8 * count(edited_at) + 16 * count(watch_ns)
     FROM segments GROUP BY video_id

@@ -2,7 +2,8 @@ WITH widths AS (
     SELECT 'readings' AS table_name, video_id AS partition_value, count(*) AS n_rows
     FROM readings GROUP BY video_id
     UNION ALL SELECT 'segments', video_id, count(*) FROM segments GROUP BY video_id
-    UNION ALL SELECT 'charts', site || '|' || chart_day, count(*) FROM charts GROUP BY site, chart_day
+    UNION ALL SELECT 'charts', site || '|' || chart_day, count(*)
+    FROM charts GROUP BY site, chart_day
 )
 SELECT table_name,
        CAST(row_number() OVER (in_table ORDER BY n_rows DESC, partition_value) AS INT) AS rank_no,

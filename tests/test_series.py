@@ -93,3 +93,9 @@ def test_sessions_run_across_blocks_and_end_only_above_the_gap(spark, small_bloc
         expected.append((1, at, event, session))
     events = frame(spark, "user int, at timestamp_ntz, event int", expected + expected[::3])
     assert_rows(number_sessions(events, "user", "at", "event", gap), expected)
+
+
+def test_an_event_whose_copies_are_a_third_of_the_rows_counts_once(spark, small_blocks):
+    expected = [(1, datetime(2024, 3, 1) + timedelta(hours=n), n, n + 1) for n in range(100)]
+    events = frame(spark, "user int, at timestamp_ntz, event int", expected + [expected[40]] * 50)
+    assert_rows(number_sessions(events, "user", "at", "event", timedelta(minutes=30)), expected)

@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 
 from keyloom import tracker
+from keyloom.operators.blocks import BLOCK_ROWS_SETTING, CUT_KEY
+from keyloom.session import configured
 from keyloom.tracker import (
     coscans,
     lookups,
@@ -62,6 +64,35 @@ def test_job_matches_its_sql(spark, tables, name):
     assert bool(re.search("Arrow|Pandas", plan)) == (name in RUN_PYTHON_CODE)
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["build_tag_index", "reading_at_play", "span_apply", "span_pages", "viewer_sessions"],
+)
+def test_job_matches_its_sql_with_hot_keys_cut(spark, awkward_dir, name):
+    with configured(spark, {BLOCK_ROWS_SETTING: 2}):
+        result = JOBS[name](spark, awkward_dir)
+    assert CUT_KEY in plan_of(result)
+    assert_matches_sql(result, SQL[name], awkward_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "insert_if_absent",
+        "load_named_rows",
+        "lookup_sparse",
+        "mutate_accumulate",
+        "mutate_update",
+        "save_upsert",
+        "stream_lookup",
+    ],
+)
+def test_job_matches_its_sql_as_planned_for_a_huge_table(spark, awkward_dir, monkeypatch, name):
+    for module in ("joins", "lookup"):
+        monkeypatch.setattr(f"keyloom.operators.{module}.dwarfs", lambda large, small: True)
+    assert_matches_sql(JOBS[name](spark, awkward_dir), SQL[name], awkward_dir)
+
+
 def test_describe_table(spark, data_dir):
     described = scans.describe_table(spark, data_dir)
     assert described.count() == 33
