@@ -76,7 +76,7 @@ class Segmenter:
         self._lengths = pc.binary_length(model.surfaces).to_numpy().astype(np.int32)
         self._pieces = model.surfaces.take(model.reachable)
         self._has_prefix = pc.starts_with(model.surfaces, " ").to_numpy(False)
-        self._has_prefix[model.byte_ids] = False
+        self._has_prefix[[model.unknown_id, *model.byte_ids]] = False
 
         # Two bytes can be parted unless a piece holds them, or the second continues a character.
         data, offsets = arrays.bytes_of(self._pieces)
