@@ -13,7 +13,7 @@ from keyloom.operators.slots import Summary
 from keyloom.operators.spans import apply_to_spans, describe_spans, span_pages, spans
 from keyloom.operators.upserts import Writes
 from keyloom.plans.copying import copy_table
-from keyloom.plans.saving import mutate, save, save_to_many
+from keyloom.plans.saving import mutate, mutate_at, save, save_to_catalog, save_to_many
 from keyloom.session import build_session
 from keyloom.sources.catalog import declare_key, scan_catalog
 from keyloom.sources.layouts import Layout
@@ -43,8 +43,10 @@ __all__ = [
     "lookup_as_of",
     "lookup_by_code",
     "mutate",
+    "mutate_at",
     "narrowed_to",
     "save",
+    "save_to_catalog",
     "save_to_many",
     "scan_catalog",
     "span_pages",

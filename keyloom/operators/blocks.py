@@ -21,13 +21,14 @@ BLOCK = "_block"
 
 BLOCK_ROWS_SETTING = "spark.keyloom.blockRows"
 
-# Bounds the cut points, and with them every per-block table that is collected or broadcast.
+# Bounds the cut points, which are collected.
 MAX_CUTS = 2**17
 
 _MIN_BLOCK_ROWS = 2**15
 _MAX_BLOCK_ROWS = 2**21
 _BLOCKS_PER_CORE = 4
 _SAMPLES_PER_BLOCK = 64
+_MAX_BROADCAST_BYTES = 32 << 20
 _POINTS = "_cut_points"
 
 
@@ -44,7 +45,8 @@ class Cuts:
         """Add ``CUT_KEY`` and ``BLOCK``, the number of cut points before a row, to ``rows``."""
         theirs = {name: f"_cut_by_{name}" for name in self.by}
         same_key = [F.col(mine).eqNullSafe(F.col(other)) for mine, other in theirs.items()]
-        points = F.broadcast(self.points.withColumnsRenamed(theirs))
+        others = [*rows.columns, CUT_KEY]
+        points = self.points.withColumnsRenamed(theirs)
         rows = rows.join(points, same_key, "left").withColumn(BLOCK, F.lit(0))
 
         for bit in reversed(range(self.most_per_key.bit_length())):
@@ -53,8 +55,10 @@ class Cuts:
             step = F.when(is_after, further).otherwise(F.col(BLOCK))
             # A binary search. The optimizer would inline a plain column into each of its uses in
             # the next step, which is exponential, but it cannot see through a generator.
-            rows = rows.withColumn(BLOCK, F.explode(F.array(step)))
-        return rows.drop(_POINTS, *theirs.values())
+            # A generator drops its spent columns by position, so they go first, where the pruning
+            # of nested columns cannot shift them.
+            rows = rows.select(BLOCK, _POINTS, *others).withColumn(BLOCK, F.explode(F.array(step)))
+        return rows.select(*others, BLOCK)
 
 
 def find_cuts(
@@ -74,6 +78,8 @@ def find_cuts(
         found.append_column(CUT_KEY, pa.array(range(found.num_rows), pa.int32())),
         sampled.schema.toNullable().add(CUT_KEY, "integer"),
     )
+    if found.nbytes <= _MAX_BROADCAST_BYTES:
+        points = F.broadcast(points)
     return Cuts(points, by, order, pc.max(pc.list_value_length(found[_POINTS])).as_py())
 
 

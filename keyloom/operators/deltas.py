@@ -7,9 +7,10 @@ four. :func:`accumulate` applies any number of them with a single join to the st
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,44 +58,46 @@ class _Feed:
         return chosen.where(F.isnotnull(_OPERAND))
 
 
-class Change(Protocol):
+class Change(ABC):
     """How deltas change ``column``, whose type is passed as ``kind``."""
 
     column: str
+    in_front = False
 
+    @abstractmethod
     def net(self, feed: _Feed, kind: DataType) -> DataFrame:
         """The net change per key."""
 
-    def values(self, net: Column, kind: DataType) -> dict[str, Column]:
-        """The new values of a row. ``net`` is null for a row without deltas."""
+    @abstractmethod
+    def applied(self, stored: Column, net: Column, kind: DataType) -> Column:
+        """What a net change makes of a stored value, which may be null."""
+
+    def untouched(self, stored: Column, net: Column, kind: DataType) -> Column:
+        """The elements of a stored collection that a net change neither removes nor rewrites."""
+        return stored
 
     def makes_row(self, net: Column) -> Column:
         """Whether the change gives a key that was not stored a row."""
+        return net.isNotNull()
 
 
 @dataclass(frozen=True, eq=False)
-class CounterAdd:
-    """Add ``amount`` to a counter, null or missing being 0. ``tally`` names a delta count."""
+class CounterAdd(Change):
+    """Add ``amount`` to a counter, null or missing being 0."""
 
     column: str
     amount: ColumnOrName
-    tally: str | None = None
 
     def net(self, feed: _Feed, kind: DataType) -> DataFrame:
         amounts = feed.distinct(as_column(self.amount).cast(kind))
-        return feed.per_key(amounts, amount=F.sum(_OPERAND), n_deltas=F.count("*"))
-
-    def values(self, net: Column, kind: DataType) -> dict[str, Column]:
-        added = (or_zero(self.column) + net["amount"]).cast(kind)
-        tally = {self.tally: or_zero(net["n_deltas"])} if self.tally else {}
-        return {self.column: F.coalesce(added, self.column), **tally}
+        return feed.per_key(amounts, amount=F.sum(_OPERAND))
 
-    def makes_row(self, net: Column) -> Column:
-        return net.isNotNull()
+    def applied(self, stored: Column, net: Column, kind: DataType) -> Column:
+        return (or_zero(stored) + net["amount"]).cast(kind)
 
 
 @dataclass(frozen=True, eq=False)
-class ListAppend:
+class ListAppend(Change):
     """Put the array ``elements`` after a list, or ``in_front`` of it, in order of issue."""
 
     column: str
@@ -108,17 +111,13 @@ class ListAppend:
         added = F.flatten(F.reverse(arrays) if self.in_front else arrays)
         return feed.per_key(appends, added=added)
 
-    def values(self, net: Column, kind: DataType) -> dict[str, Column]:
-        stored, added = or_empty(self.column, kind), net["added"]
-        extended = F.concat(added, stored) if self.in_front else F.concat(stored, added)
-        return {self.column: F.coalesce(extended, self.column)}
-
-    def makes_row(self, net: Column) -> Column:
-        return net.isNotNull()
+    def applied(self, stored: Column, net: Column, kind: DataType) -> Column:
+        stored, added = or_empty(stored, kind), net["added"]
+        return F.concat(added, stored) if self.in_front else F.concat(stored, added)
 
 
 @dataclass(frozen=True, eq=False)
-class SetChange:
+class SetChange(Change):
     """Add ``element`` to a set where ``is_added``, and else remove it. Its last delta decides."""
 
     column: str
@@ -133,16 +132,19 @@ class SetChange:
             removed=F.collect_list(F.when(~F.col(_EFFECT), F.col(_OPERAND))),
         )
 
-    def values(self, net: Column, kind: DataType) -> dict[str, Column]:
-        widened = as_set(F.concat(or_empty(self.column, kind), net["added"]), kind)
-        return {self.column: F.coalesce(F.array_except(widened, net["removed"]), self.column)}
+    def applied(self, stored: Column, net: Column, kind: DataType) -> Column:
+        widened = as_set(F.concat(or_empty(stored, kind), net["added"]), kind)
+        return F.array_except(widened, net["removed"])
+
+    def untouched(self, stored: Column, net: Column, kind: DataType) -> Column:
+        return F.array_except(as_set(stored, kind), F.concat(net["added"], net["removed"]))
 
     def makes_row(self, net: Column) -> Column:
         return F.size(net["added"]) > 0
 
 
 @dataclass(frozen=True, eq=False)
-class MapPut:
+class MapPut(Change):
     """Put an entry in a map, or remove it if ``value`` is null. An entry's last delta decides."""
 
     column: str
@@ -156,15 +158,18 @@ class MapPut:
         puts = F.map_from_entries(F.collect_list(boxed))
         return feed.per_key(feed.last_effects(*entry), puts=puts, n_values=F.count(_EFFECT))
 
-    def values(self, net: Column, kind: DataType) -> dict[str, Column]:
-        def decide(_: Column, stored: Column, put: Column) -> Column:
-            untouched = F.struct(stored.alias(_EFFECT))
-            return F.when(put.isNull(), untouched).when(put[_EFFECT].isNotNull(), put)
+    def applied(self, stored: Column, net: Column, kind: DataType) -> Column:
+        put = F.transform_values(net["puts"], lambda _, box: box[_EFFECT])
+        put = F.map_filter(put, lambda _, value: value.isNotNull())
+        return F.map_concat(self.untouched(or_empty(stored, kind), net, kind), put)
 
-        decided = F.map_zip_with(or_empty(self.column, kind), net["puts"], decide)
-        remaining = F.map_filter(decided, lambda _, box: box.isNotNull())
-        changed = F.transform_values(remaining, lambda _, box: box[_EFFECT])
-        return {self.column: F.coalesce(changed, self.column)}
+    def untouched(self, stored: Column, net: Column, kind: DataType) -> Column:
+        def unless_put(_: Column, value: Column, put: Column) -> Column:
+            return F.when(put.isNull(), F.struct(value.alias(_EFFECT)))
+
+        boxed = F.map_zip_with(stored, net["puts"], unless_put)
+        remaining = F.map_filter(boxed, lambda _, box: box.isNotNull())
+        return F.transform_values(remaining, lambda _, box: box[_EFFECT])
 
     def makes_row(self, net: Column) -> Column:
         return net["n_values"] > 0
@@ -176,17 +181,35 @@ def accumulate(table: KeyedTable, deltas: DataFrame, *changes: Change, sequence:
     ``deltas`` has the table's key columns, none of them null. Its column ``sequence`` is the order
     of issue, and rows that share a number in it are copies of one delta.
     """
-    if len({change.column for change in changes}) != len(changes) or not changes:
+    nets, net_of = net_changes(table, deltas, changes, sequence)
+    values, has_row = {}, F.col(STORED)
+    for change in changes:
+        stored, net = F.col(change.column), net_of[change.column]
+        changed = change.applied(stored, net, table.column_type(change.column))
+        values[change.column] = F.when(net.isNull(), stored).otherwise(changed)
+        has_row |= change.makes_row(net)
+    return overwrite(table, with_changes(table, nets).where(has_row), values)
+
+
+def net_changes(
+    table: KeyedTable, deltas: DataFrame, changes: Sequence[Change], sequence: str
+) -> tuple[DataFrame, dict[str, Column]]:
+    """One row per key with deltas, and the column there that holds each column's net change."""
+    names = {change.column: f"_net_{change.column}" for change in changes}
+    if len(names) != len(changes) or not changes:
         raise ValueError("Give one or more changes, each to a different column")
     feed, key = _Feed(table, deltas, sequence), table.key.columns
-    nets, values, has_row = {}, {}, F.col(STORED)
-    for change in changes:
-        name, kind = f"_net_{change.column}", table.column_type(change.column)
-        nets[name] = change.net(feed, kind).toDF(*key, name)
-        values.update(change.values(F.col(name), kind))
-        has_row |= change.makes_row(F.col(name))
-
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), nets.values())
-    if len(nets) > 1:
-        stacked = stacked.groupBy(*key).agg(*[F.first(name, True).alias(name) for name in nets])
-    return overwrite(table, with_changes(table, stacked).where(has_row), values)
+    nets = [
+        change.net(feed, table.column_type(change.column)).toDF(*key, names[change.column])
+        for change in changes
+    ]
+    return side_by_side(nets, key), {column: F.col(name) for column, name in names.items()}
+
+
+def side_by_side(changes: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """Line up tables that each have one row per key, and no other column in common."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), changes)
+    if len(changes) == 1:
+        return stacked
+    filled = [F.first(name, True).alias(name) for name in stacked.columns if name not in key]
+    return stacked.groupBy(*key).agg(*filled)

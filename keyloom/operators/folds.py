@@ -1,20 +1,22 @@
-"""Run a caller's order-dependent Python calculation over spans of any length.
+"""Run a caller's order-dependent pandas calculation over spans of any length.
 
-A span reaches the calculation in consecutive *stretches*. Most spans are one stretch. An oversized
-span is worked on by many tasks at once: each summarises its own block, the summaries are chained,
-and each block then starts from the summary of everything before it.
+A span reaches the calculation as consecutive frames, indexed by the key. Most spans are one frame.
+An oversized span is worked on by many tasks at once: each summarises its own frame, the summaries
+are chained, and each frame then comes with a summary of all rows before it and of all after it.
 """
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
+from itertools import accumulate, pairwise
 from typing import Any, Protocol
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,146 +30,111 @@ from keyloom.operators.slots import limited_rows
 from keyloom.operators.spans import with_key_columns
 from keyloom.table import KeyedTable
 
-# One summary per block is broadcast, so this and blocks.MAX_CUTS bound the broadcast.
-MAX_SUMMARY_BYTES = 1024
-
-Stretch = Mapping[str, np.ndarray]
-
 _OPENS = "_opens_block"
 _SUMMARY = "_summary"
-_SUMMARY_SCHEMA = f"{CUT_KEY} int, {BLOCK} int, {_SUMMARY} binary"
 
 
 class SpanCalculation(Protocol):
     """A calculation that gives one result row for each row of a span.
 
-    A stretch maps each selected column to a non-empty array in clustering order. A column with
-    nulls in it comes as an array of objects, so that no whole number is rounded.
+    A frame is never empty. It is in clustering order, with the key as its index and the other
+    selected columns as its own. Whole numbers have pandas' nullable types, so none is rounded.
     """
 
     schema: str
 
-    def apply(self, rows: Stretch, before: Any | None) -> Mapping[str, Sequence[Any]]:
-        """The result columns for ``rows``, given the summary of the span's earlier rows, if any."""
+    def apply(self, rows: pd.DataFrame, before: Any, after: Any) -> Mapping[str, ArrayLike]:
+        """The result columns for ``rows``, given summaries of the span's other rows, or None."""
 
-    def summarize(self, rows: Stretch) -> Any:
-        """What later rows need to know of ``rows``, worked out without the earlier ones."""
+    def summarize(self, rows: pd.DataFrame) -> Any:
+        """What the span's other rows need to know of ``rows``. It may be of any size."""
 
     def merge(self, earlier: Any, later: Any) -> Any:
-        """The summary of two neighbouring stretches together."""
+        """The summary of two neighbouring frames together."""
 
 
 def fold_spans(
     table: KeyedTable, calculation: SpanCalculation, by: Names | None = None
 ) -> DataFrame:
     """The key of every row of ``table``, followed by the columns that ``calculation`` gives it."""
-    prefix = table.key.span_prefix(by)
-    rows = with_key_columns(table, limited_rows(table, prefix))
-    series = Series.of(rows, prefix, table.key.after(prefix))
-    inputs = table.to_df().columns
+    prefix, key = table.key.span_prefix(by), list(table.key.columns)
+    inputs = with_key_columns(table, limited_rows(table, prefix))
+    series = Series.of(inputs, prefix, table.key.after(prefix))
+    frames_of = partial(_frames, key, inputs.columns)
 
-    rows = series.rows.withColumn(_OPENS, F.row_number().over(series.in_block()) == 1)
+    rows = series.rows.withColumn(_SUMMARY, F.lit(None).cast("binary"))
     if series.is_cut:
-        rows = _with_earlier_summaries(rows, series, calculation, inputs)
-    else:
-        rows = rows.withColumn(_SUMMARY, F.lit(None).cast("binary"))
-
-    key = list(table.key.columns)
+        # A block's summaries travel as one more row of it, whose null keys sort before the others.
+        rows = rows.unionByName(_surroundings(series, calculation, frames_of), True)
     results = StructType.fromDDL(calculation.schema)
-    work = partial(_apply, calculation, inputs, key, to_arrow_schema(results))
-    schema = StructType([*rows.select(*key).schema, *results])
-    return _in_order(rows, series).mapInArrow(work, schema)
+    added = to_arrow_schema(results)
 
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for blocks in _whole_blocks(batches):
+            summaries = blocks.filter(blocks[_OPENS])[_SUMMARY].to_pylist()
+            around = (pickle.loads(packed) if packed else (None, None) for packed in summaries)
+            parts = [calculation.apply(frame, *next(around)) for frame in frames_of(blocks)]
+            output = blocks.filter(blocks[_SUMMARY].is_null()).select(key)
+            for field in added:
+                values = [pa.array(part[field.name], field.type) for part in parts]
+                output = output.append_column(field, pa.concat_arrays(values))
+            yield from output.combine_chunks().to_batches()
 
-def _in_order(rows: DataFrame, series: Series) -> DataFrame:
-    return rows.sortWithinPartitions(*series.block_columns, *series.order)
+    schema = StructType([*inputs.select(*key).schema.toNullable(), *results])
+    return _in_blocks(rows, series).mapInArrow(apply, schema)
 
 
-def _with_earlier_summaries(
-    rows: DataFrame, series: Series, calculation: SpanCalculation, inputs: list[str]
-) -> DataFrame:
-    """Give the first row of each block the summary of its span's earlier blocks."""
-
-    def chain(blocks: pd.DataFrame) -> pd.DataFrame:
-        blocks = blocks.sort_values(BLOCK)
-        so_far, earlier = None, []
-        for packed in blocks[_SUMMARY]:
-            earlier.append(_pack(so_far))
-            so_far = _extend(calculation, so_far, pickle.loads(packed))
-        return blocks.assign(**{_SUMMARY: earlier})
-
-    summaries = (
-        _in_order(rows.where(F.col(CUT_KEY).isNotNull()), series)
-        .mapInArrow(partial(_summarize_blocks, calculation, inputs), _SUMMARY_SCHEMA)
-        .groupBy(CUT_KEY)
-        .applyInPandas(chain, _SUMMARY_SCHEMA)
-    )
-    joined = rows.join(F.broadcast(summaries), [CUT_KEY, BLOCK], "left")
-    return joined.withColumn(_SUMMARY, F.when(F.col(_OPENS), F.col(_SUMMARY)))
-
-
-def _summarize_blocks(
-    calculation: SpanCalculation, inputs: list[str], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    summaries: dict[tuple[int, int], Any] = {}
-    for batch in batches:
-        for start, _, rows in _stretches(batch, inputs):
-            block = batch[CUT_KEY][start].as_py(), batch[BLOCK][start].as_py()
-            own = calculation.summarize(rows)
-            summaries[block] = _extend(calculation, summaries.get(block), own)
-    yield pa.record_batch(
-        {
-            CUT_KEY: pa.array([cut_key for cut_key, _ in summaries], pa.int32()),
-            BLOCK: pa.array([block for _, block in summaries], pa.int32()),
-            _SUMMARY: pa.array([_pack(summary) for summary in summaries.values()], pa.binary()),
-        }
-    )
-
-
-def _apply(
-    calculation: SpanCalculation,
-    inputs: list[str],
-    key: list[str],
-    results: pa.Schema,
-    batches: Iterable[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    before, previous_rows = None, None
+def _in_blocks(rows: DataFrame, series: Series) -> DataFrame:
+    marked = rows.withColumn(_OPENS, F.row_number().over(series.in_block()) == 1)
+    return marked.sortWithinPartitions(*series.block_columns, *series.order)
+
+
+def _surroundings(series: Series, calculation: SpanCalculation, frames_of: partial) -> DataFrame:
+    """For each block of a cut span, the summaries of the span's rows before and after it."""
+    names = list(series.block_columns)
+    rows = series.rows.where(F.isnotnull(CUT_KEY)).withColumn(_SUMMARY, F.lit(None).cast("binary"))
+    schema = rows.select(*names, _SUMMARY).schema.toNullable()
+
+    def with_summaries(blocks: pa.Table, summaries: Iterable[Any]) -> pa.Table:
+        packed = pa.array(map(cloudpickle.dumps, summaries), pa.binary())
+        return pa.table([*blocks.select(names).columns, packed], [*names, _SUMMARY])
+
+    def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for blocks in _whole_blocks(batches):
+            summaries = map(calculation.summarize, frames_of(blocks))
+            yield from with_summaries(blocks.filter(blocks[_OPENS]), summaries).to_batches()
+
+    def chain(blocks: pa.Table) -> pa.Table:
+        blocks = blocks.sort_by(BLOCK)
+        own = list(map(pickle.loads, blocks[_SUMMARY].to_pylist()))
+        before = [None, *accumulate(own[:-1], calculation.merge)]
+        after = [None, *accumulate(own[:0:-1], lambda later, one: calculation.merge(one, later))]
+        return with_summaries(blocks, zip(before, reversed(after)))
+
+    summaries = _in_blocks(rows, series).mapInArrow(summarize, schema)
+    return summaries.groupBy(CUT_KEY).applyInArrow(chain, schema)
+
+
+def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut the batches anew, so that no block is divided."""
+    held: list[pa.RecordBatch] = []
     for batch in batches:
-        handed_over = batch[_SUMMARY].to_numpy(zero_copy_only=False)
-        columns: dict[str, list[Any]] = {name: [] for name in results.names}
-        for start, opens_block, rows in _stretches(batch, inputs):
-            if opens_block:
-                before = handed_over[start] and pickle.loads(handed_over[start])
-            else:
-                before = _extend(calculation, before, calculation.summarize(previous_rows))
-            for name, values in calculation.apply(rows, before).items():
-                columns[name].extend(values)
-            previous_rows = rows
-        added = [pa.array(columns[field.name], field.type) for field in results]
-        yield pa.record_batch([*batch.select(key).columns, *added], names=key + results.names)
-
-
-def _stretches(batch: pa.RecordBatch, inputs: list[str]) -> Iterator[tuple[int, bool, Stretch]]:
-    """Split a batch at block starts, into: first row, whether it opens a block, and the rows."""
-    opens = batch[_OPENS].to_numpy(zero_copy_only=False)
-    arrays = {name: _to_numpy(batch[name]) for name in inputs}
-    bounds = np.union1d(np.flatnonzero(opens), [0, batch.num_rows]).tolist()
-    for start, stop in zip(bounds, bounds[1:]):
-        yield start, opens[start], {name: values[start:stop] for name, values in arrays.items()}
-
-
-def _to_numpy(values: pa.Array) -> np.ndarray:
-    if values.null_count:
-        return np.fromiter(values.to_pylist(), dtype=object, count=len(values))
-    return values.to_numpy(zero_copy_only=False)
-
-
-def _extend(calculation: SpanCalculation, earlier: Any | None, later: Any) -> Any:
-    return later if earlier is None else calculation.merge(earlier, later)
-
-
-def _pack(summary: Any) -> bytes:
-    packed = cloudpickle.dumps(summary)
-    if len(packed) > MAX_SUMMARY_BYTES:
-        raise ValueError(f"A summary takes {len(packed)} bytes; the most is {MAX_SUMMARY_BYTES}")
-    return packed
+        opens = np.flatnonzero(batch[_OPENS].to_numpy(zero_copy_only=False))
+        if len(opens) and (held or opens[-1]):
+            yield pa.Table.from_batches([*held, batch[: opens[-1]]])
+            held, batch = [], batch[opens[-1] :]
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _frames(key: list[str], columns: list[str], blocks: pa.Table) -> Iterator[pd.DataFrame]:
+    """The rows of each block as a frame."""
+
+    def nullable(kind: pa.DataType) -> Any:
+        return pd.api.types.pandas_dtype(str(kind).title()) if pa.types.is_integer(kind) else None
+
+    is_row = blocks[_SUMMARY].is_null().to_numpy()
+    rows = blocks.filter(is_row).select(columns).to_pandas(types_mapper=nullable).set_index(key)
+    starts = (np.cumsum(is_row) - is_row)[blocks[_OPENS].to_numpy()]
+    return (rows.iloc[start:end] for start, end in pairwise([*starts.tolist(), len(rows)]))

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.tokens import token
+from keyloom.operators.estimates import dwarfs
 from keyloom.session import materialize
 
 _TOKEN = "_join_token"
-# Below this ratio of sizes, sparing the larger side its shuffle is not worth a second scan.
-_MUCH_LARGER = 16
 
 
 def splittable_join(
@@ -45,14 +44,3 @@ def full_join(stored: DataFrame, changes: DataFrame, on: Sequence[str]) -> DataF
     matched = stored.select(*on).join(changes, on, "left_semi")
     unmatched = changes.join(matched, on, "left_anti")
     return stored.join(changes, on, "left").unionByName(unmatched, allowMissingColumns=True)
-
-
-def dwarfs(large: DataFrame, small: DataFrame) -> bool:
-    """Whether, by Spark's estimates, ``small`` can be broadcast and ``large`` is far larger."""
-    threshold = large.sparkSession._jconf.autoBroadcastJoinThreshold()
-    most_bytes = min(threshold, _estimated_bytes(large) // _MUCH_LARGER)
-    return most_bytes > 0 and _estimated_bytes(small) <= most_bytes
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -11,14 +12,19 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.columns import ColumnOrName, as_column, literal
 from keyloom.functions.nested import holds_map
+from keyloom.functions.tokens import token
 from keyloom.keys import Names
-from keyloom.operators.joins import dwarfs, splittable_join
+from keyloom.operators import estimates
+from keyloom.operators.estimates import dwarfs
+from keyloom.operators.joins import splittable_join
 from keyloom.operators.series import Series
-from keyloom.operators.slots import Side, slot_or_miss, table_of, to_slots
+from keyloom.operators.slots import Side, Summary, slot_or_miss, table_of, to_slots
 from keyloom.table import KeyedTable
 
 JOIN_TYPES = ("inner", "left")
 MAX_PUSHED_KEYS = 1000
+# The 64-bit words of the bitmap that stands in for keys which are too many to broadcast.
+_BITMAP_WORDS = 2**20
 
 KeyValues = ColumnOrName | Sequence[ColumnOrName]
 
@@ -38,6 +44,9 @@ def lookup(
     On a shorter prefix it holds an array of such structs in clustering order, empty on a miss, and
     the table's limit caps each array. A :class:`Summary` gives its aggregates, null on a miss.
 
+    The cost follows the input: a much larger table is filtered by the input's keys where it is
+    read, and only the arrays that are asked for are gathered.
+
     Args:
         on: The table's columns to match, a key prefix that covers the partition key. The default
             is the whole key.
@@ -49,12 +58,19 @@ def lookup(
     prefix = stored.key.join_prefix(on)
     values = _key_values(key, prefix)
     _check_result(rows, how, into)
-    probes = rows.withColumns(values)
-    slots = to_slots(table, prefix).toDF(*values, into)
-    if stored.bucketed:
-        joined = probes.join(slots, list(values), how)
-    else:
-        joined = splittable_join(probes, slots, list(values), how)
+    probes, keyless = rows.withColumns(values), None
+    # Spark cannot split a hot key across a table's buckets, so they serve only an input in buckets.
+    in_place = stored.bucketed and estimates.is_in_buckets(rows)
+    if not (in_place or estimates.fits_broadcast(stored.rows)) and estimates.is_repeatable(probes):
+        table = _cut_down(table, probes.select(*values).toDF(*prefix))
+        if how == "left" and not estimates.needs_shuffle(probes):
+            # Rows without a key would all meet in one task, only to miss.
+            has_null = F.array_contains(F.array(*map(F.isnull, values)), True)
+            probes, keyless = probes.where(~has_null), probes.where(has_null)
+    join = probes.join if in_place else partial(splittable_join, probes)
+    joined = join(to_slots(table, prefix).toDF(*values, into), list(values), how)
+    if keyless is not None:
+        joined = joined.unionByName(keyless, allowMissingColumns=True)
     return joined.select(*rows.columns, slot_or_miss(joined, into))
 
 
@@ -130,13 +146,14 @@ def narrowed_to(table: KeyedTable, rows: DataFrame, key: KeyValues | None = None
     """Cut a large table down to the partitions that few ``rows`` name, ahead of their lookup.
 
     The table is then filtered where it is read and not shuffled whole. Up to ``MAX_PUSHED_KEYS``
-    keys reach the file scan, so a table that is stored in key order skips nearly all its files. If
-    ``rows`` are too many to broadcast, or the table is small, it is returned as it is.
+    keys reach the file scan, so a table that is stored in key order skips nearly all its files. Keys
+    that are too many to broadcast go as a bitmap of fixed size, which lets a few other partitions
+    through. A table that is not far larger than the keys is returned as it is.
     """
     partition = table.key.partition
     wanted = rows.select(*_key_values(key, partition).values()).toDF(*partition).distinct()
     if not dwarfs(table.rows, wanted):
-        return table
+        return _sifted(table, wanted) if estimates.is_much_larger(table.rows, wanted) else table
     few = wanted.limit(MAX_PUSHED_KEYS + 1).toArrow()
     if few.num_rows <= MAX_PUSHED_KEYS:
         for name in partition:
@@ -146,6 +163,36 @@ def narrowed_to(table: KeyedTable, rows: DataFrame, key: KeyValues | None = None
     return replace(table, rows=narrowed.select(*table.rows.columns))
 
 
+def restricted_to(table: KeyedTable, keys: DataFrame, on: Names | None = None) -> KeyedTable:
+    """Exactly the rows of a table whose key prefix ``on``, by default the key, is among ``keys``."""
+    prefix = table.key.join_prefix(on)
+    wanted = keys.select(*prefix).distinct()
+    rows = splittable_join(narrowed_to(table, keys).rows, wanted, prefix, "left_semi")
+    return replace(table, rows=rows.select(*table.rows.columns))
+
+
+def _cut_down(side: Side, keys: DataFrame) -> Side:
+    """What a lookup of ``keys`` needs of a table.
+
+    Summaries and limits shrink a key's rows before any shuffle, so only whole lists are worth a
+    join that may have to shuffle them.
+    """
+    if isinstance(side, Summary):
+        return Summary(narrowed_to(side.table, keys), **side.aggregates)
+    gathers_lists = side.key.after(tuple(keys.columns)) and side.row_limit is None
+    return restricted_to(side, keys, keys.columns) if gathers_lists else narrowed_to(side, keys)
+
+
+def _sifted(table: KeyedTable, wanted: DataFrame) -> KeyedTable:
+    """The partitions whose token has its bit set in a bitmap of the wanted ones."""
+    own = token(*[F.col(name).try_cast(table.column_type(name)) for name in table.key.partition])
+    word = F.pmod(F.shiftright(own, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), own.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return replace(table, rows=table.rows.join(F.broadcast(bitmap), is_set, "left_semi"))
+
+
 def _key_values(key: KeyValues | None, prefix: tuple[str, ...]) -> dict[str, Column]:
     """The values to look up, under working names that cannot clash with the input's."""
     values = prefix if key is None else [key] if isinstance(key, (str, Column)) else key

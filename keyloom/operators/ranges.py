@@ -1,9 +1,10 @@
 """For each point, the greatest value among the ranges that cover it, by equi-joins alone.
 
-Joining points to ranges on their shared key and then filtering would pair every point of a hot key
-with every one of its ranges. Here the axis is a tree of aligned units, 16 to a parent. A range
-leaves at most two marks per level, on the parents at its two ends, and a point looks up only its
-own ancestors. So the work is linear in points and ranges, however wide the ranges are.
+Under a key with few ranges, each point is simply tested against them all. Under a crowded key that
+would pair every point with every range. There the axis is a tree of aligned units, 16 to a parent,
+as high as the ranges reach within the key's points. A range leaves at most two marks per level, on
+the parents at its two ends, and a point looks up only its own ancestors. So the work is linear in
+points and ranges, however wide the ranges are.
 """
 
 from __future__ import annotations
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, TimestampNTZType, TimestampType
 
 from keyloom.functions.clock import instant_micros
+from keyloom.functions.columns import or_zero
 from keyloom.operators.joins import splittable_join
 from keyloom.operators.series import Series
 
 _LEVEL_BITS = 4
 _LAST_CHILD = 2**_LEVEL_BITS - 1
 _TOP_SHIFT = 64 - _LEVEL_BITS
+_FEW_RANGES = 16
 
 
 def greatest_covering(
@@ -36,14 +39,13 @@ def greatest_covering(
     identity = points.columns
     ranges = ranges.where(F.col("_low") <= F.col("_high"))
     points, ranges = _on_whole_numbers(points, ranges, on, axis)
-    # No unit that is wider than a range can lie inside it, so the levels above are of no use.
-    width_bits = F.length(F.bin(F.try_subtract("_high", "_low")))
-    ranges = ranges.withColumn("_top", F.least(width_bits, F.lit(_TOP_SHIFT)))
-    tops = ranges.groupBy(*on).agg(F.max("_top").alias("_top"))
+    trees = _trees(points, ranges, on)
+    clipped = {"_low": F.greatest("_low", "_least"), "_high": F.least("_high", "_most")}
+    ranges = splittable_join(ranges, trees, on).withColumns(clipped)
     ancestors = (
-        _on_each_level(splittable_join(points, tops, on))
+        _on_each_level(splittable_join(points, trees.select(*on, "_top"), on))
         .withColumn("_unit", _shift_right(F.col("_at")))
-        .withColumn("_parent", F.shiftright("_unit", _LEVEL_BITS))
+        .withColumn("_parent", _parent_of(F.col("_unit")))
     )
     return (
         splittable_join(ancestors, _marks(ranges, on, value), [*on, "_shift", "_parent"])
@@ -53,6 +55,28 @@ def greatest_covering(
     )
 
 
+def _trees(points: DataFrame, ranges: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Per key with points and ranges: its points' ``_least`` and ``_most``, and its ``_top`` level.
+
+    The top is null for a key with few ranges, which needs no tree.
+    """
+
+    def bits(high: Column, low: Column) -> Column:
+        return F.least(F.length(F.bin(F.try_subtract(high, low))), F.lit(_TOP_SHIFT))
+
+    widths = ranges.select(*on, bits(F.col("_high"), F.col("_low")).alias("_bits"))
+    least, most, n_ranges = F.min("_at"), F.max("_at"), F.count("_bits")
+    # No unit that is wider than a range can lie inside it, so the levels above are of no use.
+    top = F.when(n_ranges > _FEW_RANGES, F.least(F.max("_bits"), bits(most, least)))
+    return (
+        points.select(*on, "_at")
+        .unionByName(widths, allowMissingColumns=True)
+        .groupBy(*on)
+        .agg(least.alias("_least"), most.alias("_most"), top.alias("_top"), n_ranges.alias("_n"))
+        .where("_n > 0 AND _least IS NOT NULL")
+    )
+
+
 def _marks(ranges: DataFrame, on: Sequence[str], value: str) -> DataFrame:
     """The runs of whole units at both ends of each range, on every level where it has any.
 
@@ -62,23 +86,30 @@ def _marks(ranges: DataFrame, on: Sequence[str], value: str) -> DataFrame:
     within_unit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_shift")) - 1
     starts_late = (low.bitwiseAND(within_unit) != 0).cast("long")
     ends_early = (high.bitwiseAND(within_unit) != within_unit).cast("long")
-    opening = first, F.least(last, first.bitwiseOR(_LAST_CHILD)).alias("_last")
-    closing = F.greatest(first, last.bitwiseAND(~_LAST_CHILD)).alias("_first"), last
+    children = F.when(F.isnotnull("_top"), _LAST_CHILD)
+    opening = F.struct(first, F.least(last, first.bitwiseOR(children)).alias("_last"))
+    last_parent_start = last.bitwiseAND(F.bitwise_not(children))
+    closing = F.struct(F.greatest(first, last_parent_start).alias("_first"), last)
     return (
         _on_each_level(ranges)
         .withColumn("_first", _shift_right(low) + starts_late)
         .withColumn("_last", _shift_right(high) - ends_early)
         .where(first <= last)
-        .select(*on, value, "_shift", F.inline(F.array(F.struct(*opening), F.struct(*closing))))
-        .groupBy(*on, "_shift", "_first", "_last")
+        .select(*on, value, "_top", "_shift", F.inline(F.array(opening, closing)))
+        .groupBy(*on, "_shift", _parent_of(first).alias("_parent"), "_first", "_last")
         .agg(F.max(value).alias(value))
-        .withColumn("_parent", F.shiftright(first, _LEVEL_BITS))
     )
 
 
 def _on_each_level(rows: DataFrame) -> DataFrame:
     """Repeat rows for each level up to ``_top``. A level's units hold 2 ** ``_shift`` values."""
-    return rows.withColumn("_shift", F.explode(F.sequence(F.lit(0), "_top", F.lit(_LEVEL_BITS))))
+    shifts = F.sequence(F.lit(0), or_zero("_top"), F.lit(_LEVEL_BITS))
+    return rows.withColumn("_shift", F.explode(shifts))
+
+
+def _parent_of(unit: Column) -> Column:
+    """A unit's parent. Without a tree, all units of a key have the same one."""
+    return F.when(F.isnull("_top"), 0).otherwise(F.shiftright(unit, _LEVEL_BITS))
 
 
 def _shift_right(number: Column) -> Column:

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.operators.estimates import is_plain_scan
+from keyloom.session import materialize
+
+log = logging.getLogger(__name__)
+
 REASON = "reject_reason"
 
 
@@ -26,11 +35,29 @@ class Screened:
         """The other rows, each with the reason of the first check it failed."""
         return self.rows.where(F.isnotnull(REASON))
 
-    def count(self) -> tuple[int, int]:
+    @cached_property
+    def counts(self) -> tuple[int, int]:
         """The numbers of accepted and rejected rows. Unlike accumulators, they ignore retries."""
         n_input, n_rejected = self.rows.agg(F.count("*"), F.count(REASON)).first()
         return n_input - n_rejected, n_rejected
 
+    def computed_once(self) -> Screened:
+        """These rows for a job that merges, counts and quarantines them in separate passes.
+
+        Unless they are a plain scan, they are written out first, so that all passes agree.
+        """
+        return self if is_plain_scan(self.rows) else Screened(materialize(self.rows, "input"))
+
+    @contextmanager
+    def kept(self) -> Iterator[Screened]:
+        """Keep the rows on the executors for a ``with`` block. Counting them fills the cache."""
+        cached = Screened(self.rows.persist().select("*"))
+        try:
+            log.debug("Accepted %d rows and rejected %d", *cached.counts)
+            yield cached
+        finally:
+            self.rows.unpersist()
+
 
 def screen(rows: DataFrame | Screened, *checks: Column) -> Screened:
     """Run ``checks``, each of which gives a reason for the rows it rejects and null for others."""

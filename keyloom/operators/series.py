@@ -130,9 +130,13 @@ class Series:
     def _with(self, columns: dict[str, Column], carries: DataFrame | None = None) -> Series:
         rows = self.rows
         if carries is not None:
-            # At most one row per block, and blocks.MAX_CUTS bounds the number of blocks.
+            # Once written, the carries have a known size, and are broadcast only if it is small.
+            # Otherwise the rows of uncut keys must not all meet under a null cut key.
+            spread = F.coalesce(CUT_KEY, F.hash(*self.by).bitwiseOR(-(2**31)))
+            carries = materialize(carries.withColumnRenamed(CUT_KEY, "_owner"), "carries")
             on = [name for name in carries.columns if name != _CARRY]
-            rows = rows.join(F.broadcast(carries), on, "left").select(*rows.columns, _CARRY)
+            joined = rows.withColumn("_owner", spread).join(carries, on, "left")
+            rows = joined.select(*rows.columns, _CARRY)
         return replace(self, rows=rows.withColumns(columns).drop(_CARRY))
 
     def _cut_rows(self) -> DataFrame:

@@ -37,6 +37,11 @@ class ShardBounds:
         by_keys, by_size = _parts(n_keys, self.max_keys), _parts(megabytes, self.max_mb)
         return F.greatest(F.lit(self.min_shards), by_keys, by_size)
 
+    def shards_for(self, n_keys: int, n_bytes: int) -> int:
+        """The same number for a size that is known already."""
+        by_size = -(-n_bytes // (self.max_mb * BYTES_PER_MB))
+        return max(self.min_shards, -(-n_keys // self.max_keys), by_size)
+
 
 @dataclass(frozen=True, eq=False)
 class Sharding:
@@ -52,8 +57,8 @@ class Sharding:
     @classmethod
     def measured(cls, tables: Sequence[KeyedTable], bounds: ShardBounds) -> Sharding:
         """As many shards as the tables' keys and bytes, added up, call for."""
-        n_shards = bounds.n_shards("n_keys", _parts("n_bytes", BYTES_PER_MB))
-        return cls(tables, size_profile(tables).agg(F.max(n_shards)).first()[0])
+        n_keys, n_bytes = size_profile(tables).agg(F.max("n_keys"), F.max("n_bytes")).first()
+        return cls(tables, bounds.shards_for(n_keys, n_bytes))
 
     def shard_of(self, table: KeyedTable) -> Column:
         """The shard of each row. Keys are hashed in a common type, so that equal ones meet."""
@@ -71,12 +76,13 @@ def estimate_sizes(ranges: DataFrame, by: Sequence[str]) -> DataFrame:
     as decimal text; ``partitions_count`` and ``mean_partition_size``. Ranges that wrap around or do
     not parse are skipped, but a table's only range stands for the whole table whatever its bounds.
     Gives ``n_ranges``, ``covered``, ``est_keys`` and ``est_mb``. The last two are exact and then
-    truncated, or null if a sliver of coverage scales them beyond a bigint.
+    truncated. If a sliver of coverage scales one beyond a bigint, the job fails and names the table.
     """
     start, end = (parse_whole_number(F.col(name), "long") for name in ("range_start", "range_end"))
     keys = or_zero("partitions_count").cast(_EXACT_LONG)
     width = F.col("_width")
     only_range, all_tokens = F.count("*") == 1, F.lit(str(2**64)).cast(_EXACT)
+    overflow = F.raise_error(F.concat_ws(" ", F.lit("An estimate exceeds a bigint for"), *by))
 
     def used(value: ColumnOrName) -> Column:
         in_usable = total(F.when(width.isNotNull(), as_column(value)))
@@ -100,8 +106,8 @@ def estimate_sizes(ranges: DataFrame, by: Sequence[str]) -> DataFrame:
             *by,
             "n_ranges",
             (width.cast("double") / 2.0**64).alias("covered"),
-            _scaled(F.col("_keys") * BYTES_PER_MB, width).alias("est_keys"),
-            _scaled(F.col("_bytes"), width).alias("est_mb"),
+            F.coalesce(_scaled(F.col("_keys") * BYTES_PER_MB, width), overflow).alias("est_keys"),
+            F.coalesce(_scaled(F.col("_bytes"), width), overflow).alias("est_mb"),
         )
     )
 

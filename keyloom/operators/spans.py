@@ -14,12 +14,12 @@ from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from keyloom.functions.columns import first_filled, last_filled, quotient, without_nan
 from keyloom.keys import Names
+from keyloom.operators.joins import splittable_join
 from keyloom.operators.series import Series
 from keyloom.operators.slots import collect_in_order, limited_rows, to_slots
+from keyloom.session import materialize
 from keyloom.table import KeyedTable
 
-MAX_FRAME_ROWS = 1_000_000
-
 
 def spans(table: KeyedTable, by: Names | None = None, into: str = "rows") -> DataFrame:
     """One row per span, with the selected columns of its rows as an array of structs.
@@ -69,26 +69,37 @@ def apply_to_spans(
     calculate: Callable[[pd.DataFrame], pd.DataFrame],
     schema: StructType | str,
     by: Names | None = None,
-    max_rows: int = MAX_FRAME_ROWS,
+    frame_rows: int = 1_000_000,
 ) -> DataFrame:
-    """Hand each span to ``calculate`` as one pandas frame, ordered and indexed by the key.
+    """Hand each span to ``calculate`` as pandas frames, ordered and indexed by the key.
+
+    A span of up to ``frame_rows`` rows is one frame. A longer one comes as consecutive frames of
+    that size, in any tasks. If these need to know of each other, use
+    :func:`keyloom.operators.folds.fold_spans`.
+    """
+    prefix, index = table.key.span_prefix(by), list(table.key.columns)
+    rows = with_key_columns(table, limited_rows(table, prefix))
+    numbered = Series.of(rows, prefix, table.key.after(prefix)).numbered("_frame").to_df()
+
+    def on_frame(frame: pd.DataFrame) -> pd.DataFrame:
+        return calculate(frame.drop(columns="_frame").set_index(index).sort_index())
+
+    frames = numbered.withColumn("_frame", quotient("_frame", frame_rows))
+    return frames.groupBy(*prefix, "_frame").applyInPandas(on_frame, schema)
+
+
+def span_medians(table: KeyedTable, value: str, by: Names | None = None) -> DataFrame:
+    """Each span's exact ``median`` of a column's non-null values: the lower one, if there are two.
 
-    A frame has to fit in a worker, so a table with a span above ``max_rows`` is refused before any
-    is gathered. :func:`keyloom.operators.folds.fold_spans` has no such bound.
+    It is read off a histogram of the values, so no span is gathered or sorted in one task.
     """
     prefix = table.key.span_prefix(by)
-    rows = limited_rows(table, prefix)
-    too_wide = rows.groupBy(*prefix).count().where(F.col("count") > max_rows).first()
-    if too_wide:
-        raise ValueError(
-            f"Span {too_wide[:-1]} has {too_wide[-1]} rows, more than {max_rows}; use fold_spans"
-        )
-    index = list(table.key.columns)
-
-    def on_span(frame: pd.DataFrame) -> pd.DataFrame:
-        return calculate(frame.set_index(index).sort_index())
-
-    return with_key_columns(table, rows).groupBy(*prefix).applyInPandas(on_span, schema)
+    counts = limited_rows(table, prefix).dropna(subset=value).groupBy(*prefix, value).count()
+    counts = materialize(counts, "histogram")
+    passed = Series.of(counts, prefix, value).running_sum("_n_up_to", "count").to_df()
+    totals = counts.groupBy(*prefix).agg(F.sum("count").alias("_n_values"))
+    upper_half = splittable_join(passed, totals, prefix).where("2 * _n_up_to >= _n_values")
+    return upper_half.groupBy(*prefix).agg(F.min(value).alias("median"))
 
 
 def with_key_columns(table: KeyedTable, rows: DataFrame) -> DataFrame:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+import operator
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -10,13 +13,15 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.columns import ColumnOrName, as_column, is_finite
 from keyloom.operators.joins import splittable_join
+from keyloom.session import materialize
 
 # Grouping columns travel as one struct, in which null equals null in a join.
 _GROUP = "_group"
-# A group of r samples gets this many points times the root of r. The rank error then has a standard
-# deviation of at most 0.00025, which more points than its square are never needed for.
-_POINTS_PER_ROOT = 2000
-_SKETCH_ACCURACY = 5000
+_RANK_TOLERANCE = 0.0015
+_GRID_STEPS = 40
+# The interval in which a wanted quantile is sought, with the shares of all values that lie at or
+# below its low end and strictly below its high end.
+_BRACKET = (_GROUP, "level", "n", "_low", "_up_to_low", "_high", "_below_high")
 
 
 def roll_up(
@@ -53,7 +58,6 @@ def roll_up(
 def pooled_quantiles(
     summaries: DataFrame,
     by: Sequence[str],
-    summary_id: str,
     n: ColumnOrName,
     quantiles: Mapping[float, ColumnOrName],
     wanted: Sequence[float],
@@ -64,9 +68,9 @@ def pooled_quantiles(
     are taken as spread evenly between those knots. Rows whose knots are not finite and ascending
     are left out. A result's rank is within 0.002 of its level, also where many values are equal.
 
-    Every sample is redrawn as evenly spaced points that all stand for equally many values, and the
-    points go into a mergeable sketch. The spacing starts at an offset hashed from ``summary_id``,
-    so the samples' rounding errors, at most one point each, cancel instead of adding up.
+    The pooled distribution is summed exactly on a grid of the samples' own knots, and the interval
+    that holds a wanted level gets a finer grid, until it holds too few values to matter or no knot.
+    Every sample counts in full, and each pass shrinks the intervals some fortyfold.
     """
     levels = sorted(quantiles)
     if (levels[0], levels[-1]) != (0, 1):
@@ -78,30 +82,71 @@ def pooled_quantiles(
     samples = summaries.select(
         F.struct(*by).alias(_GROUP),
         as_column(n).alias("_size"),
-        (F.shiftrightunsigned(F.xxhash64(summary_id), 32) / 2**32).alias("_offset"),
         *[as_column(quantiles[level]).cast("double").alias(name) for level, name in knots.items()],
     ).where(usable)
+    samples = materialize(samples, "samples")
+
+    whole = (F.explode(F.lit(list(wanted))), "n", *map(F.lit, (-math.inf, 0.0, math.inf, 1.0)))
+    brackets = samples.groupBy(_GROUP).agg(F.sum("_size").alias("n")).select(_GROUP, *whole)
+    unsettled, settled = brackets.toDF(*_BRACKET), []
+    level, up_to_low, below_high = map(F.col, ("level", "_up_to_low", "_below_high"))
+    is_open = F.col("_had_knots") & (below_high > level) & (below_high - up_to_low > _RANK_TOLERANCE)
+    while not settled or not unsettled.isEmpty():
+        brackets = materialize(_narrowed(unsettled, samples, knots), "brackets")
+        unsettled = brackets.where(is_open).select(*_BRACKET)
+        settled.append(brackets.where(~is_open))
+
+    along = (level - up_to_low) / (below_high - up_to_low)
+    between = F.col("_low") * (1 - along) + F.col("_high") * along
+    value = F.when(below_high <= level, F.col("_high")).otherwise(between)
+    answers = reduce(DataFrame.union, settled)
+    return answers.select(f"{_GROUP}.*", "level", "n", value.alias("value"))
+
+
+def _narrowed(brackets: DataFrame, samples: DataFrame, knots: Mapping[float, str]) -> DataFrame:
+    """Each bracket cut down to one step of a grid over the knots in it, if it ``_had_knots``."""
+    point, level = F.col("_point"), F.col("level")
+    steps = [step / _GRID_STEPS for step in range(_GRID_STEPS + 1)]
+    grids = (
+        splittable_join(samples, brackets, [_GROUP])
+        .withColumn("_point", F.explode(F.array(*knots.values())))
+        .where((point > F.col("_low")) & (point < F.col("_high")))
+        .groupBy(_GROUP, "level")
+        .agg(F.array_distinct(F.percentile_approx(point, steps, 10 * _GRID_STEPS)).alias("_grid"))
+    )
 
-    n_points = F.least(F.sqrt(F.count("*")) * _POINTS_PER_ROOT, F.lit(_POINTS_PER_ROOT**2))
-    groups = samples.groupBy(_GROUP).agg(F.sum("_size").alias("n"), n_points.alias("_n_points"))
-    share = F.col("_n_points") * F.col("_size") / F.col("n")
-    points = (
-        splittable_join(samples, groups, [_GROUP], "left")
-        .withColumn("_point", F.explode(F.sequence(F.lit(0), F.floor(share).cast("int"))))
-        .withColumn("_level", (F.col("_point") + F.col("_offset")) / share)
-        .where(F.col("_level") < 1)
-        .select(f"{_GROUP}.*", "n", _value_at(F.col("_level"), knots).alias("value"))
+    def pooled(reached: Callable[[Column, Column], Column]) -> Column:
+        size = F.col("_size").cast("double")
+        return F.sum(size * _share(point, knots, reached)) / F.sum(size)
+
+    is_short = F.col("_up_to") < level
+    ends = (
+        splittable_join(samples, grids, [_GROUP])
+        .withColumn("_point", F.explode("_grid"))
+        .groupBy(_GROUP, "level", "_point")
+        .agg(pooled(operator.ge).alias("_up_to"), pooled(operator.gt).alias("_below"))
+        .groupBy(_GROUP, "level")
+        .agg(
+            F.max(F.when(is_short, F.struct("_point", "_up_to"))).alias("_lower"),
+            F.min(F.when(~is_short, F.struct("_point", "_below"))).alias("_upper"),
+        )
+    )
+    return brackets.join(ends, [_GROUP, "level"], "left").select(
+        *_BRACKET[:3],
+        F.coalesce("_lower._point", "_low").alias("_low"),
+        F.coalesce("_lower._up_to", "_up_to_low").alias("_up_to_low"),
+        F.coalesce("_upper._point", "_high").alias("_high"),
+        F.coalesce("_upper._below", "_below_high").alias("_below_high"),
+        (F.isnotnull("_lower") | F.isnotnull("_upper")).alias("_had_knots"),
     )
-    values = F.percentile_approx("value", list(wanted), _SKETCH_ACCURACY).alias("value")
-    sketched = points.groupBy(*by).agg(F.max("n").alias("n"), values)
-    answers = F.inline(F.arrays_zip(F.lit(list(wanted)).alias("level"), "value"))
-    return sketched.select(*by, "n", answers).select(*by, "level", "n", "value")
-
-
-def _value_at(level: Column, knots: Mapping[float, str]) -> Column:
-    """A sample's quantile at ``level``, by interpolation between its knots."""
-    pieces = []
-    for (start, lower), (end, upper) in pairwise(knots.items()):
-        rise = (F.col(upper) - F.col(lower)) * ((level - start) / (end - start))
-        pieces.append(F.when(level < end, F.col(lower) + rise))
-    return F.coalesce(*pieces)
+
+
+def _share(
+    point: Column, knots: Mapping[float, str], reached: Callable[[Column, Column], Column]
+) -> Column:
+    """The share of a sample's values that ``point`` has reached, by interpolation between knots."""
+    share = F.when(reached(point, F.col(knots[1])), 1.0)
+    for (start, lower), (end, upper) in reversed(list(pairwise(knots.items()))):
+        along = (point - F.col(lower)) / (F.col(upper) - F.col(lower))
+        share = share.when(reached(point, F.col(lower)), start + (end - start) * along)
+    return share.otherwise(0.0)

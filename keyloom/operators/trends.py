@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.clock import MICROS_PER_DAY, instant_micros
 from keyloom.functions.columns import total
-from keyloom.operators.spans import spans
+from keyloom.operators.series import Series
 from keyloom.session import materialize
 from keyloom.table import KeyedTable
 
-# A forecast looks back three points. One more is its training target, and the last is held out.
-_RECENT_POINTS = 5
+# A forecast looks back three points. A span's last point is held out if it has one more than that.
+_LOOK_BACK = 3
 # The fit is pulled toward plain extrapolation of the last step, which is all it has without data.
 _PRIOR_WEIGHTS = np.array([1.0, 0.0, 0.0, 0.0])
 _PRIOR_STRENGTH = 0.1
@@ -30,12 +30,14 @@ class Forecast:
     Attributes:
         predictions: The key of the held-out point, with ``previous``, ``actual`` and ``predicted``.
         weights: The learned weights of the model.
+        n_examples: How many points it learned from.
         error: The mean absolute error of ``ln(1 + predicted)``; None without predictions.
         baseline_error: The same for a forecast that repeats ``previous``.
     """
 
     predictions: DataFrame
     weights: tuple[float, ...]
+    n_examples: int
     error: float | None
     baseline_error: float | None
 
@@ -65,60 +67,63 @@ def forecast_last(table: KeyedTable, value: str) -> Forecast:
     """Hold out the last point of each running total with five or more, and forecast it.
 
     The model predicts growth on a log scale from two extrapolations, of the last step and of the
-    last two, and from how far they have to reach. It is fitted over all spans on their last point
-    but one, so no held-out value affects any forecast. Negative values are ignored.
+    last two, and from how far they have to reach. It is fitted on every point of every span that has
+    three before it and one after it, so no held-out value affects any forecast. A forecast is at
+    least the previous total, and ``1 + total`` grows by a factor of at most e^5. Negative values
+    are ignored.
     """
     by, time = table.key.span_prefix(), table.key.columns[-1]
-    point = F.col(time).alias("time"), instant_micros(table.rows, time).alias("micros")
-    totals = table.where(F.col(value) >= 0).select(*point, F.col(value).alias("value"))
-    recent = spans(totals.limit(_RECENT_POINTS, last=True), into="_points")
-    recent = materialize(recent.where(F.size("_points") == _RECENT_POINTS), "recent")
-
-    held_out = _RECENT_POINTS - 1
-    weights = _fit(recent, held_out - 1)
-    growth = sum(weight * feature for weight, feature in zip(weights, _features(held_out)))
-    growth = F.least(F.greatest(growth, F.lit(0.0)), F.lit(_MAX_LOG_GROWTH))
-    predictions = recent.select(
+    point = F.struct(instant_micros(table.rows, time).alias("micros"), F.col(value).alias("value"))
+    totals = table.rows.where(F.col(value) >= 0).select(*by, time, point.alias("_back_0"))
+    offsets = {f"_back_{n}": -n for n in range(1, _LOOK_BACK + 2)} | {"_next": 1}
+    points = Series.of(totals, by, time).shifted("_back_0", offsets).to_df()
+    earliest = F.when(F.isnull("_next"), _back(_LOOK_BACK + 1)).otherwise(_back(_LOOK_BACK))
+    examples = points.where(earliest.isNotNull()).select(
         *by,
-        _point(held_out)["time"].alias(time),
-        _point(held_out - 1)["value"].alias("previous"),
-        _point(held_out)["value"].alias("actual"),
-        F.expm1(_level(held_out - 1) + growth).alias("predicted"),
+        time,
+        _back(1)["value"].alias("previous"),
+        _back(0)["value"].alias("actual"),
+        F.array(*_features()).alias("_features"),
+        F.isnull("_next").alias("_is_held_out"),
     )
-    errors = [F.avg(F.abs(F.log1p(c) - F.log1p("actual"))) for c in ("predicted", "previous")]
-    return Forecast(predictions, weights, *predictions.agg(*errors).first())
-
+    examples = materialize(examples, "examples")
 
-def _point(place: int) -> Column:
-    return F.get("_points", place)
+    weights, n_examples = _fit(examples.where(~F.col("_is_held_out")))
+    growth = sum(weight * F.get("_features", place) for place, weight in enumerate(weights))
+    growth = F.least(F.greatest(growth, F.lit(0.0)), F.lit(_MAX_LOG_GROWTH))
+    predicted = F.expm1(F.log1p("previous") + growth).alias("predicted")
+    predictions = examples.where("_is_held_out").select(*by, time, "previous", "actual", predicted)
+    errors = [F.avg(F.abs(F.log1p(c) - F.log1p("actual"))) for c in ("predicted", "previous")]
+    return Forecast(predictions, weights, n_examples, *predictions.agg(*errors).first())
 
 
-def _level(place: int) -> Column:
-    return F.log1p(_point(place)["value"])
+def _back(n_points: int) -> Column:
+    return F.col(f"_back_{n_points}")
 
 
-def _features(target: int) -> list[Column]:
-    """What is known of the point at ``target`` from its time and the three points before it."""
-    last = _point(target - 1)
-    horizon = _point(target)["micros"] - last["micros"]
+def _features() -> list[Column]:
+    """What is known of a point from its time and the three points before it."""
+    last = _back(1)
+    horizon = _back(0)["micros"] - last["micros"]
 
     def extrapolated(earlier: Column) -> Column:
         rate = (last["value"] - earlier["value"]) / (last["micros"] - earlier["micros"])
         return F.log1p(F.greatest(rate, F.lit(0.0)) * horizon / (1.0 + last["value"]))
 
-    short, long = extrapolated(_point(target - 2)), extrapolated(_point(target - 3))
-    reach = horizon / (_point(target)["micros"] - _point(target - 3)["micros"])
+    short, long = extrapolated(_back(2)), extrapolated(_back(3))
+    reach = horizon / (_back(0)["micros"] - _back(3)["micros"])
     return [short, long, short * reach, long * reach]
 
 
-def _fit(recent: DataFrame, target: int) -> tuple[float, ...]:
+def _fit(examples: DataFrame) -> tuple[tuple[float, ...], int]:
     """Weighted ridge regression. Spark sums the normal equations; only those are solved here."""
-    names = [f"x{place}" for place in range(len(_PRIOR_WEIGHTS))]
-    examples = recent.select(*_features(target), _level(target) - _level(target - 1))
+    inputs = [F.get("_features", place) for place in range(len(_PRIOR_WEIGHTS))]
+    growth = F.log1p("actual") - F.log1p("previous")
     # Errors grow with the expected growth, so fast-growing spans count for less.
-    weight = 1 / (_NOISE_FLOOR + F.col("x0") + F.col("x1"))
-    sums = [total(weight * F.col(row) * F.col(column)) for row in names for column in [*names, "y"]]
-    equations = np.reshape(examples.toDF(*names, "y").agg(*sums).first(), (len(names), -1))
-    gram = equations[:, :-1] + _PRIOR_STRENGTH * np.eye(len(names))
+    weight = 1 / (_NOISE_FLOOR + inputs[0] + inputs[1])
+    products = [total(weight * row * column) for row in inputs for column in [*inputs, growth]]
+    n_examples, *sums = examples.agg(F.count("*"), *products).first()
+    equations = np.reshape(sums, (len(inputs), -1))
+    gram = equations[:, :-1] + _PRIOR_STRENGTH * np.eye(len(inputs))
     moments = equations[:, -1] + _PRIOR_STRENGTH * _PRIOR_WEIGHTS
-    return tuple(np.linalg.solve(gram, moments).tolist())
+    return tuple(np.linalg.solve(gram, moments).tolist()), n_examples

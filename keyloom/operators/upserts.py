@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.columns import or_zero, quoted
+from keyloom.functions.columns import quoted
 from keyloom.functions.nested import comparable_sql
 from keyloom.operators.joins import full_join
 from keyloom.operators.lookup import lookup
@@ -89,41 +89,54 @@ def update(table: KeyedTable, writes: Writes) -> DataFrame:
     return overwrite(table, with_changes(table, changes).where(exists), values)
 
 
-def insert_if_absent(table: KeyedTable, writes: Writes, tally: bool = False) -> DataFrame:
-    """Insert the rows whose key was not stored before this batch, and refuse the others.
-
-    With ``tally``, the columns ``n_applied`` and ``n_refused`` count each key's statements.
-    """
-    statements = _once(table, writes, writes.bound_to(table))
-    changes = _last_writes(table, writes, statements, F.count("*").alias("_n_statements"))
-    is_new = F.isnull(STORED)
+def insert_if_absent(table: KeyedTable, writes: Writes) -> DataFrame:
+    """Insert the rows whose key was not stored before this batch, and refuse the others."""
+    changes = _last_writes(table, writes, writes.bound_to(table))
     values = {
-        name: F.when(is_new, value).otherwise(F.col(name))
+        name: F.when(F.isnull(STORED), value).otherwise(F.col(name))
         for name, value in _new_values(table, writes).items()
     }
-    if tally:
-        values["n_applied"] = or_zero(F.when(is_new, F.col("_n_statements")))
-        values["n_refused"] = or_zero(F.when(~is_new, F.col("_n_statements")))
     return overwrite(table, with_changes(table, changes), values)
 
 
-def update_if(
-    table: KeyedTable, writes: Writes, condition: Column, tally: bool = False
-) -> DataFrame:
+def update_if(table: KeyedTable, writes: Writes, condition: Column) -> DataFrame:
     """Apply the updates whose key is stored and whose ``condition`` holds; no key is added.
 
     The condition sees the update's own columns and, as the struct ``stored``, the table's selected
-    columns as they were before this batch. ``tally`` is as in :func:`insert_if_absent`.
+    columns as they were before this batch.
+    """
+    changes = last_applied(table, writes, condition)
+    return overwrite(table, with_changes(table, changes, "left"), _new_values(table, writes))
+
+
+def outcomes(table: KeyedTable, writes: Writes, condition: Column) -> DataFrame:
+    """Per key with statements, how many meet ``condition``: ``n_applied`` and ``n_refused``.
+
+    The condition is as in :func:`update_if`, with ``stored`` null for a key that the table lacks.
     """
+    key = table.key.columns
+    judged = lookup(writes.bound_to(table), table, how="left", into="stored")
+    judged = judged.withColumn(_APPLIES, condition.eqNullSafe(True))
+    if writes.order:
+        judged = judged.select(*key, writes.order, _APPLIES).distinct()
+    counts = F.count_if(_APPLIES).alias("n_applied"), F.count_if(~F.col(_APPLIES)).alias("n_refused")
+    return judged.groupBy(*key).agg(*counts)
+
+
+def last_applied(table: KeyedTable, writes: Writes, condition: Column) -> DataFrame:
+    """Per key, what its updates that meet ``condition`` write; see :func:`is_written`."""
     paired = lookup(writes.bound_to(table), table, into="stored")
-    statements = _once(table, writes, paired.withColumn(_APPLIES, condition.eqNullSafe(True)))
-    applies = F.col(_APPLIES)
-    counts = F.count_if(applies).alias("_n_applied"), F.count_if(~applies).alias("_n_refused")
-    changes = _last_writes(table, writes, statements, *counts, only=applies)
-    values = _new_values(table, writes)
-    if tally:
-        values.update(n_applied=or_zero("_n_applied"), n_refused=or_zero("_n_refused"))
-    return overwrite(table, with_changes(table, changes, "left"), values)
+    return _last_writes(table, writes, paired.where(condition))
+
+
+def is_written(column: str) -> Column:
+    """Whether the writes to a key, reduced to one row, include a column."""
+    return F.col(f"_has_{column}")
+
+
+def written_value(column: str) -> Column:
+    """The value that wins among the writes to a key, reduced to one row."""
+    return F.col(f"_new_{column}")
 
 
 def merge_rows(rows: DataFrame, rule: Mapping[str, str]) -> DataFrame:
@@ -140,24 +153,15 @@ def with_changes(table: KeyedTable, changes: DataFrame, how: str = "full") -> Da
 
 
 def overwrite(table: KeyedTable, joined: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """The table's columns of ``joined``, with ``values`` replacing or following them."""
-    columns = {name: F.col(name) for name in table.rows.columns} | dict(values)
-    return joined.select(*[value.alias(name) for name, value in columns.items()])
-
-
-def _once(table: KeyedTable, writes: Writes, statements: DataFrame) -> DataFrame:
-    if writes.order is None:
-        return statements
-    return statements.dropDuplicates([*table.key.columns, writes.order])
+    """The table's columns of ``joined``, with ``values`` in place of some."""
+    return joined.select(*[values.get(c, F.col(c)).alias(c) for c in table.rows.columns])
 
 
-def _last_writes(
-    table: KeyedTable, writes: Writes, rows: DataFrame, *extra: Column, only: Column | None = None
-) -> DataFrame:
+def _last_writes(table: KeyedTable, writes: Writes, rows: DataFrame) -> DataFrame:
     """Per key and column C: ``_has_C``, whether it is written, and ``_new_C``, the winner."""
-    aggregates = list(extra)
+    aggregates = []
     for name in writes.value_columns(table):
-        written = writes.names(name) if only is None else writes.names(name) & only
+        written = writes.names(name)
         if writes.order:
             winner = F.max_by(name, F.when(written, F.col(writes.order)))
         else:
@@ -172,6 +176,6 @@ def _last_writes(
 
 def _new_values(table: KeyedTable, writes: Writes) -> dict[str, Column]:
     return {
-        name: F.when(F.col(f"_has_{name}"), F.col(f"_new_{name}")).otherwise(F.col(name))
+        name: F.when(is_written(name), written_value(name)).otherwise(F.col(name))
         for name in writes.value_columns(table)
     }

@@ -11,25 +11,28 @@ The rules:
 
 Each value column holds a struct whose natural order is rule 1, and deletes are kept as rows beside
 the cells. Merging is therefore a plain ``max`` per key: it ignores order, repeats and batching, and
-most of it happens before the shuffle.
+most of it happens before the shuffle. Deletes take effect in that merge, so reading a merged table
+is a plain scan; they are kept only to screen later writes.
+
+A collection that has been changed in part has its elements in ``parts``, each with its own expiry.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StructType
 
 from keyloom.functions import clock
 from keyloom.functions.clock import END_OF_TIME, Duration, Instant, duration_micros, instant_micros
 from keyloom.functions.columns import quoted
-from keyloom.functions.nested import comparable_sql, holds_map
+from keyloom.functions.nested import as_set, comparable_sql, holds_map
 from keyloom.operators.deletes import DELETED_AT, Deletes, latest_deletes
-from keyloom.operators.upserts import Writes, merge_rows
+from keyloom.operators.upserts import Writes, merge_rows, overwrite, with_changes
 from keyloom.table import KeyedTable
 
 # The cell that an insert writes to keep its row alive.
@@ -40,7 +43,7 @@ _DEPTH = "_depth"
 
 @dataclass(frozen=True, eq=False)
 class VersionedTable:
-    """A view on ``entries``, a table of cells and deletes. Start one with ``from_rows``.
+    """A view on ``entries``, a merged table of cells and deletes. Start one with ``from_rows``.
 
     ``written`` and ``deleted`` turn statements into entries, ``merged`` takes them in, and
     ``visible_at`` gives ordinary rows again.
@@ -55,8 +58,8 @@ class VersionedTable:
         timestamp = instant_micros(table.rows, write_ts)
         rows = table.rows.select(*table.selection, timestamp.alias("_write_ts"))
         stamp = F.col("_write_ts"), F.lit(END_OF_TIME)
-        cells = {name: _cell(F.col(name), *stamp) for name in shape.value_columns}
-        cells[_MARKER] = _cell(F.lit(True), *stamp)
+        cells = {c: new_cell(F.col(c), shape.column_type(c), *stamp) for c in shape.value_columns}
+        cells[_MARKER] = new_cell(F.lit(True), BooleanType(), *stamp)
         return cls(replace(shape, rows=_as_entries(shape, rows, cells)))
 
     @staticmethod
@@ -67,7 +70,7 @@ class VersionedTable:
     @property
     def value_columns(self) -> list[str]:
         """The columns outside the key, as readers and writers see them."""
-        return self._shape.value_columns
+        return self.shape.value_columns
 
     def written(
         self,
@@ -80,40 +83,60 @@ class VersionedTable:
     ) -> DataFrame:
         """The entries for inserts and updates.
 
+        If ``writes`` has an order, it decides among its writes to a cell that tie in write time.
+
         Args:
             timestamp: The write time that decides conflicts; where absent or null, ``written_at``.
             ttl: The time to live, counted from ``written_at``. Null, 0 or less is for ever.
             written_at: When the write took place; by default now.
         """
-        rows = writes.bound_to(self._shape)
+        rows = writes.bound_to(self.shape)
         now = instant_micros(rows, clock.now() if written_at is None else written_at)
         write_ts = now if timestamp is None else F.coalesce(instant_micros(rows, timestamp), now)
-        life = F.lit(0) if ttl is None else duration_micros(rows, ttl)
-        expires_at = F.coalesce(F.when(life > 0, F.try_add(now, life)), F.lit(END_OF_TIME))
-        rows = rows.withColumns({"_write_ts": write_ts, "_expires_at": expires_at})
+        rows = rows.withColumns({"_write_ts": write_ts, "_expires_at": expiry(rows, now, ttl)})
         stamp = F.col("_write_ts"), F.col("_expires_at")
         cells = {
-            name: F.when(writes.names(name), _cell(F.col(name), *stamp))
-            for name in writes.value_columns(self._shape)
+            c: F.when(writes.names(c), new_cell(F.col(c), self.shape.column_type(c), *stamp))
+            for c in writes.value_columns(self.shape)
         }
-        cells[_MARKER] = F.when(F.lit(is_insert), _cell(F.lit(True), *stamp))
-        return _as_entries(self._shape, rows, cells)
+        cells[_MARKER] = F.when(F.lit(is_insert), new_cell(F.lit(True), BooleanType(), *stamp))
+        if writes.order:
+            rank = F.struct("_write_ts", writes.order)
+            last = [F.max_by(cell, F.when(cell.isNotNull(), rank)) for cell in cells.values()]
+            key = self.entries.key.columns
+            rows = rows.groupBy(*key).agg(*last).toDF(*key, *cells)
+            cells = {name: F.col(name) for name in cells}
+        return _as_entries(self.shape, rows, cells)
 
     def deleted(self, deletes: Deletes) -> DataFrame:
         """The entries for deletes. They are kept, so that a late write cannot revive a row."""
         if deletes.at is None:
             deletes = replace(deletes, at=clock.now())
-        prefix, axis = deletes.scope(self._shape)
-        given = {name: F.lit(None) for name in self._shape.key.after(prefix)}
+        prefix, axis = deletes.scope(self.shape)
+        given = {name: F.lit(None) for name in self.shape.key.after(prefix)}
         given.update({_DEPTH: F.lit(len(prefix)), DELETED_AT: F.col(DELETED_AT)})
         if axis:
             given.update({axis: F.col("_low"), _upper_bound(axis): F.col("_high")})
-        return _as_entries(self._shape, deletes.bound_to(self._shape), given)
+        return _as_entries(self.shape, deletes.bound_to(self.shape), given)
 
     def merged(self, *entries: DataFrame) -> VersionedTable:
-        """This table with further entries taken in."""
+        """This table with further entries taken in, and without the cells that a delete hides."""
         rows = reduce(DataFrame.unionByName, entries, self.entries.rows)
-        return VersionedTable(replace(self.entries, rows=merge_rows(rows, self.merge_rule)))
+        rows = reduce(DataFrame.unionByName, self._row_deletes(rows), rows)
+        return self._less_deleted(merge_rows(rows, self.merge_rule))
+
+    def overwritten(self, changes: DataFrame, cells: Mapping[str, Column]) -> VersionedTable:
+        """This table with ``cells`` computed from each row's own cells and its row of ``changes``.
+
+        ``changes`` has at most one row per key, stored or new. A null cell leaves the stored one.
+        """
+        key = self.entries.key.columns
+        joined = with_changes(self.entries.where(F.col(_DEPTH) == len(key)), changes)
+        values = {name: F.coalesce(cell, name) for name, cell in cells.items()}
+        rows = overwrite(self.entries, joined, {**values, _DEPTH: F.lit(len(key))})
+        wide = self.entries.rows.where(F.col(_DEPTH) < len(key))
+        changed = self._less_deleted(rows)
+        return changed if wide.isEmpty() else changed.merged(wide)
 
     @property
     def merge_rule(self) -> dict[str, str]:
@@ -125,10 +148,15 @@ class VersionedTable:
             rule[name] = by_stand_in if holds_map(kind) else f"max({column})"
         return rule
 
+    def only(self, *columns: str) -> VersionedTable:
+        """This table, for reading, as if it had no other value columns to keep a row alive."""
+        others = [name for name in self.value_columns if name not in columns]
+        return VersionedTable(replace(self.entries, rows=self.entries.rows.drop(*others)))
+
     def visible_at(self, as_of: Instant) -> KeyedTable:
         """The ordinary rows that a reader sees at ``as_of``."""
         values = {name: F.col(name)["value"] for name in self.value_columns}
-        return replace(self._shape, rows=self.cells_at(as_of).withColumns(values))
+        return replace(self.shape, rows=self.cells_at(as_of).withColumns(values))
 
     def cells_at(self, as_of: Instant) -> DataFrame:
         """The rows alive at ``as_of``, with each value column as its winning cell.
@@ -136,33 +164,14 @@ class VersionedTable:
         A cell has the fields ``value``, ``write_ts`` and ``expires_at``, the times in microseconds.
         It is null if the column was never written, or if its winner is deleted or expired.
         """
-        rows = self._without_deleted()
+        rows = self.entries.rows.where(F.col(_DEPTH) == len(self.entries.key.columns))
         now = instant_micros(rows, as_of)
-        rows = rows.withColumns(
-            {c: F.when(F.col(c)["expires_at"] > now, F.col(c)) for c in self._cell_columns}
-        )
+        rows = rows.withColumns({name: self._live_cell(name, now) for name in self._cell_columns})
         alive = _any([F.col(name)["value"].isNotNull() for name in self._cell_columns])
-        return rows.where(alive).select(*self._shape.rows.columns)
-
-    def purged(self, as_of: Instant, settled_before: Instant) -> VersionedTable:
-        """Erase deleted and expired values, and drop what no longer guards against a late write.
-
-        No read at or after ``as_of`` changes, provided that every write still to come has a write
-        time of ``settled_before`` or later.
-        """
-        rows = self._without_deleted()
-        now, settled = instant_micros(rows, as_of), instant_micros(rows, settled_before)
-        kept = {DELETED_AT: F.when(F.col(DELETED_AT) >= settled, F.col(DELETED_AT))}
-        for name in self._cell_columns:
-            cell = F.col(name)
-            is_live = ~cell["cleared"] & (cell["expires_at"] > now)
-            kept[name] = F.when(is_live | (cell["write_ts"] >= settled), cell)
-        rows = rows.withColumns(kept).where(_any([F.isnotnull(name) for name in kept]))
-        recent = self._wide_deletes.where(F.col(DELETED_AT) >= settled)
-        return VersionedTable(replace(self.entries, rows=recent.unionByName(rows)))
+        return rows.where(alive).select(*self.shape.rows.columns)
 
     @cached_property
-    def _shape(self) -> KeyedTable:
+    def shape(self) -> KeyedTable:
         """A table with the columns and types that readers and writers see."""
         key = self.entries.key
         hidden = {_MARKER, _DEPTH, DELETED_AT, *map(_upper_bound, key.clustering)}
@@ -174,39 +183,46 @@ class VersionedTable:
     def _cell_columns(self) -> list[str]:
         return [*self.value_columns, _MARKER]
 
-    @property
-    def _wide_deletes(self) -> DataFrame:
-        return self.entries.rows.where(F.col(_DEPTH) < len(self.entries.key.columns))
-
-    def _without_deleted(self) -> DataFrame:
-        """The entries for single rows, less the cells that a delete of any scope hides."""
-        key = self.entries.key.columns
-        single = self.entries.where(F.col(_DEPTH) == len(key))
-        rows, hidden_until = single.rows, F.col(DELETED_AT)
-        if self._wide_delete_shapes:
-            covered = latest_deletes(single, self._wide_delete_shapes)
-            rows = rows.join(covered.withColumnRenamed(DELETED_AT, "_covered"), list(key), "left")
-            hidden_until = F.greatest(hidden_until, "_covered")
+    def _live_cell(self, name: str, now: Column) -> Column:
+        """A cell unless it has expired, with the parts of a collection that have not put together."""
+        cell, kind = F.col(name), self.entries.column_type(name)["value"].dataType
+        if is_collection(kind):
+            live = F.filter(cell["parts"], lambda part: part["expires_at"] > now)["value"]
+            if isinstance(kind, MapType):
+                whole = F.map_from_entries(F.flatten(F.transform(live, lambda m: F.map_entries(m))))
+            elif name in self.entries.sets:
+                whole = as_set(F.flatten(live), kind)
+            else:
+                whole = F.flatten(live)
+            cell = cell.withField("value", F.coalesce(cell["value"], whole))
+        return F.when(F.col(name)["expires_at"] > now, cell)
+
+    def _less_deleted(self, rows: DataFrame) -> VersionedTable:
+        deleted_at = F.col(DELETED_AT)
         cells = {
-            name: F.when(hidden_until.isNull() | (F.col(name).write_ts > hidden_until), F.col(name))
+            name: F.when(deleted_at.isNull() | (F.col(name).write_ts > deleted_at), F.col(name))
             for name in self._cell_columns
         }
-        return rows.withColumns(cells).drop("_covered")
+        return VersionedTable(replace(self.entries, rows=rows.withColumns(cells)))
 
-    @cached_property
-    def _wide_delete_shapes(self) -> list[Deletes]:
-        """The deletes of many rows by shape, of which there are at most two per key column."""
+    def _row_deletes(self, entries: DataFrame) -> list[DataFrame]:
+        """Entries that delete, one by one, the rows which the deletes of many rows cover."""
         key = self.entries.key
         if not key.clustering:
             return []
+        wide = entries.where(F.col(_DEPTH) < len(key.columns))
         is_range = _any([F.isnotnull(_upper_bound(name)) for name in key.clustering])
         shapes = []
-        for depth, ranged in self._wide_deletes.select(_DEPTH, is_range).distinct().collect():
-            rows = self._wide_deletes.where((F.col(_DEPTH) == depth) & (is_range == ranged))
+        # There are at most two shapes per key column.
+        for depth, ranged in wide.select(_DEPTH, is_range).distinct().collect():
+            rows = wide.where((F.col(_DEPTH) == depth) & (is_range == ranged))
             axis = key.columns[depth]
             between = (axis, _upper_bound(axis)) if ranged else None
             shapes.append(Deletes(rows, key.columns[:depth], between, at=DELETED_AT))
-        return shapes
+        if not shapes:
+            return []
+        single = replace(self.entries, rows=entries.where(F.col(_DEPTH) == len(key.columns)))
+        return [self.deleted(Deletes(latest_deletes(single, shapes), at=DELETED_AT))]
 
 
 def value_at(cells: DataFrame, name: str, as_of: Instant) -> Column:
@@ -214,13 +230,33 @@ def value_at(cells: DataFrame, name: str, as_of: Instant) -> Column:
     return F.when(F.col(name)["expires_at"] > instant_micros(cells, as_of), F.col(name)["value"])
 
 
-def _cell(value: Column, write_ts: Column, expires_at: Column) -> Column:
-    return F.struct(
-        write_ts.alias("write_ts"),
-        value.isNull().alias("cleared"),
-        value.alias("value"),
-        expires_at.alias("expires_at"),
-    )
+def expiry(rows: DataFrame, written_at: Column, ttl: Duration | None) -> Column:
+    """When a write expires, in microseconds."""
+    life = F.lit(0) if ttl is None else duration_micros(rows, ttl)
+    return F.coalesce(F.when(life > 0, F.try_add(written_at, life)), F.lit(END_OF_TIME))
+
+
+def is_collection(kind: DataType) -> bool:
+    """Whether a column of this type can be changed in part."""
+    return isinstance(kind, (ArrayType, MapType))
+
+
+def new_part(elements: Column, expires_at: Column) -> Column:
+    """Some elements of a collection that expire together."""
+    return F.struct(elements.alias("value"), expires_at.alias("expires_at"))
+
+
+def new_cell(value: Column, kind: DataType, write_ts: Column, expires_at: Column) -> Column:
+    """The cell for a value that is written whole."""
+    fields = {
+        "write_ts": write_ts,
+        "cleared": value.isNull(),
+        "value": value,
+        "expires_at": expires_at,
+    }
+    if is_collection(kind):
+        fields["parts"] = F.when(F.lit(False), F.array(new_part(value, expires_at)))
+    return F.struct(*[field.alias(name) for name, field in fields.items()])
 
 
 def _upper_bound(clustering_column: str) -> str:
@@ -239,9 +275,9 @@ def _as_entries(shape: KeyedTable, rows: DataFrame, given: dict[str, Column]) ->
 
     never = F.lit(END_OF_TIME)
     cell_types = {name: shape.column_type(name) for name in shape.value_columns}
-    for name, kind in {**cell_types, _MARKER: "boolean"}.items():
+    for name, kind in {**cell_types, _MARKER: BooleanType()}.items():
         if name not in given:
-            given[name] = F.when(F.lit(False), _cell(F.lit(None).cast(kind), never, never))
+            given[name] = F.when(F.lit(False), new_cell(F.lit(None).cast(kind), kind, never, never))
         columns.append(given[name].alias(name))
     return rows.select(*columns)
 

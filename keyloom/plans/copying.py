@@ -46,7 +46,7 @@ def copy_table(
     added = [name for name in stored.key.columns if name not in scan.key.columns]
     if not added:
         return stored.replace(rows)
-    screened = screen(rows, no_nulls(*added))
+    screened = screen(rows, no_nulls(*added)).computed_once()
     return stored.replace(screened.accepted, screened)
 
 

@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import asdict, dataclass
+from functools import partial, reduce
 
-from keyloom.operators.sizing import ShardBounds, Sharding
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from keyloom.functions.columns import or_zero, quoted, total
+from keyloom.functions.nested import comparable_sql
+from keyloom.functions.sizes import row_bytes
+from keyloom.operators.sizing import BYTES_PER_MB, ShardBounds, Sharding
 from keyloom.session import concurrently
 from keyloom.sources.layouts import Layout
 from keyloom.sources.stored import StoredTable
@@ -16,7 +23,10 @@ from keyloom.table import KeyedTable
 SHARD = "shard"
 
 _KEYSPACE = "shards"
-_SHARD_COUNT_FILE = "_n_shards"
+_SOURCE_FILE = "_source.json"
+_SHARDS_DONE = "shards"
+# Each step reads its table again, so steps grow with the export rather than multiply.
+_MAX_STEPS = 8
 _LAYOUT = Layout("folder", folder_column=SHARD)
 
 
@@ -29,28 +39,65 @@ class Export:
 
 
 def export_tables(
-    tables: Sequence[KeyedTable], folder: str, bounds: ShardBounds = ShardBounds()
+    tables: Sequence[KeyedTable],
+    folder: str,
+    bounds: ShardBounds = ShardBounds(),
+    step_shards: int = 4096,
 ) -> Export:
     """Write each table under ``folder``, split into as many shards as ``bounds`` call for.
 
-    The folder is a warehouse of its own, with the one keyspace ``shards``. After a stop the same
-    call keeps the number of shards and the finished tables, and writes only the others.
+    The folder is a warehouse of its own, with the one keyspace ``shards``. A table is written in
+    steps of at least ``step_shards`` shards, with a task per shard. After a stop the same call keeps
+    the finished steps. A folder that holds an export of other rows or bounds is refused.
     """
     names = [table.name for table in tables]
     if len(set(names)) != len(names) or any(SHARD in table.rows.columns for table in tables):
         raise ValueError(f"Tables {names} need distinct names, and none a column {SHARD!r}")
     spark = tables[0].rows.sparkSession
     warehouse = Warehouse(spark, folder)
-    if not warehouse.root.exists(_SHARD_COUNT_FILE):
-        measured = Sharding.measured(tables, bounds)
-        warehouse.root.publish_text(_SHARD_COUNT_FILE, str(measured.n_shards))
-    sharding = Sharding(tables, int(warehouse.root.read_text(_SHARD_COUNT_FILE)))
+    sizes = {row.name: row for row in reduce(DataFrame.union, map(_measure, tables)).collect()}
+    source = json.dumps({"bounds": asdict(bounds), "tables": sizes}, sort_keys=True)
+    if not warehouse.root.exists(_SOURCE_FILE):
+        warehouse.root.publish_text(_SOURCE_FILE, source)
+    elif warehouse.root.read_text(_SOURCE_FILE) != source:
+        raise ValueError(f"{folder} holds an export of other rows or with other bounds")
+    n_keys, n_bytes = (sum(row[name] for row in sizes.values()) for name in ("n_keys", "n_bytes"))
+    sharding = Sharding(tables, bounds.shards_for(n_keys, n_bytes))
+    step = max(step_shards, -(-sharding.n_shards // _MAX_STEPS))
 
     def export(table: KeyedTable) -> StoredTable:
         rows = table.to_df().withColumn(SHARD, sharding.shard_of(table))
         name = f"{_KEYSPACE}.{table.name}"
         stored = warehouse.create_table(name, rows.schema, table.key, layout=_LAYOUT)
-        return stored if stored.state.folders else stored.replace(rows)
+        has_wide_key = sizes[table.name].max_key_bytes > bounds.max_mb * BYTES_PER_MB
+        for first in range(stored.state.progress.get(_SHARDS_DONE, 0), sharding.n_shards, step):
+            end = min(first + step, sharding.n_shards)
+            some = rows.where(F.col(SHARD).between(first, end - 1))
+            if has_wide_key:
+                # Ranges take an extra pass to sample, but share a wide key out over many tasks.
+                some = some.repartitionByRange(end - first, SHARD, *table.key.columns)
+            else:
+                some = some.repartitionById(end - first, F.col(SHARD) - first)
+            stored = stored.append(some, progress={_SHARDS_DONE: end})
+        return stored
 
     exports = [partial(export, table) for table in tables]
     return Export(sharding.n_shards, concurrently(spark, exports))
+
+
+def _measure(table: KeyedTable) -> DataFrame:
+    """One row with a table's size, and with what tells its rows from those of any other."""
+    rows = table.to_df()
+    values = [F.expr(comparable_sql(quoted(field.name), field.dataType)) for field in rows.schema]
+    row_hash = F.xxhash64(*values, *[value.isNull() for value in values])
+    keys = rows.groupBy(*table.key.partition).agg(
+        F.sum(row_bytes(rows.schema)).alias("_bytes"), F.bit_xor(row_hash).alias("_hash")
+    )
+    return keys.agg(
+        F.lit(table.name).alias("name"),
+        F.lit(f"{rows.schema.simpleString()} ({table.key})").alias("declaration"),
+        F.count("*").alias("n_keys"),
+        total("_bytes").alias("n_bytes"),
+        or_zero(F.max("_bytes")).alias("max_key_bytes"),
+        F.bit_xor("_hash").alias("checksum"),
+    )

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from keyloom.operators.screening import Screened
 from keyloom.plans.saving import save
-from keyloom.session import kept
 from keyloom.sources.lines import MEMBERS, parse_named, parse_positional
 from keyloom.sources.stored import StoredTable
 
@@ -55,5 +54,5 @@ def _load(
     named: str | None = None,
 ) -> StoredTable:
     # The merge, the counts and the quarantine all read the parsed rows, so parse only once.
-    with kept(parsed.rows):
-        return save(target, parsed, columns, order=order, named=named)
+    with parsed.kept() as lines:
+        return save(target, lines, columns, order=order, named=named)

@@ -91,7 +91,7 @@ class LogFormat:
         return deletes
 
     def entries(self, log: DataFrame, table: VersionedTable) -> DataFrame:
-        """Accepted statements as entries of ``table``. Columns it lacks are ignored."""
+        """Accepted statements as entries of ``table``. Only columns that both have are written."""
         columns = [name for name in table.value_columns if name in log.columns]
         values = {name: F.when(~self.is_op(self.delete_cells), F.col(name)) for name in columns}
         writes = log.where(self.is_op(*self.cell_ops)).withColumns(values)
@@ -124,15 +124,8 @@ def replay(
             small log, and leaves the merging to readers until the table is consolidated.
     """
     versions = target.versions(stored_ts)
-    screened = log_format.screen(log, target.key)
+    screened = log_format.screen(log, target.key).computed_once()
     entries = log_format.entries(screened.accepted, versions)
     if target.is_versioned and not rewrite:
         return target.merging_by(versions.merge_rule).append(entries, screened)
-    return target.replace(versions.merged(entries).entries.rows, screened)
-
-
-def purge(target: StoredTable, as_of: Instant, settled_before: Instant) -> StoredTable:
-    """Rewrite a versioned table without its dead entries; see :meth:`VersionedTable.purged`."""
-    if not target.is_versioned:
-        raise ValueError(f"Table {target.name} keeps no versions to purge")
-    return target.replace(target.versions().purged(as_of, settled_before).entries.rows)
+    return target.replace_versions(versions.merged(entries), screened)

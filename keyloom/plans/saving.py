@@ -1,4 +1,4 @@
-"""Save rows and run statements against warehouse tables.
+"""Save rows and run statements against stored tables.
 
 Every job quarantines the input rows that lack a key, and returns the table's next version with its
 report. Until that version is complete, readers see the earlier one.
@@ -6,19 +6,25 @@ report. Until that version is complete, readers see the earlier one.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyloom.functions.clock import Duration, Instant, instant_micros
+from keyloom.functions.clock import Duration, Instant, instant_micros, now
+from keyloom.keys import Key
 from keyloom.operators.screening import Screened, no_nulls, screen
+from keyloom.operators.timed import Batch
 from keyloom.operators.upserts import Writes, upsert
-from keyloom.session import concurrently, kept
-from keyloom.sources.stored import StoredTable
+from keyloom.session import concurrently, kept, scratch_folder
+from keyloom.sources.catalog import overwrite_catalog_table, scan_catalog
+from keyloom.sources.stored import SaveReport, StoredTable
 from keyloom.table import KeyedTable
 
+log = logging.getLogger(__name__)
+
 
 def save(
     target: StoredTable,
@@ -41,7 +47,7 @@ def save(
     Args:
         columns: The columns to write, the key included. The default is those of ``rows``.
         positional: Bind the columns of ``rows`` by position, to ``columns`` or else to the table's.
-        order: The column whose greatest value wins among rows for one key, without versions.
+        order: The column whose greatest value wins among rows for one key and one write time.
         named: An array column by which each row names the ones among ``columns`` that it writes.
         timestamp: The write time, as microseconds, a date or a time; by default ``written_at``.
         ttl: The time to live, as seconds or a duration, counted from ``written_at``.
@@ -53,9 +59,9 @@ def save(
         target.key.require_in(columns)
     if positional:
         rows = rows.toDF(*(columns or target.to_df().columns))
-    screened = _with_keys(target, rows)
+    screened = _with_keys(target, rows).computed_once()
+    screened = screen(screened, no_nulls(order)) if order else screened
     if not target.is_versioned and timestamp is None and ttl is None and written_at is None:
-        screened = screen(screened, no_nulls(order)) if order else screened
         writes = Writes(screened.accepted, columns, order, named)
         return target.replace(upsert(target.scan(), writes), screened)
 
@@ -69,7 +75,7 @@ def save(
         columns = [name for name in screened.accepted.columns if name not in not_values]
     writes = Writes(screened.accepted, columns, order, named)
     entries = versions.written(writes, timestamp=timestamp, ttl=ttl, written_at=written_at)
-    return target.replace(versions.merged(entries).entries.rows, screened)
+    return target.replace_versions(versions.merged(entries), screened)
 
 
 def save_to_many(
@@ -86,6 +92,42 @@ def save_to_many(
         return concurrently(rows.sparkSession, saves)
 
 
+def save_to_catalog(
+    rows: DataFrame | Screened,
+    name: str,
+    key: Key | str | None = None,
+    columns: Sequence[str] | None = None,
+    *,
+    order: str | None = None,
+    to_rows: Callable[[DataFrame], DataFrame] | None = None,
+    quarantine: str | None = None,
+) -> SaveReport:
+    """Like :func:`save`, into an existing table of Spark's catalog, which others read by its name.
+
+    A stop loses no stored row, and the same call then finishes the save.
+
+    Args:
+        key: The table's key, unless one has been declared with it.
+        to_rows: Turns the accepted rows into those to save, for instance by adding them up.
+        quarantine: The folder for rejected rows; by default a new one in the shared folder.
+    """
+    spark = screen(rows).rows.sparkSession
+    table = scan_catalog(spark, name, key)
+    table.key.require_in(columns or table.key.columns)
+    screened = _with_keys(table, rows).computed_once()
+    screened = screen(screened, no_nulls(order)) if order else screened
+    saved = to_rows(screened.accepted) if to_rows else screened.accepted
+    merged = upsert(table, Writes(saved, columns, order))
+    n_accepted, n_rejected = screened.counts
+    if n_rejected:
+        quarantine = quarantine or scratch_folder(spark, "rejected")
+        screened.rejected.write.parquet(quarantine, mode="append")
+    n_saved = saved.count() if to_rows else n_accepted
+    report = SaveReport(n_saved, n_rejected, overwrite_catalog_table(name, merged))
+    log.info("Saved %s: %s, quarantine %s", name, report, quarantine)
+    return report
+
+
 def mutate(
     target: StoredTable,
     statements: DataFrame | Screened,
@@ -103,14 +145,49 @@ def mutate(
             for statements that are not idempotent, such as adding to a counter.
     """
     if target.is_versioned:
-        raise ValueError(f"Table {target.name} keeps versions; change it with save or replay")
-    progress = {f"batch:{once}": True} if once else {}
-    if progress and progress.keys() <= target.state.progress.keys():
+        raise ValueError(f"Table {target.name} keeps versions; change it with mutate_at")
+    if _has_had(target, once):
         return target
+    screened = _screened(target, statements)
+    return target.replace(apply(target.scan(), screened.accepted), screened, _progress(once))
+
+
+def mutate_at(
+    target: StoredTable,
+    statements: DataFrame | Screened,
+    apply: Callable[[Batch, DataFrame], Batch],
+    at: Instant | None = None,
+    *,
+    ttl: Duration | None = None,
+    once: str | None = None,
+) -> StoredTable:
+    """Like :func:`mutate`, for a table that keeps versions or is to keep them from now on.
+
+    Args:
+        apply: Adds the accepted statements to a :class:`keyloom.operators.timed.Batch`.
+        at: The one moment at which all the statements run; by default now.
+        ttl: How long what they write lives; by default for ever.
+    """
+    if _has_had(target, once):
+        return target
+    screened = _screened(target, statements)
+    batch = apply(Batch(target.versions(), now() if at is None else at, ttl), screened.accepted)
+    return target.replace_versions(batch.applied(), screened, _progress(once))
+
+
+def _progress(batch: str | None) -> dict[str, bool]:
+    return {f"batch:{batch}": True} if batch else {}
+
+
+def _has_had(target: StoredTable, batch: str | None) -> bool:
+    return any(entry in target.state.progress for entry in _progress(batch))
+
+
+def _screened(target: StoredTable, statements: DataFrame | Screened) -> Screened:
     screened = statements if isinstance(statements, Screened) else _with_keys(target, statements)
-    return target.replace(apply(target.scan(), screened.accepted), screened, progress)
+    return screened.computed_once()
 
 
-def _with_keys(target: StoredTable, rows: DataFrame | Screened) -> Screened:
+def _with_keys(target: StoredTable | KeyedTable, rows: DataFrame | Screened) -> Screened:
     target.key.require_in((rows.rows if isinstance(rows, Screened) else rows).columns)
     return screen(rows, no_nulls(*target.key.columns))

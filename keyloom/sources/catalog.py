@@ -2,40 +2,69 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.functions.columns import quoted, quoted_text
 from keyloom.keys import Key, Names, as_names
+from keyloom.session import configured, scratch_folder
 from keyloom.sources.names import UnknownName, split_name
 from keyloom.table import KeyedTable
 
 _KEY = "keyloom.key"
 _SETS = "keyloom.sets"
+# While a table is being overwritten, this names the folder that holds all its next rows.
+_STAGED = "keyloom.staged"
 
 
 def declare_key(spark: SparkSession, name: str, key: Key | str, sets: Names = ()) -> KeyedTable:
     """Record the key of the catalog table ``'namespace.table'``, and scan it."""
     identifier, key = _identifier(spark, name), Key.of(key)
     key.require_in(spark.table(identifier).columns)
-    properties = {_KEY: str(key), _SETS: " ".join(as_names(sets))}
-    pairs = ", ".join(f"'{prop}' = {quoted_text(value)}" for prop, value in properties.items())
-    spark.sql(f"ALTER TABLE {identifier} SET TBLPROPERTIES ({pairs})")
+    _set_properties(spark, identifier, {_KEY: str(key), _SETS: " ".join(as_names(sets))})
     return scan_catalog(spark, name)
 
 
-def scan_catalog(spark: SparkSession, name: str) -> KeyedTable:
-    """Scan a catalog table under its declared key."""
+def scan_catalog(spark: SparkSession, name: str, key: Key | str | None = None) -> KeyedTable:
+    """Scan a catalog table under ``key``, or else under its declared one."""
     identifier = _identifier(spark, name)
     properties = dict(spark.sql(f"SHOW TBLPROPERTIES {identifier}").collect())
-    if _KEY not in properties:
+    if key is None and _KEY not in properties:
         raise ValueError(f"Table {name} has no key; give it one with declare_key")
-    keyspace, table = split_name(name)
+    key, (keyspace, table) = Key.of(key or properties[_KEY]), split_name(name)
 
     def sibling(other: str) -> KeyedTable:
         return scan_catalog(spark, other if "." in other else f"{keyspace}.{other}")
 
-    sets = properties.get(_SETS, "").split()
-    return KeyedTable(spark.table(identifier), properties[_KEY], table, sets, sibling)
+    rows, sets = spark.table(identifier), properties.get(_SETS, "").split()
+    if _STAGED in properties:
+        staged = spark.read.schema(rows.schema).parquet(properties[_STAGED])
+        return KeyedTable(staged, key, table, sets, sibling)
+    buckets = {column.name for column in spark.catalog.listColumns(identifier) if column.isBucket}
+    return KeyedTable(rows, key, table, sets, sibling, bucketed=buckets == set(key.partition))
+
+
+def overwrite_catalog_table(name: str, rows: DataFrame) -> int:
+    """Replace a catalog table's rows by ones that may be computed from them, and count these.
+
+    The table keeps its format, columns, partitions and buckets. Spark empties a table before it
+    fills it, so the rows are first written to the shared folder, which the table then names. If the
+    job stops, `scan_catalog` reads them from there until a later save completes.
+    """
+    spark = rows.sparkSession
+    identifier, folder = _identifier(spark, name), scratch_folder(spark, "staged")
+    rows = rows.select(*spark.table(identifier).columns)
+    rows.write.parquet(folder)
+    _set_properties(spark, identifier, {_STAGED: folder})
+    staged = spark.read.schema(rows.schema).parquet(folder)
+    with configured(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+        staged.write.insertInto(identifier, overwrite=True)
+    spark.sql(f"ALTER TABLE {identifier} UNSET TBLPROPERTIES ('{_STAGED}')")
+    return staged.count()
+
+
+def _set_properties(spark: SparkSession, identifier: str, properties: dict[str, str]) -> None:
+    pairs = ", ".join(f"'{prop}' = {quoted_text(value)}" for prop, value in properties.items())
+    spark.sql(f"ALTER TABLE {identifier} SET TBLPROPERTIES ({pairs})")
 
 
 def _identifier(spark: SparkSession, name: str) -> str:

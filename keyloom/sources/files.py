@@ -58,7 +58,10 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
-        """Make a small file appear whole or not at all. Refuses a name that is taken."""
+        """Make a small file appear whole or not at all. Refuses a name that is taken.
+
+        Object stores cannot rename atomically, so two writers at the same moment may both succeed.
+        """
         target = self._at(name)
         draft = self._new_path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)

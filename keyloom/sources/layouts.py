@@ -14,10 +14,12 @@ from pyspark.sql.types import StructType
 
 from keyloom.functions.columns import quoted, quoted_text
 from keyloom.keys import Key
+from keyloom.operators.estimates import estimated_bytes
 
 GROUPINGS = ("none", "sorted", "partition_key", "bucket", "folder")
 
 _MAX_WRITE_TASKS = 100_000
+_BUCKET_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -28,8 +30,8 @@ class Layout:
         grouping: ``'none'`` writes rows where they are, and ``'sorted'`` puts each file in key
             order; neither shuffles. ``'partition_key'`` puts the whole table in key order, so that
             a read by key skips most files. ``'bucket'`` does so within ``n_buckets`` Spark buckets
-            of the partition key, so that spans and co-scans need no shuffle. ``'folder'`` does so
-            within one subfolder per value of ``folder_column``.
+            of the partition key, so that spans and co-scans need no shuffle. ``'folder'`` writes
+            sorted files to one subfolder per value of ``folder_column``, without a shuffle.
         file_rows: The most rows in a file; 0 sets no bound.
     """
 
@@ -76,18 +78,24 @@ class Layout:
     def _arrange(self, rows: DataFrame, key: Key) -> DataFrame:
         if self.grouping == "none":
             return rows
-        if self.grouping == "sorted":
-            return rows.sortWithinPartitions(*key.columns)
+        if self.grouping in ("sorted", "folder"):
+            return rows.sortWithinPartitions(*filter(None, [self.folder_column, *key.columns]))
         order: list[Column] = [F.col(name) for name in key.columns]
-        if self.grouping == "folder":
-            order.insert(0, F.col(self.folder_column))
-        elif self.grouping == "bucket":
+        if self.grouping == "bucket":
             order.insert(0, F.pmod(F.hash(*key.partition), F.lit(self.n_buckets)))
-        if not self.file_rows:
-            return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        # Every task fills at least one file, or a wide key would be scattered over small ones.
-        n_tasks = min(max(rows.count() // self.file_rows, 1), _MAX_WRITE_TASKS)
-        return rows.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+        if self.file_rows:
+            # Every task fills at least one file, or a wide key would be scattered over small ones.
+            n_tasks = [min(max(rows.count() // self.file_rows, 1), _MAX_WRITE_TASKS)]
+        else:
+            n_tasks = [self.n_buckets] if self.n_buckets else []
+        return rows.repartitionByRange(*n_tasks, *order).sortWithinPartitions(*order)
+
+
+def buckets_for(*tables: DataFrame) -> int:
+    """A number of buckets for tables that are read together: one task's worth in each."""
+    n_cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    by_size = sum(map(estimated_bytes, tables)) // _BUCKET_BYTES + 1
+    return min(max(by_size, n_cores), _MAX_WRITE_TASKS)
 
 
 UNGROUPED = Layout()

@@ -62,6 +62,7 @@ class TableState:
     Attributes:
         merge_rule: A SQL aggregate for some columns. If the table has one, appended rows that agree
             in all other columns are merged by it.
+        has_appends: Whether rows have been added since the table was last written whole.
         progress: What resumable jobs have done so far. It changes together with the rows.
     """
 
@@ -71,6 +72,7 @@ class TableState:
     layout: Layout = UNGROUPED
     merge_rule: Mapping[str, str] | None = None
     folders: tuple[str, ...] = ()
+    has_appends: bool = False
     quarantine: tuple[str, ...] = ()
     progress: Mapping[str, Any] = field(default_factory=dict)
     report: SaveReport = SaveReport()
@@ -83,7 +85,7 @@ class TableState:
     @classmethod
     def from_json(cls, text: str) -> TableState:
         """The inverse of ``to_json``."""
-        plain = json.loads(text)
+        plain = {"has_appends": True, **json.loads(text)}
         plain.update({name: tuple(plain[name]) for name in ("sets", "folders", "quarantine")})
         plain.update(schema=StructType.fromJson(plain["schema"]), key=Key.of(plain["key"]))
         plain.update(layout=Layout(**plain["layout"]), report=SaveReport(**plain["report"]))
@@ -137,7 +139,7 @@ class StoredTable:
         """A scan of all rows and columns, less what has expired by ``as_of`` or else by now."""
         if self.is_versioned:
             return self.versions().visible_at(now() if as_of is None else as_of)
-        return self._as_stored()
+        return self._keyed(self._read())
 
     def to_df(self, as_of: Instant | None = None) -> DataFrame:
         """The rows of ``scan``."""
@@ -149,9 +151,10 @@ class StoredTable:
         The rows of a table without versions count as inserts at the time in their column
         ``write_ts``, or else as older than any write.
         """
-        stored = self._as_stored()
         if self.is_versioned:
-            return VersionedTable(stored)
+            versions = VersionedTable(self._keyed(self._unmerged()))
+            return versions.merged() if self.state.has_appends else versions
+        stored = self.scan()
         values = stored.select(*[name for name in self.state.schema.names if name != write_ts])
         return VersionedTable.from_rows(values, write_ts or -END_OF_TIME)
 
@@ -161,7 +164,7 @@ class StoredTable:
         return self.warehouse.spark.read.parquet(*paths) if paths else None
 
     def describe(self) -> list[dict[str, Any]]:
-        """A record for each column, with its place, its type and its role in the key."""
+        """A record for each column that readers see, with its place, type and role in the key."""
         roles = dict.fromkeys(self.key.partition, "partition")
         roles.update(dict.fromkeys(self.key.clustering, "clustering"))
         key_places = {name: place for place, name in enumerate(self.key.columns)}
@@ -174,7 +177,7 @@ class StoredTable:
                 "key_no": key_places.get(column.name),
                 "data_type": column.dataType.simpleString(),
             }
-            for place, column in enumerate(self.state.schema)
+            for place, column in enumerate(self._emptied().to_df().schema)
         ]
 
     def replace(
@@ -183,16 +186,30 @@ class StoredTable:
         screened: Screened | None = None,
         progress: Mapping[str, Any] | None = None,
     ) -> StoredTable:
-        """Make ``rows``, in which each key comes once, the table's rows and columns.
+        """Make ``rows``, in which each key comes once, the table's rows.
+
+        They must have exactly the table's columns, so that no save loses or adds one by accident.
 
         Args:
             screened: The input that the rows came from. It is counted for the report, and its
                 rejected rows go to the table's quarantine.
             progress: Entries to add to the table's progress.
         """
-        self.key.require_in(rows.columns)
-        emptied = self._with(folders=(), quarantine=(), report=SaveReport())
-        return emptied._add(rows, screened, progress)
+        names = self.state.schema.names
+        if sorted(rows.columns) != sorted(names):
+            raise ValueError(f"Table {self.name} has the columns {names}, not {rows.columns}")
+        return self._emptied()._add(self._in_own_types(rows), screened, progress)
+
+    def replace_versions(
+        self,
+        versions: VersionedTable,
+        screened: Screened | None = None,
+        progress: Mapping[str, Any] | None = None,
+    ) -> StoredTable:
+        """Like ``replace``, with changed ``versions()``. The table keeps versions from then on."""
+        entries = versions.entries.rows
+        table = self if self.is_versioned else self._with(schema=entries.schema.toNullable())
+        return table.replace(entries, screened, progress)
 
     def append(
         self,
@@ -201,8 +218,11 @@ class StoredTable:
         progress: Mapping[str, Any] | None = None,
     ) -> StoredTable:
         """Add rows without reading the stored ones. Without a merge rule, keys must be new."""
-        columns = [F.col(c.name).cast(c.dataType).alias(c.name) for c in self.state.schema]
-        return self._add(self._merge(rows.select(*columns)), screened or screen(rows), progress)
+        if screened is None and self.state.merge_rule is not None:
+            screened = screen(rows).computed_once()
+            rows = screened.accepted
+        added = self._merge(self._in_own_types(rows))
+        return self._with(has_appends=True)._add(added, screened, progress)
 
     def merging_by(self, rule: Mapping[str, str]) -> StoredTable:
         """Declare how appended rows merge with stored ones. A table has at most one such rule."""
@@ -215,15 +235,16 @@ class StoredTable:
     def consolidate(self) -> StoredTable:
         """Rewrite the rows, and the quarantine, as one folder each, after many appends."""
         folder, quarantine = _new_folder("rows"), self.state.quarantine
-        self.state.layout.write(self._read(), self.key, self.path_to(folder))
+        rows = self.versions().entries.rows if self.is_versioned else self._read()
+        self.state.layout.write(rows, self.key, self.path_to(folder))
         if len(quarantine) > 1:
             quarantine = (_new_folder("rejected"),)
             self.quarantined().write.parquet(self.path_to(*quarantine))
-        return self.publish(folders=(folder,), quarantine=quarantine)
+        return self.publish(folders=(folder,), has_appends=False, quarantine=quarantine)
 
     def truncate(self) -> StoredTable:
         """Empty the table. Its columns, key and layout stay."""
-        return self.publish(folders=(), quarantine=(), progress={}, report=SaveReport())
+        return self._emptied().publish(progress={})
 
     def unused_folders(self) -> list[str]:
         """The table's own folders that only earlier versions or stopped jobs wrote."""
@@ -242,21 +263,31 @@ class StoredTable:
     def _home(self) -> Folder:
         return self.warehouse.folder_of(self.name)
 
-    def _as_stored(self) -> KeyedTable:
+    def _keyed(self, rows: DataFrame) -> KeyedTable:
         keyspace, table = split_name(self.name)
 
         def sibling(name: str) -> KeyedTable:
             return self.warehouse.scan(name if "." in name else f"{keyspace}.{name}")
 
         bucketed = self.state.layout.grouping == "bucket"
-        return KeyedTable(self._read(), self.key, table, self.state.sets, sibling, bucketed)
+        return KeyedTable(rows, self.key, table, self.state.sets, sibling, bucketed)
 
     def _read(self) -> DataFrame:
+        rows = self._unmerged()
+        return self._merge(rows) if len(self.state.folders) > 1 else rows
+
+    def _unmerged(self) -> DataFrame:
         spark, state = self.warehouse.spark, self.state
         parts = [state.layout.read(spark, state.schema, state.key, path) for path in self.paths]
-        if len(parts) > 1:
-            return self._merge(reduce(DataFrame.union, parts))
-        return parts[0] if parts else empty_frame(spark, state.schema)
+        return reduce(DataFrame.union, parts) if parts else empty_frame(spark, state.schema)
+
+    def _in_own_types(self, rows: DataFrame) -> DataFrame:
+        if rows.schema.toNullable() == self.state.schema:
+            return rows
+        return rows.select(*[F.col(c.name).cast(c.dataType).alias(c.name) for c in self.state.schema])
+
+    def _emptied(self) -> StoredTable:
+        return self._with(folders=(), has_appends=False, quarantine=(), report=SaveReport())
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return rows if self.state.merge_rule is None else merge_rows(rows, self.state.merge_rule)
@@ -273,7 +304,7 @@ class StoredTable:
             return self.state.layout.write(rows, self.key, self.path_to(folder))
 
         def account_for_input() -> tuple[int, int] | None:
-            counts = screened and screened.count()
+            counts = screened and screened.counts
             if counts and counts[1]:
                 screened.rejected.write.parquet(self.path_to(quarantine))
             return counts
@@ -281,13 +312,12 @@ class StoredTable:
         n_written, counts = concurrently(rows.sparkSession, [write_rows, account_for_input])
         report = SaveReport(*(counts or (n_written, 0)), n_written)
         saved = self.publish(
-            schema=rows.schema.toNullable(),
             folders=(*self.state.folders, folder),
             quarantine=self.state.quarantine + ((quarantine,) if report.n_rejected else ()),
             progress={**self.state.progress, **(progress or {})},
             report=self.report + report,
         )
-        log.info("Saved %s: %s", self.name, report)
+        log.info("Saved %s: %s %s", self.name, report, progress or "")
         return saved
 
 

@@ -89,7 +89,7 @@ def stream_statements(
     if not target.state.folders:
         target = target.publish(schema=versions.entries.rows.schema.toNullable())
     elif not target.is_versioned:
-        target = target.replace(versions.entries.rows)
+        target = target.replace_versions(versions)
     return keep_current(
         target.merging_by(versions.merge_rule),
         log_format.screen(stream, target.key),

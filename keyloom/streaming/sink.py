@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from keyloom.operators.screening import Screened, screen
-from keyloom.session import compute, configured, kept
+from keyloom.session import compute, configured
 from keyloom.sources.stored import StoredTable
 
 # After this many batches the table is rewritten, so that readers have few folders to merge.
@@ -57,8 +57,7 @@ def keep_current(
             # The table has this batch, but the stream's own state may not have been saved.
             compute(batch)
         else:
-            with kept(batch):
-                screened = Screened(batch)
+            with Screened(batch).kept() as screened:
                 table = table.append(to_rows(screened.accepted), screened, {progress_key: batch_no})
         if len(table.state.folders) > MAX_FOLDERS:
             table = table.consolidate()

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.functions.columns import is_finite, or_zero
 from keyloom.functions.nested import sorted_entries
 from keyloom.operators.coscan import coscan
+from keyloom.operators.lookup import lookup
 from keyloom.operators.mirrors import reconcile, repair
 from keyloom.operators.slots import Summary
-from keyloom.tracker.tables import scan, workspace
+from keyloom.plans.colocation import colocate, in_place
+from keyloom.session import materialize
+from keyloom.table import KeyedTable
+from keyloom.tracker.tables import SEGMENT_KEY, scan, workspace
 
 
 def customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +132,37 @@ def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.where(F.isnotnull("problem"))
 
 
+def colocated_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store videos, segments and their mirror alike, and report on them without a shuffle."""
+    warehouse, names = workspace(spark, data_dir), ("videos", "segments", "segment_mirror")
+    colocate(warehouse, [scan(spark, data_dir, name) for name in names], "placed")
+    with in_place(spark):
+        report = mirror_report(*[warehouse.scan(f"placed.{name}") for name in names])
+        return materialize(report, "mirror-report")
+
+
+def mirror_report(videos: KeyedTable, segments: KeyedTable, mirror: KeyedTable) -> DataFrame:
+    """Each video with its segments in order, and those that the mirror lacks or holds stale."""
+    looked_up = lookup(segments.rows, mirror.select("write_ts"), key=SEGMENT_KEY, how="left")
+    compared = KeyedTable(looked_up, segments.key, "segments").select(
+        "seg_no", "caption", "found IS NULL AS is_missing", "found.write_ts < write_ts AS is_stale"
+    )
+
+    def numbers(flag: str) -> Column:
+        return F.filter("segments", lambda segment: segment[flag])["seg_no"]
+
+    aligned = coscan(videos.select("title").named("videos"), compared, keys="video_id").to_df()
+    return aligned.select(
+        "video_id",
+        F.isnotnull("videos").alias("has_video"),
+        "videos.title",
+        F.col("segments.seg_no").alias("seg_nos"),
+        F.col("segments.caption").alias("captions"),
+        numbers("is_missing").alias("missing_segs"),
+        numbers("is_stale").alias("stale_segs"),
+    )
+
+
 def reconcile_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segments that are missing from the mirror, extra on it, or different there."""
     return reconcile(scan(spark, data_dir, "segments"), scan(spark, data_dir, "segment_mirror"))

@@ -74,7 +74,7 @@ def approx_pooled_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's median, 95th and 99th latency percentile over all its workers' requests."""
     knots = {level: timer(f"{name}_s") for level, name in _QUANTILES.items()}
     reports, wanted = _reports(spark, data_dir), [0.5, 0.95, 0.99]
-    pooled = pooled_quantiles(reports, ["cluster_name"], "report_id", timer("n"), knots, wanted)
+    pooled = pooled_quantiles(reports, ["cluster_name"], timer("n"), knots, wanted)
     return pooled.select(
         "cluster_name",
         F.round(F.col("level") * 1000).cast("int").alias("per_mille"),

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.functions.columns import literal
+from keyloom.functions.columns import literal, or_zero, total
 from keyloom.functions.nested import as_set, or_empty, sorted_entries
 from keyloom.operators import deletes, upserts
 from keyloom.operators.deletes import Deletes
 from keyloom.operators.deltas import Change, CounterAdd, ListAppend, MapPut, SetChange, accumulate
 from keyloom.operators.screening import no_nulls, screen
+from keyloom.operators.timed import Batch
 from keyloom.operators.upserts import Writes
 from keyloom.plans import cascade
-from keyloom.plans.replay import purge, replay
-from keyloom.plans.saving import mutate
-from keyloom.sources.stored import StoredTable
+from keyloom.plans.claiming import claim_keys
+from keyloom.plans.copying import copy_table
+from keyloom.plans.derived import update_index
+from keyloom.plans.replay import replay
+from keyloom.plans.saving import mutate, mutate_at, save
 from keyloom.table import KeyedTable
 from keyloom.tracker.tables import (
     READ_TIME,
@@ -26,56 +30,66 @@ from keyloom.tracker.tables import (
     SEGMENT_LOG,
     SEGMENT_VALUES,
     read,
+    scan,
     working_segments,
     workspace,
 )
 
+log = logging.getLogger(__name__)
+
 _SCALARS = ("caption", "edited_at", "watch_ns")
+_COLLECTIONS = ("marks", "speeds", "attrs")
 _SET_OPS = ("set_add", "set_remove")
+_COLLECTION_OPS = ("append", *_SET_OPS, "put")
 
 
 def mutate_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the logged updates against the segments in order of issue, each on its own columns."""
+    """Run the logged updates of the segments' scalar columns in order of issue."""
 
     def assign(segments: KeyedTable, updates: DataFrame) -> DataFrame:
-        return upserts.update(segments, _as_issued(segments, updates))
+        return upserts.update(segments, _as_issued(updates, _SCALARS))
 
     updates = _feed(spark, data_dir, "segment_writes", "update")
-    return mutate(working_segments(spark, data_dir, _SCALARS), updates, assign).to_df()
+    updated = mutate(working_segments(spark, data_dir), updates, assign)
+    return updated.to_df().select(*SEGMENT_KEY, *_SCALARS)
 
 
 def insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the logged inserts only where the segment is new, and count the outcomes per key."""
 
     def insert(segments: KeyedTable, inserts: DataFrame) -> DataFrame:
-        return upserts.insert_if_absent(segments, _as_issued(segments, inserts), tally=True)
+        return upserts.insert_if_absent(segments, _as_issued(inserts))
 
-    segments = working_segments(spark, data_dir, ["caption", "watch_ns"])
-    return mutate(segments, _feed(spark, data_dir, "segment_writes", "insert"), insert).to_df()
+    before = working_segments(spark, data_dir)
+    inserts = _feed(spark, data_dir, "segment_writes", "insert")
+    counts = upserts.outcomes(before.scan().select("true"), _as_issued(inserts), F.isnull("stored"))
+    return _with_counts(mutate(before, inserts, insert).to_df(), ["caption", "watch_ns"], counts)
 
 
 def update_if_equal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the logged updates only where the caption is the expected one, and count the outcomes."""
 
     def compare_and_set(segments: KeyedTable, updates: DataFrame) -> DataFrame:
-        as_expected = F.col("stored.caption") == F.col("if_caption")
-        writes = _as_issued(segments, updates)
-        return upserts.update_if(segments.select("caption"), writes, as_expected, tally=True)
+        return upserts.update_if(segments.select("caption"), _as_issued(updates), _as_expected())
 
+    before = working_segments(spark, data_dir)
     updates = _feed(spark, data_dir, "segment_writes", "update").where("if_caption IS NOT NULL")
-    segments = working_segments(spark, data_dir, ["caption", "watch_ns"])
-    return mutate(segments, updates, compare_and_set).to_df()
+    counts = upserts.outcomes(before.scan().select("caption"), _as_issued(updates), _as_expected())
+    updated = mutate(before, updates, compare_and_set)
+    return _with_counts(updated.to_df(), ["caption", "watch_ns"], counts)
 
 
 def mutate_conditional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise each segment's watch time to the highest that an update reports, never lowering it."""
 
     def raise_only(segments: KeyedTable, updates: DataFrame) -> DataFrame:
+        writes = Writes(updates, ["watch_ns"], named="cols")
         is_higher = F.col("watch_ns") > F.col("stored.watch_ns")
-        return upserts.update_if(segments, Writes(updates, ["watch_ns"], named="cols"), is_higher)
+        return upserts.update_if(segments.select("watch_ns"), writes, is_higher)
 
-    segments = working_segments(spark, data_dir, ["watch_ns"])
-    return mutate(segments, _feed(spark, data_dir, "segment_writes", "update"), raise_only).to_df()
+    updates = _feed(spark, data_dir, "segment_writes", "update")
+    raised = mutate(working_segments(spark, data_dir), updates, raise_only)
+    return raised.to_df().select(*SEGMENT_KEY, "watch_ns")
 
 
 def delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +99,9 @@ def delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         shapes = SEGMENT_LOG.deletes(statements, segments.key)
         return deletes.delete_rows(segments, *shapes, write_ts="write_ts")
 
-    segments = working_segments(spark, data_dir, [*SEGMENT_VALUES, "write_ts"])
-    log = _feed(spark, data_dir, "segment_writes", *SEGMENT_LOG.delete_ops)
-    remaining = mutate(segments, SEGMENT_LOG.screen(log, segments.key), delete)
+    segments = working_segments(spark, data_dir)
+    logged = _feed(spark, data_dir, "segment_writes", *SEGMENT_LOG.delete_ops)
+    remaining = mutate(segments, SEGMENT_LOG.screen(logged, segments.key), delete)
     return remaining.to_df().select(*SEGMENT_KEY, "caption", "watch_ns", "write_ts")
 
 
@@ -98,7 +112,7 @@ def delete_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         at = SEGMENT_LOG.time_of(statements)
         return deletes.delete_cells(segments, statements, named="cols", at=at, write_ts="write_ts")
 
-    segments = working_segments(spark, data_dir, [*SEGMENT_VALUES, "write_ts"])
+    segments = working_segments(spark, data_dir)
     cleared = mutate(segments, _feed(spark, data_dir, "segment_writes", "delete_cells"), clear)
     return cleared.to_df().withColumn("attrs", sorted_entries("attrs")).drop("write_ts")
 
@@ -130,81 +144,150 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counter_add(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the feed's amounts to the segments' watch time, each delta once."""
-    add = CounterAdd("watch_ns", "amount", tally="n_applied")
-    return _accumulated(spark, data_dir, ["add"], add).rows
+    added = _accumulated(spark, data_dir, ["add"], CounterAdd("watch_ns", "amount"))
+    deltas = _feed(spark, data_dir, "segment_deltas", "add").where("amount IS NOT NULL")
+    counts = deltas.groupBy(*SEGMENT_KEY).agg(F.count_distinct("delta_id").alias("n_applied"))
+    return _with_counts(added, ["watch_ns"], counts)
 
 
 def list_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed's bookmarks to the segments' lists, in order of issue."""
-    return _accumulated(spark, data_dir, ["append"], ListAppend("marks", "marks")).rows
+    changed = _accumulated(spark, data_dir, ["append"], ListAppend("marks", "marks"))
+    return changed.select(*SEGMENT_KEY, "marks")
 
 
 def set_add_remove(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add and remove playback speeds in order of issue, and show every segment's set."""
     change = SetChange("speeds", "speed", is_added=F.col("op") == "set_add")
-    changed = _accumulated(spark, data_dir, _SET_OPS, change)
-    kind = changed.column_type("speeds")
-    return changed.rows.withColumn("speeds", or_empty(as_set("speeds", kind), kind))
+    return _listed(_accumulated(spark, data_dir, _SET_OPS, change)).select(*SEGMENT_KEY, "speeds")
 
 
 def map_put(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put and remove single attributes in order of issue, and show every segment's entries."""
     changed = _accumulated(spark, data_dir, ["put"], MapPut("attrs", "attr_key", "attr_value"))
-    attrs = or_empty("attrs", changed.column_type("attrs"))
-    return changed.rows.withColumn("attrs", sorted_entries(attrs))
+    return _listed(changed).select(*SEGMENT_KEY, "attrs")
 
 
 def mutate_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the whole feed of counter, list, set and map deltas in one rewrite of the segments."""
-
-    def operand(name: str, *ops: str) -> Column:
-        return F.when(F.col("op").isin(*ops), F.col(name))
-
-    changed = _accumulated(
-        spark,
-        data_dir,
-        ["add", "append", *_SET_OPS, "put"],
-        ListAppend("marks", operand("marks", "append")),
-        SetChange("speeds", operand("speed", *_SET_OPS), is_added=F.col("op") == "set_add"),
-        MapPut("attrs", operand("attr_key", "put"), "attr_value"),
-        CounterAdd("watch_ns", operand("amount", "add")),
-    )
-    return changed.rows.withColumn("attrs", sorted_entries("attrs"))
+    changes = *_collection_changes(), CounterAdd("watch_ns", _operand("amount", "add"))
+    changed = _accumulated(spark, data_dir, ["add", *_COLLECTION_OPS], *changes)
+    changed = changed.withColumn("attrs", sorted_entries("attrs"))
+    return changed.select(*SEGMENT_KEY, *_COLLECTIONS, "watch_ns")
 
 
 def replay_writes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the whole statement log over the segments, and read what is visible at its end."""
-    return _replayed(spark, data_dir).to_df(READ_TIME)
-
+    """Replay the log over the segments' scalar columns, and read those as visible at its end."""
+    statements = read(spark, data_dir, "segment_writes").drop(*_COLLECTIONS)
+    replayed = replay(working_segments(spark, data_dir), statements, SEGMENT_LOG, "write_ts")
+    return replayed.versions().only(*_SCALARS).visible_at(READ_TIME).rows
 
-def purge_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the log, erase what is deleted or expired, and show the captions that are left."""
-    purged = purge(_replayed(spark, data_dir), READ_TIME, settled_before=datetime(2024, 4, 20))
-    cells = purged.versions().cells_at(READ_TIME)
-    caption_ts = F.when(F.isnotnull("caption.value"), F.col("caption.write_ts"))
-    return cells.select(
-        *SEGMENT_KEY, F.col("caption.value").alias("caption"), caption_ts.alias("caption_ts")
-    )
 
+def mutate_after_ttl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the segments for 60 days, edit them on 15 April, and read what is left on 30 April.
 
-def _replayed(spark: SparkSession, data_dir: str) -> StoredTable:
-    segments = working_segments(spark, data_dir, [*_SCALARS, "write_ts"])
-    return replay(segments, read(spark, data_dir, "segment_writes"), SEGMENT_LOG, "write_ts")
+    The edits are conditional caption updates and changes to single elements. They never expire.
+    """
+    segments, edited_at = scan(spark, data_dir, "segments"), datetime(2024, 4, 15)
+    empty = workspace(spark, data_dir).create_table(
+        "tracker.segments", segments.rows.schema, segments.key, sets=segments.sets
+    )
+    saved = save(empty, segments.rows, ttl=timedelta(days=60), written_at="write_ts")
+    updates = _feed(spark, data_dir, "segment_writes", "update")
+    updates = updates.where(F.array_contains("cols", "caption")).drop(*_COLLECTIONS)
+    deltas = _feed(spark, data_dir, "segment_deltas", *_COLLECTION_OPS)
+
+    def edit(batch: Batch, statements: DataFrame) -> Batch:
+        captions = _as_issued(statements.where("op = 'update'"), ["caption"])
+        batch = batch.update_if(captions, _as_expected(), reading=["caption"])
+        return batch.accumulate(statements, *_collection_changes(), sequence="delta_id")
+
+    edited = mutate_at(saved, updates.unionByName(deltas, True), edit, edited_at, once="edits")
+    captions = saved.scan(edited_at).select("caption")
+    counts = upserts.outcomes(captions, _as_issued(updates, ["caption"]), _as_expected()).dropna()
+    totals = counts.agg(total("n_applied"), total("n_refused")).first()
+    log.info("Applied %d caption updates and refused %d", *totals)
+    return _listed(edited.to_df(READ_TIME)).drop("write_ts")
+
+
+def sync_attr_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the feed's attributes, and show which rows their index keeps, gains and loses."""
+
+    def entries_of(segments: DataFrame) -> DataFrame:
+        entry = F.explode("attrs").alias("attr_key", "attr_value")
+        return segments.select(entry, *SEGMENT_KEY).where("attr_value IS NOT NULL")
+
+    def put(segments: KeyedTable, puts: DataFrame) -> DataFrame:
+        change = MapPut("attrs", "attr_key", "attr_value")
+        return accumulate(segments, puts, change, sequence="delta_id")
+
+    segments = working_segments(spark, data_dir)
+    entries = KeyedTable(entries_of(segments.to_df()), "attr_key, attr_value; video_id, seg_no")
+    index = copy_table(segments.warehouse, entries, "tracker.segments_by_attr")
+    puts = _feed(spark, data_dir, "segment_deltas", "put").where("attr_key IS NOT NULL")
+    update = update_index(index, mutate(segments, puts, put).scan(), puts, entries_of)
+    outcome = F.when(F.isnull("is_added"), "kept").when(F.col("is_added"), "added")
+    rows = update.index.to_df().join(update.changes, list(index.key.columns), "full")
+    return rows.select(*index.key.columns, outcome.otherwise("deleted").alias("outcome"))
+
+
+def claim_with_ttl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which plays count as a view: one per viewer and video, and no other for half an hour."""
+    claims = claim_keys(
+        workspace(spark, data_dir),
+        "tracker.counted_views",
+        read(spark, data_dir, "plays"),
+        "viewer_id; video_id",
+        timedelta(minutes=30),
+        attempt_id="play_id",
+        at="played_at",
+    )
+    return claims.outcomes.select("play_id", "applied", "holder_id", "expires_at")
 
 
 def _accumulated(
     spark: SparkSession, data_dir: str, ops: Sequence[str], *changes: Change
-) -> KeyedTable:
+) -> DataFrame:
     def apply(segments: KeyedTable, deltas: DataFrame) -> DataFrame:
         return accumulate(segments, deltas, *changes, sequence="delta_id")
 
-    segments = working_segments(spark, data_dir, [change.column for change in changes])
-    return mutate(segments, _feed(spark, data_dir, "segment_deltas", *ops), apply).scan()
+    deltas = _feed(spark, data_dir, "segment_deltas", *ops)
+    return mutate(working_segments(spark, data_dir), deltas, apply).to_df()
+
+
+def _collection_changes() -> tuple[Change, ...]:
+    return (
+        ListAppend("marks", _operand("marks", "append")),
+        SetChange("speeds", _operand("speed", *_SET_OPS), is_added=F.col("op") == "set_add"),
+        MapPut("attrs", _operand("attr_key", "put"), "attr_value"),
+    )
+
+
+def _operand(name: str, *ops: str) -> Column:
+    return F.when(F.col("op").isin(*ops), F.col(name))
 
 
 def _feed(spark: SparkSession, data_dir: str, name: str, *ops: str) -> DataFrame:
     return read(spark, data_dir, name).where(F.col("op").isin(*ops))
 
 
-def _as_issued(segments: KeyedTable, statements: DataFrame) -> Writes:
-    return Writes(statements, segments.value_columns, order="write_id", named="cols")
+def _as_issued(statements: DataFrame, columns: Sequence[str] = SEGMENT_VALUES) -> Writes:
+    return Writes(statements, columns, order="write_id", named="cols")
+
+
+def _as_expected() -> Column:
+    return F.col("stored.caption") == F.col("if_caption")
+
+
+def _with_counts(segments: DataFrame, shown: Sequence[str], counts: DataFrame) -> DataFrame:
+    """Some columns of every segment, followed by its counts of statements, 0 if it had none."""
+    tallies = [or_zero(name).alias(name) for name in counts.columns if name not in SEGMENT_KEY]
+    return segments.join(counts, list(SEGMENT_KEY), "left").select(*SEGMENT_KEY, *shown, *tallies)
+
+
+def _listed(segments: DataFrame) -> DataFrame:
+    """Segments with their collections as ordered arrays, empty rather than null."""
+    kinds = {name: segments.schema[name].dataType for name in _COLLECTIONS}
+    filled = segments.withColumns({name: or_empty(name, kind) for name, kind in kinds.items()})
+    ordered = {"speeds": as_set("speeds", kinds["speeds"]), "attrs": sorted_entries("attrs")}
+    return filled.withColumns(ordered)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, datetime, timedelta
 from functools import partial, reduce
 
@@ -19,12 +20,12 @@ from keyloom.functions.nested import sorted_entries
 from keyloom.keys import Key
 from keyloom.operators.series import position_in_partition
 from keyloom.operators.versions import value_at
-from keyloom.plans import copying
+from keyloom.plans import copying, saving
 from keyloom.plans.export import SHARD, export_tables
 from keyloom.plans.loading import load_delimited_lines, load_json_lines
 from keyloom.plans.saving import save, save_to_many
 from keyloom.session import concurrently, scratch_folder
-from keyloom.sources.layouts import IN_KEY_ORDER, SORTED_FILES, Layout
+from keyloom.sources.layouts import IN_KEY_ORDER, SORTED_FILES, Layout, buckets_for
 from keyloom.tracker.tables import (
     KEYS,
     READ_TIME,
@@ -37,11 +38,6 @@ from keyloom.tracker.tables import (
 )
 
 _FILE_ROWS = 100_000
-_LAYOUTS = (
-    Layout("none", _FILE_ROWS),
-    Layout("partition_key", _FILE_ROWS),
-    Layout("bucket", _FILE_ROWS, n_buckets=16),
-)
 _PLAY_TABLES = {
     "by_video": Key.of("video_id; play_id"),
     "by_viewer": Key.of("viewer_id; play_id"),
@@ -150,27 +146,44 @@ def save_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     inserts = read(spark, data_dir, "segment_writes").where("op = 'insert'")
     columns = [*SEGMENT_KEY, *SEGMENT_VALUES]
     saved = save(working_segments(spark, data_dir), inserts, columns, order="write_id")
-    return saved.to_df().withColumn("attrs", sorted_entries("attrs"))
+    return saved.to_df().withColumn("attrs", sorted_entries("attrs")).drop("write_ts")
 
 
 def save_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over the mirror's captions and edit times, leaving the segments' other columns."""
     columns = [*SEGMENT_KEY, "caption", "edited_at"]
     saved = save(working_segments(spark, data_dir), _mirror_rows(spark, data_dir), columns)
-    return saved.to_df().withColumn("attrs", sorted_entries("attrs"))
+    return saved.to_df().withColumn("attrs", sorted_entries("attrs")).drop("write_ts")
 
 
 def save_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over the mirror's watch times, its differently named columns binding by position."""
-    segments = working_segments(spark, data_dir, ["caption", "watch_ns"])
+    segments = working_segments(spark, data_dir)
     mirror = read(spark, data_dir, "segment_mirror").select("vid", "seg", "watch_ns")
-    return save(segments, mirror, [*SEGMENT_KEY, "watch_ns"], positional=True).to_df()
+    saved = save(segments, mirror, [*SEGMENT_KEY, "watch_ns"], positional=True)
+    return saved.to_df().select(*SEGMENT_KEY, "caption", "watch_ns")
+
+
+def save_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute the segments' watch time from the plays, in a table of the session's catalog."""
+
+    def watch_times(plays: DataFrame) -> DataFrame:
+        watched = plays.where("watch_ms >= 0").select("play_id", *SEGMENT_KEY, "watch_ms").distinct()
+        nanos = F.sum("watch_ms").cast("decimal(19,0)") * 1_000_000
+        return watched.groupBy(*SEGMENT_KEY).agg(nanos.alias("watch_ns"))
+
+    name, columns = f"default.segments_{uuid.uuid4().hex}", [*SEGMENT_KEY, "watch_ns"]
+    folder = scratch_folder(spark, "segments")
+    read(spark, data_dir, "segments").write.saveAsTable(name, "parquet", path=folder)
+    plays = read(spark, data_dir, "plays")
+    saving.save_to_catalog(plays, name, KEYS["segments"], columns, to_rows=watch_times)
+    return spark.table(name).withColumn("attrs", sorted_entries("attrs"))
 
 
 def save_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge out-of-order inserts by write time, and show when each winning value was written."""
     saved = save(
-        working_segments(spark, data_dir, ["caption", "watch_ns", "write_ts"]),
+        working_segments(spark, data_dir),
         read(spark, data_dir, "segment_writes").where("op = 'insert'"),
         [*SEGMENT_KEY, "caption", "watch_ns"],
         named="cols",
@@ -212,7 +225,7 @@ def backfill_at_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     Captions written since that date survive the backfill.
     """
     saved = save(
-        working_segments(spark, data_dir, ["caption", "write_ts"]),
+        working_segments(spark, data_dir),
         _mirror_rows(spark, data_dir),
         [*SEGMENT_KEY, "caption"],
         timestamp=date(2024, 3, 1),
@@ -265,6 +278,11 @@ def save_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the readings in three layouts, and show over how many files each spreads a video."""
     warehouse = workspace(spark, data_dir, "readings")
+    layouts = (
+        Layout("none", _FILE_ROWS),
+        Layout("partition_key", _FILE_ROWS),
+        Layout("bucket", _FILE_ROWS, buckets_for(read(spark, data_dir, "readings"))),
+    )
 
     def write_and_inspect(layout: Layout) -> DataFrame:
         target = f"layouts.{layout.grouping}"
@@ -272,7 +290,7 @@ def save_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
         files = spark.read.schema(copy.state.schema).parquet(*copy.paths)
         return files.select(F.lit(layout.grouping).alias("layout"), "*", "_metadata.file_name")
 
-    copies = concurrently(spark, [partial(write_and_inspect, layout) for layout in _LAYOUTS])
+    copies = concurrently(spark, [partial(write_and_inspect, layout) for layout in layouts])
     return (
         reduce(DataFrame.union, copies)
         .groupBy("layout", "video_id")

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import json
 import logging
-from dataclasses import dataclass
-from datetime import timedelta
-from functools import reduce
-from itertools import accumulate, pairwise
+from datetime import datetime, timedelta
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +14,15 @@ from pyspark.sql import functions as F
 from keyloom.functions.columns import total
 from keyloom.operators import spans
 from keyloom.operators.anomalies import flag_anomalies
-from keyloom.operators.folds import Stretch, fold_spans
+from keyloom.operators.calculations import Interpolation, Smoothing
+from keyloom.operators.folds import fold_spans
 from keyloom.operators.lookup import lookup
 from keyloom.operators.shapes import SHARES, cluster_shapes
 from keyloom.operators.slots import top_per_group
 from keyloom.operators.timeseries import daily_closings, number_sessions
 from keyloom.operators.trends import fit_trends, forecast_last
 from keyloom.plans.copying import copy_table
+from keyloom.plans.derived import refresh_summary
 from keyloom.session import scratch_folder
 from keyloom.sources.files import Folder
 from keyloom.table import KeyedTable
@@ -75,55 +75,36 @@ def span_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Smoothing:
-    """A span calculation: each value's place, its gain on the one before, and its moving average.
-
-    A summary is ``(rows, first value, last value, weighted sum)``. An average of ``s`` before the
-    stretch is ``s * (1 - weight) ** rows + weighted sum`` after it, so summaries chain exactly.
-    """
-
-    column: str
-    weight: float
-    schema = "pos bigint, gain bigint, smooth double"
-
-    def apply(self, rows: Stretch, before: tuple | None) -> dict[str, Any]:
-        """The three columns for a stretch."""
-        values = rows[self.column].tolist()
-        gains = [value - earlier for earlier, value in pairwise(values)]
-        if before is None:
-            start, gain, smooth = 0, None, float(values[0])
-        else:
-            start, first, last, weighted = before
-            gain = values[0] - last
-            smooth = self._step(first * self._decay(start) + weighted, values[0])
-        return {
-            "pos": range(start, start + len(values)),
-            "gain": [gain, *gains],
-            "smooth": list(accumulate(values[1:], self._step, initial=smooth)),
-        }
+def span_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gains and the exponential smoothing of each video's views, over its whole series."""
+    views = scan(spark, data_dir, "readings").where("n_views IS NOT NULL").select("n_views")
+    return fold_spans(views, Smoothing("n_views", weight=0.3))
 
-    def summarize(self, rows: Stretch) -> tuple:
-        """The summary of a stretch on its own."""
-        values = rows[self.column].tolist()
-        return len(values), values[0], values[-1], reduce(self._step, values, 0.0)
 
-    def merge(self, earlier: tuple, later: tuple) -> tuple:
-        """The summary of two neighbouring stretches."""
-        (n_earlier, first, _, carried), (n_later, _, last, own) = earlier, later
-        return n_earlier + n_later, first, last, carried * self._decay(n_later) + own
+def span_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading, with its missing values filled in from the video's neighbouring ones."""
+    results = {"n_comments": "comments_est", "n_views": "views_est", "rating": "rating_est"}
+    return fold_spans(scan(spark, data_dir, "readings"), Interpolation(results))
 
-    def _step(self, smooth: float, value: int) -> float:
-        return self.weight * value + (1 - self.weight) * smooth
 
-    def _decay(self, n_rows: int) -> float:
-        return (1 - self.weight) ** n_rows
+def refresh_touched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise each video's readings before 29 April, then refresh the videos read since."""
 
+    def summarize(readings: KeyedTable, refreshed: bool) -> DataFrame:
+        medians = spans.span_medians(readings, "n_comments")
+        described = spans.describe_spans(readings).join(medians, "video_id", "left")
+        return described.select(
+            "video_id",
+            F.lit(refreshed).alias("refreshed"),
+            "n_rows",
+            F.col("last_read_at").alias("last_at"),
+            F.col("median").alias("median_comments"),
+        )
 
-def span_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gains and the exponential smoothing of each video's views, over its whole series."""
-    views = scan(spark, data_dir, "readings").where("n_views IS NOT NULL").select("n_views")
-    return fold_spans(views, Smoothing("n_views", weight=0.3))
+    readings, since = scan(spark, data_dir, "readings"), datetime(2024, 4, 29)
+    first = KeyedTable(summarize(readings.where("read_at < ?", since), False), "video_id")
+    summary = copy_table(workspace(spark, data_dir), first, "tracker.video_summaries")
+    return refresh_summary(readings, summary, since, partial(summarize, refreshed=True)).to_df()
 
 
 def downsample_daily(spark: SparkSession, data_dir: str) -> DataFrame:

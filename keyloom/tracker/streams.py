@@ -84,7 +84,8 @@ def follow_plays(warehouse: Warehouse, plays: DataFrame, **options: Any) -> Stre
     def enrich(batch: DataFrame) -> DataFrame:
         videos = warehouse.scan("tracker.videos").select("channel_id", "title")
         segments = warehouse.scan("tracker.segments").select("caption")
-        found = lookup(batch, narrowed_to(videos, batch), how="left", into="video")
+        found = lookup(batch, videos, how="left", into="video")
+        # Spark cannot size the result of a join, so the batch itself narrows the second table.
         return lookup(found, narrowed_to(segments, batch), how="left", into="segment").select(
             "play_id",
             "played_at",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,7 +82,7 @@ KEYS = {
     "orders": "o_orderkey",
 }
 
-_SETS = {"videos": ("tags",), "segments": ("speeds",), "segment_mirror": ("speeds",)}
+SETS = {"videos": ("tags",), "segments": ("speeds",), "segment_mirror": ("speeds",)}
 
 
 def path_of(data_dir: str, name: str) -> str:
@@ -98,25 +97,23 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def scan(spark: SparkSession, data_dir: str, name: str) -> KeyedTable:
     """A scan of a stored table."""
-    return KeyedTable(read(spark, data_dir, name), KEYS[name], name, _SETS.get(name, ()))
+    return KeyedTable(read(spark, data_dir, name), KEYS[name], name, SETS.get(name, ()))
 
 
 def workspace(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
     """A new warehouse in which the named tables are attached to the keyspace ``tracker``."""
     warehouse = Warehouse(spark, scratch_folder(spark, KEYSPACE))
     for name in names:
-        _attach(warehouse, data_dir, name, StructType.fromDDL(SCHEMAS[name]))
+        warehouse.attach(
+            f"{KEYSPACE}.{name}",
+            path_of(data_dir, name),
+            KEYS[name],
+            sets=SETS.get(name, ()),
+            schema=StructType.fromDDL(SCHEMAS[name]),
+        )
     return warehouse
 
 
-def working_segments(
-    spark: SparkSession, data_dir: str, columns: Sequence[str] = SEGMENT_VALUES
-) -> StoredTable:
-    """The segments in a new warehouse, with their key and ``columns``, ready to be changed."""
-    schema = read(spark, data_dir, "segments").select(*SEGMENT_KEY, *columns).schema
-    return _attach(workspace(spark, data_dir), data_dir, "segments", schema)
-
-
-def _attach(warehouse: Warehouse, data_dir: str, name: str, schema: StructType) -> StoredTable:
-    path, sets = path_of(data_dir, name), _SETS.get(name, ())
-    return warehouse.attach(f"{KEYSPACE}.{name}", path, KEYS[name], sets=sets, schema=schema)
+def working_segments(spark: SparkSession, data_dir: str) -> StoredTable:
+    """The segments in a new warehouse, with all their columns, ready to be changed."""
+    return workspace(spark, data_dir, "segments").table(f"{KEYSPACE}.segments")

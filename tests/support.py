@@ -117,6 +117,22 @@ def n_shuffles(result: DataFrame) -> int:
     return len(re.findall(r"\bExchange ", final_plan(result)))
 
 
+def output_rows(result: DataFrame, operator: str) -> list[int]:
+    """Run the result, and give the rows that each such operator of its plan emitted or shuffled."""
+
+    def walk(node: Any) -> Iterator[int]:
+        if node.nodeName() == operator:
+            metric = "shuffleRecordsWritten" if operator == "Exchange" else "numOutputRows"
+            yield node.metrics().apply(metric).value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from walk(node.plan())
+        for place in range(node.children().size()):
+            yield from walk(node.children().apply(place))
+
+    result.collect()
+    return list(walk(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def _arrow_rows(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 

@@ -12,8 +12,8 @@ from keyloom import Deletes, KeyedTable, Writes
 from keyloom.operators.deletes import delete_cells, delete_if, delete_rows
 from keyloom.operators.deltas import CounterAdd, ListAppend, MapPut, SetChange, accumulate
 from keyloom.operators.ranges import greatest_covering
-from keyloom.operators.upserts import insert_if_absent, update, update_if, upsert
-from tests.support import assert_rows, final_plan, frame, on_disk
+from keyloom.operators.upserts import insert_if_absent, outcomes, update, update_if, upsert
+from tests.support import assert_rows, final_plan, frame, on_disk, output_rows
 
 NAN = float("nan")
 STATEMENTS = "id int, k string, u int, v string, cols array<string>"
@@ -58,16 +58,18 @@ def test_an_update_adds_a_key_only_with_a_value(spark, table):
 
 def test_inserts_if_absent_see_the_table_before_the_batch(spark, table):
     rows = [(1, "b", 5, "no", ["u"]), (2, "c", 6, "p", ["u", "v"]), (3, "c", 7, "q", ["u"])]
-    expected = [("a", 1, "x", 0, 0), ("b", None, None, 0, 1), ("c", 7, "p", 2, 0)]
-    assert_rows(insert_if_absent(table, issued(spark, rows), tally=True), expected)
+    writes = issued(spark, rows)
+    assert_rows(insert_if_absent(table, writes), [("a", 1, "x"), ("b", None, None), ("c", 7, "p")])
+    assert_rows(outcomes(table, writes, F.isnull("stored")), [("b", 0, 1), ("c", 2, 0)])
 
 
 def test_conditional_updates_do_not_change_each_others_conditions(spark, table):
     rows = [(1, "a", 2, "p", ["u", "v"]), (2, "a", 3, "q", ["u"]), (3, "a", 2, None, ["v"])]
     rows += [(4, "b", 1, "r", ["v"]), (5, "c", 1, "s", ["v"])]
     is_next = F.col("u") == F.col("stored.u") + 1
-    updated = update_if(table, issued(spark, rows), is_next, tally=True)
-    assert_rows(updated, [("a", 2, None, 2, 1), ("b", None, None, 0, 1)])
+    writes = issued(spark, rows)
+    assert_rows(update_if(table, writes, is_next), [("a", 2, None), ("b", None, None)])
+    assert_rows(outcomes(table, writes, is_next), [("a", 2, 1), ("b", 0, 1), ("c", 0, 1)])
 
 
 def test_a_small_batch_does_not_shuffle_a_large_table(spark, tmp_path):
@@ -90,8 +92,8 @@ def test_counters_count_each_delta_once_and_exactly(spark):
     big = 2**63 - 1
     deltas = [("a", big), ("a", big), ("b", None), ("new", -1), ("none", None)]
     stored = [("a", Decimal(1)), ("b", None)]
-    result = changed(spark, "decimal(38,0)", stored, "x bigint", deltas, CounterAdd("c", "x", "n"))
-    assert_rows(result, [("a", Decimal(2 * big + 1), 2), ("b", None, 0), ("new", Decimal(-1), 1)])
+    result = changed(spark, "decimal(38,0)", stored, "x bigint", deltas, CounterAdd("c", "x"))
+    assert_rows(result, [("a", Decimal(2 * big + 1)), ("b", None), ("new", Decimal(-1))])
 
 
 @pytest.mark.parametrize(("in_front", "grown"), [(False, [1, 2, None, 3]), (True, [3, 2, None, 1])])
@@ -170,6 +172,9 @@ def test_covering_ranges_agree_with_all_pairs(spark, kind, data):
     key, axis = st.integers(0, 1), AXES[kind]
     points = data.draw(st.lists(st.tuples(key, axis), min_size=30, max_size=60, unique=True))
     ranges = data.draw(st.lists(st.tuples(key, axis, axis, st.integers(0, 99)), min_size=20))
+    # A crowded key and one with few ranges, which take different paths.
+    ranges += [(0, *own) for _, *own in ranges] + [(2, *own) for _, *own in ranges[:9]]
+    points += [(2, at) for k, at in points if k == 0]
     expected = []
     for k, at in points:
         values = [value for owner, low, high, value in ranges if owner == k and low <= at <= high]
@@ -185,3 +190,11 @@ def test_many_wide_ranges_on_one_key_take_linear_work(spark):
     ranges = points.selectExpr("k", "at AS _low", f"at + {n} AS _high", "at AS value")
     found = greatest_covering(points, ranges, ["k"], "at", "value")
     assert found.where("at = value").count() == n
+
+
+@pytest.mark.parametrize(("n_ranges", "n_levels"), [(1, 1), (50, 3)])
+def test_points_climb_only_as_many_levels_as_their_key_needs(spark, n_ranges, n_levels):
+    points = spark.range(1000).selectExpr("id div 1000 AS k", "id AS at")
+    ranges = spark.range(n_ranges).selectExpr("0L k", "id _low", f"{2**62} _high", "id value")
+    found = greatest_covering(points, ranges, ["k"], "at", "value")
+    assert max(output_rows(found, "Generate")) == 1000 * n_levels

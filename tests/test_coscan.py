@@ -3,7 +3,9 @@ from pyspark.sql import functions as F
 
 from keyloom import KeyedTable, Layout, Summary, copy_table, coscan, lookup, spans
 from keyloom.operators.mirrors import reconcile, repair
-from tests.support import assert_rows, frame, n_shuffles, rows_of
+from keyloom.session import configured
+from tests.support import assert_rows, final_plan, frame, n_shuffles, rows_of
+from tests.test_lookup import SKEW_SETTINGS
 
 NAN = float("nan")
 
@@ -84,6 +86,14 @@ def test_bucketed_tables_need_no_shuffle(warehouse, parents, numbers, no_broadca
         assert (n_shuffles(result), result.count()) == (0, n_rows)
 
 
+def test_a_hot_input_to_a_bucketed_table_can_still_be_split(spark, warehouse, no_broadcast):
+    layout = Layout("bucket", n_buckets=4)
+    stored = copy_table(warehouse, KeyedTable(spark.range(2000), "id"), "b.ids", layout=layout)
+    probes = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 7, id % 2000) k", "hash(id) h")
+    with configured(spark, SKEW_SETTINGS):
+        assert "skew=true" in final_plan(lookup(probes, stored.scan(), key="k"))
+
+
 @pytest.fixture(scope="module")
 def copies(spark):
     values = "xs array<double>, m map<string,string>, write_ts bigint"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from keyloom import KeyedTable, Summary, lookup, lookup_as_of, lookup_by_code
 from keyloom.operators.lookup import MAX_PUSHED_KEYS, narrowed_to
 from keyloom.session import configured
-from tests.support import assert_rows, final_plan, frame, on_disk
+from tests.support import assert_rows, final_plan, frame, on_disk, output_rows
 
 SKEW_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
@@ -131,3 +131,27 @@ def test_a_hot_key_is_split_even_between_group_bys_on_it(spark, no_broadcast):
     with configured(spark, SKEW_SETTINGS):
         found = lookup(probes, Summary(KeyedTable(stored, "k; n"), n=F.count("*")), on="k")
         assert "skew=true" in final_plan(found.groupBy("k").agg(F.sum("found.n"), F.sum("h")))
+
+
+@pytest.fixture(scope="module")
+def large(spark, tmp_path_factory):
+    rows = spark.range(100_000).selectExpr("id div 20 AS k", "id % 20 AS n", "xxhash64(id) AS v")
+    return KeyedTable(on_disk(rows, tmp_path_factory.mktemp("large") / "rows"), "k; n")
+
+
+def test_lists_are_gathered_only_for_the_keys_asked_for(spark, large, no_broadcast):
+    found = lookup(spark.range(30_000).selectExpr("id % 3 AS k"), large.select("n"), on="k")
+    assert max(output_rows(found.select(F.size("found")), "ObjectHashAggregate")) == 3
+
+
+def test_rows_without_a_key_are_not_shuffled(spark, large, no_broadcast):
+    probes = spark.range(40_000).selectExpr("if(id % 4 = 0, id div 8, NULL) AS k", "0L AS n")
+    found = lookup(probes, large.where("n = 0"), how="left")
+    assert max(output_rows(found, "Exchange")) == 10_000
+    assert tuple(found.agg(F.count("*"), F.count("found")).first()) == (40_000, 10_000)
+
+
+def test_keys_that_cannot_be_broadcast_still_filter_the_scan(spark, large, no_broadcast):
+    found = lookup(spark.range(100).selectExpr("int(id) AS k", "id % 20 AS n"), large)
+    assert max(output_rows(found, "Exchange")) < 2 * 100 * 20
+    assert found.count() == 100

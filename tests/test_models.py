@@ -32,6 +32,8 @@ def test_forecasts_beat_the_previous_value_without_seeing_what_is_held_out(spark
     series = {f"s{n}": [int(90 * t ** (0.5 + n / 40)) for t in range(8)] for n in range(60)}
     series |= {"flat": [0] * 6, "falling": [9, 8, None, 7, -1, 6, 5], "short": [1, 2, 3, -4, 5]}
     forecast = forecast_last(series_table(spark, series), "v")
+    # All points with three before them, but for the last of each series.
+    assert forecast.n_examples == 60 * 4 + 2 + 1
     assert forecast.error < 0.3 * forecast.baseline_error
     assert forecast.predictions.where("predicted BETWEEN 0 AND 1e6").count() == len(series) - 1
 

@@ -1,18 +1,23 @@
 """Saving, copying, loading, exporting and cascading, also when a job is stopped halfway."""
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 from decimal import Decimal
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from keyloom import KeyedTable, UnknownName, copy_table, mutate, save, save_to_many
+from keyloom import KeyedTable, UnknownName, Warehouse, copy_table, mutate, save, save_to_many
 from keyloom.operators.deltas import CounterAdd, accumulate
 from keyloom.operators.sizing import ShardBounds
 from keyloom.plans.cascade import cascade_delete
+from keyloom.plans.claiming import claim_keys
 from keyloom.plans.copying import build_index, migrate
+from keyloom.plans.derived import refresh_summary, update_index
 from keyloom.plans.export import SHARD, export_tables
 from keyloom.plans.loading import load_delimited_lines, load_json_lines
 from keyloom.sources.stored import SaveReport
@@ -209,17 +214,112 @@ def test_an_export_keeps_keys_whole_and_resumes(spark, tmp_path):
     parents = KeyedTable(spark.range(40).selectExpr("int(id) AS id"), "id", "parents")
     rows = spark.range(300).selectExpr("id % 50 AS parent", "id AS n")
     children = KeyedTable(rows, "parent; n", "children")
-    with stop_before_publishing("shards.children"):
-        export_tables([parents, children], str(tmp_path), ShardBounds(max_keys=8))
-    export = export_tables([parents, children], str(tmp_path))
+    run = partial(export_tables, [parents, children], str(tmp_path), ShardBounds(max_keys=8), 5)
+    with stop_before_publishing("shards.children", after=1):
+        run()
+    first_step = Warehouse(spark, str(tmp_path)).table("shards.children").paths
+    export = run()
 
     assert export.n_shards == 12
-    assert [table.version for table in export.tables] == [1, 1]
+    assert [table.version for table in export.tables] == [3, 3]
+    assert export.tables[1].paths[:1] == first_step
     assert_rows(export.tables[1].to_df().drop(SHARD), rows_of(rows))
     shard_of = dict(export.tables[1].to_df().select("parent", SHARD).distinct().collect())
     assert_rows(export.tables[0].to_df(), [(n, shard_of[n]) for n in range(40)])
 
 
+def test_an_export_refuses_a_folder_with_other_rows_or_bounds(spark, tmp_path):
+    def export(rows, **bounds):
+        return export_tables([KeyedTable(rows, "id")], str(tmp_path), ShardBounds(**bounds))
+
+    export(spark.range(10))
+    for rows, bounds in [(50, {}), (10, {"min_shards": 9})]:
+        with pytest.raises(ValueError, match="other rows or with other bounds"):
+            export(spark.range(rows), **bounds)
+    with pytest.raises(ValueError, match="other rows"):
+        export(spark.range(1, 11))
+    assert export(spark.range(10)).tables[0].version == 1
+
+
+def test_an_export_has_a_task_per_shard_and_shares_out_a_wide_key(spark, tmp_path):
+    def writers(key, **bounds):
+        rows = spark.range(6000).selectExpr(f"{key} AS k", "id", "repeat('x', 1000) AS text")
+        folder = tmp_path / str(len(bounds))
+        export_tables([KeyedTable(rows, "k; id")], str(folder), ShardBounds(**bounds))
+        return [(file.parent.name, file.name.split("-")[1]) for file in folder.rglob("*.parquet")]
+
+    assert len({task for _, task in writers("id", min_shards=20)}) == 20
+    shards = [shard for shard, _ in writers("if(id % 3 = 0, -1, id)", min_shards=12, max_mb=1)]
+    assert max(map(shards.count, shards)) >= 4
+
+
+def test_an_input_that_differs_each_time_is_counted_as_it_is_saved(spark, warehouse):
+    def losing_keys(batches):
+        for batch in batches:
+            lost = np.random.default_rng().random(len(batch)) < 0.5
+            yield pa.record_batch({"k": pa.array(batch["id"].to_numpy(), mask=lost), "id": batch[0]})
+
+    rows = spark.range(2000).mapInArrow(losing_keys, "k long, id long")
+    saved = save(warehouse.create_table("a.drawn", rows.schema, "k"), rows)
+    assert saved.report.n_saved == saved.report.n_written == saved.scan().count()
+    ids = saved.to_df().select("id").union(saved.quarantined().select("id"))
+    assert_rows(ids, [(n,) for n in range(2000)])
+
+
+def test_a_number_range_fills_an_empty_table_and_is_counted(spark, things):
+    saved = save(things, spark.range(1000).selectExpr("id AS k", "id AS big"))
+    assert saved.report == SaveReport(n_saved=1000, n_written=1000)
+    assert_rows(saved.to_df(), [(str(n), None, None, Decimal(n)) for n in range(1000)])
+
+
+def test_a_refresh_recomputes_only_the_touched_partitions(warehouse, numbers):
+    def summarize(table):
+        return table.rows.groupBy("digit").agg(F.sum("n").alias("total"))
+
+    stale = KeyedTable(summarize(numbers.where("n < 9")), "digit")
+    summary = copy_table(warehouse, stale, "a.totals")
+    with stop_before_publishing("a.totals"):
+        refresh_summary(numbers, summary, 98, summarize)
+    refreshed = refresh_summary(numbers, warehouse.table("a.totals"), 98, summarize)
+    assert refreshed.report.n_saved == 2
+    assert_rows(refreshed.to_df(), [*((str(n), n) for n in range(8)), ("8", 530), ("9", 540)])
+
+
+def test_an_index_that_a_stop_left_behind_catches_up(spark, warehouse, things):
+    def entries_of(rows):
+        return rows.select(F.explode("list").alias("item"), "k")
+
+    schema = "k string, list array<int>"
+    things = save(things, frame(spark, schema, [("a", [1, 2]), ("b", [2])]))
+    index = build_index(warehouse, "a.things", "a.index", "list", "item")
+    changes = frame(spark, schema, [("a", [2, 3]), ("c", [1])])
+    source = save(things, changes).scan()
+    with stop_before_publishing("a.index"):
+        update_index(index, source, changes, entries_of)
+    for counts in [(2, 1), (0, 0)]:
+        update = update_index(warehouse.table("a.index"), source, changes, entries_of)
+        assert (update.n_added, update.n_deleted) == counts
+        assert_rows(update.index.to_df(), rows_of(entries_of(source.rows)))
+
+
+def test_claims_agree_with_trying_each_in_turn(spark, warehouse, small_blocks):
+    rng = random.Random(4)
+    attempts = [(n, rng.choice("aaaabc"), rng.randrange(150) * 10**6) for n in range(300)]
+    holders, expected = {}, []
+    for n, key, at in sorted(attempts, key=lambda attempt: (attempt[2], attempt[0])):
+        now = datetime(1970, 1, 1) + timedelta(microseconds=at)
+        if key not in holders or holders[key][1] <= now:
+            holders[key] = n, now + timedelta(seconds=6)
+        expected.append((key, n, holders[key][0] == n, *holders[key]))
+
+    feed = frame(spark, "id int, k string, at long", [*attempts * 2, (-1, None, 0), (-2, "a", None)])
+    claims = claim_keys(warehouse, "a.holders", feed, "k", 6, attempt_id="id", at="at")
+    assert_rows(claims.outcomes, expected)
+    assert_rows(claims.holders.to_df(), [(key, *held) for key, held in holders.items()])
+    assert claims.n_applied == 300 - claims.n_refused == sum(row[2] for row in expected)
+    assert claims.holders.quarantined().count() == 2
+
+
 def test_a_cascade_finishes_after_a_stop_and_then_finds_nothing(spark, warehouse):
     clips = [("gone", "cut", True), ("cut", "gone", False), ("recut", "cut", None)]
     clips += [("loop", "loop", False), ("stray", "unknown", False)]

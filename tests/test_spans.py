@@ -1,12 +1,15 @@
 import random
+import statistics
+from datetime import datetime, timedelta
 
 import pandas as pd
 import pytest
 
 from keyloom import KeyedTable, apply_to_spans, describe_spans, fold_spans, span_pages, spans
 from keyloom.operators.blocks import BLOCK_ROWS_SETTING
+from keyloom.operators.calculations import Interpolation, Smoothing
+from keyloom.operators.spans import span_medians
 from keyloom.session import configured
-from keyloom.tracker.series import Smoothing
 from tests.support import assert_rows, frame
 
 
@@ -55,9 +58,20 @@ def test_whole_spans_come_as_ordered_and_indexed_frames(numbers):
     assert_rows(steps, [(str(n % 10), n, n * n - (n - 10) ** 2) for n in range(90, 100)])
 
 
-def test_a_span_too_wide_for_one_frame_is_refused(numbers):
-    with pytest.raises(ValueError, match="has 10 rows, more than 9"):
-        apply_to_spans(numbers, lambda span: span, "n int", max_rows=9)
+def test_a_span_too_wide_for_one_frame_comes_in_consecutive_frames(numbers, small_blocks):
+    def extent(frame: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"ns": [frame.index.get_level_values("n").tolist()]})
+
+    frames = apply_to_spans(numbers.select("square"), extent, "ns array<int>", frame_rows=4)
+    expected = [[3, 13, 23, 33], [43, 53, 63, 73], [83, 93]]
+    assert_rows(frames.where("ns[0] % 10 = 3"), [(ns,) for ns in expected])
+
+
+def test_medians_are_the_lower_middle_values(spark, small_blocks):
+    series = {"hot": [n * n % 97 for n in range(150)], "even": [4, None, 1], "none": [None]}
+    rows = [(k, t, v) for k, values in series.items() for t, v in enumerate(values)]
+    medians = span_medians(KeyedTable(frame(spark, "k string, t int, v int", rows), "k; t"), "v")
+    assert_rows(medians, [("hot", statistics.median_low(series["hot"])), ("even", 1)])
 
 
 @pytest.mark.parametrize(("block_rows", "batch_rows"), [(10_000, 10_000), (10_000, 3), (11, 4)])
@@ -82,12 +96,11 @@ def test_a_fold_sees_nulls_and_exact_whole_numbers(spark, small_blocks):
     class RunningTotal:
         schema = "so_far bigint"
 
-        def apply(self, rows, before):
-            values = [value or 0 for value in rows["v"].tolist()]
-            return {"so_far": [(before or 0) + sum(values[: n + 1]) for n in range(len(values))]}
+        def apply(self, rows, before, after):
+            return {"so_far": rows["v"].fillna(0).cumsum() + (before or 0)}
 
         def summarize(self, rows):
-            return sum(value or 0 for value in rows["v"].tolist())
+            return int(rows["v"].sum())
 
         def merge(self, earlier, later):
             return earlier + later
@@ -96,3 +109,36 @@ def test_a_fold_sees_nulls_and_exact_whole_numbers(spark, small_blocks):
     rows = frame(spark, "k int, t int, v long", [(1, t, big if t % 2 else None) for t in range(30)])
     totals = fold_spans(KeyedTable(rows, "k; t"), RunningTotal())
     assert_rows(totals, [(1, t, (t + 1) // 2 * big) for t in range(30)])
+
+
+@pytest.mark.parametrize("block_rows", [10_000, 7])
+def test_summaries_of_any_size_cover_both_sides_of_an_indexed_frame(spark, block_rows):
+    class WholeSpan:
+        schema = "whole string"
+
+        def apply(self, rows, before, after):
+            assert rows.index.names == ["k", "t"] and rows.index.is_monotonic_increasing
+            return {"whole": [(before or "") + self.summarize(rows) + (after or "")] * len(rows)}
+
+        def summarize(self, rows):
+            return "".join(rows["v"])
+
+        def merge(self, earlier, later):
+            return earlier + later
+
+    rows = [(1, t, f"{t:0200d}") for t in range(60)]
+    table = KeyedTable(frame(spark, "k int, t int, v string", rows[::-1]), "k; t")
+    with configured(spark, {BLOCK_ROWS_SETTING: block_rows}):
+        folded = fold_spans(table, WholeSpan())
+    assert_rows(folded, [(1, t, "".join(v for *_, v in rows)) for t in range(60)])
+
+
+def test_gaps_are_filled_by_time_across_many_frames(spark, small_blocks):
+    def at(n):
+        return datetime(2024, 3, 10) + timedelta(microseconds=n * n)
+
+    known = {2: 4.0, 30: float("inf"), 31: float("nan"), 70: 4900.0}
+    rows = frame(spark, "k int, at timestamp_ntz, v double", [(1, at(n), known.get(n)) for n in range(80)])
+    filled = fold_spans(KeyedTable(rows, "k; at"), Interpolation({"v": "v_est"}))
+    inner = [(1, at(n), float(n * n), int(2 < n < 70)) for n in range(2, 71)]
+    assert_rows(filled, inner + [(1, at(n), None, 0) for n in (0, 1, *range(71, 80))])

@@ -36,8 +36,6 @@ def test_size_estimates_are_exact_beyond_double_precision(spark):
         ("only", "x", "y", 3, 2**20),
         ("unusable", "+1", "2", 1, 1),
         ("unusable", "4", "4", 1, None),
-        ("sliver", "0", "1", 1, 1),
-        ("sliver", "1", "1", 0, 0),
     ]
     bounds = "range_start string, range_end string"
     schema = f"t string, {bounds}, partitions_count long, mean_partition_size long"
@@ -45,10 +43,13 @@ def test_size_estimates_are_exact_beyond_double_precision(spark):
         ("wide", 1, 0.75, many * 2**64 // width, many * 1000 * 2**44 // width),
         ("only", 1, 1.0, 3, 3),
         ("unusable", 1, 0.0, 0, 0),
-        ("sliver", 2, 2.0**-64, None, 2**44),
     ]
     assert_rows(estimate_sizes(frame(spark, schema, ranges), ["t"]), expected)
 
+    sliver = [("sliver", "0", "1", 1, 1), ("sliver", "1", "1", 0, 0)]
+    with pytest.raises(Exception, match="exceeds a bigint for sliver"):
+        estimate_sizes(frame(spark, schema, ranges + sliver), ["t"]).agg(F.sum("est_keys")).first()
+
 
 def test_shard_counts_round_up(spark):
     cases = [(0, 0, 8), (900_000, 0, 9), (900_001, 0, 10), (1, 64 * 20 + 1, 21)]
@@ -111,9 +112,16 @@ def test_pooled_quantiles_keep_their_rank_bound(spark):
     schema = "id int, g string, size long, low double, mid double, high double"
     summaries = frame(spark, schema, [(number, *row) for number, row in enumerate(rows)])
     knots = {0: "low", 0.5: "mid", 1: "high"}
-    found = pooled_quantiles(summaries, ["g"], "id", "size", knots, [0.1, 0.5, 0.99]).collect()
+    found = pooled_quantiles(summaries, ["g"], "size", knots, [0.1, 0.5, 0.99]).collect()
     assert len(found) == 3 * len(groups)
     for row in found:
         below, up_to = rank_bounds(row.value, groups[row.g], list(knots))
         assert below - 0.002 <= row.level <= up_to + 0.002
         assert row.n == sum(size for size, *_ in groups[row.g])
+
+
+def test_a_small_sample_beside_a_huge_one_still_moves_the_quantile(spark):
+    rows = [(1, 10**9, 0.0, 1.0), (1, 2, 5.0, 6.0)]
+    summaries = frame(spark, "g int, size long, low double, high double", rows)
+    median = pooled_quantiles(summaries, ["g"], "size", {0: "low", 1: "high"}, [0.5]).first()
+    assert median.value == pytest.approx(0.5 + 1e-9, abs=1e-12)

@@ -8,8 +8,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from keyloom import tracker
+from keyloom import declare_key, tracker
 from keyloom.operators.blocks import BLOCK_ROWS_SETTING, CUT_KEY
+from keyloom.plans.colocation import colocate, in_place
 from keyloom.session import configured
 from keyloom.tracker import (
     coscans,
@@ -22,8 +23,9 @@ from keyloom.tracker import (
     series,
     streams,
 )
+from keyloom.tracker.tables import READ_TIME, SEGMENT_KEY, SEGMENT_VALUES, scan, working_segments
 from tests.awkward_tables import write_tables
-from tests.support import assert_matches_sql, assert_rows, duckdb_over, plan_of, rows_of
+from tests.support import assert_matches_sql, assert_rows, duckdb_over, final_plan, plan_of, rows_of
 from tests.test_statistics import rank_bounds
 
 JOBS = {
@@ -33,7 +35,20 @@ JOBS = {
     if job.__module__ == module.__name__
 }
 SQL = tracker.expected_sql()
-RUN_PYTHON_CODE = {"lookup_by_udf", "map_batches", "span_apply"}
+RUN_PYTHON_CODE = {"lookup_by_udf", "map_batches", "span_apply", "span_interpolate"}
+WRITTEN_COLUMNS = {
+    **dict.fromkeys(["save_upsert", "update_if_equal", "delete_cells"], SEGMENT_VALUES),
+    **dict.fromkeys(["mutate_update", "replay_writes"], ("caption", "edited_at", "watch_ns")),
+    **dict.fromkeys(["save_positional", "mutate_conditional", "counter_add"], ("watch_ns",)),
+    **dict.fromkeys(["map_put", "sync_attr_index"], ("attrs",)),
+    "backfill_at_timestamp": ("caption",),
+    "insert_if_absent": (),
+    "list_append": ("marks",),
+    "mutate_accumulate": ("marks", "speeds", "attrs", "watch_ns"),
+    "save_columns": ("caption", "edited_at"),
+    "save_timestamp": ("caption", "watch_ns"),
+    "set_add_remove": ("speeds",),
+}
 PARTITION_KEYS = {"readings": "video_id", "segments": "video_id", "charts": "site, chart_day"}
 
 
@@ -66,7 +81,14 @@ def test_job_matches_its_sql(spark, tables, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["build_tag_index", "reading_at_play", "span_apply", "span_pages", "viewer_sessions"],
+    [
+        "build_tag_index",
+        "reading_at_play",
+        "span_apply",
+        "span_interpolate",
+        "span_pages",
+        "viewer_sessions",
+    ],
 )
 def test_job_matches_its_sql_with_hot_keys_cut(spark, awkward_dir, name):
     with configured(spark, {BLOCK_ROWS_SETTING: 2}):
@@ -93,6 +115,46 @@ def test_job_matches_its_sql_as_planned_for_a_huge_table(spark, awkward_dir, mon
     assert_matches_sql(JOBS[name](spark, awkward_dir), SQL[name], awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "name", ["lookup_and_count", "lookup_by_udf", "lookup_prefix_left", "update_if_equal"]
+)
+def test_job_matches_its_sql_without_broadcasts(spark, awkward_dir, no_broadcast, name):
+    assert_matches_sql(JOBS[name](spark, awkward_dir), SQL[name], awkward_dir)
+
+
+@pytest.mark.parametrize("name", WRITTEN_COLUMNS)
+def test_a_write_leaves_the_other_columns_of_the_stored_table(spark, awkward_dir, monkeypatch, name):
+    segments = working_segments(spark, awkward_dir)
+    monkeypatch.setattr(f"{JOBS[name].__module__}.working_segments", lambda *_: segments)
+    JOBS[name](spark, awkward_dir)
+
+    stored = segments.warehouse.table("tracker.segments")
+    before, after = segments.to_df(), stored.to_df(READ_TIME)
+    if stored.is_versioned:
+        # Each value now has the write time that its row had.
+        before = before.drop("write_ts")
+    assert stored.version > segments.version and after.dtypes == before.dtypes
+    if name == "replay_writes":
+        before = before.join(mutations.delete_rows(spark, awkward_dir), list(SEGMENT_KEY), "semi")
+    after = after.join(before, list(SEGMENT_KEY), "semi")
+    assert_rows(after.drop(*WRITTEN_COLUMNS[name]), rows_of(before.drop(*WRITTEN_COLUMNS[name])))
+
+
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_the_report_on_tables_placed_alike_moves_no_rows(spark, awkward_dir, warehouse, in_catalog):
+    tables = [scan(spark, awkward_dir, name) for name in ("videos", "segments", "segment_mirror")]
+    if in_catalog:
+        for table in tables:
+            table.rows.write.bucketBy(3, *table.key.partition).saveAsTable(f"placed_{table.name}")
+        placed = [declare_key(spark, f"default.placed_{t.name}", t.key) for t in tables]
+    else:
+        placed = [warehouse.scan(copy.name) for copy in colocate(warehouse, tables, "placed")]
+    with in_place(spark):
+        report = coscans.mirror_report(*placed)
+        assert "Exchange" not in final_plan(report)
+        assert_matches_sql(report, SQL["colocated_report"], awkward_dir)
+
+
 def test_describe_table(spark, data_dir):
     described = scans.describe_table(spark, data_dir)
     assert described.count() == 33

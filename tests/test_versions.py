@@ -4,11 +4,13 @@ import random
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from keyloom import Deletes, Writes, mutate, save
+from keyloom import Deletes, Writes, mutate, mutate_at, save
+from keyloom.operators.deltas import CounterAdd, ListAppend, MapPut, SetChange
 from keyloom.operators.versions import VersionedTable
-from keyloom.plans.replay import LogFormat, purge, replay
-from tests.support import assert_rows, frame
+from keyloom.plans.replay import LogFormat, replay
+from tests.support import assert_rows, final_plan, frame
 
 SECOND = 1_000_000
 TABLE = "k string, n int, u int, v string"
@@ -90,16 +92,81 @@ def test_order_repeats_and_batches_do_not_matter(spark, table, rewrite):
     assert_rows(table.to_df(as_of=2 * SECOND), visible(log, 2 * SECOND))
 
 
-def test_purging_shrinks_the_table_and_changes_no_later_read(spark, table):
-    log = random_log(seed=5, n_statements=200)
-    late = [statement for statement in random_log(6, 100) if (statement[-3] or 0) >= 8]
-    before = replay(table, frame(spark, LOG, log), LogFormat())
-    after = purge(before, as_of=2 * SECOND, settled_before=8)
-    assert after.report.n_written < before.report.n_written
-    rows = replay(after, frame(spark, LOG, late), LogFormat()).to_df(as_of=3 * SECOND)
+@pytest.mark.parametrize("rewrite", [True, False])
+def test_a_rewritten_table_is_one_scan_and_late_writes_revive_nothing(spark, table, rewrite):
+    log, late = random_log(seed=5, n_statements=200), random_log(seed=6, n_statements=100)
+    late = [statement for statement in late if statement[0] in ("insert", "update")]
+    table = replay(table, frame(spark, LOG, log[:50]), LogFormat())
+    table = replay(table, frame(spark, LOG, log[50:]), LogFormat(), rewrite=rewrite)
+    table = table if rewrite else table.consolidate()
+    plan = final_plan(table.to_df(as_of=2 * SECOND))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan
+    assert_rows(table.to_df(as_of=2 * SECOND), visible(log, 2 * SECOND))
+    rows = replay(table, frame(spark, LOG, late), LogFormat()).to_df(as_of=3 * SECOND)
     assert_rows(rows, visible(log + late, 3 * SECOND))
 
 
+@pytest.mark.parametrize("ttl", [None, 3600])
+def test_the_order_of_a_save_decides_with_or_without_a_time_to_live(spark, table, ttl):
+    rows = frame(spark, "k string, n int, v string, seq int", [("k", 1, "z", 1), ("k", 1, "a", 2)])
+    assert_rows(save(table, rows, order="seq", ttl=ttl).to_df(), [("k", 1, None, "a")])
+
+
+def test_a_versioned_table_is_described_as_readers_see_it(spark, table):
+    saved = save(table, frame(spark, TABLE, [("a", 1, 1, "x")]), ttl=5)
+    assert saved.is_versioned and saved.describe() == table.describe()
+
+
+def test_elements_keep_their_own_expiry_through_changes_and_conditions(spark, warehouse):
+    def edit(batch, statements):
+        batch = batch.update_if(Writes(statements, ["v"]), F.col("stored.v") == F.col("if_v"))
+        return batch.accumulate(
+            statements,
+            ListAppend("list", "tail"),
+            SetChange("bag", "element", F.col("adds")),
+            MapPut("notes", "name", "note"),
+            CounterAdd("total", "amount"),
+            sequence="id",
+        )
+
+    def statements(*rows):
+        operands = "tail array<int>, element int, adds boolean, name string, note string, amount int"
+        return frame(spark, f"id int, k string, if_v string, v string, {operands}", rows)
+
+    schema = "k string, v string, list array<int>, bag array<int>, notes map<string,string>, total int"
+    stored = [(k, "old", [1], [1, 2, 3], {"x": "1", "y": "1", "z": "1"}, 10) for k in "ab"]
+    table = warehouse.create_table("test.parts", schema, "k", sets="bag")
+    table = save(table, frame(spark, schema, stored), ttl=10, written_at=0)
+    first = statements(
+        (1, "a", "old", "new", [2], 1, True, "x", "1", 5),
+        (2, "a", "new", "unmet", [3], 2, False, "y", None, None),
+        (3, "c", None, "unmet", None, 9, True, None, None, None),
+        (4, "d", None, None, None, 9, False, "x", None, None),
+    )
+    for _ in range(2):
+        table = mutate_at(table, first, edit, 5 * SECOND, ttl=15, once="first")
+    added = ("c", None, None, [9], None, None)
+    changed = ("a", "new", [1, 2, 3], [1, 3], {"x": "1", "z": "1"}, 15)
+    assert_rows(table.to_df(10 * SECOND - 1), [changed, stored[1], added])
+    assert_rows(table.to_df(10 * SECOND), [("a", "new", [2, 3], [1], {"x": "1"}, 15), added])
+
+    # By now the value that the second condition expects has expired.
+    second = statements(*[(n, k, "old", "unmet", [4], *[None] * 4, 1) for n, k in enumerate("ab")])
+    table = mutate_at(table, second, edit, 10 * SECOND)
+    lasting = [("a", None, [4], None, None, 16), ("b", None, [4], None, None, 1)]
+    assert_rows(table.to_df(20 * SECOND), lasting)
+
+
+def test_a_batch_does_not_revive_what_a_later_delete_covers(spark, table):
+    def count(batch, deltas):
+        return batch.accumulate(deltas, CounterAdd("u", F.lit(1)), sequence="n")
+
+    delete = ("delete_range", "a", 0, 5, None, None, None, 100, 0, None)
+    table = replay(table, frame(spark, LOG, [delete]), LogFormat())
+    deltas = frame(spark, "k string, n int", [("a", 5), ("a", 6)])
+    assert_rows(mutate_at(table, deltas, count, 100).to_df(), [("a", 6, 1, None)])
+
+
 def test_unusable_statements_are_quarantined_with_a_reason(spark, table):
     heads = [
         ("INSERT", "a", 1, None, "unknown op"),

@@ -1,12 +1,17 @@
 from collections import Counter, defaultdict
+from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from keyloom import Key, KeyedTable, Layout, UnknownName, Warehouse, copy_table, coscan, save
 from keyloom.operators.screening import no_nulls, screen
+from keyloom.plans.saving import save_to_catalog
 from keyloom.sources.catalog import declare_key, scan_catalog
+from keyloom.sources.stored import SaveReport
 from tests.support import assert_rows, frame, on_disk, rows_of
 
 
@@ -47,6 +52,40 @@ def test_catalog_tables_keep_their_key_in_their_properties(spark, numbers):
             scan_catalog(spark, typo)
 
 
+def test_a_catalog_table_is_saved_into_and_loses_nothing_in_a_stop(spark, tmp_path):
+    def emptied_and_stopped(*_, **__):
+        spark.sql("TRUNCATE TABLE default.stock")
+        raise OSError("stopped for the test")
+
+    stored = frame(spark, "id int, note string, shelf string", [(1, "kept", "a"), (2, "too", "b")])
+    stored.write.partitionBy("shelf").bucketBy(2, "id").saveAsTable("stock", format="orc")
+    declared = spark.catalog.listColumns("stock")
+    rows = frame(spark, "id long, shelf string", [(1, "c"), (3, "c"), (None, "c")])
+    run = partial(save_to_catalog, rows, "default.stock", "id", quarantine=str(tmp_path / "rejected"))
+    expected = [(1, "kept", "c"), (2, "too", "b"), (3, None, "c")]
+
+    with mock.patch.object(DataFrameWriter, "insertInto", emptied_and_stopped), pytest.raises(OSError):
+        run()
+    assert_rows(scan_catalog(spark, "default.stock", "id").rows, expected)
+    assert_rows(spark.read.parquet(str(tmp_path / "rejected")), [(None, "c", "null id")])
+    assert run() == SaveReport(n_saved=2, n_rejected=1, n_written=3)
+    assert_rows(spark.newSession().table("stock"), expected)
+    assert spark.catalog.listColumns("stock") == declared
+    assert scan_catalog(spark, "default.stock", "id").bucketed
+
+    with pytest.raises(ValueError, match=r"no columns \['other'\]"):
+        run(columns=["id", "other"])
+    with pytest.raises(UnknownName):
+        save_to_catalog(rows, "default.stocks", "id")
+
+
+def test_a_table_refuses_rows_with_other_columns(warehouse, numbers):
+    table = copy_table(warehouse, numbers, "a.numbers")
+    for rows in (numbers.rows.drop("notes"), numbers.rows.selectExpr("*", "1 AS tally")):
+        with pytest.raises(ValueError, match="has the columns"):
+            table.replace(rows)
+
+
 def test_keys_and_rows_are_kept_with_the_files(spark, warehouse, grid):
     copy_table(warehouse, grid.select("seq", "site", "day", "hour", "1.5D AS x"), "a.grid")
     reopened = Warehouse(spark.newSession(), warehouse.root.path)
