@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import itertools
 import json
+from array import array
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -36,7 +37,7 @@ _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 _STRETCH_BYTES = 4 << 20
 _SAMPLED_PER_LANE = 16
 _MAX_SAMPLED_IDS = 1 << 20
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 64
 
 
 @dataclass(frozen=True)
@@ -203,15 +204,19 @@ def _word_encoder(definition: str) -> WordCache:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_padding()
     tokenizer.no_truncation()
-    lists = pa.list_(pa.from_numpy_dtype(np.min_scalar_type(tokenizer.get_vocab_size())))
+    # No word holds a line break, so as a token of its own it lets one call encode many words.
+    tokenizer.add_special_tokens(["\n"])
+    word_end, kind = tokenizer.token_to_id("\n"), np.min_scalar_type(tokenizer.get_vocab_size())
 
     def encode(words: pa.Array) -> pa.Array:
-        parts = [pa.array([], lists)]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(first, _WORDS_PER_CALL).cast(pa.string()).to_numpy(False).tolist()
-            encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], lists))
-        return pa.concat_arrays(parts)
+        spelled, found = words.cast(pa.string()).to_numpy(False).tolist(), array("q")
+        for first in range(0, len(spelled), _WORDS_PER_CALL):
+            lines = "\n".join(spelled[first : first + _WORDS_PER_CALL]) + "\n"
+            found.extend(tokenizer.encode_batch_fast([lines], add_special_tokens=False)[0].ids)
+        ids = np.asarray(found)
+        ends = np.flatnonzero(ids == word_end)
+        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, ids[ids != word_end].astype(kind))
 
     return WordCache(encode)
 
