@@ -41,7 +41,7 @@ def dwarfs(large: DataFrame, small: DataFrame) -> bool:
 
 
 def is_repeatable(rows: DataFrame) -> bool:
-    """Whether the rows can be read twice, with nothing in their plan that draws or cuts at random."""
+    """Whether the rows can be read twice, as nothing in their plan draws or cuts at random."""
     if rows.isStreaming or not _plan(rows).deterministic():
         return False
     return not {"GlobalLimit", "Sample"} & set(_steps(_plan(rows)))

@@ -146,9 +146,9 @@ def narrowed_to(table: KeyedTable, rows: DataFrame, key: KeyValues | None = None
     """Cut a large table down to the partitions that few ``rows`` name, ahead of their lookup.
 
     The table is then filtered where it is read and not shuffled whole. Up to ``MAX_PUSHED_KEYS``
-    keys reach the file scan, so a table that is stored in key order skips nearly all its files. Keys
-    that are too many to broadcast go as a bitmap of fixed size, which lets a few other partitions
-    through. A table that is not far larger than the keys is returned as it is.
+    keys reach the file scan, so a table that is stored in key order skips nearly all its files.
+    Keys that are too many to broadcast go as a bitmap of fixed size, which lets a few other
+    partitions through. A table that is not far larger than the keys is returned as it is.
     """
     partition = table.key.partition
     wanted = rows.select(*_key_values(key, partition).values()).toDF(*partition).distinct()
@@ -164,7 +164,7 @@ def narrowed_to(table: KeyedTable, rows: DataFrame, key: KeyValues | None = None
 
 
 def restricted_to(table: KeyedTable, keys: DataFrame, on: Names | None = None) -> KeyedTable:
-    """Exactly the rows of a table whose key prefix ``on``, by default the key, is among ``keys``."""
+    """Exactly the rows whose key prefix ``on``, by default the key, is among ``keys``."""
     prefix = table.key.join_prefix(on)
     wanted = keys.select(*prefix).distinct()
     rows = splittable_join(narrowed_to(table, keys).rows, wanted, prefix, "left_semi")

@@ -76,7 +76,8 @@ def estimate_sizes(ranges: DataFrame, by: Sequence[str]) -> DataFrame:
     as decimal text; ``partitions_count`` and ``mean_partition_size``. Ranges that wrap around or do
     not parse are skipped, but a table's only range stands for the whole table whatever its bounds.
     Gives ``n_ranges``, ``covered``, ``est_keys`` and ``est_mb``. The last two are exact and then
-    truncated. If a sliver of coverage scales one beyond a bigint, the job fails and names the table.
+    truncated. If a sliver of coverage scales one beyond a bigint, the job fails and names the
+    table.
     """
     start, end = (parse_whole_number(F.col(name), "long") for name in ("range_start", "range_end"))
     keys = or_zero("partitions_count").cast(_EXACT_LONG)

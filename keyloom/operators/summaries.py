@@ -90,7 +90,8 @@ def pooled_quantiles(
     brackets = samples.groupBy(_GROUP).agg(F.sum("_size").alias("n")).select(_GROUP, *whole)
     unsettled, settled = brackets.toDF(*_BRACKET), []
     level, up_to_low, below_high = map(F.col, ("level", "_up_to_low", "_below_high"))
-    is_open = F.col("_had_knots") & (below_high > level) & (below_high - up_to_low > _RANK_TOLERANCE)
+    is_wide = below_high - up_to_low > _RANK_TOLERANCE
+    is_open = F.col("_had_knots") & (below_high > level) & is_wide
     while not settled or not unsettled.isEmpty():
         brackets = materialize(_narrowed(unsettled, samples, knots), "brackets")
         unsettled = brackets.where(is_open).select(*_BRACKET)

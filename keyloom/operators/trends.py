@@ -67,9 +67,9 @@ def forecast_last(table: KeyedTable, value: str) -> Forecast:
     """Hold out the last point of each running total with five or more, and forecast it.
 
     The model predicts growth on a log scale from two extrapolations, of the last step and of the
-    last two, and from how far they have to reach. It is fitted on every point of every span that has
-    three before it and one after it, so no held-out value affects any forecast. A forecast is at
-    least the previous total, and ``1 + total`` grows by a factor of at most e^5. Negative values
+    last two, and from how far they have to reach. It is fitted on every point of every span that
+    has three before it and one after it, so no held-out value affects any forecast. A forecast is
+    at least the previous total, and ``1 + total`` grows by a factor of at most e^5. Negative values
     are ignored.
     """
     by, time = table.key.span_prefix(), table.key.columns[-1]

@@ -119,7 +119,8 @@ def outcomes(table: KeyedTable, writes: Writes, condition: Column) -> DataFrame:
     judged = judged.withColumn(_APPLIES, condition.eqNullSafe(True))
     if writes.order:
         judged = judged.select(*key, writes.order, _APPLIES).distinct()
-    counts = F.count_if(_APPLIES).alias("n_applied"), F.count_if(~F.col(_APPLIES)).alias("n_refused")
+    applies = F.col(_APPLIES)
+    counts = F.count_if(applies).alias("n_applied"), F.count_if(~applies).alias("n_refused")
     return judged.groupBy(*key).agg(*counts)
 
 

@@ -184,7 +184,7 @@ class VersionedTable:
         return [*self.value_columns, _MARKER]
 
     def _live_cell(self, name: str, now: Column) -> Column:
-        """A cell unless it has expired, with the parts of a collection that have not put together."""
+        """A cell unless it has expired, with the live parts of a collection put together."""
         cell, kind = F.col(name), self.entries.column_type(name)["value"].dataType
         if is_collection(kind):
             live = F.filter(cell["parts"], lambda part: part["expires_at"] > now)["value"]

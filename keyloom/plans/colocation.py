@@ -25,7 +25,9 @@ _IN_PLACE = {
 }
 
 
-def colocate(warehouse: Warehouse, tables: Sequence[KeyedTable], keyspace: str) -> list[StoredTable]:
+def colocate(
+    warehouse: Warehouse, tables: Sequence[KeyedTable], keyspace: str
+) -> list[StoredTable]:
     """Copy tables into a keyspace, in one number of buckets that follows from their sizes."""
     kinds = {tuple(map(table.column_type, table.key.partition)) for table in tables}
     if len(kinds) != 1:

@@ -64,7 +64,7 @@ def update_index(
     changes = old.unionByName(new).groupBy(*key).agg(*sides).where("is_added = _is_wanted")
     changes = materialize(changes.drop("_is_wanted"), "index-changes")
 
-    added, deleted = (changes.where(F.col("is_added") == flag).select(*key) for flag in (True, False))
+    added, deleted = (changes.where(test).select(*key) for test in ("is_added", "NOT is_added"))
     n_added, n_changes = changes.agg(F.count_if("is_added"), F.count("*")).first()
     counts = {"n_added": n_added, "n_deleted": n_changes - n_added}
     updated = index.replace(stored.join(deleted, key, "left_anti").union(added), progress=counts)

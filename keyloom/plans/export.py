@@ -47,8 +47,8 @@ def export_tables(
     """Write each table under ``folder``, split into as many shards as ``bounds`` call for.
 
     The folder is a warehouse of its own, with the one keyspace ``shards``. A table is written in
-    steps of at least ``step_shards`` shards, with a task per shard. After a stop the same call keeps
-    the finished steps. A folder that holds an export of other rows or bounds is refused.
+    steps of at least ``step_shards`` shards, with a task per shard. After a stop the same call
+    keeps the finished steps. A folder that holds an export of other rows or bounds is refused.
     """
     names = [table.name for table in tables]
     if len(set(names)) != len(names) or any(SHARD in table.rows.columns for table in tables):

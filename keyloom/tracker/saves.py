@@ -168,9 +168,9 @@ def save_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute the segments' watch time from the plays, in a table of the session's catalog."""
 
     def watch_times(plays: DataFrame) -> DataFrame:
-        watched = plays.where("watch_ms >= 0").select("play_id", *SEGMENT_KEY, "watch_ms").distinct()
+        watched = plays.where("watch_ms >= 0").select("play_id", *SEGMENT_KEY, "watch_ms")
         nanos = F.sum("watch_ms").cast("decimal(19,0)") * 1_000_000
-        return watched.groupBy(*SEGMENT_KEY).agg(nanos.alias("watch_ns"))
+        return watched.distinct().groupBy(*SEGMENT_KEY).agg(nanos.alias("watch_ns"))
 
     name, columns = f"default.segments_{uuid.uuid4().hex}", [*SEGMENT_KEY, "watch_ns"]
     folder = scratch_folder(spark, "segments")

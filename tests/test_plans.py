@@ -257,7 +257,7 @@ def test_an_input_that_differs_each_time_is_counted_as_it_is_saved(spark, wareho
     def losing_keys(batches):
         for batch in batches:
             lost = np.random.default_rng().random(len(batch)) < 0.5
-            yield pa.record_batch({"k": pa.array(batch["id"].to_numpy(), mask=lost), "id": batch[0]})
+            yield batch.add_column(0, "k", pa.array(batch["id"].to_numpy(), mask=lost))
 
     rows = spark.range(2000).mapInArrow(losing_keys, "k long, id long")
     saved = save(warehouse.create_table("a.drawn", rows.schema, "k"), rows)
@@ -312,7 +312,8 @@ def test_claims_agree_with_trying_each_in_turn(spark, warehouse, small_blocks):
             holders[key] = n, now + timedelta(seconds=6)
         expected.append((key, n, holders[key][0] == n, *holders[key]))
 
-    feed = frame(spark, "id int, k string, at long", [*attempts * 2, (-1, None, 0), (-2, "a", None)])
+    unusable = [(-1, None, 0), (-2, "a", None)]
+    feed = frame(spark, "id int, k string, at long", attempts * 2 + unusable)
     claims = claim_keys(warehouse, "a.holders", feed, "k", 6, attempt_id="id", at="at")
     assert_rows(claims.outcomes, expected)
     assert_rows(claims.holders.to_df(), [(key, *held) for key, held in holders.items()])

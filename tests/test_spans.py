@@ -138,7 +138,8 @@ def test_gaps_are_filled_by_time_across_many_frames(spark, small_blocks):
         return datetime(2024, 3, 10) + timedelta(microseconds=n * n)
 
     known = {2: 4.0, 30: float("inf"), 31: float("nan"), 70: 4900.0}
-    rows = frame(spark, "k int, at timestamp_ntz, v double", [(1, at(n), known.get(n)) for n in range(80)])
+    points = [(1, at(n), known.get(n)) for n in range(80)]
+    rows = frame(spark, "k int, at timestamp_ntz, v double", points)
     filled = fold_spans(KeyedTable(rows, "k; at"), Interpolation({"v": "v_est"}))
     inner = [(1, at(n), float(n * n), int(2 < n < 70)) for n in range(2, 71)]
     assert_rows(filled, inner + [(1, at(n), None, 0) for n in (0, 1, *range(71, 80))])

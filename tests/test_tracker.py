@@ -123,10 +123,11 @@ def test_job_matches_its_sql_without_broadcasts(spark, awkward_dir, no_broadcast
 
 
 @pytest.mark.parametrize("name", WRITTEN_COLUMNS)
-def test_a_write_leaves_the_other_columns_of_the_stored_table(spark, awkward_dir, monkeypatch, name):
+def test_a_write_leaves_the_other_stored_columns(spark, awkward_dir, monkeypatch, name):
     segments = working_segments(spark, awkward_dir)
     monkeypatch.setattr(f"{JOBS[name].__module__}.working_segments", lambda *_: segments)
     JOBS[name](spark, awkward_dir)
+    monkeypatch.undo()
 
     stored = segments.warehouse.table("tracker.segments")
     before, after = segments.to_df(), stored.to_df(READ_TIME)

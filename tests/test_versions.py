@@ -130,10 +130,12 @@ def test_elements_keep_their_own_expiry_through_changes_and_conditions(spark, wa
         )
 
     def statements(*rows):
-        operands = "tail array<int>, element int, adds boolean, name string, note string, amount int"
-        return frame(spark, f"id int, k string, if_v string, v string, {operands}", rows)
+        operands = "tail array<int>, element int, adds boolean, name string, note string"
+        schema = f"id int, k string, if_v string, v string, {operands}, amount int"
+        return frame(spark, schema, rows)
 
-    schema = "k string, v string, list array<int>, bag array<int>, notes map<string,string>, total int"
+    collections = "list array<int>, bag array<int>, notes map<string,string>"
+    schema = f"k string, v string, {collections}, total int"
     stored = [(k, "old", [1], [1, 2, 3], {"x": "1", "y": "1", "z": "1"}, 10) for k in "ab"]
     table = warehouse.create_table("test.parts", schema, "k", sets="bag")
     table = save(table, frame(spark, schema, stored), ttl=10, written_at=0)

@@ -61,13 +61,14 @@ def test_a_catalog_table_is_saved_into_and_loses_nothing_in_a_stop(spark, tmp_pa
     stored.write.partitionBy("shelf").bucketBy(2, "id").saveAsTable("stock", format="orc")
     declared = spark.catalog.listColumns("stock")
     rows = frame(spark, "id long, shelf string", [(1, "c"), (3, "c"), (None, "c")])
-    run = partial(save_to_catalog, rows, "default.stock", "id", quarantine=str(tmp_path / "rejected"))
+    run = partial(save_to_catalog, rows, "default.stock", "id", quarantine=str(tmp_path))
     expected = [(1, "kept", "c"), (2, "too", "b"), (3, None, "c")]
 
-    with mock.patch.object(DataFrameWriter, "insertInto", emptied_and_stopped), pytest.raises(OSError):
-        run()
+    with mock.patch.object(DataFrameWriter, "insertInto", emptied_and_stopped):
+        with pytest.raises(OSError):
+            run()
     assert_rows(scan_catalog(spark, "default.stock", "id").rows, expected)
-    assert_rows(spark.read.parquet(str(tmp_path / "rejected")), [(None, "c", "null id")])
+    assert_rows(spark.read.parquet(str(tmp_path)), [(None, "c", "null id")])
     assert run() == SaveReport(n_saved=2, n_rejected=1, n_written=3)
     assert_rows(spark.newSession().table("stock"), expected)
     assert spark.catalog.listColumns("stock") == declared
