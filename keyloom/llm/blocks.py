@@ -5,7 +5,8 @@ times the space of the text. So records are kept in numbered blocks of a few meg
 one block has for another travels through Spark's shuffle as one row, a parcel.
 
 A block never cuts its records into more than ``fan_out`` parcels. With more receivers than that, it
-addresses groups of them and further shuffles divide the groups, so parcels stay large on any corpus.
+addresses groups of them and further shuffles divide the groups, so parcels stay large on any
+corpus.
 """
 
 from __future__ import annotations

@@ -59,8 +59,8 @@ def nearest_codes(
     sizes of shards and blocks do not change the result.
 
     Rows and queries with a null id or code are left out, and repeated ones count once. Queries that
-    share an id but not a code are ranked apart. With fewer than ``k`` rows a query gets them all, so
-    an empty table on either side gives an empty result. Other columns are ignored.
+    share an id but not a code are ranked apart. With fewer than ``k`` rows a query gets them all,
+    so an empty table on either side gives an empty result. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -112,7 +112,7 @@ class MultiIndex:
         self._flips = [values[np.bitwise_count(values) == r] for r in range(_SEGMENT_BITS + 1)]
 
     def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query, row and distance of each query's ``k`` nearest rows, the first ones on ties."""
+        """The query, row and distance of each query's ``k`` nearest rows; first rows win ties."""
         firsts, k = range(0, len(queries), _QUERIES_AT_ONCE), min(k, len(self._codes))
         batches = [self._search_batch(queries[at : at + _QUERIES_AT_ONCE], k) for at in firsts]
         finds = np.concatenate(batches)

@@ -1,8 +1,9 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 Shingle sets are put in tiles of bounded size, each within one band of set sizes. Two tiles are
-compared if their sizes allow a link. Within such a pair, hashed bitmap signatures bound each overlap
-from above (Sandes et al., 2020), and only the sets that may still link are intersected exactly.
+compared if their sizes allow a link. Within such a pair, hashed bitmap signatures bound each
+overlap from above (Sandes et al., 2020), and only the sets that may still link are intersected
+exactly.
 
 Comparing all tiles of neighbouring bands would be quadratic in the corpus. So shingles are ordered
 from rare to common. Two sets that link must share a shingle of their prefixes in that order
@@ -49,9 +50,9 @@ def near_duplicates(
     """Link the documents whose sets of shingles have a similarity of ``threshold`` or more.
 
     A shingle is ``shingle`` consecutive words with A-Z in lower case, or all the words of a text
-    that has fewer. Shingles are compared by 64-bit hashes. Adds ``n_shingles``, the size of the set,
-    ``n_links``, the number of other rows linked with this one, and ``component_id``, the smallest id
-    that links lead to. ``tile_sets`` sizes the tiles and does not change the result.
+    that has fewer. Shingles are compared by 64-bit hashes. Adds ``n_shingles``, the size of the
+    set, ``n_links``, the number of other rows linked with this one, and ``component_id``, the
+    smallest id that links lead to. ``tile_sets`` sizes the tiles and does not change the result.
 
     A null text or one without words links with nothing. Otherwise rows with equal texts link, be
     they repeated rows or not, and rows do not link merely for sharing an id. A component of null
@@ -179,7 +180,7 @@ def _tile_pairs(members: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _links(sets: DataFrame, places: DataFrame, least: Fraction) -> DataFrame:
-    """Per pair of tiles and linked set in it: a ``root`` it is connected to, and its ``n_links``."""
+    """Per pair of tiles and linked set: a ``root`` it is connected to, and its ``n_links``."""
     schema = arrays.arrow_schema(_LINKS)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

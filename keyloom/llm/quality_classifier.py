@@ -57,9 +57,9 @@ def fit_quality_model(
     """Learn the ``label`` column of ``labels``, 0 or 1, from the texts with the same ``doc_id``.
 
     At most ``max_examples`` labelled documents are used: those whose ids hash lowest, so the same
-    tables always give the same model. Rows with a null id, or any other label, are ignored. Repeated
-    rows count once, and of conflicting labels the lower holds. With one kind of label or none, the
-    model gives every text the same score.
+    tables always give the same model. Rows with a null id, or any other label, are ignored.
+    Repeated rows count once, and of conflicting labels the lower holds. With one kind of label or
+    none, the model gives every text the same score.
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id")
     known = known.agg(F.min(label).alias("label")).join(docs.select("doc_id"), "doc_id", "semi")

@@ -36,8 +36,9 @@ _BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 class LineLimits:
     """When a line is a host's boilerplate, and when a document is depleted without such lines.
 
-    A line goes if it is in more than ``max_docs`` and more than ``max_share`` of a host's documents.
-    A document that loses lines must keep ``min_words_left`` words and ``min_share_left`` of them.
+    A line goes if it is in more than ``max_docs`` and more than ``max_share`` of a host's
+    documents. A document that loses lines must keep ``min_words_left`` words and ``min_share_left``
+    of them.
     """
 
     max_docs: int = 5

@@ -41,8 +41,7 @@ class RuleEnsemble:
         """The chance of label 1, from a struct of features. A rule fails on a null feature."""
         weighted = zip(self.rules, self.weights)
         terms = [F.when(holds(rule, features), weight).otherwise(0.0) for rule, weight in weighted]
-        log_odds = F.aggregate(F.array(F.lit(self.intercept), *terms), F.lit(0.0), lambda a, b: a + b)
-        return 1 / (1 + F.exp(-log_odds))
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
     def to_json(self) -> str:
         """The model as text that `from_json` reads."""

@@ -61,7 +61,7 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
-    """Write each shard as one Parquet file under ``shard=N`` in a new folder, and read them back."""
+    """Write each shard as one Parquet file under ``shard=N`` in a new folder, and read it back."""
     sharded.repartition("shard").write.partitionBy("shard").parquet(folder)
     return sharded.sparkSession.read.schema(sharded.schema).parquet(folder)
 

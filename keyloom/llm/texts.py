@@ -1,7 +1,7 @@
 """The distinct texts of a corpus, which the deduplicating operators work on instead of its rows.
 
-However many copies a text has, it is examined once, under its SHA-256 ``digest`` and the smallest id
-among its copies, ``first_id``.
+However many copies a text has, it is examined once, under its SHA-256 ``digest`` and the smallest
+id among its copies, ``first_id``.
 """
 
 from __future__ import annotations

@@ -25,7 +25,9 @@ RECORDS = (
 )
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 # The punctuation that a URI may hold as it is.
 _URI_MARKS = "%:/?#[]@!$&'()*+,;="
 _BATCH_BYTES = 4 << 20

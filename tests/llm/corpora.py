@@ -16,8 +16,8 @@ Doc = tuple[int | None, str | None]
 
 def prose(seed: int, n_words: int) -> str:
     """Sentences of invented words, which repeat no passage of any other seed."""
-    draw = random.Random(seed)
-    words = ("".join(draw.choices("abcdeéfghiklmnoprstuß", k=draw.randint(2, 9))) for _ in range(n_words))
+    draw, letters = random.Random(seed), "abcdeéfghiklmnoprstuß"
+    words = ("".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(n_words))
     return " ".join(word + "." * (draw.random() < 0.1) for word in words)
 
 

@@ -63,10 +63,11 @@ def test_repeated_bytes_are_those_that_brute_force_finds(spark, texts):
     assert_rows(jobs.dedup_byte_strings(spark, SMALL), expected)
 
 
-def test_quality_is_predicted_for_held_out_documents_without_their_labels(spark, data_dir, tmp_path):
-    scored, labels = jobs.classify_quality(spark, data_dir), jobs.read_table(spark, data_dir, "labels")
-    is_right = (F.col("predicted") == F.col("quality")).cast("int")
-    recalls = scored.where("held_out").join(labels, "doc_id").groupBy("quality").agg(F.avg(is_right))
+def test_held_out_documents_are_predicted_without_their_labels(spark, data_dir, tmp_path):
+    scored = jobs.classify_quality(spark, data_dir)
+    labels = jobs.read_table(spark, data_dir, "labels")
+    by_label = scored.where("held_out").join(labels, "doc_id").groupBy("quality")
+    recalls = by_label.agg(F.avg((F.col("predicted") == F.col("quality")).cast("int")))
     assert [recall > 0.9 for _, recall in recalls.collect()] == [True, True]
 
     flipped = F.when(jobs.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))

@@ -3,8 +3,6 @@
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from keyloom.llm.columns import whole_text
 from keyloom.llm.quality_rules import LineLimits, apply_quality_rules, base_statistics
 from tests.llm.corpora import docs_frame, odd_docs, prose, words_in

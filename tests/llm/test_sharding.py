@@ -14,7 +14,8 @@ def brute_force(rows, max_bytes, shard=1):
     if n_bytes <= max_bytes or len(hashes) == 1:
         return dict.fromkeys(hashes, (shard, n_bytes))
     halves = [[row for row in rows if row[0] >> 64 - shard.bit_length() & 1 == b] for b in (0, 1)]
-    return brute_force(halves[0], max_bytes, 2 * shard) | brute_force(halves[1], max_bytes, 2 * shard + 1)
+    zeros, ones = (brute_force(half, max_bytes, 2 * shard + b) for b, half in enumerate(halves))
+    return zeros | ones
 
 
 @pytest.mark.parametrize("max_bytes", [1, 3000, 10**9])

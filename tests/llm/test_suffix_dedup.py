@@ -46,7 +46,8 @@ def test_copies_passages_overlaps_and_odd_rows(spark, many_blocks):
     # Shared stretches of 199 and of 200 bytes, and two halves that must not join across texts.
     for doc_id, mark in ((80, "<"), (81, ">")):
         docs.append((doc_id, mark.join(["", plain[:199].decode(), plain[300:500].decode(), ""])))
-    docs += [(82, plain[600:900].decode()), (83, plain[600:750].decode()), (84, plain[750:900].decode())]
+    whole = plain[600:900].decode()
+    docs += [(82, whole), (83, whole[:150]), (84, whole[150:])]
     extra = ["digest", "position", "rank", "spans", "kept_bytes", "Clean_Text"]
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         result = assert_as_brute_force(spark, docs + odd_docs(), extra=extra)
@@ -55,8 +56,8 @@ def test_copies_passages_overlaps_and_odd_rows(spark, many_blocks):
 
 @pytest.mark.parametrize("length", [3, 37])
 def test_texts_of_few_different_pieces(spark, many_blocks, length):
-    draw = random.Random(length)
-    pieces = ["".join(draw.choices("abcdefgé🧶", k=length // 6 + 1)) for _ in range(40 // length + 3)]
+    draw, n_pieces = random.Random(length), 40 // length + 3
+    pieces = ["".join(draw.choices("abcdefgé🧶", k=length // 6 + 1)) for _ in range(n_pieces)]
     docs = [(n, "".join(draw.choices(pieces, k=draw.randrange(30)))) for n in range(60)]
     assert_as_brute_force(spark, docs, length)
 

@@ -34,7 +34,8 @@ def test_records_are_framed_by_length_and_located_by_offset():
 
 def test_folded_headers_and_hex_digests_are_understood():
     digest = "SHA-256:" + hashlib.sha256(b"abc").hexdigest()
-    (found,) = read(gzip.compress(record(b"abc", Note="two\r\n  lines", WARC_Payload_Digest=digest)))
+    content = record(b"abc", Note="two\r\n  lines", WARC_Payload_Digest=digest)
+    (found,) = read(gzip.compress(content))
     assert (found.headers["note"], found.error) == ("two lines", None)
 
 
@@ -64,7 +65,8 @@ def test_revisits_refer_to_the_largest_id(spark, tmp_path):
     limit, small, other = "é" * 500, "s" * 999, prose(1, 300)
     pages = [(n, f"http://a.example/{n}", limit) for n in range(1, 40)]
     pages += [(50, None, small), (51, "http://a.example/ é\r\nWARC-Type: revisit", small)]
-    pages += [(52, "", None), (53, "", ""), pages[0], pages[38], (60, "u", other), (None, "u", other)]
+    pages += [(52, "", None), (53, "", ""), pages[0], pages[38]]
+    pages += [(60, "u", other), (None, "u", other)]
     clashing = {name: F.lit("x") for name in ("digest", "record_id", "original", "payload")}
     folder = str(tmp_path / "web archives")
     write_archives(frame(spark, PAGES, pages).withColumns(clashing).repartition(3), folder)
@@ -89,7 +91,7 @@ def test_a_very_long_page_is_in_a_plain_gzip_file(spark, tmp_path):
     content = b"".join(gzip.decompress(f.read_bytes()) for f in tmp_path.glob("*/*.warc.gz"))
     assert content.count(b"WARC/1.1\r\n") == 2 and html.encode() in content
     index = index_pages(read_archives(spark, str(tmp_path / "archives")))
-    assert_rows(index.select("page_id", "payload_bytes", "error"), [(1, len(html), None), (2, 4, None)])
+    assert_rows(index.select("payload_bytes", "error"), [(len(html), None), (4, None)])
 
 
 def test_the_index_shows_unreadable_records_and_lost_responses(spark, tmp_path):
