@@ -126,11 +126,10 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text again."""
-    codec = PieceCodec(spark, PIECE_MODEL)
-    encoded = read_table(spark, data_dir, "documents").withColumn("ids", codec.encode("text"))
-    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
-    round_trip = (codec.decode("ids") == whole_text()).alias("round_trip")
-    return encoded.select("doc_id", n_tokens, "ids", round_trip)
+    pieces = PieceCodec(spark, PIECE_MODEL).encode_checked("text").alias("pieces")
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", pieces)
+    n_tokens = F.size("pieces.ids").cast("bigint").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "pieces.*")
 
 
 def dedup_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:

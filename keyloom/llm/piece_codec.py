@@ -51,7 +51,25 @@ class PieceCodec:
         def encode_pieces(texts: pa.Array) -> pa.Array:
             return segmenter().encode(texts)
 
-        return encode_pieces(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+        return encode_pieces(_valid(text))
+
+    def encode_checked(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and ``round_trip``, whether they decode to it again.
+
+        Unlike `encode` followed by `decode`, this takes one Python worker per task and not two.
+        """
+        segmenter = self._segmenter
+
+        @F.arrow_udf("ids array<int>, round_trip boolean")
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            parts = []
+            for some in _slices(texts, _TEXT_BYTES):
+                ids = segmenter().encode(some)
+                same = pc.equal(segmenter().decode(ids), some.cast(pa.binary()))
+                parts.append(pa.StructArray.from_arrays([ids, same], ["ids", "round_trip"]))
+            return pa.concat_arrays(parts)
+
+        return encode_and_decode(_valid(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of piece ids, which is the encoded text with U+2581 as a space.
@@ -211,6 +229,10 @@ def _bisect(
     return low
 
 
+def _valid(text: Column | str) -> Column:
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+
+
 def _sizes(values: pa.Array) -> np.ndarray:
     size = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
     return size(values).to_numpy()
