@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.clock import Duration, Instant, instant_micros
+from keyloom.functions.columns import total
 from keyloom.operators import upserts
 from keyloom.operators.deltas import Change, net_changes, side_by_side
 from keyloom.operators.versions import VersionedTable, expiry, is_collection, new_cell, new_part
@@ -30,6 +32,7 @@ class Batch:
     ttl: Duration | None = None
     changes: tuple[DataFrame, ...] = ()
     cells: Mapping[str, Column] = field(default_factory=dict)
+    outcomes: tuple[DataFrame, ...] = ()
 
     def update_if(
         self, writes: upserts.Writes, condition: Column, reading: Sequence[str] = ()
@@ -44,7 +47,8 @@ class Batch:
             name: F.when(upserts.is_written(name), self._whole(name, upserts.written_value(name)))
             for name in writes.value_columns(self.table.shape)
         }
-        return self._adding(applied, cells)
+        outcomes = *self.outcomes, upserts.outcomes(before, writes, condition)
+        return replace(self._adding(applied, cells), outcomes=outcomes)
 
     def accumulate(self, deltas: DataFrame, *changes: Change, sequence: str) -> Batch:
         """Add the changes that :func:`keyloom.operators.deltas.accumulate` would make."""
@@ -52,6 +56,13 @@ class Batch:
         cells = {change.column: self._changed(change, net_of[change.column]) for change in changes}
         return self._adding(nets, cells)
 
+    def counts(self) -> dict[str, int]:
+        """The ``n_applied`` and ``n_refused`` of the conditional updates, if there are any."""
+        if not self.outcomes:
+            return {}
+        totals = [total(name).alias(name) for name in ("n_applied", "n_refused")]
+        return reduce(DataFrame.union, self.outcomes).agg(*totals).first().asDict()
+
     def applied(self) -> VersionedTable:
         """The table after all the statements, which takes one join with it."""
         if not self.changes:

@@ -163,6 +163,8 @@ def mutate_at(
 ) -> StoredTable:
     """Like :func:`mutate`, for a table that keeps versions or is to keep them from now on.
 
+    How many conditional updates were applied and refused is kept in the table's progress.
+
     Args:
         apply: Adds the accepted statements to a :class:`keyloom.operators.timed.Batch`.
         at: The one moment at which all the statements run; by default now.
@@ -172,7 +174,7 @@ def mutate_at(
         return target
     screened = _screened(target, statements)
     batch = apply(Batch(target.versions(), now() if at is None else at, ttl), screened.accepted)
-    return target.replace_versions(batch.applied(), screened, _progress(once))
+    return target.replace_versions(batch.applied(), screened, _progress(once) | batch.counts())
 
 
 def _progress(batch: str | None) -> dict[str, bool]:

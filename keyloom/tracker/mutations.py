@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.functions.columns import literal, or_zero, total
+from keyloom.functions.columns import literal, or_zero
 from keyloom.functions.nested import as_set, or_empty, sorted_entries
 from keyloom.operators import deletes, upserts
 from keyloom.operators.deletes import Deletes
@@ -35,8 +34,6 @@ from keyloom.tracker.tables import (
     workspace,
 )
 
-log = logging.getLogger(__name__)
-
 _SCALARS = ("caption", "edited_at", "watch_ns")
 _COLLECTIONS = ("marks", "speeds", "attrs")
 _SET_OPS = ("set_add", "set_remove")
@@ -100,8 +97,8 @@ def delete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         return deletes.delete_rows(segments, *shapes, write_ts="write_ts")
 
     segments = working_segments(spark, data_dir)
-    logged = _feed(spark, data_dir, "segment_writes", *SEGMENT_LOG.delete_ops)
-    remaining = mutate(segments, SEGMENT_LOG.screen(logged, segments.key), delete)
+    log = _feed(spark, data_dir, "segment_writes", *SEGMENT_LOG.delete_ops)
+    remaining = mutate(segments, SEGMENT_LOG.screen(log, segments.key), delete)
     return remaining.to_df().select(*SEGMENT_KEY, "caption", "watch_ns", "write_ts")
 
 
@@ -203,10 +200,6 @@ def mutate_after_ttl(spark: SparkSession, data_dir: str) -> DataFrame:
         return batch.accumulate(statements, *_collection_changes(), sequence="delta_id")
 
     edited = mutate_at(saved, updates.unionByName(deltas, True), edit, edited_at, once="edits")
-    captions = saved.scan(edited_at).select("caption")
-    counts = upserts.outcomes(captions, _as_issued(updates, ["caption"]), _as_expected()).dropna()
-    totals = counts.agg(total("n_applied"), total("n_refused")).first()
-    log.info("Applied %d caption updates and refused %d", *totals)
     return _listed(edited.to_df(READ_TIME)).drop("write_ts")
 
 

@@ -147,6 +147,7 @@ def test_elements_keep_their_own_expiry_through_changes_and_conditions(spark, wa
     )
     for _ in range(2):
         table = mutate_at(table, first, edit, 5 * SECOND, ttl=15, once="first")
+    assert (table.state.progress["n_applied"], table.state.progress["n_refused"]) == (1, 3)
     added = ("c", None, None, [9], None, None)
     changed = ("a", "new", [1, 2, 3], [1, 3], {"x": "1", "z": "1"}, 15)
     assert_rows(table.to_df(10 * SECOND - 1), [changed, stored[1], added])
