@@ -37,8 +37,8 @@ def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, and one row if several have it."""
-    grouped = near_duplicates(_wrapped(docs))
+    """Keep the smallest id of each group of near duplicates. Repeated rows become one."""
+    grouped = near_duplicates(_wrapped(docs), count_links=False)
     firsts = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     firsts = firsts.withColumn("content", F.xxhash64("text"))
     return _unwrapped(firsts.dropDuplicates(["doc_id", "content"]))

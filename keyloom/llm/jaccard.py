@@ -1,19 +1,13 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-Shingle sets are put in tiles of bounded size, each within one band of set sizes. Two tiles are
-compared if their sizes allow a link. Within such a pair, hashed bitmap signatures bound each
-overlap from above (Sandes et al., 2020), and only the sets that may still link are intersected
-exactly.
-
-Comparing all tiles of neighbouring bands would be quadratic in the corpus. So shingles are ordered
-from rare to common. Two sets that link must share a shingle of their prefixes in that order
-(Chaudhuri et al., 2006), so tiles that share none are never paired, and no link is lost.
+Each distinct text becomes a set of shingles. A count-min sketch orders all shingles from rare to
+common, which gives every set its prefix, and :mod:`keyloom.llm.tiles` joins the sets in size-banded
+tiles with bitmap signatures.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -22,37 +16,41 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.columns import or_zero
 from keyloom.llm import arrays
 from keyloom.llm import texts as corpus
 from keyloom.llm.blocks import LARGE_ROWS, Records
 from keyloom.llm.columns import LAST_ID, annotate
-from keyloom.llm.components import connected_components, local_roots
 from keyloom.llm.count_min import CountMin
 from keyloom.llm.scratch import Scratch, lasting_table
+from keyloom.llm.tiles import TileJoin
 from keyloom.llm.words import Words
 from keyloom.operators.joins import splittable_join
 
 _BLOCKS_PER_SKETCH_SHARD = 2
-# A set with more shingles than this takes the room of several in a tile.
-_SHINGLES_PER_PLACE = 512
-# ``shared`` is the sorted hashes of a set's shingles, less those that no other set can hold.
 _SETS = (
     "node bigint, first_id bigint, digest binary, n_copies bigint, n_shingles bigint, "
     "shared binary, prefix array<bigint>"
 )
-_MEMBER = ("node", "n_copies", "n_shingles", "shared")
-_LINKS = "node bigint, root bigint, n_links bigint"
 
 
 def near_duplicates(
-    docs: DataFrame, threshold: float = 0.75, shingle: int = 5, tile_sets: int = 512
+    docs: DataFrame,
+    threshold: float = 0.75,
+    shingle: int = 5,
+    count_links: bool = True,
+    tile_sets: int = 512,
 ) -> DataFrame:
     """Link the documents whose sets of shingles have a similarity of ``threshold`` or more.
 
     A shingle is ``shingle`` consecutive words with A-Z in lower case, or all the words of a text
     that has fewer. Shingles are compared by 64-bit hashes. Adds ``n_shingles``, the size of the
-    set, ``n_links``, the number of other rows linked with this one, and ``component_id``, the
-    smallest id that links lead to. ``tile_sets`` sizes the tiles and does not change the result.
+    set, and ``component_id``, the smallest id that links lead to. ``tile_sets`` sizes the tiles and
+    does not change the result.
+
+    ``count_links`` also adds ``n_links``, the number of other rows linked with this one. That takes
+    a comparison for every link, which is quadratic in a group of near copies. Without it the
+    components are the same, and such a group costs about as much as its size.
 
     A null text or one without words links with nothing. Otherwise rows with equal texts link, be
     they repeated rows or not, and rows do not link merely for sharing an id. A component of null
@@ -64,21 +62,22 @@ def near_duplicates(
     least = Fraction(threshold).limit_denominator(1_000_000)
     with Scratch(docs.sparkSession) as scratch:
         sets = _shingle_sets(docs, shingle, least, scratch)
-        candidates = sets.where(F.size("prefix") > 0)
-        places = scratch.table(_tile_places(candidates, least, tile_sets), "tiles")
-        links = scratch.table(_links(candidates, places, least), "links")
-        edges = links.where("root < node").select("node", "root")
-        classes = _classes(sets, links, connected_components(edges, scratch))
-        classes = lasting_table(classes, "classes")
+        join = TileJoin(sets.where(F.size("prefix") > 0), least, tile_sets, scratch)
+        if count_links:
+            roots, links = join.roots_and_links()
+            classes = _classes(sets, roots).join(links, "node", "left")
+        else:
+            classes = _classes(sets, join.roots())
+        classes = lasting_table(classes.drop("node", "root", "first_id"), "classes")
 
     def results(text: Column) -> dict[str, Column]:
         has_words = text["n_shingles"] > 0
-        component = F.nullif(text["component_id"], F.lit(LAST_ID))
-        return {
-            "n_shingles": text["n_shingles"],
-            "n_links": F.when(has_words, text["n_links"]).otherwise(0),
-            "component_id": F.coalesce(F.when(has_words, component), F.col("doc_id")),
-        }
+        component = F.when(has_words, F.nullif(text["component_id"], F.lit(LAST_ID)))
+        found = {"n_shingles": text["n_shingles"], "component_id": F.coalesce(component, "doc_id")}
+        if count_links:
+            n_links = or_zero(text["n_links"]) + text["n_copies"] - 1
+            found["n_links"] = F.when(has_words, n_links).otherwise(0)
+        return found
 
     return annotate(docs, {"digest": corpus.text_digest()}, classes, results)
 
@@ -135,155 +134,9 @@ def _describe_sets(
     }
 
 
-def _tile_places(sets: DataFrame, least: Fraction, tile_sets: int) -> DataFrame:
-    """Each set's one ``tile``, with bounds ``smallest`` and ``largest`` on the sizes in it.
-
-    Any placement gives the same links. To keep similar sets together, a band is divided by the
-    first node that shares a prefix shingle with a set, and then by hash until the tiles are small.
-    """
-    postings = sets.select("node", "n_shingles", F.explode("prefix").alias("shingle"))
-    holders = postings.groupBy("shingle").agg(F.min("node").alias("home"), F.count("*").alias("n"))
-    size = F.col("n_shingles")
-    homed = (
-        splittable_join(postings, holders.where("n > 1"), ["shingle"])
-        .groupBy("node", "n_shingles")
-        .agg(F.min("home").alias("home"))
-        .withColumn("band", F.floor(F.log(max(float(1 / least), 1.05), size)))
-    )
-    room = F.ceil(size / _SHINGLES_PER_PLACE)
-    groups = homed.groupBy("home", "band").agg(
-        F.ceil(F.sum(room) / tile_sets).alias("n_tiles"),
-        F.min(size).alias("smallest"),
-        F.max(size).alias("largest"),
-    )
-    tile = F.xxhash64("home", "band", F.pmod(F.xxhash64("node"), F.col("n_tiles")))
-    placed = splittable_join(homed, groups, ["home", "band"])
-    return placed.select("node", tile.alias("tile"), "smallest", "largest")
-
-
-def _tile_pairs(members: DataFrame, least: Fraction) -> DataFrame:
-    """The tiles ``left <= right`` that share a prefix shingle and have sizes that can link."""
-    tile = F.struct(F.col("tile").alias("id"), "smallest", "largest").alias("tile")
-    postings = members.select(F.explode("prefix").alias("shingle"), tile).distinct()
-    left, right = F.col("left"), F.col("right")
-
-    def reaches(one: Column, other: Column) -> Column:
-        return one["largest"] * least.denominator >= other["smallest"] * least.numerator
-
-    sides = (postings.toDF("shingle", side) for side in ("left", "right"))
-    return (
-        splittable_join(*sides, ["shingle"])
-        .where((left["id"] <= right["id"]) & reaches(left, right) & reaches(right, left))
-        .select(left["id"].alias("left"), right["id"].alias("right"))
-        .distinct()
-    )
-
-
-def _links(sets: DataFrame, places: DataFrame, least: Fraction) -> DataFrame:
-    """Per pair of tiles and linked set: a ``root`` it is connected to, and its ``n_links``."""
-    schema = arrays.arrow_schema(_LINKS)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = zip(batch["left_sets"], batch["right_sets"])
-            found = [_compare_tiles(left.values, right.values, least) for left, right in pairs]
-            columns = dict(zip(schema.names, map(np.concatenate, zip(*found))))
-            yield from arrays.table_of(columns, schema).to_batches()
-
-    members = sets.join(places, "node")
-    tiles = members.groupBy("tile").agg(F.collect_list(F.struct(*_MEMBER)))
-    other_sets = F.when(F.col("left") != F.col("right"), F.col("right_sets"))
-    pairs = splittable_join(_tile_pairs(members, least), tiles.toDF("left", "left_sets"), ["left"])
-    pairs = splittable_join(pairs, tiles.toDF("right", "right_sets"), ["right"])
-    return pairs.select("left_sets", other_sets.alias("right_sets")).mapInArrow(compare, _LINKS)
-
-
-def _compare_tiles(
-    left: pa.StructArray, right: pa.StructArray | None, least: Fraction
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Join two tiles, or one with itself, and sum the links up in one row per linked set."""
-    members = left if right is None else pa.concat_arrays([left, right])
-    nodes, n_copies, sizes = (members.field(name).to_numpy() for name in _MEMBER[:3])
-    data, offsets = arrays.bytes_of(members.field("shared"))
-    shingles, offsets = data.copy().view(np.uint64), offsets // 8
-
-    if right is None:
-        one, other = np.triu_indices(len(left), 1)
-    else:
-        one, other = np.divmod(np.arange(len(left) * len(right)), len(right))
-        other += len(left)
-    total = sizes[one] + sizes[other]
-    needed = -(-total * least.numerator // (least.numerator + least.denominator))
-    possible = overlap_bounds(shingles, offsets, one, other) >= needed
-    one, other, needed = one[possible], other[possible], needed[possible]
-    linked = overlaps(shingles, offsets, one, other) >= needed
-    one, other = one[linked], other[linked]
-
-    ends, partners = np.append(one, other), np.append(other, one)
-    n_links = np.bincount(ends, n_copies[partners], len(nodes)).astype(np.int64)
-    roots = arrays.group_minimum(local_roots(len(nodes), one, other), nodes)
-    return nodes[n_links > 0], roots[n_links > 0], n_links[n_links > 0]
-
-
-def overlap_bounds(
-    shingles: np.ndarray, offsets: np.ndarray, one: np.ndarray, other: np.ndarray
-) -> np.ndarray:
-    """An upper bound on the overlap of each pair of sets, from their bitmap signatures.
-
-    Every shingle flips one bit, so each bit in which two signatures differ stands for at least one
-    shingle that only one of the sets holds.
-    """
-    sizes = np.diff(offsets)
-    n_words = int(sizes.mean()) // 32 + 1
-    bits = shingles % np.uint64(64 * n_words)
-    words = np.repeat(np.arange(len(sizes)) * n_words, sizes) + (bits >> 6).view(np.int64)
-    signatures = np.zeros(len(sizes) * n_words, np.uint64)
-    np.bitwise_xor.at(signatures, words, np.uint64(1) << (bits & 63))
-    signatures = signatures.reshape(-1, n_words)
-
-    n_differing = np.empty(len(one), np.int64)
-    edges = arrays.run_offsets(one)
-    for start, end in zip(edges, edges[1:]):
-        differing = signatures[one[start]] ^ signatures[other[start:end]]
-        n_differing[start:end] = np.bitwise_count(differing).sum(axis=1)
-    by_bits = (sizes[one] + sizes[other] - n_differing) // 2
-    return np.minimum(by_bits, np.minimum(sizes[one], sizes[other]))
-
-
-def overlaps(
-    shingles: np.ndarray, offsets: np.ndarray, one: np.ndarray, other: np.ndarray
-) -> np.ndarray:
-    """The exact overlap of each pair of non-empty sorted sets.
-
-    The sets are merged into one sorted array once. A set is then intersected with all its partners
-    together, by marking its places in that array and counting the marks at theirs.
-    """
-    counts = np.empty(len(one), np.int64)
-    if not len(one):
-        return counts
-    merged, places = np.unique(shingles, return_inverse=True)
-    places_of, sizes = np.split(places, offsets[1:-1]), np.diff(offsets)
-    edges = arrays.run_offsets(one)
-    for start, end in zip(edges, edges[1:]):
-        marked = np.zeros(len(merged), np.uint8)
-        marked[places_of[one[start]]] = 1
-        partners = other[start:end]
-        hits = marked.take(np.concatenate([places_of[partner] for partner in partners.tolist()]))
-        firsts = arrays.offsets_of(sizes[partners])[:-1]
-        counts[start:end] = np.add.reduceat(hits, firsts, dtype=np.int32)
-    return counts
-
-
-def _classes(sets: DataFrame, links: DataFrame, roots: DataFrame) -> DataFrame:
-    """Per text: the size of its set, its links with other rows, and its component's least id."""
-    texts = sets.select("node", "first_id", "digest", "n_copies", "n_shingles")
-    totals = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    linked = totals.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    with_ids = linked.join(texts.select("node", "first_id"), "node")
-    least_ids = with_ids.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return texts.join(splittable_join(linked, least_ids, ["root"]), "node", "left").select(
-        "digest",
-        "n_shingles",
-        (F.coalesce("n_links", F.lit(0)) + F.col("n_copies") - 1).alias("n_links"),
-        F.coalesce("component_id", "first_id").alias("component_id"),
-    )
+def _classes(sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each text's row, with the least id of its component as ``component_id``."""
+    texts = sets.drop("shared", "prefix").join(roots, "node", "left")
+    texts = texts.withColumn("root", F.coalesce("root", "node"))
+    least_ids = texts.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return splittable_join(texts, least_ids, ["root"])

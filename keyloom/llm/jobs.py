@@ -101,7 +101,13 @@ def shard_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's links and component, at a similarity of 0.75 on five-word shingles."""
+    """Each document's group of near duplicates, at a similarity of 0.75 on five-word shingles."""
+    linked = near_duplicates(read_table(spark, data_dir, "documents"), count_links=False)
+    return linked.select("doc_id", "n_shingles", "component_id")
+
+
+def count_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same groups, and with how many other documents each one is linked."""
     linked = near_duplicates(read_table(spark, data_dir, "documents"))
     return linked.select("doc_id", "n_shingles", "component_id", "n_links")
 

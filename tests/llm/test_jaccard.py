@@ -1,6 +1,7 @@
 """The Jaccard join against all pairs compared one by one."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pytest
@@ -8,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from keyloom.llm.arrays import offsets_of
-from keyloom.llm.jaccard import near_duplicates, overlap_bounds, overlaps
+from keyloom.llm.jaccard import near_duplicates
+from keyloom.llm.tiles import TileJoin, overlap_bounds, overlaps
 from tests.llm.corpora import docs_frame, edited, odd_docs, prose, rank_of, words_in
 from tests.support import assert_rows, rows_of
 
@@ -28,13 +30,15 @@ def brute_force(docs, percent, size):
         while more := set().union(*(partners[member] for member in reached)) - reached:
             reached |= more
         component = min((docs[member][0] for member in reached), key=rank_of)
-        yield doc_id, len(sets[row]), len(partners[row]), component
+        yield doc_id, len(sets[row]), component, len(partners[row])
 
 
 def assert_as_brute_force(spark, docs, percent=75, size=5, extra=(), **options):
-    result = near_duplicates(docs_frame(spark, docs, extra), percent / 100, size, **options)
-    found = result.select("doc_id", "n_shingles", "n_links", "component_id")
-    assert_rows(found, list(brute_force(docs, percent, size)))
+    join = partial(near_duplicates, docs_frame(spark, docs, extra), percent / 100, size, **options)
+    result, expected = join(), list(brute_force(docs, percent, size))
+    assert_rows(result.select("doc_id", "n_shingles", "component_id", "n_links"), expected)
+    groups = join(count_links=False).select("doc_id", "n_shingles", "component_id")
+    assert_rows(groups, [row[:3] for row in expected])
     return result
 
 
@@ -57,6 +61,21 @@ def test_texts_of_few_different_words(spark, percent, size):
     assert_as_brute_force(spark, list(enumerate(texts)), percent, size, tile_sets=8)
 
 
+def test_a_large_group_is_connected_without_comparing_all_its_members(spark, monkeypatch):
+    compare, n_linked = TileJoin._links, []
+
+    def counted(*arguments):
+        links = compare(*arguments)
+        n_linked.append(links.groupBy().sum("n_links").first()[0] or 0)
+        return links
+
+    monkeypatch.setattr(TileJoin, "_links", counted)
+    docs = docs_frame(spark, [(n, edited(prose(1, 100), n, 1)) for n in range(2000)])
+    groups = near_duplicates(docs, count_links=False, tile_sets=16)
+    assert rows_of(groups.select("component_id").distinct()) == [(0,)]
+    assert sum(n_linked) < 2000 * 2000 / 10
+
+
 def test_very_long_texts_are_compared_whole(spark):
     long = prose(1, 60_000)
     docs = [(1, long), (2, edited(long, 2, 900)), (3, long[:200_000] + prose(3, 30_000))]

@@ -28,6 +28,7 @@ def texts(spark):
         jobs.nearest_embeddings,
         jobs.dedup_word_windows,
         jobs.group_near_duplicates,
+        jobs.count_near_duplicates,
     ],
 )
 def test_job_matches_its_sql(spark, job):
