@@ -9,10 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keyloom.functions.columns import quotient
 from keyloom.llm.columns import count_of, let, whole_text, words_of
 from keyloom.llm.quality_rules import SYMBOLS
 from keyloom.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
 
+# Distinct words are counted in stretches of so many, or any long text would seem repetitive.
+_STRETCH = 100
 # The kinds of characters whose share of a text is a statistic.
 _CHARACTER_CLASSES = {
     "upper_share": r"\p{Lu}",
@@ -27,28 +30,27 @@ _CHARACTER_CLASSES = {
 def text_statistics(text: Column) -> Column:
     """A struct of finite numbers that describe a whole text. An empty text has zeros."""
 
-    def statistics(words: Column, marks: Column) -> Column:
-        n_words, n_chars = F.size(words), F.char_length(text)
+    def statistics(words: Column, marks: Column, n_chars: Column) -> Column:
+        in_stretch = F.transform(words, lambda word, at: F.xxhash64(word, quotient(at, _STRETCH)))
         stutters = F.filter(words, lambda word, at: word == F.get(words, at - 1))
         per_word = {
             "chars_per_word": n_chars,
-            "distinct_word_share": F.size(F.array_distinct(words)),
+            "distinct_word_share": F.size(F.array_distinct(in_stretch)),
             "stutter_share": F.size(stutters),
             "line_breaks_per_word": count_of(marks, "\n"),
         }
-
-        def shares(n_chars: Column) -> Column:
-            values = {"n_words": n_words.cast("double")}
-            values |= {name: n / F.greatest(n_words, F.lit(1)) for name, n in per_word.items()}
-            for name, pattern in _CHARACTER_CLASSES.items():
-                values[name] = count_of(marks, pattern) / n_chars
-            return F.struct(*(value.alias(name) for name, value in values.items()))
-
-        return let(F.greatest(n_chars, F.lit(1)), shares)
+        values = {"n_words": F.size(words).cast("double")}
+        for name, count in per_word.items():
+            values[name] = count / F.greatest(F.size(words), F.lit(1))
+        for name, pattern in _CHARACTER_CLASSES.items():
+            values[name] = count_of(marks, pattern) / F.greatest(n_chars, F.lit(1))
+        return F.struct(*(value.alias(name) for name, value in values.items()))
 
     # Without its small letters and spaces a text is short, and cheap to search many times.
     marks = F.regexp_replace(text, r"[a-z \p{Ll}]+", "")
-    return let(words_of(text), lambda words: let(marks, lambda marks: statistics(words, marks)))
+    parts = {"words": words_of(text), "marks": marks, "n_chars": F.char_length(text)}
+    parsed = F.struct(*(part.alias(name) for name, part in parts.items()))
+    return let(parsed, lambda own: statistics(*(own[name] for name in parts)))
 
 
 def fit_quality_model(
