@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.llm.jaccard import near_duplicates
-from keyloom.llm.jobs import WORD_TOKENIZER, quality_model, read_table
+from keyloom.llm.jobs import WORD_TOKENIZER, quality_model, read_table, spread
 from keyloom.llm.packing import assemble_sequences, pack_documents
 from keyloom.llm.quality_classifier import score_quality
 from keyloom.llm.quality_rules import apply_quality_rules
@@ -26,7 +26,7 @@ from keyloom.session import build_session
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Strip each source's boilerplate, and drop short, repetitive and depleted documents."""
-    judged = apply_quality_rules(_wrapped(docs, "source"))
+    judged = apply_quality_rules(_wrapped(spread(docs), "source"))
     return _unwrapped(judged.where("kept"), F.col("clean_text"))
 
 

@@ -24,18 +24,28 @@ from keyloom.llm.sharding import assign_shards, write_shards
 from keyloom.llm.suffix_dedup import remove_repeated_bytes
 from keyloom.llm.warc import index_pages, read_archives, write_archives
 from keyloom.llm.window_dedup import remove_repeated_windows
+from keyloom.operators.estimates import estimated_bytes
 from keyloom.session import scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 SHARD_BYTES = 16 << 20
 
+_SMALL_CORPUS_BYTES = 24 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All rows of one of the folder's tables."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """Share a corpus that is too small to have a file split per core out over all cores."""
+    if estimated_bytes(docs) > _SMALL_CORPUS_BYTES:
+        return docs
+    return docs.repartition(docs.sparkSession.sparkContext.defaultParallelism, "doc_id")
+
+
 def expected_sql(job: str) -> str:
     """The DuckDB statement for a job's result."""
     return resources.files(__package__).joinpath("sql", f"{job}.sql").read_text(encoding="utf-8")
@@ -59,7 +69,7 @@ def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judge_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, and whether it is kept once its source's boilerplate is gone."""
-    return apply_quality_rules(read_table(spark, data_dir, "documents")).select(
+    return apply_quality_rules(spread(read_table(spark, data_dir, "documents"))).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -125,7 +135,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> RuleEnsemble:
 
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and predicted label, and whether it was held out."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = spread(read_table(spark, data_dir, "documents"))
     scored = score_quality(docs, quality_model(spark, data_dir))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
@@ -133,7 +143,7 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text again."""
     pieces = PieceCodec(spark, PIECE_MODEL).encode_checked("text").alias("pieces")
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", pieces)
+    encoded = spread(read_table(spark, data_dir, "documents")).select("doc_id", pieces)
     n_tokens = F.size("pieces.ids").cast("bigint").alias("n_tokens")
     return encoded.select("doc_id", n_tokens, "pieces.*")
 

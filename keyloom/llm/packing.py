@@ -86,9 +86,10 @@ def pack_documents(
                 yield from arrays.table_of(pieces, schema).to_batches()
 
     text = F.make_valid_utf8(whole_text()).cast("binary").alias("text")
+    bounds = _lane_bounds(docs, lane_docs)
     return (
-        docs.select(_lane(docs, lane_docs).alias("lane"), F.col("doc_id").cast("bigint"), text)
-        .repartition("lane")
+        docs.select(_lane(bounds).alias("lane"), F.col("doc_id").cast("bigint"), text)
+        .repartitionById(len(bounds) + 1, "lane")
         .sortWithinPartitions("lane", F.asc_nulls_last("doc_id"), "text")
         .mapInArrow(pack_lanes, PIECES)
     )
@@ -126,12 +127,16 @@ def cheapest_cuts(positions: list[int], penalties: list[int], length: int) -> li
     return [positions[cut] for cut in reversed(chosen)]
 
 
-def _lane(docs: DataFrame, lane_docs: int) -> Column:
-    """The number of a document's range of ids. The ranges come from a bounded sample of ids."""
+def _lane_bounds(docs: DataFrame, lane_docs: int) -> list[int]:
+    """The ids at which lanes begin. Lanes grow where more would need a larger sample of ids."""
     ids = docs.select(ordered_id().alias("id"))
     stride = max(lane_docs // _SAMPLED_PER_LANE, ids.count() // _MAX_SAMPLED_IDS, 1)
     sampled = ids.where(F.xxhash64("id") % stride == 0).distinct().toArrow()["id"].to_numpy()
-    bounds = np.sort(sampled)[_SAMPLED_PER_LANE::_SAMPLED_PER_LANE].tolist()
+    return np.sort(sampled)[_SAMPLED_PER_LANE::_SAMPLED_PER_LANE].tolist()
+
+
+def _lane(bounds: list[int]) -> Column:
+    """How many of the rising bounds a document's id has reached, by binary search."""
     listed = F.from_json(F.lit(json.dumps(bounds)), "array<bigint>")
 
     def bisect(n_passed: Column, step: Column) -> Column:
