@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom.llm import jobs
+from keyloom.llm.__main__ import main
 from tests.llm import test_packing, test_piece_codec, test_suffix_dedup
 from tests.support import assert_matches_sql, assert_rows, rows_of
 
@@ -75,3 +76,10 @@ def test_held_out_documents_are_predicted_without_their_labels(spark, data_dir,
     labels.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     jobs.read_table(spark, data_dir, "documents").write.parquet(str(tmp_path / "documents.parquet"))
     assert rows_of(jobs.classify_quality(spark, str(tmp_path))) == rows_of(scored)
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("keyloom.llm.__main__.build_session", lambda: spark)
+    main(["nearest_embeddings", SMALL, str(tmp_path / "nearest")])
+    written = spark.read.parquet(str(tmp_path / "nearest"))
+    assert_matches_sql(written, jobs.expected_sql("nearest_embeddings"), SMALL)
