@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from typing import Any
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -55,6 +56,9 @@ def merge_intervals(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, n
 
 def group_numbers(values: np.ndarray | pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Number the distinct values from 0, in the order in which they first appear."""
+    if isinstance(values, np.ndarray):
+        # For numbers, pandas' hash table takes a fraction of the memory that Arrow's does.
+        return pd.factorize(values, size_hint=len(values))[0]
     return pc.dictionary_encode(one_array(values)).indices.to_numpy()
 
 
@@ -65,11 +69,9 @@ def group_minimum(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     return least[groups]
 
 
-def one_array(values: np.ndarray | pa.Array | pa.ChunkedArray) -> pa.Array:
-    """The values as one contiguous Arrow array."""
-    if isinstance(values, pa.ChunkedArray):
-        return values.combine_chunks()
-    return values if isinstance(values, pa.Array) else pa.array(values)
+def one_array(values: pa.Array | pa.ChunkedArray) -> pa.Array:
+    """The values as one contiguous array."""
+    return values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
 
 
 def numbers(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
@@ -105,5 +107,7 @@ def arrow_schema(ddl: str) -> pa.Schema:
 
 
 def table_of(columns: Mapping[str, Any] | pa.Table, schema: pa.Schema) -> pa.Table:
-    """The columns, in the order and the types of ``schema``."""
+    """A step's finished columns, in the order and the types of ``schema``."""
+    # Arrow would hold on to the step's working memory, which NumPy cannot use for the next.
+    pa.default_memory_pool().release_unused()
     return pa.table(columns).select(schema.names).cast(schema)

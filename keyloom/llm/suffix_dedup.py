@@ -175,7 +175,7 @@ def _seeds(block: int, texts: pa.Table, seed: int) -> tuple[np.ndarray, np.ndarr
 def _rank_seeds(group: int, seeds: pa.Table) -> tuple[Records, np.ndarray]:
     """For each seed that ties, how far before it its first occurrence lies."""
     positions, recurs = arrays.numbers(seeds, "position", "recurs")
-    kinds = arrays.group_numbers(seeds["fingerprint"])
+    kinds = arrays.group_numbers(seeds["fingerprint"].to_numpy())
     tied = recurs | (np.bincount(kinds) > 1)[kinds]
     positions = positions[tied]
     behind = positions - arrays.group_minimum(kinds[tied], positions)
