@@ -9,6 +9,7 @@ from typing import Any
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pandas.api.typing import DataFrameGroupBy
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,12 @@ class Smoothing:
             "smooth": self._averages(first * self._decay(start) + weighted, values),
         }
 
+    def apply_to_many(self, spans: DataFrameGroupBy) -> dict[str, Any]:
+        """The three columns for many whole spans."""
+        values = spans[self.column]
+        smooth = values.ewm(alpha=self.weight, adjust=False).mean()
+        return {"pos": values.cumcount(), "gain": values.diff(), "smooth": smooth}
+
     def summarize(self, rows: pd.DataFrame) -> tuple:
         """The summary of a frame on its own."""
         values = rows[self.column].to_numpy(np.int64)

@@ -39,6 +39,10 @@ class SpanCalculation(Protocol):
 
     A frame is never empty. It is in clustering order, with the key as its index and the other
     selected columns as its own. Whole numbers have pandas' nullable types, so none is rounded.
+
+    A frame costs a fraction of a millisecond however short it is. A calculation can spare that with
+    a further method, ``apply_to_many(spans)``, which may be given many whole spans as one grouped
+    frame and returns the same columns as ``apply`` would.
     """
 
     schema: str
@@ -60,7 +64,8 @@ def fold_spans(
     prefix, key = table.key.span_prefix(by), list(table.key.columns)
     inputs = with_key_columns(table, limited_rows(table, prefix))
     series = Series.of(inputs, prefix, table.key.after(prefix))
-    frames_of = partial(_frames, key, inputs.columns)
+    columns = inputs.columns
+    frames_of = partial(_frames, key, columns)
 
     rows = series.rows.withColumn(_SUMMARY, F.lit(None).cast("binary"))
     if series.is_cut:
@@ -69,11 +74,17 @@ def fold_spans(
     results = StructType.fromDDL(calculation.schema)
     added = to_arrow_schema(results)
 
+    def calculate(blocks: pa.Table) -> list[Mapping[str, ArrayLike]]:
+        summaries = blocks[_SUMMARY].filter(blocks[_OPENS]).to_pylist()
+        if hasattr(calculation, "apply_to_many") and not any(summaries):
+            numbers = np.cumsum(blocks[_OPENS].to_numpy())
+            return [calculation.apply_to_many(_indexed(key, columns, blocks).groupby(numbers))]
+        around = (pickle.loads(packed) if packed else (None, None) for packed in summaries)
+        return [calculation.apply(frame, *next(around)) for frame in frames_of(blocks)]
+
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for blocks in _whole_blocks(batches):
-            summaries = blocks.filter(blocks[_OPENS])[_SUMMARY].to_pylist()
-            around = (pickle.loads(packed) if packed else (None, None) for packed in summaries)
-            parts = [calculation.apply(frame, *next(around)) for frame in frames_of(blocks)]
+            parts = calculate(blocks)
             output = blocks.filter(blocks[_SUMMARY].is_null()).select(key)
             for field in added:
                 values = [pa.array(part[field.name], field.type) for part in parts]
@@ -130,11 +141,14 @@ def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _frames(key: list[str], columns: list[str], blocks: pa.Table) -> Iterator[pd.DataFrame]:
     """The rows of each block as a frame."""
+    is_row = blocks[_SUMMARY].is_null().to_numpy()
+    rows = _indexed(key, columns, blocks.filter(is_row))
+    starts = (np.cumsum(is_row) - is_row)[blocks[_OPENS].to_numpy()]
+    return (rows.iloc[start:end] for start, end in pairwise([*starts.tolist(), len(rows)]))
 
+
+def _indexed(key: list[str], columns: list[str], rows: pa.Table) -> pd.DataFrame:
     def nullable(kind: pa.DataType) -> Any:
         return pd.api.types.pandas_dtype(str(kind).title()) if pa.types.is_integer(kind) else None
 
-    is_row = blocks[_SUMMARY].is_null().to_numpy()
-    rows = blocks.filter(is_row).select(columns).to_pandas(types_mapper=nullable).set_index(key)
-    starts = (np.cumsum(is_row) - is_row)[blocks[_OPENS].to_numpy()]
-    return (rows.iloc[start:end] for start, end in pairwise([*starts.tolist(), len(rows)]))
+    return rows.select(columns).to_pandas(types_mapper=nullable).set_index(key)
