@@ -33,6 +33,7 @@ from keyloom.functions.columns import quoted
 from keyloom.functions.nested import as_set, comparable_sql, holds_map
 from keyloom.operators.deletes import DELETED_AT, Deletes, latest_deletes
 from keyloom.operators.upserts import Writes, merge_rows, overwrite, with_changes
+from keyloom.session import materialize
 from keyloom.table import KeyedTable
 
 # The cell that an insert writes to keep its row alive.
@@ -210,19 +211,22 @@ class VersionedTable:
         key = self.entries.key
         if not key.clustering:
             return []
-        wide = entries.where(F.col(_DEPTH) < len(key.columns))
-        is_range = _any([F.isnotnull(_upper_bound(name)) for name in key.clustering])
-        shapes = []
+        bounds = list(map(_upper_bound, key.clustering))
+        is_wide, is_range = F.col(_DEPTH) < len(key.columns), _any(list(map(F.isnotnull, bounds)))
         # There are at most two shapes per key column.
-        for depth, ranged in wide.select(_DEPTH, is_range).distinct().collect():
-            rows = wide.where((F.col(_DEPTH) == depth) & (is_range == ranged))
-            axis = key.columns[depth]
-            between = (axis, _upper_bound(axis)) if ranged else None
-            shapes.append(Deletes(rows, key.columns[:depth], between, at=DELETED_AT))
+        shapes = entries.where(is_wide).select(_DEPTH, is_range).distinct().collect()
         if not shapes:
             return []
-        single = replace(self.entries, rows=entries.where(F.col(_DEPTH) == len(key.columns)))
-        return [self.deleted(Deletes(latest_deletes(single, shapes), at=DELETED_AT))]
+        # The joins below read these few columns several times.
+        scopes = materialize(entries.select(*key.columns, *bounds, _DEPTH, DELETED_AT), "scopes")
+        deletes = []
+        for depth, ranged in shapes:
+            rows = scopes.where((F.col(_DEPTH) == depth) & (is_range == ranged))
+            axis = key.columns[depth]
+            between = (axis, _upper_bound(axis)) if ranged else None
+            deletes.append(Deletes(rows, key.columns[:depth], between, at=DELETED_AT))
+        covered = latest_deletes(replace(self.entries, rows=scopes.where(~is_wide)), deletes)
+        return [self.deleted(Deletes(covered, at=DELETED_AT))]
 
 
 def value_at(cells: DataFrame, name: str, as_of: Instant) -> Column:
@@ -248,15 +252,14 @@ def new_part(elements: Column, expires_at: Column) -> Column:
 
 def new_cell(value: Column, kind: DataType, write_ts: Column, expires_at: Column) -> Column:
     """The cell for a value that is written whole."""
-    fields = {
-        "write_ts": write_ts,
-        "cleared": value.isNull(),
-        "value": value,
-        "expires_at": expires_at,
-    }
-    if is_collection(kind):
-        fields["parts"] = F.when(F.lit(False), F.array(new_part(value, expires_at)))
-    return F.struct(*[field.alias(name) for name, field in fields.items()])
+    no_parts = [F.lit(None)] if is_collection(kind) else []
+    return F.struct(write_ts, value.isNull(), value, expires_at, *no_parts).cast(_cell_type(kind))
+
+
+def _cell_type(kind: DataType) -> StructType:
+    part = StructType().add("value", kind).add("expires_at", "long")
+    cell = StructType([*StructType().add("write_ts", "long").add("cleared", "boolean"), *part])
+    return cell.add("parts", ArrayType(part)) if is_collection(kind) else cell
 
 
 def _upper_bound(clustering_column: str) -> str:
@@ -273,12 +276,10 @@ def _as_entries(shape: KeyedTable, rows: DataFrame, given: dict[str, Column]) ->
     given = whole_key | given
     columns = [given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in types.items()]
 
-    never = F.lit(END_OF_TIME)
     cell_types = {name: shape.column_type(name) for name in shape.value_columns}
     for name, kind in {**cell_types, _MARKER: BooleanType()}.items():
-        if name not in given:
-            given[name] = F.when(F.lit(False), new_cell(F.lit(None).cast(kind), kind, never, never))
-        columns.append(given[name].alias(name))
+        cell = given[name] if name in given else F.lit(None).cast(_cell_type(kind))
+        columns.append(cell.alias(name))
     return rows.select(*columns)
 
 
