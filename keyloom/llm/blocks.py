@@ -19,7 +19,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from keyloom.llm.arrays import arrow_schema, run_offsets, table_of
@@ -31,6 +31,7 @@ FAN_OUT_SETTING = "spark.keyloom.corpus.fanOut"
 PARCELS = "block int, n_rows bigint, n_bytes bigint, payload binary"
 _PARCELS = pa.schema({"block": "int32", "n_rows": "int64", "n_bytes": "int64", "payload": "binary"})
 _RECEIVER = "_receiver"
+_MAX_TASK_BLOCKS = 256
 
 # For tables whose rows are large and do not compress: keep each row group to a few megabytes.
 LARGE_ROWS = {
@@ -53,6 +54,17 @@ def blocks_for(spark: SparkSession, n_bytes: float) -> int:
     return max(1, math.ceil(n_bytes / block_bytes(spark)))
 
 
+def by_block(rows: DataFrame, count: int) -> GroupedData:
+    """Group rows by ``block``, of which there are ``count``, with equally many in each task.
+
+    Hashing would leave some tasks idle and give others several blocks. Tasks grow in number with
+    the blocks, whatever the session's number of shuffle partitions.
+    """
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(min(count, usual), math.ceil(count / _MAX_TASK_BLOCKS))
+    return rows.repartitionById(n_tasks, "block").groupBy("block")
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Records in ``count`` blocks. If ``gathered``, each block is one parcel already.
@@ -83,12 +95,12 @@ class Blocks:
         def paired(key: tuple, own: pa.Table, other: pa.Table) -> pa.Table:
             return table_of(work(key[0].as_py(), _opened(own), _opened(other)), schema)
 
-        by_block = self.parcels.groupBy("block")
-        if beside is not None:
-            return by_block.cogroup(beside.parcels.groupBy("block")).applyInArrow(paired, ddl)
-        if self.gathered:
+        if beside is None and self.gathered:
             return self.parcels.mapInArrow(in_place, ddl)
-        return by_block.applyInArrow(alone, ddl)
+        grouped = by_block(self.parcels, self.count)
+        if beside is None:
+            return grouped.applyInArrow(alone, ddl)
+        return grouped.cogroup(by_block(beside.parcels, self.count)).applyInArrow(paired, ddl)
 
     def map(self, work: Callable[..., Records], beside: Blocks | None = None) -> Blocks:
         """Replace each block's records by those that ``work`` returns."""

@@ -29,7 +29,7 @@ from keyloom.llm.arrays import (
     table_of,
 )
 from keyloom.llm.scratch import Scratch
-from keyloom.llm.texts import PLACE_BITS
+from keyloom.llm.texts import by_position
 from keyloom.operators.joins import splittable_join
 
 RUNS = "position bigint, length bigint, rank bigint"
@@ -45,11 +45,13 @@ _RERANKED = (
 _STRIPE = 256
 
 
-def double_prefixes(runs: DataFrame, depth: int, target: int, scratch: Scratch) -> DataFrame:
+def double_prefixes(
+    runs: DataFrame, depth: int, target: int, n_blocks: int, scratch: Scratch
+) -> DataFrame:
     """From the runs of suffixes that tie at ``depth``, those that still tie at ``target``."""
     while depth < target:
         offset = min(depth, target - depth)
-        pairs = scratch.table(_pair_up(runs, offset), "rank-pairs")
+        pairs = scratch.table(_pair_up(runs, offset, n_blocks), "rank-pairs")
         if pairs.isEmpty():
             return pairs.drop("gap")
         runs, depth = _rerank(pairs), depth + offset
@@ -65,7 +67,7 @@ def longest_runs(
     return positions[edges[:-1]], np.diff(before[edges]), ranks[edges[:-1]]
 
 
-def _pair_up(runs: DataFrame, offset: int) -> DataFrame:
+def _pair_up(runs: DataFrame, offset: int, n_blocks: int) -> DataFrame:
     """Runs of rank pairs, for the positions that tie both here and ``offset`` bytes on."""
     schema = arrow_schema(_PAIR_RUNS)
 
@@ -88,8 +90,7 @@ def _pair_up(runs: DataFrame, offset: int) -> DataFrame:
         pairs = {"position": low - shift, "length": high - low, "rank": low, "gap": gap}
         return table_of(pairs, schema)
 
-    by_block = runs.withColumn("block", F.shiftright("position", PLACE_BITS)).groupBy("block")
-    return by_block.applyInArrow(pair_block, _PAIR_RUNS)
+    return by_position(runs, n_blocks).applyInArrow(pair_block, _PAIR_RUNS)
 
 
 def _rerank(pairs: DataFrame) -> DataFrame:

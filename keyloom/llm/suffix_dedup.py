@@ -35,7 +35,7 @@ _FINGERPRINT_BITS = 48
 _SEED_WEIGHT = 3
 # Anchors are chosen for so many strings at a time, which keeps the arrays in the CPU's cache.
 _STRETCH = 1 << 16
-_REGION_INDEX = "block int, first_id bigint, digest binary, origin bigint, position bigint"
+_REGION_INDEX = "first_id bigint, digest binary, origin bigint, position bigint"
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -56,7 +56,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
     texts = corpus.distinct_texts(docs)
     with Scratch(spark) as scratch:
         regions = _candidate_regions(corpus.text_blocks(docs, texts), length, scratch)
-        tied = double_prefixes(_seed_ranks(regions, seed), seed, length, scratch)
+        tied = double_prefixes(_seed_ranks(regions, seed), seed, length, regions.count, scratch)
         spans = lasting_table(_covered(regions, tied, length), "spans")
 
     def removed(first_copy: Column) -> dict[str, Column]:
@@ -200,9 +200,7 @@ def _covered(regions: Blocks, tied: DataFrame, length: int) -> DataFrame:
     schema = arrays.arrow_schema(corpus.SPAN_ROWS)
 
     def index_of(block: int, texts: pa.Table) -> Records:
-        positions = corpus.text_positions(block, texts)
-        index = {name: texts[name] for name in ("first_id", "digest", "origin")}
-        return {**index, "position": positions, "block": positions >> corpus.PLACE_BITS}
+        return texts.append_column("position", [corpus.text_positions(block, texts)])
 
     def spans(index: pa.Table, runs: pa.Table) -> pa.Table:
         starts, n_strings = arrays.numbers(runs, "position", "length")
@@ -213,9 +211,8 @@ def _covered(regions: Blocks, tied: DataFrame, length: int) -> DataFrame:
         keys = {name: index[name] for name in ("first_id", "digest")}
         return arrays.table_of({**keys, "start": starts + shifts, "end": ends + shifts}, schema)
 
-    block = F.shiftright("position", corpus.PLACE_BITS).cast("int")
-    runs = tied.select(block.alias("block"), "position", "length").groupBy("block")
-    index = regions.rows(index_of, _REGION_INDEX).groupBy("block")
+    runs = corpus.by_position(tied.select("position", "length"), regions.count)
+    index = corpus.by_position(regions.rows(index_of, _REGION_INDEX), regions.count)
     return index.cogroup(runs).applyInArrow(spans, corpus.SPAN_ROWS)
 
 

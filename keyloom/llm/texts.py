@@ -11,11 +11,11 @@ from collections.abc import Callable, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from keyloom.llm.arrays import merge_intervals, offsets_of
-from keyloom.llm.blocks import PARCELS, Blocks, blocks_for, parcels_of
+from keyloom.llm.blocks import PARCELS, Blocks, blocks_for, by_block, parcels_of
 from keyloom.llm.columns import annotate, let, ordered_id, whole_text
 from keyloom.llm.scratch import lasting_table
 
@@ -63,8 +63,8 @@ def text_blocks(docs: DataFrame, texts: DataFrame) -> Blocks:
         found = copies["text"].take(pc.index_in(wanted["digest"], copies["digest"]))
         return parcels_of({key[0].as_py(): wanted.append_column("text", found)})
 
-    wanted = texts.select(block, *_KEY, "n_copies").groupBy("block")
-    copies = rows.select(block, "digest", "text").groupBy("block")
+    wanted = by_block(texts.select(block, *_KEY, "n_copies"), count)
+    copies = by_block(rows.select(block, "digest", "text"), count)
     return Blocks(wanted.cogroup(copies).applyInArrow(first_copies, PARCELS), count, gathered=True)
 
 
@@ -74,6 +74,12 @@ def text_positions(block: int, texts: pa.Table) -> np.ndarray:
     return (block << PLACE_BITS) + offsets_of(lengths + 1)[:-1]
 
 
+def by_position(rows: DataFrame, n_blocks: int) -> GroupedData:
+    """Group rows by the block that their ``position`` lies in."""
+    block = F.shiftright("position", PLACE_BITS).cast("int")
+    return by_block(rows.withColumn("block", block), n_blocks)
+
+
 def spans_at(block: int, texts: pa.Table, starts: np.ndarray, ends: np.ndarray) -> dict:
     """The union of ranges of positions, as byte spans of the block's texts.
 

@@ -82,5 +82,5 @@ def test_doubling_ranks_each_suffix_by_the_first_with_its_prefix(spark):
 
     runs = frame(spark, RUNS, [(at, 1, rank) for at, rank in tied(1).items()])
     with Scratch(spark) as scratch:
-        found = rows_of(double_prefixes(runs, 1, 11, scratch))
+        found = rows_of(double_prefixes(runs, 1, 11, 1, scratch))
     assert {at + n: rank + n for at, size, rank in found for n in range(size)} == tied(11)
