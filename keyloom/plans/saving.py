@@ -19,7 +19,7 @@ from keyloom.operators.screening import Screened, no_nulls, screen
 from keyloom.operators.timed import Batch
 from keyloom.operators.upserts import Writes, upsert
 from keyloom.session import concurrently, kept, scratch_folder
-from keyloom.sources.catalog import overwrite_catalog_table, scan_catalog
+from keyloom.sources.catalog import replace_catalog_rows, scan_catalog
 from keyloom.sources.stored import SaveReport, StoredTable
 from keyloom.table import KeyedTable
 
@@ -123,7 +123,7 @@ def save_to_catalog(
         quarantine = quarantine or scratch_folder(spark, "rejected")
         screened.rejected.write.parquet(quarantine, mode="append")
     n_saved = saved.count() if to_rows else n_accepted
-    report = SaveReport(n_saved, n_rejected, overwrite_catalog_table(name, merged))
+    report = SaveReport(n_saved, n_rejected, replace_catalog_rows(name, merged))
     log.info("Saved %s: %s, quarantine %s", name, report, quarantine)
     return report
 

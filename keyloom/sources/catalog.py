@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import json
+import logging
+import re
+import uuid
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from keyloom.functions.columns import quoted, quoted_text
 from keyloom.keys import Key, Names, as_names
-from keyloom.session import configured, scratch_folder
+from keyloom.sources.files import Folder
 from keyloom.sources.names import UnknownName, split_name
 from keyloom.table import KeyedTable
 
+log = logging.getLogger(__name__)
+
 _KEY = "keyloom.key"
 _SETS = "keyloom.sets"
-# While a table is being overwritten, this names the folder that holds all its next rows.
+# While a table is being moved to a new folder, this names a twin table that is there already.
 _STAGED = "keyloom.staged"
 
 
@@ -35,31 +43,45 @@ def scan_catalog(spark: SparkSession, name: str, key: Key | str | None = None) -
     def sibling(other: str) -> KeyedTable:
         return scan_catalog(spark, other if "." in other else f"{keyspace}.{other}")
 
-    rows, sets = spark.table(identifier), properties.get(_SETS, "").split()
-    if _STAGED in properties:
-        staged = spark.read.schema(rows.schema).parquet(properties[_STAGED])
-        return KeyedTable(staged, key, table, sets, sibling)
+    rows, sets = spark.table(properties.get(_STAGED, identifier)), properties.get(_SETS, "").split()
     buckets = {column.name for column in spark.catalog.listColumns(identifier) if column.isBucket}
     return KeyedTable(rows, key, table, sets, sibling, bucketed=buckets == set(key.partition))
 
 
-def overwrite_catalog_table(name: str, rows: DataFrame) -> int:
+def replace_catalog_rows(name: str, rows: DataFrame) -> int:
     """Replace a catalog table's rows by ones that may be computed from them, and count these.
 
-    The table keeps its format, columns, partitions and buckets. Spark empties a table before it
-    fills it, so the rows are first written to the shared folder, which the table then names. If the
-    job stops, `scan_catalog` reads them from there until a later save completes.
+    The rows are written, in the table's format, partitions and buckets, to a new folder beside its
+    current one, and the table is then pointed there. The earlier folder is left for its owner to
+    remove. Partitions are pointed there one by one; if the job stops among them, `scan_catalog`
+    reads the new folder until a later save completes.
     """
-    spark = rows.sparkSession
-    identifier, folder = _identifier(spark, name), scratch_folder(spark, "staged")
-    rows = rows.select(*spark.table(identifier).columns)
-    rows.write.parquet(folder)
-    _set_properties(spark, identifier, {_STAGED: folder})
-    staged = spark.read.schema(rows.schema).parquet(folder)
-    with configured(spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
-        staged.write.insertInto(identifier, overwrite=True)
+    spark, suffix = rows.sparkSession, f"keyloom_{uuid.uuid4().hex}"
+    identifier, twin = _identifier(spark, name), f"{quoted(split_name(name)[0])}.{suffix}"
+    details = json.loads(spark.sql(f"DESCRIBE EXTENDED {identifier} AS JSON").first()[0])
+    folder = re.sub(r"(\.keyloom_\w+)?/*$", f".{suffix}", details["location"], count=1)
+
+    # With a location of its own the twin is external, so dropping it leaves its files.
+    spark.sql(f"CREATE TABLE {twin} LIKE {identifier} LOCATION {quoted_text(folder)}")
+    rows.select(*spark.table(twin).columns).write.insertInto(twin)
+    _set_properties(spark, identifier, {_STAGED: twin})
+    spark.sql(f"ALTER TABLE {identifier} SET LOCATION {quoted_text(folder)}")
+    if details.get("partition_columns"):
+        _move_partitions(spark, identifier, folder)
     spark.sql(f"ALTER TABLE {identifier} UNSET TBLPROPERTIES ('{_STAGED}')")
-    return staged.count()
+    spark.sql(f"DROP TABLE {twin}")
+    log.info("Table %s is now in %s and no longer in %s", name, folder, details["location"])
+    return spark.table(identifier).count()
+
+
+def _move_partitions(spark: SparkSession, identifier: str, folder: str) -> None:
+    for (path,) in spark.sql(f"SHOW PARTITIONS {identifier}").collect():
+        pairs = (map(unquote, part.split("=")) for part in path.split("/"))
+        spec = ", ".join(f"{quoted(column)} = {quoted_text(value)}" for column, value in pairs)
+        Folder(spark, folder).make(f"./{path}")
+        moved = quoted_text(f"{folder}/{path}")
+        spark.sql(f"ALTER TABLE {identifier} PARTITION ({spec}) SET LOCATION {moved}")
+    spark.sql(f"ALTER TABLE {identifier} RECOVER PARTITIONS")
 
 
 def _set_properties(spark: SparkSession, identifier: str, properties: dict[str, str]) -> None:

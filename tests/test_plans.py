@@ -59,6 +59,12 @@ def test_a_positional_save_ignores_names(spark, things):
     assert_rows(saved.to_df(), [("a", None, None, Decimal(7))])
 
 
+def test_an_untyped_null_clears_a_column(spark, things):
+    stored = save(things, frame(spark, "k string, big int", [("a", 1)]))
+    cleared = save(stored, stored.to_df().groupBy("k").agg(F.lit(None).alias("big")))
+    assert_rows(cleared.to_df(), [("a", None, None, None)])
+
+
 def test_an_empty_save_reports_zeros(spark, things):
     assert save(things, frame(spark, "k string, big int", [])).report == SaveReport()
 

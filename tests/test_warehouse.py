@@ -5,7 +5,6 @@ from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from keyloom import Key, KeyedTable, Layout, UnknownName, Warehouse, copy_table, coscan, save
 from keyloom.operators.screening import no_nulls, screen
@@ -53,23 +52,20 @@ def test_catalog_tables_keep_their_key_in_their_properties(spark, numbers):
 
 
 def test_a_catalog_table_is_saved_into_and_loses_nothing_in_a_stop(spark, tmp_path):
-    def emptied_and_stopped(*_, **__):
-        spark.sql("TRUNCATE TABLE default.stock")
-        raise OSError("stopped for the test")
-
-    stored = frame(spark, "id int, note string, shelf string", [(1, "kept", "a"), (2, "too", "b")])
+    untouched = [(2, "too", "b:/ =%"), (4, "too", None)]
+    stored = frame(spark, "id int, note string, shelf string", [(1, "kept", "a"), *untouched])
     stored.write.partitionBy("shelf").bucketBy(2, "id").saveAsTable("stock", format="orc")
     declared = spark.catalog.listColumns("stock")
     rows = frame(spark, "id long, shelf string", [(1, "c"), (3, "c"), (None, "c")])
     run = partial(save_to_catalog, rows, "default.stock", "id", quarantine=str(tmp_path))
-    expected = [(1, "kept", "c"), (2, "too", "b"), (3, None, "c")]
+    expected = [(1, "kept", "c"), (3, None, "c"), *untouched]
 
-    with mock.patch.object(DataFrameWriter, "insertInto", emptied_and_stopped):
+    with mock.patch("keyloom.sources.catalog._move_partitions", side_effect=OSError):
         with pytest.raises(OSError):
             run()
     assert_rows(scan_catalog(spark, "default.stock", "id").rows, expected)
     assert_rows(spark.read.parquet(str(tmp_path)), [(None, "c", "null id")])
-    assert run() == SaveReport(n_saved=2, n_rejected=1, n_written=3)
+    assert run() == SaveReport(n_saved=2, n_rejected=1, n_written=4)
     assert_rows(spark.newSession().table("stock"), expected)
     assert spark.catalog.listColumns("stock") == declared
     assert scan_catalog(spark, "default.stock", "id").bucketed
@@ -80,6 +76,19 @@ def test_a_catalog_table_is_saved_into_and_loses_nothing_in_a_stop(spark, tmp_pa
         save_to_catalog(rows, "default.stocks", "id")
 
 
+def test_a_catalog_save_removes_no_file_and_shows_nothing_until_it_is_whole(spark, tmp_path):
+    folder = str(tmp_path / "first folder")
+    spark.range(3).selectExpr("id", "1 AS n").write.saveAsTable("counts", path=folder)
+    changes = spark.range(2, 4).selectExpr("id", "2 AS n")
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        save_to_catalog(changes.selectExpr("id", "'no' || id AS n"), "default.counts", "id")
+    assert_rows(spark.table("counts"), [(0, 1), (1, 1), (2, 1)])
+    for _ in range(2):
+        save_to_catalog(changes, "default.counts", "id")
+        assert_rows(spark.table("counts"), [(0, 1), (1, 1), (2, 2), (3, 2)])
+    assert_rows(spark.read.parquet(folder), [(0, 1), (1, 1), (2, 1)])
+
+
 def test_a_table_refuses_rows_with_other_columns(warehouse, numbers):
     table = copy_table(warehouse, numbers, "a.numbers")
     for rows in (numbers.rows.drop("notes"), numbers.rows.selectExpr("*", "1 AS tally")):
