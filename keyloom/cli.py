@@ -19,6 +19,8 @@ from keyloom.operators.lookup import JOIN_TYPES, lookup
 from keyloom.operators.profiles import size_profile
 from keyloom.operators.sizing import ShardBounds
 from keyloom.operators.spans import describe_spans
+from keyloom.plans.claiming import claim_keys
+from keyloom.plans.colocation import colocate
 from keyloom.plans.copying import copy_table, migrate
 from keyloom.plans.export import export_tables
 from keyloom.plans.loading import load_delimited_lines, load_json_lines
@@ -155,6 +157,17 @@ def _export(warehouse: Warehouse, options: Options) -> Outcome:
     return export_tables(tables, options.folder, bounds).tables
 
 
+def _colocate(warehouse: Warehouse, options: Options) -> Outcome:
+    """Copy tables into a keyspace, placed alike so that reading them together needs no shuffle."""
+    return colocate(warehouse, [warehouse.scan(name) for name in options.tables], options.keyspace)
+
+
+def _claim(warehouse: Warehouse, options: Options) -> Outcome:
+    """Let each input row take its key if that is free, hold it for a time, and show who won."""
+    feed, order = _input(warehouse, options), {"attempt_id": options.id, "at": options.at}
+    return claim_keys(warehouse, options.table, feed, options.key, options.ttl, **order).outcomes
+
+
 def _tracker(warehouse: Warehouse, options: Options) -> Outcome:
     """Run one of the video tracker's jobs on a folder of its Parquet files."""
     module, _, name = options.job.partition(".")
@@ -260,6 +273,14 @@ def _parser() -> argparse.ArgumentParser:
     option("--max-keys", type=int, default=ShardBounds.max_keys, help="keys per shard")
     option("--max-mb", type=int, default=ShardBounds.max_mb, help="megabytes per shard")
 
+    add(_colocate, "keyspace", "tables")
+
+    option = add(_claim, "table", "input", gives_rows=True)
+    option("--key", required=True, **key)
+    option("--ttl", type=int, required=True, help="the seconds for which a key is held")
+    option("--id", required=True, help="the input's column that identifies an attempt")
+    option("--at", required=True, help="the input's column with the time of an attempt")
+
     add(_tracker, "job", "data_dir", gives_rows=True)
 
     option = add(_follow, "folder")

@@ -52,6 +52,17 @@ def test_copying_commands(run):
     assert {json.loads(report)["n_written"] for report in (migrated, saved, exported)} == {n_rows}
 
 
+def test_placing_and_claiming_commands(run, spark, tmp_path):
+    placed = run("colocate @/w placed t.readings t.segments").splitlines()
+    assert [json.loads(line)["table"] for line in placed] == ["placed.readings", "placed.segments"]
+    run(
+        "claim @/w t.views @/plays.parquet --key 'viewer_id; video_id' --ttl 1800 --id play_id "
+        "--at played_at --output @/claims"
+    )
+    claims = spark.read.parquet(str(tmp_path / "claims")).drop("viewer_id", "video_id")
+    assert_matches_sql(claims, expected_sql()["claim_with_ttl"], str(tmp_path))
+
+
 def test_loading_and_replaying_give_the_jobs_results(run, spark, tmp_path):
     run(
         "load @/w t.readings @/crawl_lines.parquet --where \"fmt = 'csv'\" --format csv "
