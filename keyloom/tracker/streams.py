@@ -19,6 +19,7 @@ from keyloom.functions.columns import is_finite, or_zero, without_nan
 from keyloom.operators.lookup import lookup, narrowed_to
 from keyloom.session import empty_frame
 from keyloom.sources.lines import parse_positional
+from keyloom.sources.stored import StoredTable
 from keyloom.sources.warehouse import Warehouse
 from keyloom.streaming.feeds import replay_feed
 from keyloom.streaming.jobs import stream_aggregates, stream_statements, stream_upserts
@@ -53,7 +54,8 @@ def follow_writes(warehouse: Warehouse, statements: DataFrame, **options: Any) -
 
 def stream_replay_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is visible after the statement log has been streamed into an empty table."""
-    return _replayed(spark, data_dir, LIVE_SEGMENTS)
+    # One rewrite at the end applies the deletes, so that no reader has to.
+    return _replayed(spark, data_dir, LIVE_SEGMENTS).consolidate().to_df(READ_TIME)
 
 
 def follow_lines(warehouse: Warehouse, lines: DataFrame, **options: Any) -> StreamingQuery:
@@ -74,7 +76,7 @@ def follow_lines(warehouse: Warehouse, lines: DataFrame, **options: Any) -> Stre
 
 def stream_load_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's latest reading after the crawler's lines have been streamed."""
-    return _replayed(spark, data_dir, LATEST_READINGS)
+    return _replayed(spark, data_dir, LATEST_READINGS).to_df()
 
 
 def follow_plays(warehouse: Warehouse, plays: DataFrame, **options: Any) -> StreamingQuery:
@@ -102,7 +104,7 @@ def follow_plays(warehouse: Warehouse, plays: DataFrame, **options: Any) -> Stre
 
 def stream_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched plays after all plays have been streamed."""
-    return _replayed(spark, data_dir, ENRICHED_PLAYS, "videos", "segments")
+    return _replayed(spark, data_dir, ENRICHED_PLAYS, "videos", "segments").to_df()
 
 
 def follow_counters(warehouse: Warehouse, plays: DataFrame, **options: Any) -> StreamingQuery:
@@ -121,7 +123,7 @@ def follow_counters(warehouse: Warehouse, plays: DataFrame, **options: Any) -> S
 
 def stream_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily counters after all plays have been streamed."""
-    return _replayed(spark, data_dir, DAILY_PLAYS)
+    return _replayed(spark, data_dir, DAILY_PLAYS).to_df()
 
 
 def follow_metrics(warehouse: Warehouse, reports: DataFrame, **options: Any) -> StreamingQuery:
@@ -149,7 +151,7 @@ def follow_metrics(warehouse: Warehouse, reports: DataFrame, **options: Any) ->
 
 def stream_metrics_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly requests, errors and latency per cluster after all reports have been streamed."""
-    hourly = _replayed(spark, data_dir, HOURLY_METRICS)
+    hourly = _replayed(spark, data_dir, HOURLY_METRICS).to_df()
     mean = (F.col("timed_seconds") / F.col("timed_requests")).alias("mean_s")
     counts = "n_reports", "requests", "errors"
     return hourly.select("cluster.cluster_name", "hour_start", *counts, mean, "p99_max")
@@ -165,10 +167,10 @@ FOLLOWERS = {
 }
 
 
-def _replayed(spark: SparkSession, data_dir: str, live_table: str, *stored: str) -> DataFrame:
+def _replayed(spark: SparkSession, data_dir: str, live_table: str, *stored: str) -> StoredTable:
     """Follow the archived feed of ``live_table`` to its end, beside the tables ``stored``."""
     feed, follow = FOLLOWERS[live_table]
     warehouse = workspace(spark, data_dir, *stored)
     replay = replay_feed(spark, path_of(data_dir, feed), SCHEMAS[feed], _REPLAY_BATCHES)
     follow(warehouse, replay.stream, n_partitions=replay.n_partitions).awaitTermination()
-    return warehouse.table(live_table).to_df(READ_TIME)
+    return warehouse.table(live_table)

@@ -87,6 +87,7 @@ def test_a_catalog_save_removes_no_file_and_shows_nothing_until_it_is_whole(spar
         save_to_catalog(changes, "default.counts", "id")
         assert_rows(spark.table("counts"), [(0, 1), (1, 1), (2, 2), (3, 2)])
     assert_rows(spark.read.parquet(folder), [(0, 1), (1, 1), (2, 1)])
+    assert [path.stem for path in tmp_path.iterdir()] == ["first folder"] * 3
 
 
 def test_a_table_refuses_rows_with_other_columns(warehouse, numbers):
