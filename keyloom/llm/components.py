@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.llm.scratch import Scratch
 from keyloom.operators.joins import splittable_join
 
+_EDGES = "node bigint, root bigint"
+
 
-def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(
+    edges: DataFrame, scratch: Scratch, task_edges: int = 1 << 18
+) -> DataFrame:
     """Give every ``node`` the smallest node of its component as ``root``; roots get no row.
 
-    Each edge leads from a ``node`` to a smaller ``root``. A node's neighbours are only ever reduced
-    to their minimum, never listed, so a node of any degree is shared out over many tasks.
+    Each edge leads from a ``node`` to a smaller ``root``. Before every step, each task contracts
+    about ``task_edges`` edges on its own, which saves many steps. A node's neighbours are only ever
+    reduced to their minimum, never listed, so a node of any degree is shared out over many tasks.
     """
+    n_tasks = edges.count() // task_edges + 1
     while True:
-        edges = scratch.table(edges.distinct(), "edges")
+        dealt = edges.repartitionById(n_tasks, F.hash("node", "root"))
+        edges = scratch.table(dealt.mapInArrow(_contract, _EDGES).distinct(), "edges")
         if _are_stars(edges):
             return edges
         edges = _small_star(_large_star(edges))
@@ -35,6 +45,14 @@ def local_roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray
     return roots
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's edges by stars that connect the same nodes."""
+    ends = np.hstack([np.empty((2, 0), np.int64), *(np.array(batch.columns) for batch in batches)])
+    nodes, numbered = np.unique(ends, return_inverse=True)
+    roots = nodes[local_roots(len(nodes), *numbered.reshape(ends.shape))]
+    yield pa.record_batch({"node": nodes, "root": roots}).filter(roots < nodes)
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     turned = F.struct(F.col("root").alias("node"), F.col("node").alias("root"))
     return edges.select(F.inline(F.array(F.struct("node", "root"), turned)))

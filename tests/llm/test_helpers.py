@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -77,12 +78,13 @@ def test_the_sketch_never_underestimates_and_clears_most_unique_keys(spark, many
     assert np.mean([estimate == counts[word] for word, estimate in estimates]) > 0.98
 
 
-def test_components_of_a_long_chain_and_a_wide_star(spark):
+@pytest.mark.parametrize("task_edges", [60, 10_000])
+def test_components_of_a_long_chain_and_a_wide_star(spark, task_edges):
     chain = random.Random(0).sample(range(60), 60)
     pairs = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(100, 400))]
     edges = frame(spark, "node bigint, root bigint", [(max(pair), min(pair)) for pair in pairs])
     with Scratch(spark) as scratch:
-        roots = dict(rows_of(connected_components(edges, scratch)))
+        roots = dict(rows_of(connected_components(edges, scratch, task_edges)))
     assert roots == dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 400), 500], 100)
 
 
