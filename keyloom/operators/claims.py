@@ -66,6 +66,9 @@ def _successes(firsts: DataFrame, key: list[str], life: Column) -> DataFrame:
     while not links.isEmpty():
         further = links.join(reached, place, "left_semi").select(*key, "_next")
         reached = reached.union(materialize(further, "successes"))
-        doubled = splittable_join(links.toDF(*key, "_from", "_time"), links, place)
+        # Any further success is where some link leads. As chains merge, ever fewer attempts are.
+        targets = links.select(*key, "_next").distinct()
+        possible = links.join(reached.union(targets), place, "left_semi")
+        doubled = splittable_join(possible.toDF(*key, "_from", "_time"), links, place)
         links = materialize(doubled.select(*key, F.col("_from").alias("_time"), "_next"), "links")
     return moments.join(reached, place, "left_semi").select(*place, "holder_id")
