@@ -85,7 +85,8 @@ def near_duplicates(
 def _shingle_sets(docs: DataFrame, shingle: int, least: Fraction, scratch: Scratch) -> DataFrame:
     """One row per distinct text, numbered as ``node``, with its set and that set's prefix."""
     with Scratch(docs.sparkSession) as early:
-        blocks = corpus.text_blocks(docs, corpus.distinct_texts(docs)).saved(early, "blocks")
+        distinct = early.table(corpus.distinct_texts(docs), "texts")
+        blocks = corpus.text_blocks(docs, distinct).saved(early, "blocks")
         sketch = CountMin(math.ceil(blocks.count / _BLOCKS_PER_SKETCH_SHARD))
         repeats = sketch.repeats(blocks, lambda texts: _shingles(texts, shingle)[0])
         sets = blocks.rows(partial(_describe_sets, sketch, shingle, least), _SETS, repeats)

@@ -53,7 +53,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
     if length < 1:
         raise ValueError("A repeated string has at least one byte")
     spark, seed = docs.sparkSession, min(length, _SEED_BYTES)
-    texts = corpus.distinct_texts(docs)
+    texts = lasting_table(corpus.distinct_texts(docs), "texts")
     with Scratch(spark) as scratch:
         regions = _candidate_regions(corpus.text_blocks(docs, texts), length, scratch)
         tied = double_prefixes(_seed_ranks(regions, seed), seed, length, regions.count, scratch)

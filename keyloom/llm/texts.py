@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from keyloom.llm.arrays import merge_intervals, offsets_of
 from keyloom.llm.blocks import PARCELS, Blocks, blocks_for, by_block, parcels_of
 from keyloom.llm.columns import annotate, let, ordered_id, whole_text
-from keyloom.llm.scratch import lasting_table
 
 SPAN_ROWS = "first_id bigint, digest binary, start int, end int"
 _SPANS = "array<struct<start:int,end:int>>"
@@ -34,12 +33,11 @@ def text_digest() -> Column:
 
 def distinct_texts(docs: DataFrame) -> DataFrame:
     """One row per text: ``digest``, ``first_id``, ``n_copies``, and the ``n_bytes`` of them all."""
-    texts = docs.groupBy(text_digest().alias("digest")).agg(
+    return docs.groupBy(text_digest().alias("digest")).agg(
         F.min(ordered_id()).alias("first_id"),
         F.count("*").alias("n_copies"),
         F.sum(F.octet_length(whole_text())).alias("n_bytes"),
     )
-    return lasting_table(texts, "texts")
 
 
 def text_blocks(docs: DataFrame, texts: DataFrame) -> Blocks:

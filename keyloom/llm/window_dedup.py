@@ -42,7 +42,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
     if window < 1:
         raise ValueError("A window has at least one word")
     spark = docs.sparkSession
-    texts = corpus.distinct_texts(docs)
+    texts = lasting_table(corpus.distinct_texts(docs), "texts")
     with Scratch(spark) as scratch:
         blocks = corpus.text_blocks(docs, texts).saved(scratch, "blocks")
         sketch = CountMin(math.ceil(blocks.count / _BLOCKS_PER_SKETCH_SHARD))
