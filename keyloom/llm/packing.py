@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import itertools
 import json
+import re
 from array import array
 from collections import deque
 from collections.abc import Iterable, Iterator
@@ -62,7 +63,8 @@ def pack_documents(
     One row per piece of a document: its ``start`` and ``length`` among the document's
     ``doc_tokens`` ids, its ``offset`` in the sequence ``sequence_id``, and its ``ids`` as
     little-endian 32-bit numbers. Every id lies in exactly one piece. Sequence ids rise with the
-    document ids, but are not consecutive. The tokenizer must be one that drops white space.
+    document ids, but are not consecutive. The tokenizer must be one that drops white space and
+    encodes punctuation apart from letters.
 
     A null or empty text is just the end id. Null ids come last, rows that tie on their id are
     ordered by text, and repeated rows are each packed. Other columns are ignored, and an empty
@@ -83,7 +85,7 @@ def pack_documents(
                 pieces = _pack(ids, texts, encoder(), packing)
                 pieces["sequence_id"] += next_sequence
                 next_sequence = pieces["sequence_id"][-1] + 1
-                yield from arrays.table_of(pieces, schema).to_batches()
+                yield from pa.table(pieces).cast(schema).to_batches()
 
     text = F.make_valid_utf8(whole_text()).cast("binary").alias("text")
     bounds = _lane_bounds(docs, lane_docs)
@@ -162,8 +164,9 @@ def _stretches(docs: Iterable[tuple[int | None, bytes]]) -> Iterator[tuple[list,
 
 def _pack(ids: list, texts: list[bytes], encoder: WordCache, packing: Packing) -> dict:
     words = Words(pa.array(texts, pa.large_binary()))
-    encoded = encoder.ids_of(words.to_arrow())
-    before_word = encoded.offsets.to_numpy().astype(np.int64)
+    parts, first_parts = _without_final_marks(words)
+    encoded = encoder.ids_of(parts)
+    before_word = encoded.offsets.to_numpy().astype(np.int64)[first_parts]
     doc_ends = before_word[words.offsets[1:]]
     tokens = np.insert(encoded.values.to_numpy().astype("<u4"), doc_ends, packing.end_id)
     doc_offsets = before_word[words.offsets] + np.arange(len(ids) + 1)
@@ -191,6 +194,21 @@ def _pack(ids: list, texts: list[bytes], encoder: WordCache, packing: Packing) -
     }
 
 
+def _without_final_marks(words: Words) -> tuple[pa.Array, np.ndarray]:
+    """The words in parts that encode independently, and the offset of each word among those.
+
+    A full stop or comma after a word's last letter is a part of its own, or most words would be
+    encoded three times over.
+    """
+    data, offsets = arrays.bytes_of(words.to_arrow())
+    last, before = data[offsets[1:] - 1], data[offsets[1:] - 2]
+    after_letter = (np.diff(offsets) > 1) & ((before | 32) - ord("a") < 26)
+    parted = after_letter & ((last == ord(".")) | (last == ord(",")))
+    following = np.flatnonzero(parted) + 1
+    cuts = np.insert(offsets, following, offsets[following] - 1)
+    return arrays.binary_array(data, cuts), arrays.offsets_of(parted + 1)
+
+
 def _offered_cuts(
     doc_offsets: np.ndarray, sentence_ends: np.ndarray, packing: Packing
 ) -> tuple[list[int], list[int]]:
@@ -231,5 +249,5 @@ def _require_whole_words(tokenizer: Tokenizer) -> None:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
     probe = "One line,  two\tspaces.\n\nAnother line"
-    if ids(probe) != [token for word in probe.split() for token in ids(word)]:
-        raise ValueError("Packing needs a tokenizer that drops the white space between words")
+    if ids(probe) != [token for part in re.findall(r"\w+|[.,]", probe) for token in ids(part)]:
+        raise ValueError("Packing needs a tokenizer that drops the white space and parts off marks")
