@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from keyloom.llm.arrays import merge_intervals, offsets_of
-from keyloom.llm.blocks import PARCELS, Blocks, blocks_for, by_block, parcels_of
+from keyloom.llm.blocks import PARCELS, Blocks, block_bytes, blocks_for, by_block, parcels_of
 from keyloom.llm.columns import annotate, let, ordered_id, whole_text
 
 SPAN_ROWS = "first_id bigint, digest binary, start int, end int"
 _SPANS = "array<struct<start:int,end:int>>"
 _KEY = ["first_id", "digest"]
+# So many repeats of a row may travel to its block; more are worth a shuffle that merges them.
+_MAX_REPEATS = 8
 
 # A position names a byte of the corpus: its block, followed by so many bits for its place there.
 PLACE_BITS = 32
@@ -44,17 +46,21 @@ def text_blocks(docs: DataFrame, texts: DataFrame) -> Blocks:
     """The distinct texts in blocks, as ``first_id``, ``digest``, ``n_copies`` and ``text``.
 
     Rows are dealt by id as well as by text, so copies spread over all blocks. Only the block of a
-    text's first copy keeps it.
+    text's first copy keeps it. Copies that share their id too would all meet in one block, so if
+    they could overfill it they are merged first, mostly before they move.
     """
-    row_overhead = 64
-    n_bytes = texts.agg(F.sum(F.col("n_bytes") + row_overhead * F.col("n_copies"))).first()[0]
-    count = blocks_for(docs.sparkSession, n_bytes or 0)
+    spark, row_overhead = docs.sparkSession, 64
+    weight = F.col("n_bytes") + row_overhead * F.col("n_copies")
+    n_bytes, heaviest = (n or 0 for n in texts.agg(F.sum(weight), F.max(weight)).first())
+    count = blocks_for(spark, n_bytes)
     block = F.pmod(F.xxhash64(*_KEY), F.lit(count)).cast("int").alias("block")
     rows = docs.select(
         ordered_id().alias("first_id"),
         text_digest().alias("digest"),
         whole_text().cast("binary").alias("text"),
     )
+    if heaviest > block_bytes(spark) and _most_rows_of_an_id(docs) > _MAX_REPEATS:
+        rows = rows.distinct()
 
     def first_copies(key: tuple, wanted: pa.Table, copies: pa.Table) -> pa.Table:
         wanted = wanted.drop_columns("block").sort_by([(name, "ascending") for name in _KEY])
@@ -66,6 +72,10 @@ def text_blocks(docs: DataFrame, texts: DataFrame) -> Blocks:
     return Blocks(wanted.cogroup(copies).applyInArrow(first_copies, PARCELS), count, gathered=True)
 
 
+def _most_rows_of_an_id(docs: DataFrame) -> int:
+    return docs.groupBy(ordered_id().alias("id")).count().agg(F.max("count")).first()[0]
+
+
 def text_positions(block: int, texts: pa.Table) -> np.ndarray:
     """The position of each text's first byte. One is skipped between texts, so none touch."""
     lengths = pc.binary_length(texts["text"]).to_numpy().astype(np.int64)

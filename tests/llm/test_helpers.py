@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from keyloom.llm.blocks import FAN_OUT_SETTING
+from keyloom.llm.blocks import FAN_OUT_SETTING, by_block
 from keyloom.llm.components import connected_components
 from keyloom.llm.count_min import CountMin
 from keyloom.llm.scratch import Scratch
@@ -61,6 +61,22 @@ def test_records_reach_their_block_through_any_number_of_relays(spark, many_bloc
     assert sorted(rows_of(arrived)) == [(n, n % 23) for n in range(100)]
 
 
+def test_repeated_rows_do_not_crowd_one_block(spark, many_blocks, monkeypatch):
+    block_sizes = []
+
+    def measured(rows, count):
+        block_sizes.extend(size for _, size in rows_of(rows.groupBy("block").count()))
+        return by_block(rows, count)
+
+    monkeypatch.setattr("keyloom.llm.texts.by_block", measured)
+    singles = [(n, prose(n, 10)) for n in range(100)]
+    docs = docs_frame(spark, singles + [singles[7], (None, prose(8, 10))] * 100)
+    blocks = text_blocks(docs, distinct_texts(docs))
+    found = blocks.rows(lambda block, rows: rows, "first_id bigint, text string, n_copies bigint")
+    assert sorted(rows_of(found)) == [(n, text, 101 if n in (7, 8) else 1) for n, text in singles]
+    assert max(block_sizes) < 25
+
+
 def test_the_sketch_never_underestimates_and_clears_most_unique_keys(spark, many_blocks):
     texts = [prose(n, 100) + " hot" * n for n in range(40)]
     docs, sketch = docs_frame(spark, enumerate(texts)), CountMin(4)
