@@ -5,8 +5,9 @@ distance ``m * r + s`` are within ``r`` in one of the first ``s + 1`` segments,
 in one of the others. So a search widens the radius one segment at a time and verifies what it
 finds, until the distance that it has covered reaches that of its k-th best.
 
-Rows are hashed into shards of bounded size and queries into blocks. A task searches one shard for
-one block, and the best of all shards are merged. Neither side is broadcast.
+Distinct rows are hashed into shards of bounded size and queries into blocks, by id and code
+together, so neither can be a hot key. A task searches one shard for one block, and the best of all
+shards are merged. Neither side is broadcast.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from keyloom.functions.columns import or_zero
 from keyloom.llm import arrays
 
 _SEGMENT_BITS = 16
@@ -73,18 +75,20 @@ def nearest_codes(
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(n_queries / block_queries), math.ceil(n_cores / n_shards))
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+    def search(key: tuple, shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
             return schema.empty_table()
         (ids, codes), (query_ids, sought) = _matrix(shard, n_words), _matrix(block, n_words)
         needed = _first_copies(codes, k)
         query, row, distance = MultiIndex(codes[needed]).search(sought, k)
-        # Every shard gets the same block, so a query's row in it tells queries of one id apart.
-        found = (query_ids[query], query, ids[needed][row], distance)
+        # Every shard gets the same blocks, so a query's place in them tells those of one id apart.
+        found = (query_ids[query], key[1].as_py() << _ROW_BITS | query, ids[needed][row], distance)
         return arrays.table_of(dict(zip(schema.names, found)), schema)
 
     def dealt(side: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        side = side.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int"))
+        words = (or_zero(F.get("code", place)) for place in range(n_words))
+        side = side.withColumn("code", F.array(*words)).distinct()
+        side = side.withColumn(own, F.pmod(F.xxhash64("id", "code"), F.lit(n_own)).cast("int"))
         return side.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
 
     shards = dealt(rows, "shard", n_shards, "block", n_blocks).groupBy("shard", "block")
@@ -152,15 +156,11 @@ def _codes(side: DataFrame) -> DataFrame:
 
 
 def _matrix(side: pa.Table, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows in order of id: their ids, and their codes as a matrix of words."""
-    codes = arrays.one_array(side["code"])
-    cells = np.zeros((len(side), 1 + n_words), np.int64)
-    cells[:, 0] = side["id"].to_numpy()
-    filled = np.arange(n_words) < codes.value_lengths().to_numpy()[:, None]
-    cells[:, 1:][filled] = codes.flatten().fill_null(0).to_numpy()
-    cells = cells[np.lexsort(cells.T[::-1])]
-    cells = cells[arrays.run_offsets(*cells.T)[:-1]]
-    return cells[:, 0], cells[:, 1:].copy().view(np.uint64)
+    """The rows in order of id and code: their ids, and their codes as a matrix of words."""
+    ids = side["id"].to_numpy()
+    codes = arrays.one_array(side["code"]).flatten().to_numpy().reshape(-1, n_words)
+    order = np.lexsort((*codes.T, ids))
+    return ids[order], codes[order].view(np.uint64)
 
 
 def _first_copies(codes: np.ndarray, k: int) -> np.ndarray:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from keyloom.llm import hamming_search
 from keyloom.llm.hamming_search import MultiIndex, nearest_codes, sign_code
 from tests.support import assert_rows, frame
 
@@ -43,6 +44,20 @@ def test_a_hot_code_ties_and_odd_rows_over_many_shards(spark):
     assert_rows(found, list(brute_force(rows, queries, 4)))
 
 
+def test_neither_a_hot_id_nor_a_repeated_row_fills_a_task(spark, monkeypatch):
+    to_matrix = hamming_search._matrix
+
+    def bounded(side, n_words):
+        if len(side) > 100:
+            raise MemoryError("too many rows for the test")
+        return to_matrix(side, n_words)
+
+    monkeypatch.setattr(hamming_search, "_matrix", bounded)
+    rows = [(n % 2 * n, [n * n]) for n in range(300)] + [(5, [9]), (5, [9, 0])] * 100
+    found = nearest_codes(*[frame(spark, CODES, rows)] * 2, k=3, shard_rows=90, block_queries=90)
+    assert_rows(found, list(brute_force(rows, rows, 3)))
+
+
 @pytest.mark.parametrize(("rows", "queries"), [([], [(1, [0])]), ([(1, [0])], []), ([], [])])
 def test_an_empty_side(spark, rows, queries):
     assert nearest_codes(frame(spark, CODES, rows), frame(spark, CODES, queries)).collect() == []
