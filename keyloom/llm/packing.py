@@ -5,40 +5,37 @@ cost least in padding plus penalties for dividing documents. The best previous c
 over a sliding window, which a monotone queue gives in constant time.
 
 Consecutive ids form lanes that are packed independently, a few megabytes of text at a time. Lanes
-depend on the ids alone, so the result does not depend on how the input is partitioned.
+depend on the rows alone, so the result does not depend on how the input is partitioned.
 """
 
 from __future__ import annotations
 
 import itertools
 import json
-import re
-from array import array
+import operator
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from keyloom.functions.columns import quotient
 from keyloom.llm import arrays
 from keyloom.llm.columns import ordered_id, whole_text
-from keyloom.llm.vocabulary import WordCache, per_worker, read_vocabulary
-from keyloom.llm.words import Words
+from keyloom.llm.tokenizing import Tokens, batch_tokenizer
+from keyloom.llm.vocabulary import per_worker, read_vocabulary
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
     "offset bigint, ids binary"
 )
 
-_SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 _STRETCH_BYTES = 4 << 20
 _SAMPLED_PER_LANE = 16
 _MAX_SAMPLED_IDS = 1 << 20
-_WORDS_PER_CALL = 64
 
 
 @dataclass(frozen=True)
@@ -63,26 +60,25 @@ def pack_documents(
     One row per piece of a document: its ``start`` and ``length`` among the document's
     ``doc_tokens`` ids, its ``offset`` in the sequence ``sequence_id``, and its ``ids`` as
     little-endian 32-bit numbers. Every id lies in exactly one piece. Sequence ids rise with the
-    document ids, but are not consecutive. The tokenizer must be one that drops white space and
-    encodes punctuation apart from letters.
+    document ids, but are not consecutive. Any file of the ``tokenizers`` library will do.
 
-    A null or empty text is just the end id. Null ids come last, rows that tie on their id are
-    ordered by text, and repeated rows are each packed. Other columns are ignored, and an empty
-    table gives an empty one.
+    A null or empty text is just the end id. Null ids come last, and repeated rows are each packed.
+    Rows that tie on their id are ordered by text, after being dealt over several lanes if they
+    would overfill one. Other columns are ignored, and an empty table gives an empty one.
     """
     if packing.length < 1:
         raise ValueError("A sequence holds at least one token")
     definition = read_vocabulary(tokenizer_file).decode()
-    _require_whole_words(Tokenizer.from_str(definition))
-    encoder = per_worker(docs.sparkSession, definition, _word_encoder)
+    tokenizer = per_worker(docs.sparkSession, definition, batch_tokenizer)
     schema = arrays.arrow_schema(PIECES)
 
     def pack_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenize = tokenizer()
         rows = itertools.chain.from_iterable(zip(*batch.columns) for batch in batches)
         for lane, members in itertools.groupby(rows, lambda row: row[0].as_py()):
             next_sequence = lane << 32
             for ids, texts in _stretches((row[1].as_py(), row[2].as_py()) for row in members):
-                pieces = _pack(ids, texts, encoder(), packing)
+                pieces = _pack(ids, tokenize(texts), packing)
                 pieces["sequence_id"] += next_sequence
                 next_sequence = pieces["sequence_id"][-1] + 1
                 yield from pa.table(pieces).cast(schema).to_batches()
@@ -97,12 +93,20 @@ def pack_documents(
     )
 
 
-def assemble_sequences(pieces: DataFrame, length: int = 4096, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its ``n_tokens``, and its ``ids`` padded to ``length``."""
+def assemble_sequences(
+    pieces: DataFrame, length: int = 4096, pad_id: int = 0, keep_powers_of_two: bool = True
+) -> DataFrame:
+    """One row per sequence: its ``n_tokens``, and its ``ids`` padded to ``length``.
+
+    With ``keep_powers_of_two``, a sequence of such a size gets no padding, since it can be batched
+    as it is with others of its size.
+    """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     joined = F.aggregate(ordered, F.lit(b""), lambda before, ids: F.concat(before, ids))
-    padded = F.call_function("rpad", joined, F.lit(4 * length), F.lit(pad_id.to_bytes(4, "little")))
-    return pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), padded.alias("ids"))
+    n_tokens = F.sum("length")
+    size = F.when((F.bit_count(n_tokens) == 1) & keep_powers_of_two, n_tokens).otherwise(length)
+    padded = F.call_function("rpad", joined, 4 * size, F.lit(pad_id.to_bytes(4, "little")))
+    return pieces.groupBy("sequence_id").agg(n_tokens.alias("n_tokens"), padded.alias("ids"))
 
 
 def cheapest_cuts(positions: list[int], penalties: list[int], length: int) -> list[int]:
@@ -130,23 +134,35 @@ def cheapest_cuts(positions: list[int], penalties: list[int], length: int) -> li
 
 
 def _lane_bounds(docs: DataFrame, lane_docs: int) -> list[int]:
-    """The ids at which lanes begin. Lanes grow where more would need a larger sample of ids."""
-    ids = docs.select(ordered_id().alias("id"))
-    stride = max(lane_docs // _SAMPLED_PER_LANE, ids.count() // _MAX_SAMPLED_IDS, 1)
-    sampled = ids.where(F.xxhash64("id") % stride == 0).distinct().toArrow()["id"].to_numpy()
-    return np.sort(sampled)[_SAMPLED_PER_LANE::_SAMPLED_PER_LANE].tolist()
+    """The ids at which lanes begin. Lanes grow where more would need a larger sample of ids.
+
+    An id is drawn once for each full stride of its rows, and its hash decides about the rest. So an
+    id with many rows begins many lanes.
+    """
+    stride = max(lane_docs // _SAMPLED_PER_LANE, docs.count() // _MAX_SAMPLED_IDS, 1)
+    n_draws = quotient(F.col("count") + stride - 1 - F.pmod(F.xxhash64("id"), stride), stride)
+    ids = docs.groupBy(ordered_id().alias("id")).count()
+    sampled = ids.select(F.explode(F.array_repeat("id", n_draws.cast("int")))).toArrow()[0]
+    return np.sort(sampled.to_numpy())[_SAMPLED_PER_LANE::_SAMPLED_PER_LANE].tolist()
 
 
 def _lane(bounds: list[int]) -> Column:
-    """How many of the rising bounds a document's id has reached, by binary search."""
+    """A document's lane. Its text chooses among the lanes that begin at its id, if several do."""
     listed = F.from_json(F.lit(json.dumps(bounds)), "array<bigint>")
+    steps = F.lit([1 << bit for bit in range(len(bounds).bit_length(), -1, -1)])
 
-    def bisect(n_passed: Column, step: Column) -> Column:
-        passes = F.get(listed, n_passed + step - 1) <= ordered_id()
-        return F.when(passes, n_passed + step).otherwise(n_passed)
+    def n_bounds(precedes: Callable[[Column, Column], Column]) -> Column:
+        def bisect(n_passed: Column, step: Column) -> Column:
+            passes = precedes(F.get(listed, n_passed + step - 1), ordered_id())
+            return F.when(passes, n_passed + step).otherwise(n_passed)
 
-    steps = [1 << bit for bit in range(len(bounds).bit_length(), -1, -1)]
-    return F.aggregate(F.lit(steps), F.lit(0), bisect)
+        return F.aggregate(steps, F.lit(0), bisect)
+
+    last = n_bounds(operator.le)
+    if len(set(bounds)) == len(bounds):
+        return last
+    n_lanes = F.greatest(last - n_bounds(operator.lt), F.lit(1))
+    return last - F.pmod(F.hash(whole_text()), n_lanes)
 
 
 def _stretches(docs: Iterable[tuple[int | None, bytes]]) -> Iterator[tuple[list, list]]:
@@ -162,21 +178,11 @@ def _stretches(docs: Iterable[tuple[int | None, bytes]]) -> Iterator[tuple[list,
     yield ids, texts
 
 
-def _pack(ids: list, texts: list[bytes], encoder: WordCache, packing: Packing) -> dict:
-    words = Words(pa.array(texts, pa.large_binary()))
-    parts, first_parts = _without_final_marks(words)
-    encoded = encoder.ids_of(parts)
-    before_word = encoded.offsets.to_numpy().astype(np.int64)[first_parts]
-    doc_ends = before_word[words.offsets[1:]]
-    tokens = np.insert(encoded.values.to_numpy().astype("<u4"), doc_ends, packing.end_id)
-    doc_offsets = before_word[words.offsets] + np.arange(len(ids) + 1)
-
-    following = np.append(words.data, np.uint8(0))[words.ends]
-    stops = np.isin(words.data[words.ends - 1], _SENTENCE_ENDS) | (following - ord("\n") < 4)
-    next_words = np.flatnonzero(stops) + 1
-    docs = np.searchsorted(words.offsets, next_words) - 1
-    inner = next_words < words.offsets[docs + 1]
-    sentence_ends = (before_word[next_words] + docs)[inner]
+def _pack(ids: list, tokens: Tokens, packing: Packing) -> dict:
+    ended = np.insert(tokens.ids.astype("<u4"), tokens.offsets[1:], packing.end_id)
+    doc_offsets = tokens.offsets + np.arange(len(ids) + 1)
+    n_ended = np.searchsorted(tokens.offsets[1:], tokens.sentence_ends, side="right")
+    sentence_ends = tokens.sentence_ends + n_ended
 
     offered = _offered_cuts(doc_offsets, sentence_ends, packing)
     cuts = np.array(cheapest_cuts(*offered, packing.length))
@@ -190,25 +196,10 @@ def _pack(ids: list, texts: list[bytes], encoder: WordCache, packing: Packing) -
         "doc_tokens": np.diff(doc_offsets)[doc],
         "sequence_id": sequence,
         "offset": edges[:-1] - cuts[sequence],
-        "ids": arrays.binary_array(tokens, 4 * edges),
+        "ids": arrays.binary_array(ended, 4 * edges),
     }
 
 
-def _without_final_marks(words: Words) -> tuple[pa.Array, np.ndarray]:
-    """The words in parts that encode independently, and the offset of each word among those.
-
-    A full stop or comma after a word's last letter is a part of its own, or most words would be
-    encoded three times over.
-    """
-    data, offsets = arrays.bytes_of(words.to_arrow())
-    last, before = data[offsets[1:] - 1], data[offsets[1:] - 2]
-    after_letter = (np.diff(offsets) > 1) & ((before | 32) - ord("a") < 26)
-    parted = after_letter & ((last == ord(".")) | (last == ord(",")))
-    following = np.flatnonzero(parted) + 1
-    cuts = np.insert(offsets, following, offsets[following] - 1)
-    return arrays.binary_array(data, cuts), arrays.offsets_of(parted + 1)
-
-
 def _offered_cuts(
     doc_offsets: np.ndarray, sentence_ends: np.ndarray, packing: Packing
 ) -> tuple[list[int], list[int]]:
@@ -221,33 +212,3 @@ def _offered_cuts(
     penalties[inside] = packing.mid_sentence_penalty
     positions = np.flatnonzero(penalties >= 0)
     return positions.tolist(), penalties[positions].tolist()
-
-
-def _word_encoder(definition: str) -> WordCache:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    # No word holds a line break, so as a token of its own it lets one call encode many words.
-    tokenizer.add_special_tokens(["\n"])
-    word_end, kind = tokenizer.token_to_id("\n"), np.min_scalar_type(tokenizer.get_vocab_size())
-
-    def encode(words: pa.Array) -> pa.Array:
-        spelled, found = words.cast(pa.string()).to_numpy(False).tolist(), array("q")
-        for first in range(0, len(spelled), _WORDS_PER_CALL):
-            lines = "\n".join(spelled[first : first + _WORDS_PER_CALL]) + "\n"
-            found.extend(tokenizer.encode_batch_fast([lines], add_special_tokens=False)[0].ids)
-        ids = np.asarray(found)
-        ends = np.flatnonzero(ids == word_end)
-        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, ids[ids != word_end].astype(kind))
-
-    return WordCache(encode)
-
-
-def _require_whole_words(tokenizer: Tokenizer) -> None:
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
-    probe = "One line,  two\tspaces.\n\nAnother line"
-    if ids(probe) != [token for part in re.findall(r"\w+|[.,]", probe) for token in ids(part)]:
-        raise ValueError("Packing needs a tokenizer that drops the white space and parts off marks")

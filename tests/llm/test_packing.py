@@ -1,9 +1,9 @@
 """Packing: every id once and in order, with cuts of least cost."""
 
 import itertools
+from collections import Counter
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -17,11 +17,11 @@ from tests.support import rows_of
 TOKENIZER = Tokenizer.from_buffer(read_vocabulary(WORD_TOKENIZER))
 
 
-def ids_of(text):
-    return [*TOKENIZER.encode(text or "", add_special_tokens=False).ids, 2]
+def ids_of(text, tokenizer=TOKENIZER):
+    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
 
-def assert_whole_and_in_order(pieces, docs, length):
+def assert_whole_and_in_order(pieces, docs, length, tokenizer=TOKENIZER):
     pieces = pieces.orderBy("sequence_id", "offset").collect()
     for _, members in itertools.groupby(pieces, lambda piece: piece.sequence_id):
         filled = 0
@@ -32,7 +32,7 @@ def assert_whole_and_in_order(pieces, docs, length):
 
     remaining = iter(pieces)
     for doc_id, text in sorted(docs, key=lambda doc: (rank_of(doc[0]), doc[1] or "")):
-        expected, found = ids_of(text), []
+        expected, found = ids_of(text, tokenizer), []
         while len(found) < len(expected):
             piece = next(remaining)
             assert piece[:4] == (doc_id, len(found), len(piece.ids) // 4, len(expected))
@@ -87,6 +87,31 @@ def test_an_empty_table(spark):
     assert pack_documents(docs_frame(spark, []), WORD_TOKENIZER).collect() == []
 
 
-def test_a_tokenizer_that_encodes_white_space_is_refused(spark):
-    with pytest.raises(ValueError, match="drops the white space"):
-        pack_documents(docs_frame(spark, []), "byte_bpe_50k.json")
+def test_a_tokenizer_that_encodes_white_space(spark):
+    name = "byte_bpe_50k.json"
+    tokenizer = Tokenizer.from_buffer(read_vocabulary(name))
+    docs = [*odd_docs(), (1, prose(1, 5000))]
+    pieces = pack_documents(docs_frame(spark, docs), name, Packing(length=128))
+    assert_whole_and_in_order(pieces, docs, 128, tokenizer)
+
+    sentences = ["é é é é é é é é.", " b é b é b é b!", " c c c c c c c"]
+    docs = docs_frame(spark, [(1, "日本語"), (2, "".join(sentences))])
+    pieces = pack_documents(docs, name, Packing(length=12, end_id=50256)).where("doc_id = 2")
+    found = [np.frombuffer(piece.ids, "<u4").tolist() for piece in pieces.collect()]
+    assert tokenizer.decode_batch(found) == sentences
+
+
+def test_the_rows_of_a_hot_id_are_dealt_over_many_lanes(spark):
+    docs = [((n, 300, None)[n % 3], prose(n, 3)) for n in range(600)]
+    pieces = pack_documents(docs_frame(spark, docs), WORD_TOKENIZER, lane_docs=48)
+    pieces = pieces.orderBy("sequence_id", "offset").collect()
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 150
+    assert [piece.doc_id for piece in pieces] == sorted((doc[0] for doc in docs), key=rank_of)
+    found = Counter((piece.doc_id, *np.frombuffer(piece.ids, "<u4")) for piece in pieces)
+    assert found == Counter((doc_id, *ids_of(text)) for doc_id, text in docs)
+
+
+def test_a_sequence_whose_size_is_a_power_of_two_needs_no_padding(spark):
+    pieces = pack_documents(docs_frame(spark, [(1, "a b c")]), WORD_TOKENIZER)
+    assert len(assemble_sequences(pieces).first().ids) == 4 * 4
+    assert len(assemble_sequences(pieces, keep_powers_of_two=False).first().ids) == 4 * 4096
