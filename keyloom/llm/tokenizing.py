@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from keyloom.llm import arrays
@@ -22,6 +23,8 @@ from keyloom.llm.words import Words
 
 _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 _WORDS_PER_CALL = 64
+# The letters of Latin-1, none of which changes its form beside another.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 
 
 @dataclass(frozen=True, eq=False)
@@ -95,18 +98,42 @@ def _without_final_marks(words: Words) -> tuple[pa.Array, np.ndarray]:
 
 
 def _word_encoder(tokenizer: Tokenizer) -> WordCache:
+    """Words of plain letters go straight to the model, since splitting them costs more than it."""
+    spelling, to_tokens = _letter_spelling(tokenizer), tokenizer.model.tokenize
     # No word holds a line break, so as a token of its own it lets one call encode many words.
     tokenizer.add_special_tokens(["\n"])
     word_end, kind = tokenizer.token_to_id("\n"), np.min_scalar_type(tokenizer.get_vocab_size())
 
     def encode(words: pa.Array) -> pa.Array:
-        spelled, found = words.cast(pa.string()).to_numpy(False).tolist(), array("q")
-        for first in range(0, len(spelled), _WORDS_PER_CALL):
-            lines = "\n".join(spelled[first : first + _WORDS_PER_CALL]) + "\n"
-            found.extend(_ids(tokenizer, lines))
+        words, found = words.cast(pa.string()), array("q")
+        plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+$").to_numpy(False) & bool(spelling)
+        spelled = words.to_numpy(False)
+        for word in spelled[plain].tolist():
+            found.fromlist([token.id for token in to_tokens(word.translate(spelling))])
+            found.append(word_end)
+        others = spelled[~plain].tolist()
+        for first in range(0, len(others), _WORDS_PER_CALL):
+            lines = "\n".join(others[first : first + _WORDS_PER_CALL]) + "\n"
+            found.fromlist(_ids(tokenizer, lines))
         ids = np.asarray(found)
         ends = np.flatnonzero(ids == word_end)
         offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, ids[ids != word_end].astype(kind))
+        lists = pa.ListArray.from_arrays(offsets, ids[ids != word_end].astype(kind))
+        return lists.take(np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1)
 
     return WordCache(encode)
+
+
+def _letter_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What each letter is by the time the model sees it, or nothing if the word decides that."""
+
+    def prepared(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    added = tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.pre_tokenizer is None or any(token.content.isalpha() for token in added):
+        return {}
+    spelling = {ord(letter): "".join(prepared(letter)) for letter in _LETTERS}
+    all_pairs = "".join(one + other for one in _LETTERS for other in _LETTERS)
+    return spelling if prepared(all_pairs) == [all_pairs.translate(spelling)] else {}
