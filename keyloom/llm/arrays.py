@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import Any
 
 import numpy as np
@@ -89,6 +89,24 @@ def bytes_of(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def in_portions(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.Table]:
+    """The same rows, in tables with about ``size`` bytes or elements in a text or list column."""
+    held, room = [], size
+    for batch in batches:
+        is_list = pa.types.is_nested(batch[column].type)
+        lengths = (pc.list_value_length if is_list else pc.binary_length)(batch[column])
+        before, first = offsets_of(lengths.fill_null(0).to_numpy() + 1), 0
+        while first < len(batch):
+            end = min(int(np.searchsorted(before, before[first] + room)), len(batch))
+            held.append(batch[first:end])
+            first, room = end, room - (before[end] - before[first])
+            if room <= 0:
+                yield pa.Table.from_batches(held).combine_chunks()
+                held, room = [], size
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The slices of ``data`` between byte offsets, without a copy."""
     buffers = [None, pa.py_buffer(np.ascontiguousarray(offsets, np.int64)), pa.py_buffer(data)]

@@ -12,6 +12,7 @@ corpus.
 from __future__ import annotations
 
 import math
+import random
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
@@ -19,10 +20,11 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm.arrays import arrow_schema, run_offsets, table_of
+from keyloom.llm.arrays import arrow_schema, in_portions, run_offsets, table_of
 from keyloom.llm.scratch import Scratch
 
 BLOCK_BYTES_SETTING = "spark.keyloom.corpus.blockBytes"
@@ -117,20 +119,13 @@ class Blocks:
         beside: Blocks | None = None,
     ) -> Blocks:
         """Deal records into ``count`` new blocks. ``work`` returns them and each one's block."""
-        fan_out = int(self.parcels.sparkSession.conf.get(FAN_OUT_SETTING, "512"))
-        group = 1
-        while group * fan_out < count:
-            group *= fan_out
+        group, *smaller = _group_sizes(self.parcels.sparkSession, count)
 
-        def dealt(block: int, *records: pa.Table, group: int = group) -> pa.Table:
+        def dealt(block: int, *records: pa.Table) -> pa.Table:
             sent, receivers = work(block, *records)
             return _deal(pa.table(sent), receivers.astype(np.int64), block, group)
 
-        parcels = self.rows(dealt, PARCELS, beside)
-        while group > 1:
-            group //= fan_out
-            parcels = Blocks(parcels, count).rows(_relay(group), PARCELS)
-        return Blocks(parcels, count)
+        return _relayed(self.rows(dealt, PARCELS, beside), count, smaller)
 
     def saved(self, scratch: Scratch, label: str) -> Blocks:
         """The same blocks, computed now and read from a table hereafter."""
@@ -141,6 +136,24 @@ class Blocks:
         return self.parcels.agg(F.sum(measure)).first()[0] or 0
 
 
+def send_from_texts(
+    rows: DataFrame, work: Callable[[int, pa.Table], tuple[Records, np.ndarray]], count: int
+) -> Blocks:
+    """Like `Blocks.send`, from a block's worth of ``text`` at a time, where the rows are read."""
+    spark = rows.sparkSession
+    size, (group, *smaller) = block_bytes(spark), _group_sizes(spark, count)
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        senders = random.Random(TaskContext.get().partitionId())
+        for texts in in_portions(batches, "text", size):
+            sender = senders.randrange(2**31)
+            sent, receivers = work(sender, texts)
+            parcels = _deal(pa.table(sent), receivers.astype(np.int64), sender, group)
+            yield from table_of(parcels, _PARCELS).to_batches()
+
+    return _relayed(rows.mapInArrow(dealt, PARCELS), count, smaller)
+
+
 def parcels_of(records: Mapping[int, pa.Table]) -> pa.Table:
     """One parcel for each block that has records."""
     parcels = [
@@ -164,6 +177,20 @@ def _deal(records: pa.Table, receivers: np.ndarray, sender: int, group: int) ->
     return parcels_of({to: records[a:b] for to, a, b in zip(members.tolist(), edges, edges[1:])})
 
 
+def _group_sizes(spark: SparkSession, count: int) -> list[int]:
+    """How many of ``count`` receivers share a parcel in each shuffle, down to one in the last."""
+    fan_out, sizes = int(spark.conf.get(FAN_OUT_SETTING, "512")), [1]
+    while sizes[0] * fan_out < count:
+        sizes.insert(0, sizes[0] * fan_out)
+    return sizes
+
+
+def _relayed(parcels: DataFrame, count: int, groups: list[int]) -> Blocks:
+    for group in groups:
+        parcels = Blocks(parcels, count).rows(_relay(group), PARCELS)
+    return Blocks(parcels, count)
+
+
 def _relay(group: int) -> Callable[[int, pa.Table], pa.Table]:
     def relay(block: int, records: pa.Table) -> pa.Table:
         return _deal(records.drop_columns(_RECEIVER), records[_RECEIVER].to_numpy(), block, group)

@@ -34,9 +34,9 @@ class Scratch:
         return self._spark.read.schema(rows.schema).parquet(folder)
 
 
-def lasting_table(rows: DataFrame, label: str) -> DataFrame:
+def lasting_table(rows: DataFrame, label: str, **options: str) -> DataFrame:
     """An intermediate table that stays, since the DataFrame that a job returns reads it."""
-    return Scratch(rows.sparkSession).table(rows, label)
+    return Scratch(rows.sparkSession).table(rows, label, **options)
 
 
 def hadoop_path(spark: SparkSession, name: str) -> tuple:
