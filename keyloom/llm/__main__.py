@@ -14,11 +14,14 @@ JOBS = (
     jobs.classify_quality,
     jobs.group_near_duplicates,
     jobs.count_near_duplicates,
+    jobs.dedup_by_minhash,
     jobs.dedup_word_windows,
     jobs.dedup_byte_strings,
     jobs.nearest_embeddings,
     jobs.shard_corpus,
     jobs.encode_pieces,
+    jobs.align_corpus,
+    jobs.top_collocations,
     jobs.pack_corpus,
 )
 

@@ -12,9 +12,12 @@ from importlib import resources
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.llm.alignment import align_tokenizers
+from keyloom.llm.collocations import mine_collocations
 from keyloom.llm.columns import let, whole_text, words_of
 from keyloom.llm.hamming_search import nearest_codes, sign_code
 from keyloom.llm.jaccard import near_duplicates
+from keyloom.llm.minhash import minhash_duplicates
 from keyloom.llm.packing import pack_documents
 from keyloom.llm.piece_codec import PieceCodec
 from keyloom.llm.quality_classifier import fit_quality_model, score_quality
@@ -28,6 +31,7 @@ from keyloom.operators.estimates import estimated_bytes
 from keyloom.session import scratch_folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 SHARD_BYTES = 16 << 20
 
@@ -159,3 +163,22 @@ def dedup_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def align_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its SentencePiece tokens."""
+    docs = spread(read_table(spark, data_dir, "documents"))
+    aligned = align_tokenizers(docs, BYTE_TOKENIZER, PIECE_MODEL).documents
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of two or three words that hold together best."""
+    return mine_collocations(spread(read_table(spark, data_dir, "documents")))
+
+
+def dedup_by_minhash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group at a similarity of 0.85 on three-word shingles, and if it is kept."""
+    grouped = minhash_duplicates(spread(read_table(spark, data_dir, "documents")), 0.85, shingle=3)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keyloom.llm import jobs
 from keyloom.llm.__main__ import main
-from tests.llm import test_packing, test_piece_codec, test_suffix_dedup
+from tests.llm import test_alignment, test_packing, test_piece_codec, test_suffix_dedup
 from tests.support import assert_matches_sql, assert_rows, rows_of
 
 SMALL = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -30,6 +30,8 @@ def texts(spark):
         jobs.dedup_word_windows,
         jobs.group_near_duplicates,
         jobs.count_near_duplicates,
+        jobs.top_collocations,
+        jobs.dedup_by_minhash,
     ],
 )
 def test_job_matches_its_sql(spark, job):
@@ -65,6 +67,13 @@ def test_repeated_bytes_are_those_that_brute_force_finds(spark, texts):
     assert_rows(jobs.dedup_byte_strings(spark, SMALL), expected)
 
 
+def test_alignments_are_those_that_brute_force_finds(spark, texts):
+    documents, _ = test_alignment.brute_force(texts.items())
+    digests = [row[-1] and hashlib.sha256(row[-1].encode()).hexdigest() for row in documents]
+    expected = [(*row[:-1], digest) for row, digest in zip(documents, digests)]
+    assert_rows(jobs.align_corpus(spark, SMALL), expected)
+
+
 def test_held_out_documents_are_predicted_without_their_labels(spark, data_dir, tmp_path):
     scored = jobs.classify_quality(spark, data_dir)
     labels = jobs.read_table(spark, data_dir, "labels")
