@@ -25,6 +25,24 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(_plan(rows).stats().sizeInBytes())
 
 
+def estimated_tasks(rows: DataFrame) -> int:
+    """About how many tasks read the rows."""
+    spark = rows.sparkSession
+    by_size = estimated_bytes(rows) // spark._jconf.filesMaxPartitionBytes()
+    return max(by_size, spark.sparkContext.defaultParallelism)
+
+
+def planned_now(rows: DataFrame) -> DataFrame:
+    """The same rows, whose plan keeps what the optimizer decides under the present settings."""
+    _plan(rows)
+    return rows
+
+
+def is_kept(rows: DataFrame) -> bool:
+    """Whether the rows would now be read from a copy that the executors keep."""
+    return "InMemoryRelation" in _steps(_plan(rows.select("*")))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark would broadcast the rows in a join."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()

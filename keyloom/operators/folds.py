@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from keyloom.keys import Names
+from keyloom.operators.batches import indexed, whole_groups
 from keyloom.operators.blocks import BLOCK, CUT_KEY
 from keyloom.operators.series import Series
 from keyloom.operators.slots import limited_rows
@@ -78,12 +79,13 @@ def fold_spans(
         summaries = blocks[_SUMMARY].filter(blocks[_OPENS]).to_pylist()
         if hasattr(calculation, "apply_to_many") and not any(summaries):
             numbers = np.cumsum(blocks[_OPENS].to_numpy())
-            return [calculation.apply_to_many(_indexed(key, columns, blocks).groupby(numbers))]
+            spans = indexed(blocks.select(columns), key).groupby(numbers)
+            return [calculation.apply_to_many(spans)]
         around = (pickle.loads(packed) if packed else (None, None) for packed in summaries)
         return [calculation.apply(frame, *next(around)) for frame in frames_of(blocks)]
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for blocks in _whole_blocks(batches):
+        for blocks in whole_groups(batches, _OPENS):
             parts = calculate(blocks)
             output = blocks.filter(blocks[_SUMMARY].is_null()).select(key)
             for field in added:
@@ -111,7 +113,7 @@ def _surroundings(series: Series, calculation: SpanCalculation, frames_of: parti
         return pa.table([*blocks.select(names).columns, packed], [*names, _SUMMARY])
 
     def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for blocks in _whole_blocks(batches):
+        for blocks in whole_groups(batches, _OPENS):
             summaries = map(calculation.summarize, frames_of(blocks))
             yield from with_summaries(blocks.filter(blocks[_OPENS]), summaries).to_batches()
 
@@ -126,29 +128,9 @@ def _surroundings(series: Series, calculation: SpanCalculation, frames_of: parti
     return summaries.groupBy(CUT_KEY).applyInArrow(chain, schema)
 
 
-def _whole_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Cut the batches anew, so that no block is divided."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        opens = np.flatnonzero(batch[_OPENS].to_numpy(zero_copy_only=False))
-        if len(opens) and (held or opens[-1]):
-            yield pa.Table.from_batches([*held, batch[: opens[-1]]])
-            held, batch = [], batch[opens[-1] :]
-        held.append(batch)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _frames(key: list[str], columns: list[str], blocks: pa.Table) -> Iterator[pd.DataFrame]:
     """The rows of each block as a frame."""
     is_row = blocks[_SUMMARY].is_null().to_numpy()
-    rows = _indexed(key, columns, blocks.filter(is_row))
+    rows = indexed(blocks.filter(is_row).select(columns), key)
     starts = (np.cumsum(is_row) - is_row)[blocks[_OPENS].to_numpy()]
     return (rows.iloc[start:end] for start, end in pairwise([*starts.tolist(), len(rows)]))
-
-
-def _indexed(key: list[str], columns: list[str], rows: pa.Table) -> pd.DataFrame:
-    def nullable(kind: pa.DataType) -> Any:
-        return pd.api.types.pandas_dtype(str(kind).title()) if pa.types.is_integer(kind) else None
-
-    return rows.select(columns).to_pandas(types_mapper=nullable).set_index(key)

@@ -69,23 +69,29 @@ def apply_to_spans(
     calculate: Callable[[pd.DataFrame], pd.DataFrame],
     schema: StructType | str,
     by: Names | None = None,
-    frame_rows: int = 1_000_000,
+    frame_rows: int | None = None,
 ) -> DataFrame:
-    """Hand each span to ``calculate`` as pandas frames, ordered and indexed by the key.
+    """Hand each span to ``calculate`` as one pandas frame, ordered and indexed by the key.
 
-    A span of up to ``frame_rows`` rows is one frame. A longer one comes as consecutive frames of
-    that size, in any tasks. If these need to know of each other, use
-    :func:`keyloom.operators.folds.fold_spans`.
+    The frame must fit in one worker. For spans that may not, use
+    :func:`keyloom.operators.aggregates.aggregate_spans` or
+    :func:`keyloom.operators.folds.fold_spans`. Or, if ``calculate`` can take a span in unrelated
+    pieces, ask for consecutive frames of ``frame_rows`` rows, which go to any tasks.
     """
     prefix, index = table.key.span_prefix(by), list(table.key.columns)
     rows = with_key_columns(table, limited_rows(table, prefix))
-    numbered = Series.of(rows, prefix, table.key.after(prefix)).numbered("_frame").to_df()
+    columns, frames = rows.columns, rows.groupBy(*prefix)
+    if frame_rows is not None:
+        if frame_rows < 1:
+            raise ValueError(f"A frame holds at least one row, not {frame_rows}")
+        rows = Series.of(rows, prefix, table.key.after(prefix)).numbered("_frame").to_df()
+        rows = rows.withColumn("_frame", quotient("_frame", frame_rows))
+        frames = rows.groupBy(*prefix, "_frame")
 
     def on_frame(frame: pd.DataFrame) -> pd.DataFrame:
-        return calculate(frame.drop(columns="_frame").set_index(index).sort_index())
+        return calculate(frame[columns].set_index(index).sort_index())
 
-    frames = numbered.withColumn("_frame", quotient("_frame", frame_rows))
-    return frames.groupBy(*prefix, "_frame").applyInPandas(on_frame, schema)
+    return frames.applyInPandas(on_frame, schema)
 
 
 def span_medians(table: KeyedTable, value: str, by: Names | None = None) -> DataFrame:

@@ -58,7 +58,15 @@ def test_whole_spans_come_as_ordered_and_indexed_frames(numbers):
     assert_rows(steps, [(str(n % 10), n, n * n - (n - 10) ** 2) for n in range(90, 100)])
 
 
-def test_a_span_too_wide_for_one_frame_comes_in_consecutive_frames(numbers, small_blocks):
+def test_a_span_of_any_length_is_one_frame(spark):
+    def size(span: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"n_rows": [len(span)]})
+
+    table = KeyedTable(spark.range(1_000_001).selectExpr("0 AS k", "id"), "k; id")
+    assert_rows(apply_to_spans(table, size, "n_rows long"), [(1_000_001,)])
+
+
+def test_a_span_comes_in_consecutive_frames_if_the_caller_asks(numbers, small_blocks):
     def extent(frame: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"ns": [frame.index.get_level_values("n").tolist()]})
 
