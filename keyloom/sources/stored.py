@@ -30,6 +30,7 @@ from keyloom.session import concurrently, empty_frame
 from keyloom.sources.files import Folder
 from keyloom.sources.layouts import UNGROUPED, Layout
 from keyloom.sources.names import split_name
+from keyloom.sources.pushdown import FileSource
 from keyloom.table import KeyedTable
 
 if TYPE_CHECKING:
@@ -139,7 +140,10 @@ class StoredTable:
         """A scan of all rows and columns, less what has expired by ``as_of`` or else by now."""
         if self.is_versioned:
             return self.versions().visible_at(now() if as_of is None else as_of)
-        return self._keyed(self._read())
+        scan = self._keyed(self._read())
+        if self.state.merge_rule is not None and len(self.state.folders) > 1:
+            return scan
+        return dataclasses.replace(scan, source=FileSource(scan.rows, self.paths))
 
     def to_df(self, as_of: Instant | None = None) -> DataFrame:
         """The rows of ``scan``."""

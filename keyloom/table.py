@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, replace
 from typing import TYPE_CHECKING, Any
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -17,7 +18,9 @@ from keyloom.functions.columns import literal
 from keyloom.functions.nested import as_set
 from keyloom.functions.tokens import TokenRange, token
 from keyloom.keys import Key, as_names
+from keyloom.operators.estimates import is_kept
 from keyloom.session import kept
+from keyloom.sources.pushdown import PUSH_DOWN, Count, FileSource
 
 if TYPE_CHECKING:
     import pyspark.pandas as ps
@@ -42,6 +45,7 @@ class KeyedTable:
         name: Names the table's slot in a co-scan and its row in a report.
         sets: The array columns that hold sets rather than lists.
         sibling: Opens another table by name, if this one was opened by name.
+        source: The files that hold just these rows, if there are such. Counts can be pushed to it.
     """
 
     rows: DataFrame
@@ -53,11 +57,14 @@ class KeyedTable:
     selectors: tuple[Column | str, ...] = ()
     row_limit: int | None = None
     limit_from_end: bool = False
+    source: FileSource | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "key", Key.of(self.key))
         object.__setattr__(self, "sets", as_names(self.sets))
         self.key.require_in(self.rows.columns)
+        if self.source is not None and self.source.rows is not self.rows:
+            object.__setattr__(self, "source", None)
 
     @property
     def value_columns(self) -> list[str]:
@@ -115,7 +122,12 @@ class KeyedTable:
             clause, n_placeholders = _name_placeholders(clause)
         if n_placeholders != len(values):
             raise ValueError(f"The clause takes {n_placeholders} values, but got {len(values)}")
-        return replace(self, rows=self.rows.withColumns(bound).where(clause).drop(*bound))
+
+        def keep(rows: DataFrame) -> DataFrame:
+            return rows.withColumns(bound).where(clause).drop(*bound)
+
+        source = self.source and self.source.filtered(keep)
+        return replace(self, rows=source.rows if source else keep(self.rows), source=source)
 
     def in_token_range(self, tokens: TokenRange) -> KeyedTable:
         """Keep the partition keys whose token lies in the range, each with all its rows."""
@@ -168,10 +180,26 @@ class KeyedTable:
         """Run the caller's code over the scan, one Arrow batch of rows at a time."""
         return self.to_df().mapInArrow(lambda batches: map(calculate, batches), schema)
 
-    def count(self) -> int:
-        """The number of rows in the scan. No column is read but those the filters need."""
-        n_rows = self.rows.count()
-        return n_rows if self.row_limit is None else min(n_rows, self.row_limit)
+    def count(self, push_down: str = "auto") -> int:
+        """The number of rows in the scan, which is the same whatever ``push_down`` says."""
+        return self.plan_count(push_down).run()
+
+    def plan_count(self, push_down: str = "auto") -> Count:
+        """Choose between asking the stored table for the count and counting the scan's own rows.
+
+        ``'on'`` asks the table, which without a filter reads no rows. ``'off'`` counts the rows,
+        the kept ones if the scan is kept. ``'auto'`` asks the table unless the scan is kept. Rows
+        that no files hold as they are, such as generated or merged ones, are always counted
+        themselves.
+        """
+        if push_down not in PUSH_DOWN:
+            raise ValueError(f"push_down is one of {PUSH_DOWN}, not {push_down!r}")
+        wanted = not is_kept(self.rows) if push_down == "auto" else push_down == "on"
+        if wanted and self.source is not None:
+            # A filter that names its columns through this scan's own DataFrame fits no other.
+            with suppress(AnalysisException):
+                return Count(self.source.count_plan(), True, self.row_limit)
+        return Count(self.rows.agg(F.count("*")), False, self.row_limit)
 
     def take(self, n_rows: int) -> list[Row]:
         """Any ``n_rows`` rows of the scan. Reading stops once enough are found."""

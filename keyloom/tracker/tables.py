@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from keyloom.plans.replay import LogFormat
 from keyloom.session import scratch_folder
+from keyloom.sources.pushdown import FileSource
 from keyloom.sources.stored import StoredTable
 from keyloom.sources.warehouse import Warehouse
 from keyloom.table import KeyedTable
@@ -17,6 +18,8 @@ KEYSPACE = "tracker"
 
 # The end of the tracked period, at which the jobs read values that can expire.
 READ_TIME = datetime(2024, 4, 30)
+# A video that goes unread for longer than this has fallen silent.
+SILENCE = timedelta(hours=72)
 
 SEGMENT_KEY = ("video_id", "seg_no")
 SEGMENT_VALUES = ("caption", "marks", "speeds", "attrs", "edited_at", "watch_ns")
@@ -97,7 +100,8 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def scan(spark: SparkSession, data_dir: str, name: str) -> KeyedTable:
     """A scan of a stored table."""
-    return KeyedTable(read(spark, data_dir, name), KEYS[name], name, SETS.get(name, ()))
+    source = FileSource(read(spark, data_dir, name), [path_of(data_dir, name)])
+    return KeyedTable(source.rows, KEYS[name], name, SETS.get(name, ()), source=source)
 
 
 def workspace(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
