@@ -19,7 +19,7 @@ from keyloom.operators.screening import Screened, no_nulls, screen
 from keyloom.operators.timed import Batch
 from keyloom.operators.upserts import Writes, upsert
 from keyloom.session import concurrently, kept, scratch_folder
-from keyloom.sources.catalog import replace_catalog_rows, scan_catalog
+from keyloom.sources.catalog import finish_save, replace_catalog_rows, scan_catalog
 from keyloom.sources.stored import SaveReport, StoredTable
 from keyloom.table import KeyedTable
 
@@ -112,6 +112,7 @@ def save_to_catalog(
         quarantine: The folder for rejected rows; by default a new one in the shared folder.
     """
     spark = screen(rows).rows.sparkSession
+    finish_save(spark, name)
     table = scan_catalog(spark, name, key)
     table.key.require_in(columns or table.key.columns)
     screened = _with_keys(table, rows).computed_once()

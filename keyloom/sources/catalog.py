@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import json
 import logging
-import re
 import uuid
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,14 +12,19 @@ from keyloom.functions.columns import quoted, quoted_text
 from keyloom.keys import Key, Names, as_names
 from keyloom.sources.files import Folder
 from keyloom.sources.names import UnknownName, split_name
+from keyloom.sources.pushdown import FORMATS, FileSource
 from keyloom.table import KeyedTable
 
 log = logging.getLogger(__name__)
 
 _KEY = "keyloom.key"
 _SETS = "keyloom.sets"
-# While a table is being moved to a new folder, this names a twin table that is there already.
+# While a save is putting a table's new files in place, this names the folder that has them all.
 _STAGED = "keyloom.staged"
+# The subfolder of a table that keeps its earlier files. Readers skip names that start like this.
+EARLIER_FILES = "_earlier"
+_FILE_FORMATS = ("parquet", "orc", "avro", "json", "csv")
+_PARTITIONED = "# Partition Information"
 
 
 def declare_key(spark: SparkSession, name: str, key: Key | str, sets: Names = ()) -> KeyedTable:
@@ -35,7 +38,9 @@ def declare_key(spark: SparkSession, name: str, key: Key | str, sets: Names = ()
 def scan_catalog(spark: SparkSession, name: str, key: Key | str | None = None) -> KeyedTable:
     """Scan a catalog table under ``key``, or else under its declared one."""
     identifier = _identifier(spark, name)
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {identifier}").collect())
+    properties = _properties(spark, identifier)
+    if _STAGED in properties:
+        raise RuntimeError(f"A save into {name} is unfinished; run it again or call finish_save")
     if key is None and _KEY not in properties:
         raise ValueError(f"Table {name} has no key; give it one with declare_key")
     key, (keyspace, table) = Key.of(key or properties[_KEY]), split_name(name)
@@ -43,45 +48,79 @@ def scan_catalog(spark: SparkSession, name: str, key: Key | str | None = None) -
     def sibling(other: str) -> KeyedTable:
         return scan_catalog(spark, other if "." in other else f"{keyspace}.{other}")
 
-    rows, sets = spark.table(properties.get(_STAGED, identifier)), properties.get(_SETS, "").split()
+    rows, sets = spark.table(identifier), properties.get(_SETS, "").split()
     buckets = {column.name for column in spark.catalog.listColumns(identifier) if column.isBucket}
-    return KeyedTable(rows, key, table, sets, sibling, bucketed=buckets == set(key.partition))
+    details, source = _details(spark, identifier), None
+    # Partitions can lie anywhere, so only an unpartitioned table is known to be its folder.
+    if details.get("Provider", "").lower() in FORMATS and _PARTITIONED not in details:
+        source = FileSource(rows, [details["Location"]], details["Provider"])
+    return KeyedTable(rows, key, table, sets, sibling, buckets == set(key.partition), source=source)
 
 
 def replace_catalog_rows(name: str, rows: DataFrame) -> int:
     """Replace a catalog table's rows by ones that may be computed from them, and count these.
 
-    The rows are written, in the table's format, partitions and buckets, to a new folder beside its
-    current one, and the table is then pointed there. The earlier folder is left for its owner to
-    remove. Partitions are pointed there one by one; if the job stops among them, `scan_catalog`
-    reads the new folder until a later save completes.
+    The rows are written once, in the table's format, partitions and buckets, to a folder beside the
+    table's own, which then takes its name. The table keeps its location and all its settings. No
+    file is removed: the earlier ones stay in the table's subfolder `EARLIER_FILES`.
     """
     spark, suffix = rows.sparkSession, f"keyloom_{uuid.uuid4().hex}"
     identifier, twin = _identifier(spark, name), f"{quoted(split_name(name)[0])}.{suffix}"
-    details = json.loads(spark.sql(f"DESCRIBE EXTENDED {identifier} AS JSON").first()[0])
-    folder = re.sub(r"(\.keyloom_\w+)?/*$", f".{suffix}", details["location"], count=1)
+    staged = f"{_only_folder(spark, identifier).path}.{suffix}"
 
     # With a location of its own the twin is external, so dropping it leaves its files.
-    spark.sql(f"CREATE TABLE {twin} LIKE {identifier} LOCATION {quoted_text(folder)}")
-    rows.select(*spark.table(twin).columns).write.insertInto(twin)
-    _set_properties(spark, identifier, {_STAGED: twin})
-    spark.sql(f"ALTER TABLE {identifier} SET LOCATION {quoted_text(folder)}")
-    if details.get("partition_columns"):
-        _move_partitions(spark, identifier, folder)
-    spark.sql(f"ALTER TABLE {identifier} UNSET TBLPROPERTIES ('{_STAGED}')")
-    spark.sql(f"DROP TABLE {twin}")
-    log.info("Table %s is now in %s and no longer in %s", name, folder, details["location"])
+    spark.sql(f"CREATE TABLE {twin} LIKE {identifier} LOCATION {quoted_text(staged)}")
+    try:
+        rows.select(*spark.table(twin).columns).write.insertInto(twin)
+    finally:
+        spark.sql(f"DROP TABLE {twin}")
+    _set_properties(spark, identifier, {_STAGED: suffix})
+    finish_save(spark, name)
     return spark.table(identifier).count()
 
 
-def _move_partitions(spark: SparkSession, identifier: str, folder: str) -> None:
-    for (path,) in spark.sql(f"SHOW PARTITIONS {identifier}").collect():
-        pairs = (map(unquote, part.split("=")) for part in path.split("/"))
-        spec = ", ".join(f"{quoted(column)} = {quoted_text(value)}" for column, value in pairs)
-        Folder(spark, folder).make(f"./{path}")
-        moved = quoted_text(f"{folder}/{path}")
-        spark.sql(f"ALTER TABLE {identifier} PARTITION ({spec}) SET LOCATION {moved}")
-    spark.sql(f"ALTER TABLE {identifier} RECOVER PARTITIONS")
+def finish_save(spark: SparkSession, name: str) -> None:
+    """Put a save's files in place, if it has written them all. Any step may have run before."""
+    identifier = _identifier(spark, name)
+    suffix = _properties(spark, identifier).get(_STAGED)
+    if suffix is None:
+        return
+    details = _details(spark, identifier)
+    home = Folder(spark, details["Location"])
+    staged = Folder(spark, f"{home.path}.{suffix}")
+    if staged.exists("."):
+        if home.exists(EARLIER_FILES):
+            home.move(EARLIER_FILES, staged.path_to(EARLIER_FILES))
+        if home.exists("."):
+            staged.make(EARLIER_FILES)
+            staged.move(home.path, f"{EARLIER_FILES}/{suffix}")
+        staged.move(staged.path, home.path)
+    if _PARTITIONED in details:
+        spark.sql(f"REPAIR TABLE {identifier} SYNC PARTITIONS")
+    spark.sql(f"ALTER TABLE {identifier} UNSET TBLPROPERTIES ('{_STAGED}')")
+    spark.catalog.refreshTable(identifier)
+    log.info("The earlier files of %s are in %s", name, home.path_to(EARLIER_FILES))
+
+
+def _only_folder(spark: SparkSession, identifier: str) -> Folder:
+    """The folder of a table that consists of the files in it and of nothing else."""
+    details = _details(spark, identifier)
+    if details.get("Provider", "").lower() not in _FILE_FORMATS:
+        raise ValueError(f"Table {identifier} is not in one of the formats {_FILE_FORMATS}")
+    home = Folder(spark, details["Location"])
+    if _PARTITIONED in details:
+        files = (unquote(urlsplit(file).path) for file in spark.table(identifier).inputFiles())
+        if not all(file.startswith(f"{urlsplit(home.path).path}/") for file in files):
+            raise ValueError(f"Table {identifier} has partitions outside {home.path}")
+    return home
+
+
+def _details(spark: SparkSession, identifier: str) -> dict[str, str]:
+    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {identifier}").collect()}
+
+
+def _properties(spark: SparkSession, identifier: str) -> dict[str, str]:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {identifier}").collect())
 
 
 def _set_properties(spark: SparkSession, identifier: str, properties: dict[str, str]) -> None:

@@ -72,5 +72,12 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not taken, in a folder that exists."""
+        if self.exists(new_name):
+            raise FileExistsError(self.path_to(new_name))
+        if not self._files.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"Could not move {self.path_to(name)} to {self.path_to(new_name)}")
+
     def _at(self, name: str):
         return self._new_path(self.path, name)

@@ -15,7 +15,7 @@ from keyloom.functions.clock import (
     from_epoch_micros,
     instant_micros,
 )
-from keyloom.functions.columns import quotient, total
+from keyloom.functions.columns import quoted_text, quotient, total
 from keyloom.functions.nested import sorted_entries
 from keyloom.keys import Key
 from keyloom.operators.series import position_in_partition
@@ -172,9 +172,10 @@ def save_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         nanos = F.sum("watch_ms").cast("decimal(19,0)") * 1_000_000
         return watched.distinct().groupBy(*SEGMENT_KEY).agg(nanos.alias("watch_ns"))
 
-    name, columns = f"default.segments_{uuid.uuid4().hex}", [*SEGMENT_KEY, "watch_ns"]
-    folder = scratch_folder(spark, "segments")
-    read(spark, data_dir, "segments").write.saveAsTable(name, "parquet", path=folder)
+    namespace, folder = f"tracker_{uuid.uuid4().hex}", scratch_folder(spark, "catalog")
+    spark.sql(f"CREATE NAMESPACE {namespace} LOCATION {quoted_text(folder)}")
+    name, columns = f"{namespace}.segments", [*SEGMENT_KEY, "watch_ns"]
+    read(spark, data_dir, "segments").write.saveAsTable(name, "parquet")
     plays = read(spark, data_dir, "plays")
     saving.save_to_catalog(plays, name, KEYS["segments"], columns, to_rows=watch_times)
     return spark.table(name).withColumn("attrs", sorted_entries("attrs"))

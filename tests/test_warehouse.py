@@ -9,7 +9,8 @@ import pytest
 from keyloom import Key, KeyedTable, Layout, UnknownName, Warehouse, copy_table, coscan, save
 from keyloom.operators.screening import no_nulls, screen
 from keyloom.plans.saving import save_to_catalog
-from keyloom.sources.catalog import declare_key, scan_catalog
+from keyloom.sources.catalog import EARLIER_FILES, declare_key, scan_catalog
+from keyloom.sources.files import Folder
 from keyloom.sources.stored import SaveReport
 from tests.support import assert_rows, frame, on_disk, rows_of
 
@@ -51,29 +52,55 @@ def test_catalog_tables_keep_their_key_in_their_properties(spark, numbers):
             scan_catalog(spark, typo)
 
 
-def test_a_catalog_table_is_saved_into_and_loses_nothing_in_a_stop(spark, tmp_path):
+@pytest.mark.parametrize("n_moves", [0, 1, 2, 3])
+def test_a_managed_table_is_saved_in_place_and_loses_nothing_in_a_stop(spark, tmp_path, n_moves):
+    def declaration():
+        location = spark.sql("DESCRIBE EXTENDED stock").where("col_name = 'Location'").first()[1]
+        return location, spark.catalog.listColumns("stock"), spark.catalog.getTable("stock")
+
     untouched = [(2, "too", "b:/ =%"), (4, "too", None)]
     stored = frame(spark, "id int, note string, shelf string", [(1, "kept", "a"), *untouched])
     stored.write.partitionBy("shelf").bucketBy(2, "id").saveAsTable("stock", format="orc")
-    declared = spark.catalog.listColumns("stock")
+    declared = declaration()
+    save_to_catalog(stored, "default.stock", "id")
     rows = frame(spark, "id long, shelf string", [(1, "c"), (3, "c"), (None, "c")])
     run = partial(save_to_catalog, rows, "default.stock", "id", quarantine=str(tmp_path))
-    expected = [(1, "kept", "c"), (3, None, "c"), *untouched]
-
-    with mock.patch("keyloom.sources.catalog._move_partitions", side_effect=OSError):
-        with pytest.raises(OSError):
-            run()
-    assert_rows(scan_catalog(spark, "default.stock", "id").rows, expected)
+    move, moved = Folder.move, []
+
+    def stopping(*arguments):
+        if len(moved) < n_moves:
+            moved.append(move(*arguments))
+        if len(moved) == n_moves:
+            raise OSError("stopped for the test")
+
+    with mock.patch.object(Folder, "move", stopping), pytest.raises(OSError, match="stopped"):
+        run()
+    with pytest.raises(RuntimeError, match="unfinished"):
+        scan_catalog(spark, "default.stock", "id")
     assert_rows(spark.read.parquet(str(tmp_path)), [(None, "c", "null id")])
     assert run() == SaveReport(n_saved=2, n_rejected=1, n_written=4)
-    assert_rows(spark.newSession().table("stock"), expected)
-    assert spark.catalog.listColumns("stock") == declared
+    assert_rows(spark.newSession().table("stock"), [(1, "kept", "c"), (3, None, "c"), *untouched])
+    assert declaration() == declared
     assert scan_catalog(spark, "default.stock", "id").bucketed
 
+    home = Path(declared[0].removeprefix("file:"))
+    spark.sql("DROP TABLE stock")
+    assert not list(home.parent.glob("stock*"))
+    stored.write.saveAsTable("stock")
+    spark.sql("DROP TABLE stock")
+
+
+def test_a_catalog_save_refuses_what_it_cannot_do(spark, tmp_path):
+    rows = frame(spark, "id int, shelf string", [(1, "a")])
+    rows.write.partitionBy("shelf").saveAsTable("scattered")
     with pytest.raises(ValueError, match=r"no columns \['other'\]"):
-        run(columns=["id", "other"])
+        save_to_catalog(rows, "default.scattered", "id", ["id", "other"])
     with pytest.raises(UnknownName):
-        save_to_catalog(rows, "default.stocks", "id")
+        save_to_catalog(rows, "default.scatter", "id")
+    frame(spark, "id int", [(2,)]).write.parquet(str(tmp_path / "far"))
+    spark.sql(f"ALTER TABLE scattered ADD PARTITION (shelf = 'b') LOCATION '{tmp_path}/far'")
+    with pytest.raises(ValueError, match="partitions outside"):
+        save_to_catalog(rows, "default.scattered", "id")
 
 
 def test_a_catalog_save_removes_no_file_and_shows_nothing_until_it_is_whole(spark, tmp_path):
@@ -86,8 +113,9 @@ def test_a_catalog_save_removes_no_file_and_shows_nothing_until_it_is_whole(spar
     for _ in range(2):
         save_to_catalog(changes, "default.counts", "id")
         assert_rows(spark.table("counts"), [(0, 1), (1, 1), (2, 2), (3, 2)])
-    assert_rows(spark.read.parquet(folder), [(0, 1), (1, 1), (2, 1)])
-    assert [path.stem for path in tmp_path.iterdir()] == ["first folder"] * 3
+    assert spark.read.parquet(folder).count() == scan_catalog(spark, "default.counts", "id").count()
+    earlier = Path(folder, EARLIER_FILES).iterdir()
+    assert sorted(spark.read.parquet(str(path)).count() for path in earlier) == [3, 4]
 
 
 def test_a_table_refuses_rows_with_other_columns(warehouse, numbers):
