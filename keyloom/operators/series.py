@@ -7,7 +7,7 @@ block. Results equal those of the plain window, and without an oversized key so
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -77,6 +77,10 @@ class Series:
         """The rows, with the columns added so far."""
         return self.rows.drop(CUT_KEY, BLOCK)
 
+    def where(self, condition: Column) -> Series:
+        """The series of the rows that meet ``condition``, in the same blocks."""
+        return replace(self, rows=self.rows.where(condition))
+
     def numbered(self, name: str) -> Series:
         """Add each row's place in its series, from 0."""
         counted = self.running_sum(name, F.lit(1))
@@ -84,12 +88,24 @@ class Series:
 
     def running_sum(self, name: str, value: ColumnOrName) -> Series:
         """Add the sum of ``value`` up to and including each row; null counts as 0."""
-        local = self._with({name: or_zero(F.sum(value).over(_up_to(self.in_block(), 0)))})
+        return self.running_sums({name: value})
+
+    def running_sums(self, values: Mapping[str, ColumnOrName]) -> Series:
+        """Add several running sums for the price of one."""
+        so_far = _up_to(self.in_block(), 0)
+        local = self._with({c: or_zero(F.sum(value).over(so_far)) for c, value in values.items()})
         if not self.is_cut:
             return local
-        sums = self._cut_rows().groupBy(CUT_KEY, BLOCK).agg(F.sum(value).alias(_CARRY))
-        earlier = sums.withColumn(_CARRY, F.sum(_CARRY).over(_up_to(_across_blocks(), -1)))
-        return local._with({name: F.col(name) + or_zero(_CARRY)}, earlier)
+        carries = self._of_earlier_blocks(F.sum, values)
+        return local._with({c: F.col(c) + or_zero(F.col(_CARRY)[c]) for c in values}, carries)
+
+    def highest_before(self, name: str, value: ColumnOrName) -> Series:
+        """Add the greatest ``value`` of all rows before each row."""
+        local = self._with({name: F.max(value).over(_up_to(self.in_block(), -1))})
+        if not self.is_cut:
+            return local
+        carries = self._of_earlier_blocks(F.max, {name: value})
+        return local._with({name: F.greatest(name, F.col(_CARRY)[name])}, carries)
 
     def mean(self, name: str, value: ColumnOrName) -> Series:
         """Add the mean of ``value`` over the row's whole series."""
@@ -142,6 +158,15 @@ class Series:
     def _cut_rows(self) -> DataFrame:
         return self.rows.where(F.col(CUT_KEY).isNotNull())
 
+    def _of_earlier_blocks(
+        self, aggregate: Callable[[ColumnOrName], Column], values: Mapping[str, ColumnOrName]
+    ) -> DataFrame:
+        """Per block, a struct with the ``aggregate`` of each value over all blocks before it."""
+        blocks = self._cut_rows().groupBy(CUT_KEY, BLOCK)
+        blocks = blocks.agg(*[aggregate(value).alias(name) for name, value in values.items()])
+        earlier = [aggregate(c).over(_up_to(_across_blocks(), -1)).alias(c) for c in values]
+        return blocks.select(CUT_KEY, BLOCK, F.struct(*earlier).alias(_CARRY))
+
     def _block_ends(
         self, value: ColumnOrName, n_rows: int, reverse: bool, prefer: Column | None = None
     ) -> DataFrame:

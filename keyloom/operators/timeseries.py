@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegralType
 
 from keyloom.functions.columns import last_filled
 from keyloom.keys import Names
+from keyloom.operators.intervals import Events
 from keyloom.operators.series import Series
 from keyloom.table import KeyedTable
 
@@ -55,3 +56,15 @@ def number_sessions(
     starts = ~(F.col(time) - F.col("_before") <= F.lit(gap)).eqNullSafe(True)
     numbered = series.shifted(time, {"_before": -1}).running_sum("session_no", starts.cast("long"))
     return numbered.to_df().drop("_before")
+
+
+def moves(events: Events, by: Names, item: str, gap: timedelta, into: str = "next") -> DataFrame:
+    """The events whose key's next event comes within ``gap`` and has another ``item``, as ``into``.
+
+    Rows with the same id are copies and count once, and no time is null.
+    """
+    rows, at, following = events.rows, events.at, F.col("_next")
+    series = Series.of(rows.distinct(), by, [at, events.id], like=rows)
+    steps = series.shifted(F.struct(at, item), {"_next": 1}).to_df()
+    is_move = (following[item] != F.col(item)) & (following[at] - F.col(at) <= F.lit(gap))
+    return steps.where(is_move).select(*rows.columns, following[item].alias(into))
