@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from keyloom.functions.columns import ColumnOrName, or_zero, total
 from keyloom.functions.tokens import token
+from keyloom.operators.screening import no_nulls, screen
+from keyloom.session import small_frame
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_BITS = 14
+# 2^18 hashes, or 2 MB, give a standard error of 0.2%.
+THETA_BITS = 18
 _MERGE_GROUPS = 256
 # With this many counters per key that can be hot, counts are off by under a tenth of the threshold.
 _COUNTERS_PER_HOT_KEY = 40
@@ -56,6 +61,55 @@ def hot_keys(rows: DataFrame, column: str, min_share: float) -> DataFrame:
     )
 
 
-def _merge_groups(rows: DataFrame) -> GroupedData:
+def key_sketches(keys: Mapping[str, DataFrame], bits: int = THETA_BITS) -> DataFrame:
+    """One row per named table, with a theta ``sketch`` of the keys that its rows are.
+
+    Keys match by position and are compared in a type that suits all tables. One with a null is left
+    out. A sketch keeps the ``2^bits`` least hashes, 8 bytes each, so it can be stored and reused.
+    """
+    named = [rows.select(F.lit(name), "*") for name, rows in keys.items()]
+    columns = [f"key_{place}" for place in range(1, len(named[0].columns))]
+    rows = reduce(DataFrame.union, named).toDF("table_name", *columns)
+    tokens = screen(rows, no_nulls(*columns)).accepted.select("table_name", token(*columns))
+    # A null token adds nothing to a sketch, but gives an empty table its row.
+    names = [{"table_name": name} for name in keys]
+    tokens = small_frame(rows.sparkSession, names, "table_name string, token bigint").union(tokens)
+    sketch = F.theta_sketch_agg("token", bits).alias("sketch")
+    return merge_sketches(_merge_groups(tokens, "table_name").agg(sketch), bits)
+
+
+def merge_sketches(sketches: DataFrame, bits: int = THETA_BITS) -> DataFrame:
+    """One sketch per table from those of its parts, such as its earlier rows and its new ones."""
+    return sketches.groupBy("table_name").agg(F.theta_union_agg("sketch", bits).alias("sketch"))
+
+
+def key_overlaps(sketches: DataFrame, bits: int = THETA_BITS) -> DataFrame:
+    """For each pair of sketched tables, about how many keys are in both, in only one, or in either.
+
+    ``table_a`` is the first by name. The standard error is at most ``2^(-bits/2)`` of the keys in
+    either, and with fewer than ``2^bits`` of those the figures are exact.
+    """
+    by_name = F.sort_array(F.collect_list(F.struct("table_name", "sketch")))
+    tables = sketches.agg(by_name.alias("all"))
+
+    def estimates(one: Column, other: Column) -> Column:
+        a, b = one["sketch"], other["sketch"]
+        sets = {
+            "est_both": F.theta_intersection(a, b),
+            "est_only_a": F.theta_difference(a, b),
+            "est_only_b": F.theta_difference(b, a),
+            "est_either": F.theta_union(a, b, bits),
+        }
+        names = one["table_name"].alias("table_a"), other["table_name"].alias("table_b")
+        return F.struct(*names, *[F.theta_sketch_estimate(own).alias(c) for c, own in sets.items()])
+
+    def with_later(one: Column, place: Column) -> Column:
+        later = F.slice("all", place + 2, F.size("all"))
+        return F.transform(later, lambda other: estimates(one, other))
+
+    return tables.select(F.inline(F.flatten(F.transform("all", with_later))))
+
+
+def _merge_groups(rows: DataFrame, *by: str) -> GroupedData:
     """Merge the tasks' sketches in groups first, so that no task receives one from every other."""
-    return rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
+    return rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy(*by, "_group")
