@@ -5,12 +5,22 @@ import sys
 from pyspark import cloudpickle
 
 from keyloom.keys import Key
+from keyloom.operators.aggregates import aggregate_spans
 from keyloom.operators.coscan import coscan
 from keyloom.operators.deletes import Deletes
+from keyloom.operators.dominance import count_greater_before
 from keyloom.operators.folds import fold_spans
+from keyloom.operators.intervals import (
+    Events,
+    Intervals,
+    lookup_recent,
+    overlap_join,
+    overlaps_between_rows,
+)
 from keyloom.operators.lookup import lookup, lookup_as_of, lookup_by_code, narrowed_to
 from keyloom.operators.slots import Summary
 from keyloom.operators.spans import apply_to_spans, describe_spans, span_pages, spans
+from keyloom.operators.table_functions import register_table_function, with_history
 from keyloom.operators.upserts import Writes
 from keyloom.plans.copying import copy_table
 from keyloom.plans.saving import mutate, mutate_at, save, save_to_catalog, save_to_many
@@ -24,6 +34,8 @@ from keyloom.table import KeyedTable
 
 __all__ = [
     "Deletes",
+    "Events",
+    "Intervals",
     "Key",
     "KeyedTable",
     "Layout",
@@ -32,25 +44,32 @@ __all__ = [
     "UnknownName",
     "Warehouse",
     "Writes",
+    "aggregate_spans",
     "apply_to_spans",
     "build_session",
     "copy_table",
     "coscan",
+    "count_greater_before",
     "declare_key",
     "describe_spans",
     "fold_spans",
     "lookup",
     "lookup_as_of",
     "lookup_by_code",
+    "lookup_recent",
     "mutate",
     "mutate_at",
     "narrowed_to",
+    "overlap_join",
+    "overlaps_between_rows",
+    "register_table_function",
     "save",
     "save_to_catalog",
     "save_to_many",
     "scan_catalog",
     "span_pages",
     "spans",
+    "with_history",
 ]
 
 # Python code travels to the executors with each job, so the package need not be installed there.
