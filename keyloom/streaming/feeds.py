@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keyloom.functions.clock import END_OF_TIME, Instant, instant_micros
 from keyloom.session import scratch_folder
+from keyloom.sources.files import Folder
 
 FILES_PER_BATCH = 1000
 
@@ -46,5 +50,38 @@ def replay_feed(spark: SparkSession, path: str, schema: StructType | str, n_batc
         archive.write.option("maxRecordsPerFile", math.ceil(n_rows / n_batches)).parquet(path)
         n_files = len(reader.parquet(path).inputFiles())
     files_per_batch = min(max(math.ceil(n_files / n_batches), 1), FILES_PER_BATCH)
-    n_partitions = max(spark.sparkContext.defaultParallelism, n_rows // _PARTITION_ROWS)
-    return Replay(read_feed(spark, path, schema, files_per_batch), n_partitions)
+    return Replay(read_feed(spark, path, schema, files_per_batch), partitions_for(spark, n_rows))
+
+
+def partitions_for(spark: SparkSession, n_rows: int) -> int:
+    """Over how many partitions to spread the state of a feed of that size."""
+    return max(spark.sparkContext.defaultParallelism, n_rows // _PARTITION_ROWS)
+
+
+def replay_in_order(
+    archive: DataFrame, at: Instant, cuts: Sequence[Instant]
+) -> Iterator[DataFrame]:
+    """Deliver an archived feed period by period, and give its stream after each delivery.
+
+    A new period begins at each of ``cuts``, and rows without a time come in the first. A query that
+    is run to its end after each delivery, as a scheduled one would be, gets a period as one batch.
+    """
+    spark, micros = archive.sparkSession, instant_micros(archive, at)
+    starts = F.array(*[instant_micros(archive, cut) for cut in cuts]).cast("array<bigint>")
+    period = F.size(F.filter(starts, lambda start: start <= micros))
+    folder = Folder(spark, scratch_folder(spark, "feed"))
+    periods = archive.withColumn("_period", period)
+    periods.write.parquet(folder.path_to("due"), partitionBy="_period")
+    folder.make("delivered")
+    reader = spark.readStream.schema(archive.schema).option("recursiveFileLookup", True)
+    for number in range(len(cuts) + 1):
+        if folder.exists(f"due/_period={number}"):
+            folder.move(f"due/_period={number}", f"delivered/{number}")
+        yield reader.parquet(folder.path_to("delivered"))
+
+
+def even_cuts(archive: DataFrame, at: Instant, n_periods: int) -> list[int]:
+    """The times, in microseconds, that cut a feed into periods with about equally many rows."""
+    shares = [number / n_periods for number in range(n_periods)]
+    [cuts] = archive.agg(F.percentile_approx(instant_micros(archive, at), shares, 100)).first()
+    return (cuts or [END_OF_TIME] * n_periods)[1:]

@@ -7,7 +7,8 @@ together with the rows, so a batch that Spark delivers again after a stop is rec
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +20,9 @@ from keyloom.sources.stored import StoredTable
 # After this many batches the table is rewritten, so that readers have few folders to merge.
 MAX_FOLDERS = 100
 
+# The reason with which rows that come too late are quarantined.
+LATE = "late"
+
 # Unless the session says otherwise, state is kept where it can outgrow the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -28,47 +32,86 @@ _STATE_ON_DISK = {
 }
 
 
+class BatchSink:
+    """A table that knows the last batch it has had from the stream called ``name``."""
+
+    def __init__(self, target: StoredTable, name: str = "feed") -> None:
+        self.table = target.warehouse.table(target.name)
+        self.checkpoint = target.path_to(f"streams/{name}")
+        self._entry = f"stream:{name}"
+
+    @property
+    def last_batch(self) -> int | None:
+        """The number of that batch, or None before the first."""
+        return self.table.state.progress.get(self._entry)
+
+    def has(self, batch_no: int) -> bool:
+        """Whether the batch was published before a stop, and has been delivered again."""
+        return batch_no == self.last_batch
+
+    def add(self, batch_no: int, rows: DataFrame, screened: Screened) -> None:
+        """Append the rows that a batch gives, and quarantine those that it rejects."""
+        self.table = self.table.append(rows, screened, {self._entry: batch_no})
+        if len(self.table.state.folders) > MAX_FOLDERS:
+            self.table = self.table.consolidate()
+
+    def replace(self, batch_no: int, rows: DataFrame, progress: Mapping[str, Any]) -> None:
+        """Make ``rows`` all that the table holds after a batch."""
+        self.table = self.table.replace(rows, progress={**progress, self._entry: batch_no})
+
+    def start(
+        self,
+        stream: DataFrame,
+        add_batch: Callable[[DataFrame, int], None],
+        *,
+        interval: str | None = None,
+        n_partitions: int | None = None,
+        settings: Mapping[str, str] | None = None,
+    ) -> StreamingQuery:
+        """Start handing batches to ``add_batch``, from the progress saved in the table's folder.
+
+        Args:
+            interval: How often to look for new rows, such as ``'1 minute'``. Without it the query
+                works through the rows that are there and ends.
+            n_partitions: Over how many partitions to spread the stream's state, which is fixed at
+                its first start. The default is the session's number of shuffle partitions.
+            settings: Session settings that hold for this query alone.
+        """
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = stream.writeStream.foreachBatch(add_batch).trigger(**trigger)
+        spark = stream.sparkSession
+        chosen = {key: spark.conf.get(key, None) or ours for key, ours in _STATE_ON_DISK.items()}
+        if n_partitions:
+            chosen["spark.sql.shuffle.partitions"] = str(n_partitions)
+        # A query copies the session's settings when it starts.
+        with configured(spark, {**chosen, **(settings or {})}):
+            return writer.option("checkpointLocation", self.checkpoint).start()
+
+
 def keep_current(
     target: StoredTable,
     stream: DataFrame | Screened,
     to_rows: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     *,
     name: str = "feed",
-    interval: str | None = None,
-    n_partitions: int | None = None,
+    **options: Any,
 ) -> StreamingQuery:
     """Start merging ``stream`` into ``target``, or carry on from where it stopped.
 
     Args:
         stream: If it is screened, its rejected rows go to the table's quarantine.
         to_rows: Turns the accepted rows of a batch into rows of the table.
-        name: Names this stream's saved progress, which is kept in the table's folder.
-        interval: How often to look for new rows, such as ``'1 minute'``. Without it the query works
-            through the rows that are there and ends.
-        n_partitions: Over how many partitions to spread the stream's state, which is fixed at its
-            first start. The default is the session's number of shuffle partitions.
+        name: Names this stream's saved progress.
+        options: Those of `BatchSink.start`.
     """
-    progress_key = f"stream:{name}"
-    table = target.warehouse.table(target.name)
+    sink = BatchSink(target, name)
 
     def add_batch(batch: DataFrame, batch_no: int) -> None:
-        nonlocal table
-        if batch_no == table.state.progress.get(progress_key):
+        if sink.has(batch_no):
             # The table has this batch, but the stream's own state may not have been saved.
             compute(batch)
         else:
             with Screened(batch).kept() as screened:
-                table = table.append(to_rows(screened.accepted), screened, {progress_key: batch_no})
-        if len(table.state.folders) > MAX_FOLDERS:
-            table = table.consolidate()
-
-    rows = screen(stream).rows
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.foreachBatch(add_batch).trigger(**trigger)
-    spark = rows.sparkSession
-    settings = {key: spark.conf.get(key, None) or ours for key, ours in _STATE_ON_DISK.items()}
-    if n_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(n_partitions)
-    # A query copies the session's settings when it starts.
-    with configured(spark, settings):
-        return writer.option("checkpointLocation", target.path_to(f"streams/{name}")).start()
+                sink.add(batch_no, to_rows(screened.accepted), screened)
+
+    return sink.start(screen(stream).rows, add_batch, **options)
