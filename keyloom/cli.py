@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.operators.coscan import coscan
+from keyloom.operators.dominance import count_greater_before
 from keyloom.operators.lookup import JOIN_TYPES, lookup
 from keyloom.operators.profiles import size_profile
 from keyloom.operators.sizing import ShardBounds
+from keyloom.operators.sketches import key_overlaps, key_sketches
 from keyloom.operators.spans import describe_spans
 from keyloom.plans.claiming import claim_keys
 from keyloom.plans.colocation import colocate
@@ -26,8 +28,9 @@ from keyloom.plans.export import export_tables
 from keyloom.plans.loading import load_delimited_lines, load_json_lines
 from keyloom.plans.replay import LogFormat, replay
 from keyloom.plans.saving import save
-from keyloom.session import build_session, scratch_folder
+from keyloom.session import build_session, scratch_folder, small_frame
 from keyloom.sources.names import UnknownName
+from keyloom.sources.pushdown import PUSH_DOWN
 from keyloom.sources.stored import StoredTable
 from keyloom.sources.warehouse import Warehouse
 from keyloom.streaming.feeds import FILES_PER_BATCH, read_feed
@@ -97,6 +100,26 @@ def _scan(warehouse: Warehouse, options: Options) -> Outcome:
     return table.select(*options.select).to_df()
 
 
+def _count(warehouse: Warehouse, options: Options) -> Outcome:
+    """Count a table's rows, from the statistics of its files where that is possible."""
+    count = warehouse.scan(options.table).where(options.where).plan_count(options.push_down)
+    record = {"n_rows": count.run(), "pushed": count.pushed}
+    return small_frame(warehouse.spark, [record], "n_rows bigint, pushed boolean")
+
+
+def _overlap(warehouse: Warehouse, options: Options) -> Outcome:
+    """Estimate how many partition keys each pair of tables has in common."""
+    scans = {name: warehouse.scan(name) for name in options.tables}
+    keys = {name: scan.select(*scan.key.partition).to_df() for name, scan in scans.items()}
+    return key_overlaps(key_sketches(keys))
+
+
+def _disorder(warehouse: Warehouse, options: Options) -> Outcome:
+    """Give each row the number of earlier rows in its span that are greater in a column."""
+    table = warehouse.scan(options.table).select(*options.select)
+    return count_greater_before(table, options.column)
+
+
 def _spans(warehouse: Warehouse, options: Options) -> Outcome:
     """Report on each span of a table."""
     return describe_spans(warehouse.scan(options.table), options.by)
@@ -179,10 +202,15 @@ def _tracker(warehouse: Warehouse, options: Options) -> Outcome:
 
 
 def _follow(warehouse: Warehouse, options: Options) -> Outcome:
-    """Keep one of the tracker's live tables current from a folder of feed files, or resume that."""
-    feed, follow = FOLLOWERS[options.table]
-    stream = read_feed(warehouse.spark, options.folder, SCHEMAS[feed], options.files_per_batch)
-    follow(warehouse, stream, interval=options.interval).awaitTermination()
+    """Keep one of the tracker's live tables current from folders of feed files, or resume that."""
+    *feeds, follow = FOLLOWERS[options.table]
+    if len(options.folders) != len(feeds):
+        raise ValueError(f"Table {options.table} needs one folder for each of {feeds}")
+    streams = [
+        read_feed(warehouse.spark, folder, SCHEMAS[feed], options.files_per_batch)
+        for folder, feed in zip(options.folders, feeds)
+    ]
+    follow(warehouse, *streams, interval=options.interval).awaitTermination()
     return [warehouse.table(options.table)]
 
 
@@ -203,7 +231,7 @@ def _parser() -> argparse.ArgumentParser:
         if command is not _tracker:
             sub.add_argument("warehouse", help="the root folder of the warehouse")
         for argument in positional:
-            sub.add_argument(argument, nargs="+" if argument == "tables" else None)
+            sub.add_argument(argument, nargs="+" if argument in ("tables", "folders") else None)
         if "input" in positional:
             sub.add_argument("--where", default="true", help="a SQL filter on the input files")
         if gives_rows:
@@ -231,6 +259,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--limit", type=int, help="keep this many rows, the first in key order")
     option("--as-of", **as_of)
 
+    option = add(_count, "table", gives_rows=True)
+    option("--where", default="true", help="a SQL filter")
+    option("--push-down", choices=PUSH_DOWN, default="auto")
+
+    add(_overlap, "tables", gives_rows=True)
+    add(_disorder, "table", "column", gives_rows=True)("--select", **select)
     add(_spans, "table", gives_rows=True)("--by", nargs="+", help="the key prefix to group by")
 
     option = add(_lookup, "table", "input", gives_rows=True)
@@ -283,7 +317,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add(_tracker, "job", "data_dir", gives_rows=True)
 
-    option = add(_follow, "folder")
+    option = add(_follow, "folders")
     option("table", choices=FOLLOWERS)
     option("--interval", help="keep running and look for files this often, like '1 minute'")
     option("--files-per-batch", type=int, default=FILES_PER_BATCH)

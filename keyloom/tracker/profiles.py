@@ -1,4 +1,4 @@
-"""Jobs for capacity planning: table sizes, wide partitions, hot keys and shard counts."""
+"""Jobs for running the store: table sizes, hot and shared keys, shard counts and clock skew."""
 
 from __future__ import annotations
 
@@ -7,10 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.functions.clock import epoch_micros
 from keyloom.functions.tokens import token_slice
 from keyloom.operators import profiles
+from keyloom.operators.dominance import count_greater_before
 from keyloom.operators.sizing import ShardBounds, Sharding, estimate_sizes
-from keyloom.operators.sketches import candidate_key_counts, hot_keys
+from keyloom.operators.sketches import candidate_key_counts, hot_keys, key_overlaps, key_sketches
+from keyloom.session import materialize
 from keyloom.table import KeyedTable
 from keyloom.tracker.tables import read, scan
 
@@ -83,5 +86,21 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return hot.toDF("video_id", "est_lookups", "total_lookups")
 
 
+def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many videos each two of the plays, readings, segments and videos have in common."""
+    names = "plays", "readings", "segments", "videos"
+    keys = {name: read(spark, data_dir, name).select("video_id") for name in names}
+    return key_overlaps(key_sketches(keys))
+
+
+def overtaken_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each statement, how many earlier ones for its video carry a later write time."""
+    stamp = F.coalesce("write_ts", epoch_micros("written_at")).alias("stamp")
+    log = read(spark, data_dir, "segment_writes").where("video_id IS NOT NULL")
+    statements = materialize(log.select("write_id", "video_id", stamp).distinct(), "statements")
+    counted = count_greater_before(KeyedTable(statements, "video_id; write_id"), "stamp")
+    return counted.withColumnRenamed("n_greater", "n_newer")
+
+
 def _scans(spark: SparkSession, data_dir: str, *names: str) -> list[KeyedTable]:
     return [scan(spark, data_dir, name) for name in names]

@@ -17,6 +17,7 @@ from keyloom.functions.tokens import slice_number, token
 from keyloom.operators.profiles import partition_sizes, row_counts
 from keyloom.operators.series import position_overall
 from keyloom.session import concurrently, small_frame
+from keyloom.sources.pushdown import PUSH_DOWN
 from keyloom.tracker.tables import KEYS, KEYSPACE, SCHEMAS, path_of, read, scan, workspace
 
 _N_SLICES = 16
@@ -176,6 +177,26 @@ def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts([*tables, busy]).withColumnRenamed("table_name", "scan_name")
 
 
+def count_pushdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A whole, a narrowed, a filtered and a kept scan, each counted with and without pushdown."""
+    segments = scan(spark, data_dir, "segments")
+    with scan(spark, data_dir, "charts").cached() as charts:
+        scans = {
+            "readings": scan(spark, data_dir, "readings"),
+            "captions": segments.select("caption"),
+            "segments_far": segments.where("seg_no >= ?", 50),
+            "charts_kept": charts,
+        }
+        counts = {(name, how): scans[name].plan_count(how) for name in scans for how in PUSH_DOWN}
+        answers = concurrently(spark, [count.run for count in counts.values()])
+    records = [
+        {"scan_name": name, "push_down": how, "pushed": count.pushed, "n_rows": n_rows}
+        for ((name, how), count), n_rows in zip(counts.items(), answers)
+    ]
+    schema = "scan_name string, push_down string, pushed boolean, n_rows bigint"
+    return small_frame(spark, records, schema)
+
+
 def sum_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact totals of the segments' watch time, which exceeds 64 bits, and of their bookmarks."""
     marks = F.aggregate("marks", F.lit(0).cast("long"), lambda so_far, mark: so_far + or_zero(mark))

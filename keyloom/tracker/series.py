@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from keyloom.functions.columns import total
 from keyloom.operators import spans
+from keyloom.operators.aggregates import aggregate_spans
 from keyloom.operators.anomalies import flag_anomalies
 from keyloom.operators.calculations import Interpolation, Smoothing
 from keyloom.operators.folds import fold_spans
 from keyloom.operators.lookup import lookup
+from keyloom.operators.measures import Coverage, Spread
 from keyloom.operators.shapes import SHARES, cluster_shapes
 from keyloom.operators.slots import top_per_group
 from keyloom.operators.timeseries import daily_closings, number_sessions
@@ -87,6 +89,14 @@ def span_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_spans(scan(spark, data_dir, "readings"), Interpolation(results))
 
 
+def span_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each video: how well the crawler covered its hours, and how its views are spread."""
+    views = scan(spark, data_dir, "readings").select("n_views")
+    measured = aggregate_spans(views, Coverage(timedelta(hours=1)), Spread("n_views"))
+    names = {"n_periods": "n_hours", "mean": "mean_views", "stddev": "stddev_views"}
+    return measured.withColumnsRenamed(names)
+
+
 def refresh_touched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each video's readings before 29 April, then refresh the videos read since."""
 

@@ -6,7 +6,8 @@ The ``stream_`` job beside it runs that query over an archived feed and returns
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Callable, Iterable
+from datetime import date, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from keyloom.functions.clock import floor_time
+from keyloom.functions.clock import epoch_micros, floor_time
 from keyloom.functions.columns import is_finite, or_zero, without_nan
+from keyloom.operators.intervals import Events
 from keyloom.operators.lookup import lookup, narrowed_to
 from keyloom.session import empty_frame
 from keyloom.sources.lines import parse_positional
 from keyloom.sources.stored import StoredTable
 from keyloom.sources.warehouse import Warehouse
-from keyloom.streaming.feeds import replay_feed
+from keyloom.streaming.feeds import even_cuts, partitions_for, replay_feed, replay_in_order
 from keyloom.streaming.jobs import stream_aggregates, stream_statements, stream_upserts
+from keyloom.streaming.matches import stream_recent_matches
+from keyloom.streaming.silences import stream_silences
+from keyloom.streaming.windows import START, WindowCounts
 from keyloom.table import KeyedTable
 from keyloom.tracker.metrics import errors, timer
 from keyloom.tracker.tables import (
@@ -31,7 +36,9 @@ from keyloom.tracker.tables import (
     SCHEMAS,
     SEGMENT_KEY,
     SEGMENT_LOG,
+    SILENCE,
     path_of,
+    read,
     workspace,
 )
 
@@ -40,9 +47,13 @@ LATEST_READINGS = "live.latest_readings"
 ENRICHED_PLAYS = "live.enriched_plays"
 DAILY_PLAYS = "live.daily_plays"
 HOURLY_METRICS = "live.hourly_metrics"
+HOURLY_WRITES = "live.hourly_writes"
+SILENT_VIDEOS = "live.silent_videos"
+FRESH_PLAYS = "live.fresh_plays"
 
 _HOUR = timedelta(hours=1)
 _REPLAY_BATCHES = 3
+_EVERY_TENTH_DAY = [date(2024, 3, 1) + timedelta(days=days) for days in range(10, 60, 10)]
 
 
 def follow_writes(warehouse: Warehouse, statements: DataFrame, **options: Any) -> StreamingQuery:
@@ -157,16 +168,98 @@ def stream_metrics_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.select("cluster.cluster_name", "hour_start", *counts, mean, "p99_max")
 
 
-# Each live table, with the feed it is made from and the function that keeps it current.
+def hourly_writes(warehouse: Warehouse) -> WindowCounts:
+    """The statements per hour of write time. An hour is published a day after its end."""
+    return WindowCounts(warehouse, HOURLY_WRITES, size=_HOUR, delay=timedelta(hours=24))
+
+
+def follow_write_hours(warehouse: Warehouse, log: DataFrame, **options: Any) -> StreamingQuery:
+    """Count statements by their write time, or by their arrival if they claim an impossible one."""
+    claimed, arrived = F.col("write_ts"), epoch_micros("written_at")
+    event_time = F.when(claimed.between(0, arrived), claimed).otherwise(arrived)
+    return hourly_writes(warehouse).follow(log, event_time, **options)
+
+
+def stream_late_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's timely and late statements, after the log has come ten days at a time."""
+    log = read(spark, data_dir, "segment_writes")
+    batches = replay_in_order(log, "written_at", _EVERY_TENTH_DAY)
+    warehouse = _resumed_for_each(spark, data_dir, follow_write_hours, log.count(), batches)
+    return hourly_writes(warehouse).report().withColumnRenamed(START, "hour_start")
+
+
+def follow_silences(warehouse: Warehouse, readings: DataFrame, **options: Any) -> StreamingQuery:
+    """Raise an alert for each video unread for over 72 hours, and note when it resumes."""
+    watched = {"by": "video_id", "at": "read_at", "gap": SILENCE, "value": "n_views"}
+    return stream_silences(warehouse, SILENT_VIDEOS, readings, **watched, **options)
+
+
+def stream_silent_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts after all readings have been streamed in order of time."""
+    readings = read(spark, data_dir, "readings")
+    batches = _in_even_batches(readings, "read_at")
+    warehouse = _resumed_for_each(spark, data_dir, follow_silences, readings.count(), batches)
+    alerts = warehouse.table(SILENT_VIDEOS).to_df()
+    return alerts.withColumnsRenamed({"n_rows": "n_readings", "last_value": "last_views"})
+
+
+def follow_fresh_plays(
+    warehouse: Warehouse, plays: DataFrame, statements: DataFrame, **options: Any
+) -> StreamingQuery:
+    """Save the plays of segments that were inserted or updated within the hour before."""
+    writes = statements.where("op IN ('insert', 'update')")
+    return stream_recent_matches(
+        warehouse,
+        FRESH_PLAYS,
+        Events(plays.select("play_id", *SEGMENT_KEY, "played_at"), "play_id", "played_at"),
+        Events(writes.select("write_id", *SEGMENT_KEY, "written_at"), "write_id", "written_at"),
+        on=SEGMENT_KEY,
+        within=_HOUR,
+        latest={"last_write_id": "write_id", "last_written_at": "written_at"},
+        count="n_writes",
+        **options,
+    )
+
+
+def stream_plays_after_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plays of freshly written segments, after both feeds have been streamed side by side."""
+    plays, log = read(spark, data_dir, "plays"), read(spark, data_dir, "segment_writes")
+    batches = _in_even_batches(plays, "played_at"), _in_even_batches(log, "written_at")
+    warehouse = _resumed_for_each(spark, data_dir, follow_fresh_plays, plays.count(), *batches)
+    return warehouse.table(FRESH_PLAYS).to_df()
+
+
+# Each live table, with the feeds it is made from and the function that keeps it current.
 FOLLOWERS = {
     LIVE_SEGMENTS: ("segment_writes", follow_writes),
     LATEST_READINGS: ("crawl_lines", follow_lines),
     ENRICHED_PLAYS: ("plays", follow_plays),
     DAILY_PLAYS: ("plays", follow_counters),
     HOURLY_METRICS: ("worker_metrics", follow_metrics),
+    HOURLY_WRITES: ("segment_writes", follow_write_hours),
+    SILENT_VIDEOS: ("readings", follow_silences),
+    FRESH_PLAYS: ("plays", "segment_writes", follow_fresh_plays),
 }
 
 
+def _in_even_batches(archive: DataFrame, at: str) -> Iterable[DataFrame]:
+    return replay_in_order(archive, at, even_cuts(archive, at, _REPLAY_BATCHES))
+
+
+def _resumed_for_each(
+    spark: SparkSession,
+    data_dir: str,
+    follow: Callable[..., StreamingQuery],
+    n_rows: int,
+    *deliveries: Iterable[DataFrame],
+) -> Warehouse:
+    """Run ``follow`` in a new warehouse after every delivery, each time from its saved progress."""
+    warehouse = workspace(spark, data_dir)
+    for streams in zip(*deliveries, strict=True):
+        follow(warehouse, *streams, n_partitions=partitions_for(spark, n_rows)).awaitTermination()
+    return warehouse
+
+
 def _replayed(spark: SparkSession, data_dir: str, live_table: str, *stored: str) -> StoredTable:
     """Follow the archived feed of ``live_table`` to its end, beside the tables ``stored``."""
     feed, follow = FOLLOWERS[live_table]

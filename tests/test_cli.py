@@ -29,6 +29,7 @@ def run(spark, tmp_path, capsys, monkeypatch):
 def test_refusals_are_explained(run):
     assert "did you mean readings?" in run("describe @/w t.readingsx", status=2)
     assert "ordered prefix" in run("lookup @/w t.segments @/plays.parquet --on seg_no", status=2)
+    assert "one folder for each" in run("follow @/w @/feed live.fresh_plays", status=2)
     assert "no job" in run("tracker scans.nothing @", status=2)
 
 
@@ -38,6 +39,10 @@ def test_reading_commands(run):
     assert "first_read_at" in run("spans @/w t.readings")
     assert "found" in run("lookup @/w t.segments @/plays.parquet --on video_id --how left")
     assert "segments" in run("coscan @/w t.readings segments --keys video_id video_id")
+    assert "true" in run("count @/w t.readings")
+    assert "false" in run("count @/w t.readings --push-down off")
+    assert "est_both" in run("overlap @/w t.readings t.segments")
+    assert "n_greater" in run("disorder @/w t.segments write_ts")
     assert "readings_busy" in run("tracker scans.count_rows @")
 
 
@@ -93,3 +98,11 @@ def test_following_a_feed_resumes_with_the_files_that_have_arrived(run, spark, t
         run("follow @/w @/feed live.daily_plays")
     counters = Warehouse(spark, str(tmp_path / "w")).scan("live.daily_plays").to_df()
     assert_matches_sql(counters, expected_sql()["stream_counters"], str(tmp_path))
+
+
+def test_following_two_feeds(run, spark, tmp_path):
+    for feed in ("plays", "segment_writes"):
+        spark.read.parquet(str(tmp_path / f"{feed}.parquet")).write.parquet(str(tmp_path / feed))
+    run("follow @/w @/plays @/segment_writes live.fresh_plays")
+    fresh = Warehouse(spark, str(tmp_path / "w")).scan("live.fresh_plays").to_df()
+    assert_matches_sql(fresh, expected_sql()["stream_plays_after_writes"], str(tmp_path))

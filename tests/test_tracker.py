@@ -4,6 +4,7 @@ import inspect
 import math
 import re
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -22,20 +23,31 @@ from keyloom.tracker import (
     scans,
     series,
     streams,
+    viewing,
 )
 from keyloom.tracker.tables import READ_TIME, SEGMENT_KEY, SEGMENT_VALUES, scan, working_segments
 from tests.awkward_tables import write_tables
 from tests.support import assert_matches_sql, assert_rows, duckdb_over, final_plan, plan_of, rows_of
+from tests.test_overlaps import exact_overlap
 from tests.test_statistics import rank_bounds
 
+MODULES = coscans, lookups, metrics, mutations, profiles, saves, scans, series, streams, viewing
 JOBS = {
     name: job
-    for module in (coscans, lookups, metrics, mutations, profiles, saves, scans, series, streams)
+    for module in MODULES
     for name, job in inspect.getmembers(module, inspect.isfunction)
     if job.__module__ == module.__name__
 }
 SQL = tracker.expected_sql()
-RUN_PYTHON_CODE = {"lookup_by_udf", "map_batches", "span_apply", "span_interpolate"}
+RUN_PYTHON_CODE = {
+    "lookup_by_udf",
+    "map_batches",
+    "overtaken_writes",
+    "span_aggregate",
+    "span_apply",
+    "span_interpolate",
+    "view_milestones",
+}
 WRITTEN_COLUMNS = {
     **dict.fromkeys(["save_upsert", "update_if_equal", "delete_cells"], SEGMENT_VALUES),
     **dict.fromkeys(["mutate_update", "replay_writes"], ("caption", "edited_at", "watch_ns")),
@@ -83,10 +95,12 @@ def test_job_matches_its_sql(spark, tables, name):
     "name",
     [
         "build_tag_index",
+        "overtaken_writes",
         "reading_at_play",
         "span_apply",
         "span_interpolate",
         "span_pages",
+        "view_milestones",
         "viewer_sessions",
     ],
 )
@@ -97,6 +111,14 @@ def test_job_matches_its_sql_with_hot_keys_cut(spark, awkward_dir, name):
     assert_matches_sql(result, SQL[name], awkward_dir)
 
 
+@pytest.mark.parametrize(
+    "name", ["build_watch_next", "stream_plays_after_writes", "watch_between_readings"]
+)
+def test_job_saves_the_rows_of_its_sql_with_hot_keys_cut(spark, awkward_dir, name):
+    with configured(spark, {BLOCK_ROWS_SETTING: 2}):
+        assert_matches_sql(JOBS[name](spark, awkward_dir), SQL[name], awkward_dir)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -241,6 +263,14 @@ def test_approx_key_counts(spark, tables):
         assert counts[name][1:] == (n_rows, pytest.approx(n_keys, rel=0.05))
 
 
+def test_approx_key_overlap(spark, tables):
+    names = "plays", "readings", "segments", "videos"
+    ids = {name: set(fetch(tables, f"SELECT video_id FROM {name}")) - {(None,)} for name in names}
+    overlaps = profiles.approx_key_overlap(spark, tables)
+    assert_rows(overlaps, [(a, b, *exact_overlap(ids[a], ids[b])) for a, b in combinations(ids, 2)])
+    assert final_plan(overlaps).count("FileScan") == 4
+
+
 def test_approx_hot_keys(spark, tables):
     true = dict(fetch(tables, "SELECT video_id, count(video_id) FROM plays GROUP BY 1"))
     n_lookups = sum(true.values())
