@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import fnmatch
 import io
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from typing import BinaryIO
 from urllib.parse import quote
@@ -16,8 +19,9 @@ from pyspark.sql import functions as F
 from keyloom.llm import warc_format
 from keyloom.llm.arrays import arrow_schema
 from keyloom.llm.columns import annotate, ordered_id, whole_text
-from keyloom.llm.scratch import Scratch, hadoop_path, lasting_table
+from keyloom.llm.scratch import Scratch, lasting_table
 from keyloom.operators.joins import splittable_join
+from keyloom.sources.files import Folder
 
 RECORDS = (
     "path string, offset bigint, headers map<string,string>, http_head string, payload binary, "
@@ -31,6 +35,10 @@ _HTTP_HEAD = (
 # The punctuation that a URI may hold as it is.
 _URI_MARKS = "%:/?#[]@!$&'()*+,;="
 _BATCH_BYTES = 4 << 20
+# Spark bounds a file by its rows, so members are written in lines of about equal size.
+_LINES_PER_ARCHIVE = 8
+_AS_WRITTEN = "part-*.txt"
+_RENAMES_AT_ONCE = 32
 
 
 def write_archives(
@@ -39,12 +47,16 @@ def write_archives(
     min_revisit_bytes: int = 1000,
     captured_at: datetime | None = None,
     level: int = 3,
+    archive_bytes: int = 32 << 20,
 ) -> None:
     """Write one record for each row of ``page_id``, ``url`` and ``html`` into a new folder.
 
     Among pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id
     is a response and the others are revisits that refer to it. All smaller pages are responses.
 
+    An archive ends once it has about ``archive_bytes``, and all appear together when the job
+    commits. They have the names that Spark gave them until `name_archives` is called.
+
     A null html is an empty payload, and a null url is ``about:blank``. A null id is the largest.
     Rows that tie on the largest id, as repeated rows can, are all responses. Other columns are
     ignored, and an empty table gives a folder without records.
@@ -57,8 +69,9 @@ def write_archives(
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_format_page(page, date) for page in _rows(batches))
-        lines = ({"line": _as_line(warc_format.gzip_member(record, level))} for record in records)
-        return _batches(lines, pa.schema({"line": pa.binary()}), "line")
+        zipped = (warc_format.gzip_member(record, level) for record in records)
+        for some in _bounded(zipped, len, archive_bytes // _LINES_PER_ARCHIVE):
+            yield pa.record_batch({"line": [_as_line(b"".join(some))]})
 
     with Scratch(pages.sparkSession) as scratch:
         revisits = _revisits(pages.where(F.octet_length("html") >= min_revisit_bytes), scratch)
@@ -67,37 +80,51 @@ def write_archives(
         payload = F.col("html").cast("binary").alias("payload")
         lines = pages.select("page_id", "url", "record_id", "original", payload)
         lines = lines.mapInArrow(members, "line binary").select(F.col("line").cast("string"))
-        lines.write.text(folder, compression="none", lineSep="\0")
-    _name_archives(pages.sparkSession, folder)
+        writer = lines.write.option("maxRecordsPerFile", _LINES_PER_ARCHIVE)
+        writer.text(folder, compression="none", lineSep="\0")
+
+
+def name_archives(spark: SparkSession, folder: str) -> None:
+    """Give the files of `write_archives` the extension that other tools expect.
+
+    This is a rename for each file, which object stores do by copying. `read_archives` takes both
+    names, so a stop halfway loses nothing, and the call can be repeated.
+    """
+    archives = Folder(spark, folder)
+
+    def rename(name: str) -> None:
+        archives.move(name, name.removesuffix(".txt") + ".warc.gz")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, fnmatch.filter(archives.names(), _AS_WRITTEN)))
 
 
 def read_archives(
-    spark: SparkSession,
-    path: str,
-    max_record_bytes: int = 1 << 30,
-    stream_above: int = 64 << 20,
+    spark: SparkSession, path: str, max_record_bytes: float = math.inf, streamed: bool = False
 ) -> DataFrame:
-    """One row per record of the ``.warc.gz`` files at a path, each file read in order by one task.
+    """One row per record of the archives at a path, each file read in order by one task.
+
+    A record that is damaged, badly framed or fails a digest comes with an ``error`` and does not
+    stop the rest. So does one above ``max_record_bytes``, if the caller sets that against bombs.
 
-    A record that is damaged, badly framed, larger than ``max_record_bytes`` or fails a digest comes
-    with an ``error`` and does not stop the rest. Spark fetches files of up to ``stream_above``
-    bytes. Larger ones are streamed, for which PyArrow must be able to open their store.
+    Spark fetches each file whole, from any store, and fails on one above 2 GB. For such files ask
+    for them to be ``streamed``, for which PyArrow must be able to open their store.
     """
     schema = arrow_schema(RECORDS)
 
     def records(files: Iterable[dict]) -> Iterator[dict]:
         for file in files:
-            with _open(file["path"], file["content"]) as archive:
+            with _open(file["path"], file.get("content")) as archive:
                 for record in warc_format.read_records(archive, max_record_bytes):
                     yield {"path": file["path"], **vars(record)}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches(records(_rows(batches)), schema, "payload")
+        for some in _bounded(records(_rows(batches)), _record_bytes, _BATCH_BYTES):
+            yield pa.RecordBatch.from_pylist(some, schema)
 
-    files = spark.read.format("binaryFile").load(path, pathGlobFilter="*.warc.gz")
-    small = files.where(F.col("length") <= stream_above).select("path", "content")
-    large = files.where(F.col("length") > stream_above).select("path")
-    return small.unionByName(large, allowMissingColumns=True).mapInArrow(read, RECORDS)
+    names = f"{{*.warc.gz,{_AS_WRITTEN}}}"
+    files = spark.read.format("binaryFile").load(path, pathGlobFilter=names)
+    return files.select("path", *([] if streamed else ["content"])).mapInArrow(read, RECORDS)
 
 
 def index_pages(records: DataFrame) -> DataFrame:
@@ -173,24 +200,13 @@ def _format_page(page: dict, date: str) -> bytes:
     return warc_format.format_record(headers, block)
 
 
-def _as_line(member: bytes) -> bytes:
-    """A gzip member less its final zero byte, which Spark's text writer adds as the line end.
+def _as_line(members: bytes) -> bytes:
+    """Gzip members less their final zero byte, which Spark's text writer adds as the line end.
 
     Going through that writer gets the archives Spark's commit protocol on any store. The last byte
     is the highest of the content's size. Where it is not zero, an empty member follows.
     """
-    return (member + warc_format.gzip_member(b"", 1) if member[-1] else member)[:-1]
-
-
-def _name_archives(spark: SparkSession, folder: str) -> None:
-    """Give the files that have just been written the extension of compressed archives."""
-    files, path = hadoop_path(spark, folder)
-    for part in (status.getPath() for status in files.listStatus(path)):
-        name = part.toString()
-        if name.endswith(".txt"):
-            _, archive = hadoop_path(spark, name.removesuffix(".txt") + ".warc.gz")
-            if not files.rename(part, archive):
-                raise OSError(f"Could not rename {name}")
+    return (members + warc_format.gzip_member(b"", 1) if members[-1] else members)[:-1]
 
 
 def _open(path: str, content: bytes | None) -> BinaryIO:
@@ -206,14 +222,18 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch.slice(first, 256).to_pylist()
 
 
-def _batches(rows: Iterable[dict], schema: pa.Schema, large: str) -> Iterator[pa.RecordBatch]:
-    """Rows in batches of bounded size, as measured by their one large column."""
+def _record_bytes(record: dict) -> int:
+    return len(record["payload"] or b"") + 1024
+
+
+def _bounded(items: Iterable, size_of: Callable[..., int], max_bytes: int) -> Iterator[list]:
+    """The items in lists, each of which ends as soon as it has ``max_bytes``."""
     held, n_bytes = [], 0
-    for row in rows:
-        held.append(row)
-        n_bytes += len(row[large] or b"") + 1024
-        if n_bytes >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(held, schema)
+    for item in items:
+        held.append(item)
+        n_bytes += size_of(item)
+        if n_bytes >= max_bytes:
+            yield held
             held, n_bytes = [], 0
     if held:
-        yield pa.RecordBatch.from_pylist(held, schema)
+        yield held

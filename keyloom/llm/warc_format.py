@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import re
 import zlib
 from collections.abc import Iterator, Mapping
@@ -49,7 +50,7 @@ def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def read_records(archive: BinaryIO, max_record_bytes: int) -> Iterator[Record]:
+def read_records(archive: BinaryIO, max_record_bytes: float = math.inf) -> Iterator[Record]:
     """The records of a seekable archive, in order, holding only one in memory at a time.
 
     A damaged or oversized member gives a record with an error, and reading goes on at the next one.
@@ -69,7 +70,7 @@ def read_records(archive: BinaryIO, max_record_bytes: int) -> Iterator[Record]:
         offset = archive.tell() - len(pending)
 
 
-def _inflate(archive: BinaryIO, chunk: bytes, max_bytes: int) -> tuple[bytes | None, bytes]:
+def _inflate(archive: BinaryIO, chunk: bytes, max_bytes: float) -> tuple[bytes | None, bytes]:
     """The content of the member that ``chunk`` starts, if it fits, and the bytes read past it."""
     inflater, parts, n_bytes = zlib.decompressobj(_GZIP_WINDOW), [], 0
     while chunk:

@@ -1,17 +1,22 @@
 """WARC round trips, and archives that were damaged on purpose. All pages are made up."""
 
+import base64
 import gzip
 import hashlib
 import io
 import random
+import zlib
+from datetime import datetime
+from http.client import parse_headers
+from uuid import UUID
 
 import pytest
 from pyspark.sql import functions as F
 
-from keyloom.llm.warc import index_pages, read_archives, write_archives
+from keyloom.llm.warc import index_pages, name_archives, read_archives, write_archives
 from keyloom.llm.warc_format import format_record, labelled_digest, read_records
 from tests.llm.corpora import prose
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, on_disk, rows_of
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -81,19 +86,63 @@ def test_revisits_refer_to_the_largest_id(spark, tmp_path):
     assert_rows(index_pages(records).drop("url"), [expected(n, html) for n, _, html in pages])
     revisits = records.where("headers['warc-type'] = 'revisit'")
     assert rows_of(revisits.select("payload").distinct()) == [(b"",)]
-    assert rows_of(read_archives(spark, folder, stream_above=0)) == rows_of(records)
+    assert rows_of(read_archives(spark, folder, streamed=True)) == rows_of(records)
 
 
 def test_a_very_long_page_is_in_a_plain_gzip_file(spark, tmp_path):
     html = "<p>long</p>" * 1_600_000
     pages = frame(spark, PAGES, [(1, "u", html), (2, "u", "next")]).coalesce(1)
     write_archives(pages, str(tmp_path / "archives"))
+    name_archives(spark, str(tmp_path / "archives"))
     content = b"".join(gzip.decompress(f.read_bytes()) for f in tmp_path.glob("*/*.warc.gz"))
     assert content.count(b"WARC/1.1\r\n") == 2 and html.encode() in content
     index = index_pages(read_archives(spark, str(tmp_path / "archives")))
     assert_rows(index.select("payload_bytes", "error"), [(len(html), None), (4, None)])
 
 
+def test_one_partition_is_written_as_bounded_archives_that_only_spark_can_open(spark, tmp_path):
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set("fs.viewfs.mounttable.pages.link./mounted", tmp_path.as_uri())
+    folder = "viewfs://pages/mounted/archives"
+    noise = "concat_ws('', transform(sequence(1, 2000), n -> sha2(concat(id, '-', n), 512)))"
+    pages = spark.range(0, 520, numPartitions=1).selectExpr("id", "'u'", noise)
+    pages = pages.toDF("page_id", "url", "html")
+    write_archives(on_disk(pages, tmp_path / "pages").coalesce(1), folder, level=1)
+    files = sorted(tmp_path.glob("archives/part-*"))
+    sizes = [file.stat().st_size for file in files]
+    assert sum(sizes) > 64 << 20 and max(sizes) < 36 << 20
+
+    # As after a stop in name_archives, only one of the files has its final name.
+    files[0].rename(files[0].with_suffix(".warc.gz"))
+    index = index_pages(read_archives(spark, folder)).select("page_id", "payload_digest")
+    assert_rows(index, rows_of(pages.select("page_id", F.sha1("html"))))
+
+
+def test_written_records_satisfy_an_independent_parser(spark, tmp_path):
+    def sha1(data):
+        return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
+
+    bodies = {1: prose(1, 300), 2: prose(1, 300), 3: "a\r\n\r\nb", 4: ""}
+    pages = [(n, f"http://a.example/{n}", html) for n, html in bodies.items()]
+    write_archives(frame(spark, PAGES, pages), str(tmp_path / "archives"))
+    rest, found = b"".join(file.read_bytes() for file in tmp_path.glob("archives/part-*")), {}
+    while rest:
+        member = zlib.decompressobj(31)
+        record, rest = io.BytesIO(member.decompress(rest)), member.unused_data
+        assert member.eof and record.readline() == b"WARC/1.1\r\n"
+        headers = parse_headers(record)
+        block, page_id = record.read(int(headers["Content-Length"])), int(headers["WARC-Page-ID"])
+        assert record.read() == b"\r\n\r\n" and headers["WARC-Block-Digest"] == sha1(block)
+        assert headers["WARC-Payload-Digest"] == sha1(bodies[page_id].encode())
+        assert block.partition(b"\r\n\r\n")[2].decode() == ("" if page_id == 1 else bodies[page_id])
+        assert headers["WARC-Target-URI"] == f"http://a.example/{page_id}"
+        assert datetime.fromisoformat(headers["WARC-Date"])
+        assert UUID(headers["WARC-Record-ID"][1:-1])
+        found[page_id] = headers
+    assert [found[n]["WARC-Type"] for n in bodies] == ["revisit"] + ["response"] * 3
+    assert found[1]["WARC-Refers-To"] == found[2]["WARC-Record-ID"]
+
+
 def test_the_index_shows_unreadable_records_and_lost_responses(spark, tmp_path):
     revisit = record(b"", WARC_Type="revisit", WARC_Refers_To="<urn:uuid:0>")
     (tmp_path / "a.warc.gz").write_bytes(gzip.compress(revisit) + b"cut off")
