@@ -38,13 +38,15 @@ class LineLimits:
 
     A line goes if it is in more than ``max_docs`` and more than ``max_share`` of a host's
     documents. A document that loses lines must keep ``min_words_left`` words and ``min_share_left``
-    of them.
+    of them. Documents are told apart by their ids, so enough copies deplete one another. With
+    ``copies_count_once`` they are told apart by their texts, and copies are left to deduplication.
     """
 
     max_docs: int = 5
     max_share: float = 0.01
     min_words_left: int = 20
     min_share_left: float = 0.5
+    copies_count_once: bool = False
 
 
 def apply_quality_rules(
@@ -56,12 +58,12 @@ def apply_quality_rules(
     ``depleted``, and ``kept``, which is true unless ``base_failed`` or ``depleted`` is.
 
     Lines are compared in lower case, with every number as 0 and white space evened out. Blank lines
-    stay. Documents with equal texts, repeated rows included, count once towards a line's frequency,
-    so having copies depletes none of them.
+    stay.
 
-    A null or empty text has no words and is not kept. Null is a host of its own. Ids decide
-    nothing, so they may be null or tie. Other columns pass through unless a result takes their
-    name, and an empty table gives an empty one.
+    A null or empty text has no words and is not kept. Null is a host of its own. Rows that tie on
+    their id, such as repeated rows and those without one, count as one document towards a line's
+    frequency, and are each judged on their own text. Other columns pass through unless a result
+    takes their name, and an empty table gives an empty one.
     """
     key = {"id": ordered_id(), "host": F.xxhash64(host), "content": F.xxhash64(whole_text())}
     lines = lasting_table(_hashed_lines(docs, key), "lines")
@@ -174,7 +176,7 @@ def _hashed_lines(docs: DataFrame, key: dict[str, Column]) -> DataFrame:
 
 def _frequent_lines(lines: DataFrame, limits: LineLimits) -> DataFrame:
     """The ``host`` and ``line`` of all boilerplate. Counts are spread by document, not by host."""
-    n_docs = F.count_distinct("content")
+    n_docs = F.count_distinct("content" if limits.copies_count_once else "id")
     hosts = lines.groupBy("host").agg(n_docs.alias("host_docs"))
     counts = lines.groupBy("host", "line").agg(n_docs.alias("n_docs"))
     counts = splittable_join(counts.where(F.col("n_docs") > limits.max_docs), hosts, ["host"])

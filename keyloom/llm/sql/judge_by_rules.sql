@@ -16,7 +16,7 @@ repeats AS (
     GROUP BY doc_id
 ),
 lines AS (
-    SELECT doc_id, source, md5(body) AS content,
+    SELECT doc_id, source,
            regexp_extract_all(regexp_replace(lower(unnest(lines)), '[0-9]+', '0', 'g'), '[^\x20\x09-\x0D]+') AS line
     FROM docs
 ),
@@ -24,8 +24,8 @@ removed AS (
     SELECT doc_id, count(*) AS n_lines, sum(len(line))::BIGINT AS n_lost
     FROM (
         FROM lines
-        QUALIFY count(DISTINCT content) OVER (PARTITION BY source, line)
-                > greatest(5, 0.01 * count(DISTINCT content) OVER (PARTITION BY source))
+        QUALIFY count(DISTINCT doc_id) OVER (PARTITION BY source, line)
+                > greatest(5, 0.01 * count(DISTINCT doc_id) OVER (PARTITION BY source))
     )
     GROUP BY doc_id
 )

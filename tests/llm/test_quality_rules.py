@@ -1,7 +1,10 @@
 """Text statistics and the removal of boilerplate lines."""
 
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
+
+import pytest
 
 from keyloom.llm.columns import whole_text
 from keyloom.llm.quality_rules import LineLimits, apply_quality_rules, base_statistics
@@ -26,6 +29,44 @@ def brute_force_statistics(text):
     )
 
 
+def brute_force(rows, limits):
+    def normal(line):
+        return tuple(words_in(re.sub("[0-9]+", "0", line.lower())))
+
+    holders = defaultdict(set)
+    for doc_id, text, host in rows:
+        for line in filter(None, map(normal, (text or "").split("\n"))):
+            for key in (host, line), host:
+                holders[key].add(text if limits.copies_count_once else doc_id)
+    for doc_id, text, host in rows:
+        limit = max(limits.max_docs, limits.max_share * len(holders[host]))
+        lines = (text or "").split("\n")
+        rest = [line for line in lines if len(holders[host, normal(line)]) <= limit]
+        n_words, *_, failed = brute_force_statistics(text or "")
+        n_left = len(words_in("\n".join(rest)))
+        enough = n_left >= max(limits.min_words_left, limits.min_share_left * n_words)
+        kept = not failed and (rest == lines or enough)
+        yield doc_id, "\n".join(rest), len(lines) - len(rest), n_left, kept
+
+
+@pytest.mark.parametrize("copies_count_once", [False, True])
+def test_removed_lines_and_verdicts_are_those_of_brute_force(spark, copies_count_once):
+    draw, limits = random.Random(1), LineLimits(max_share=0.1, copies_count_once=copies_count_once)
+    shared = ["", " \t", "Page 1", "page  22\r", *(prose(n, 5 * n) for n in range(1, 15))]
+
+    def text(n):
+        lines = [prose(100 + n, draw.randrange(90)), *draw.choices(shared, k=draw.randrange(6))]
+        return "\n".join(draw.sample(lines, len(lines)))
+
+    rows = [(n, text(n), draw.choice(["a", "a", "b", None])) for n in range(150)]
+    rows += [(n, prose(500, 60), "a") for n in range(500, 530)] + [(600, prose(600, 60), "a")] * 30
+    rows += [(*doc, "b") for doc in odd_docs()]
+    judged = apply_quality_rules(frame(spark, SCHEMA, rows), limits)
+    found = judged.select("doc_id", "clean_text", "n_lines_removed", "n_words_left", "kept")
+    assert_rows(found, list(brute_force(rows, limits)))
+    assert judged.where("doc_id = 500").first().kept == copies_count_once
+
+
 def test_base_statistics(spark):
     draw = random.Random(0)
     parts = ["a ", "b ", "é#", "🧶<", "\n", "\n", "\r", " ", "\x0b"]
@@ -64,7 +105,7 @@ def test_a_line_must_also_pass_its_share_of_the_host(spark):
 def test_copies_odd_rows_and_clashing_columns(spark):
     docs = odd_docs() + [(n, prose(1, 60)) for n in range(20)]
     extra = ["source", "id", "host", "content", "line", "lines", "KEPT", "n_words"]
-    judged = apply_quality_rules(docs_frame(spark, docs, extra))
+    judged = apply_quality_rules(docs_frame(spark, docs, extra), LineLimits(copies_count_once=True))
     expected = [(doc_id, text or "", len(words_in(text)) >= 50) for doc_id, text in docs]
     assert_rows(judged.select("doc_id", "clean_text", "kept"), expected)
     assert rows_of(judged.select(*extra[:6]).distinct()) == [("x",) * 6]
