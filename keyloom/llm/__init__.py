@@ -6,7 +6,8 @@ Corpus operators read the columns ``doc_id`` and ``text``. Unless an operator sa
   an empty table gives an empty result.
 - A null text counts as empty. A null id stays null and ranks after every other id.
 - Other columns pass through, except that a result replaces an input column of the same name.
-- Texts are processed whole, however long. Only a single text has to fit in a task's memory.
+- Texts are processed whole, however long. A task needs memory for some forty times a block of
+  text, or for as many times its longest text if that is larger.
 - The input may be read more than once, so it must give the same rows each time.
 
 Intermediate tables go to the folder in ``spark.checkpoint.dir``, where they outlive any executor.

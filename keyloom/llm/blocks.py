@@ -56,15 +56,18 @@ def blocks_for(spark: SparkSession, n_bytes: float) -> int:
     return max(1, math.ceil(n_bytes / block_bytes(spark)))
 
 
+def tasks_for(spark: SparkSession, count: int) -> int:
+    """The tasks for so many blocks, which grow with them whatever the session's partitions."""
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(count, usual), math.ceil(count / _MAX_TASK_BLOCKS))
+
+
 def by_block(rows: DataFrame, count: int) -> GroupedData:
     """Group rows by ``block``, of which there are ``count``, with equally many in each task.
 
-    Hashing would leave some tasks idle and give others several blocks. Tasks grow in number with
-    the blocks, whatever the session's number of shuffle partitions.
+    Hashing would leave some tasks idle and give others several blocks.
     """
-    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = max(min(count, usual), math.ceil(count / _MAX_TASK_BLOCKS))
-    return rows.repartitionById(n_tasks, "block").groupBy("block")
+    return rows.repartitionById(tasks_for(rows.sparkSession, count), "block").groupBy("block")
 
 
 @dataclass(frozen=True)

@@ -1,68 +1,80 @@
 """A count-min sketch that grows with the corpus, since it is spread over the cluster.
 
-A key's hash picks one shard of the sketch and a counter in each of that shard's rows. Each block
-sketches its own keys in sparse form, and every shard adds up the parts that fall to it. Collisions
-only ever add, so an estimate is never below the true count. Nothing is broadcast or collected.
+Its width is fixed beforehand, from the size of the corpus. Each block fills a sketch of that width
+with its own keys, and sends the counters that are not zero. These are added up slice by slice, and
+each block is told the totals of the counters that it touched. Collisions only ever add, so the
+least of a key's counters is never below its true count. Nothing is broadcast or collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from keyloom.llm.arrays import GOLDEN, mix, numbers, run_offsets
-from keyloom.llm.blocks import Blocks, Records
+from keyloom.llm.arrays import GOLDEN, group_numbers, mix, numbers, run_offsets
+from keyloom.llm.blocks import Blocks, Records, block_bytes, blocks_for
 
-# With these, about one key in 400 that occurs once is estimated to be repeated.
-_DEPTH = 4
-_COUNTERS_PER_KEY = 4
-_CELL_BITS = 32
+# With these, about one key in a thousand that occurs once is estimated to be repeated.
+_DEPTH = 2
+_WIDTH_PER_KEY = 32
+# Adding up a key's counters takes about the memory that so many bytes of a block do.
+_KEY_WEIGHT = 4
 
 
 @dataclass(frozen=True)
 class CountMin:
-    """A sketch of 64-bit hashes in ``n_shards`` shards, each the work of one task."""
+    """A sketch of 64-bit hashes with ``width`` counters to a row, in slices of one task each."""
 
-    n_shards: int
+    width: int
+    n_slices: int
+
+    @classmethod
+    def for_blocks(cls, blocks: Blocks, bytes_per_key: float) -> CountMin:
+        """A sketch for texts with a key every so many bytes. A poor guess only blurs it."""
+        spark = blocks.parcels.sparkSession
+        n_keys = math.ceil(blocks.count * block_bytes(spark) / bytes_per_key)
+        return cls(_WIDTH_PER_KEY * n_keys, blocks_for(spark, _KEY_WEIGHT * n_keys))
+
+    def filled(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sketch of some keys: which counters are not zero, and their counts."""
+        counters = np.sort(np.concatenate(list(self._counters(keys))))
+        edges = run_offsets(counters)
+        return counters[edges[:-1]], np.diff(edges).astype(np.int32)
 
     def repeats(self, blocks: Blocks, keys_of: Callable[[pa.Table], np.ndarray]) -> Blocks:
-        """Count the keys of all blocks, and tell each block which of its own seem repeated."""
+        """Merge the blocks' sketches, and give each its ``counter``s with a ``total`` above 1."""
+        slice_size = math.ceil(_DEPTH * self.width / self.n_slices)
 
         def sketch_block(block: int, records: pa.Table) -> tuple[Records, np.ndarray]:
-            cells = np.sort(self._cells(keys_of(records)))
-            edges = run_offsets(cells)
-            cells, counts = cells[edges[:-1]], np.diff(edges).astype(np.int32)
-            senders = np.full(len(cells), block, np.int32)
-            return {"cell": cells, "count": counts, "sender": senders}, cells >> _CELL_BITS
+            counters, counts = self.filled(keys_of(records))
+            senders = np.full(len(counters), block, np.int32)
+            return {"counter": counters, "count": counts, "sender": senders}, counters // slice_size
 
-        return blocks.send(sketch_block, self.n_shards).send(_merge_shard, blocks.count)
+        return blocks.send(sketch_block, self.n_slices).send(_add_slice, blocks.count)
 
     def estimates(self, keys: np.ndarray, repeats: pa.Table | None) -> np.ndarray:
         """The estimated count of each of a block's keys, given that block's share of `repeats`."""
         if repeats is None:
             return np.ones(len(keys), np.int64)
-        found = pc.index_in(self._cells(keys), repeats["cell"]).fill_null(-1).to_numpy()
-        return np.append(repeats["estimate"].to_numpy(), 1)[found]
-
-    def _cells(self, keys: np.ndarray) -> np.ndarray:
-        """A key's shard, followed by the bits that choose its counters there."""
-        return (keys % np.uint64(self.n_shards << _CELL_BITS)).view(np.int64)
-
-
-def _merge_shard(shard: int, parts: pa.Table) -> tuple[Records, np.ndarray]:
-    cells, counts, senders = numbers(parts, "cell", "count", "sender")
-    counts, hashes = counts.astype(np.int64), cells.view(np.uint64)
-    counters = np.empty(_COUNTERS_PER_KEY * len(cells), np.int64)
-    estimates = np.full(len(cells), np.iinfo(np.int64).max)
-    for _ in range(_DEPTH):
-        hashes = mix(hashes + GOLDEN)
-        columns = (hashes % np.uint64(len(counters))).view(np.int64)
-        counters.fill(0)
-        np.add.at(counters, columns, counts)
-        np.minimum(estimates, counters[columns], out=estimates)
-    repeated = estimates > 1
-    return {"cell": cells[repeated], "estimate": estimates[repeated]}, senders[repeated]
+        known, totals = pd.Index(repeats["counter"].to_numpy()), np.append(repeats["total"], 1)
+        return np.min([totals[known.get_indexer(row)] for row in self._counters(keys)], axis=0)
+
+    def _counters(self, keys: np.ndarray) -> Iterator[np.ndarray]:
+        """For each row of the sketch, the number of every key's counter in it."""
+        for row in range(_DEPTH):
+            keys = mix(keys + GOLDEN)
+            yield (keys % np.uint64(self.width)).view(np.int64) + row * self.width
+
+
+def _add_slice(number: int, parts: pa.Table) -> tuple[Records, np.ndarray]:
+    counters, counts, senders = numbers(parts, "counter", "count", "sender")
+    places = group_numbers(counters)
+    totals = np.zeros(len(counters), np.int64)
+    np.add.at(totals, places, counts.astype(np.int64))
+    repeated = np.flatnonzero(totals[places] > 1)
+    return {"counter": counters[repeated], "total": totals[places[repeated]]}, senders[repeated]

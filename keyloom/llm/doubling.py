@@ -28,6 +28,7 @@ from keyloom.llm.arrays import (
     run_offsets,
     table_of,
 )
+from keyloom.llm.blocks import tasks_for
 from keyloom.llm.scratch import Scratch
 from keyloom.llm.texts import by_position
 from keyloom.operators.joins import splittable_join
@@ -54,7 +55,7 @@ def double_prefixes(
         pairs = scratch.table(_pair_up(runs, offset, n_blocks), "rank-pairs")
         if pairs.isEmpty():
             return pairs.drop("gap")
-        runs, depth = _rerank(pairs), depth + offset
+        runs, depth = _rerank(pairs, n_blocks), depth + offset
     return runs
 
 
@@ -93,7 +94,7 @@ def _pair_up(runs: DataFrame, offset: int, n_blocks: int) -> DataFrame:
     return by_position(runs, n_blocks).applyInArrow(pair_block, _PAIR_RUNS)
 
 
-def _rerank(pairs: DataFrame) -> DataFrame:
+def _rerank(pairs: DataFrame, n_blocks: int) -> DataFrame:
     """Sort the pairs, and rank each that occurs twice or more by its smallest position.
 
     Equal runs are reduced to one before the sort, so a passage weighs the same there however many
@@ -109,7 +110,7 @@ def _rerank(pairs: DataFrame) -> DataFrame:
         pairs.groupBy(*_PAIR_KEY)
         .agg(F.min("position").alias("position"), F.count("*").alias("n_runs"))
         .withColumn("stripe", F.expr(f"rank div {_STRIPE}"))
-        .repartition("gap", "stripe")
+        .repartition(tasks_for(pairs.sparkSession, n_blocks), "gap", "stripe")
         .sortWithinPartitions("gap", "rank")
         .mapInArrow(rerank_sorted, _RERANKED)
     )

@@ -7,7 +7,6 @@ tiles with bitmap signatures.
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 from functools import partial
 
@@ -24,10 +23,9 @@ from keyloom.llm.columns import LAST_ID, annotate
 from keyloom.llm.count_min import CountMin
 from keyloom.llm.scratch import Scratch, lasting_table
 from keyloom.llm.tiles import TileJoin
-from keyloom.llm.words import Words
+from keyloom.llm.words import BYTES_PER_WORD, Words
 from keyloom.operators.joins import splittable_join
 
-_BLOCKS_PER_SKETCH_SHARD = 2
 _SETS = (
     "node bigint, first_id bigint, digest binary, n_copies bigint, n_shingles bigint, "
     "shared binary, prefix array<bigint>"
@@ -87,7 +85,7 @@ def _shingle_sets(docs: DataFrame, shingle: int, least: Fraction, scratch: Scrat
     with Scratch(docs.sparkSession) as early:
         distinct = early.table(corpus.distinct_texts(docs), "texts")
         blocks = corpus.text_blocks(docs, distinct).saved(early, "blocks")
-        sketch = CountMin(math.ceil(blocks.count / _BLOCKS_PER_SKETCH_SHARD))
+        sketch = CountMin.for_blocks(blocks, BYTES_PER_WORD)
         repeats = sketch.repeats(blocks, lambda texts: _shingles(texts, shingle)[0])
         sets = blocks.rows(partial(_describe_sets, sketch, shingle, least), _SETS, repeats)
         return scratch.table(sets, "sets", **LARGE_ROWS)

@@ -1,7 +1,8 @@
 """Removing every long byte string that occurs twice, by ranking the corpus's suffixes.
 
 1. Most suffixes are proved unique at little cost. Equal strings have the same anchor, their
-   substring of least hash, so only the regions around anchors that recur can hold a repeat.
+   substring of least hash, so only the regions around anchors that recur can hold a repeat. Deep
+   inside a run of one short pattern, suffixes are proved repeated and need no rank either.
 2. Every suffix in those regions is ranked by its first few bytes.
 3. Prefix doubling refines the ranks until they are unique or reach the wanted length. The suffixes
    that still tie there start a repeated string.
@@ -12,12 +13,12 @@ seed on which they differ collides, which has a chance below 2^-48 for a pair.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +36,9 @@ _FINGERPRINT_BITS = 48
 _SEED_WEIGHT = 3
 # Anchors are chosen for so many strings at a time, which keeps the arrays in the CPU's cache.
 _STRETCH = 1 << 16
-_REGION_INDEX = "first_id bigint, digest binary, origin bigint, position bigint"
+_REGION_INDEX = "first_id bigint, digest binary, origin bigint, n_known bigint, position bigint"
+# Patterns of up to so many bytes would give rank runs too short to be worth a row each.
+_MAX_PERIOD = 32
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -48,14 +51,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
 
     A null or empty text, or one shorter than ``length``, loses nothing. Ids decide nothing, so they
     may be null or tie, and repeated rows are occurrences like any other. Other columns pass through
-    unless a result takes their name, and an empty table gives an empty one.
+    unless a result takes their name, and an empty table gives an empty one. A long text is ranked
+    in pieces by several tasks, so only the JVM ever holds it whole.
     """
     if length < 1:
         raise ValueError("A repeated string has at least one byte")
     spark, seed = docs.sparkSession, min(length, _SEED_BYTES)
     texts = lasting_table(corpus.distinct_texts(docs), "texts")
     with Scratch(spark) as scratch:
-        regions = _candidate_regions(corpus.text_blocks(docs, texts), length, scratch)
+        regions = _candidate_regions(corpus.text_blocks(docs, texts, length - 1), length, scratch)
         tied = double_prefixes(_seed_ranks(regions, seed), seed, length, regions.count, scratch)
         spans = lasting_table(_covered(regions, tied, length), "spans")
 
@@ -73,23 +77,30 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200) -> DataFrame:
 
 
 def _candidate_regions(blocks: Blocks, length: int, scratch: Scratch) -> Blocks:
-    """The stretches of text, each at its ``origin``, outside which no string can be repeated."""
+    """The stretches of text, each at its ``origin``, outside which no string is in doubt.
+
+    What is known to be repeated comes as a region without text, and with its size as ``n_known``.
+    """
     # About two strings in ``n_choices`` have a new anchor.
     n_choices = length // 4 + 1
-    sketch = CountMin(math.ceil(blocks.count * 6 / n_choices))
+    sketch = CountMin.for_blocks(blocks, bytes_per_key=n_choices / 2)
 
     def regions(block: int, texts: pa.Table, repeats: pa.Table | None) -> Records:
         anchors, starts, ends = _anchors(texts, length, n_choices)
         recurs, base = sketch.estimates(anchors, repeats) > 1, block << corpus.PLACE_BITS
         found = corpus.spans_at(block, texts, base + starts[recurs], base + ends[recurs])
         data, offsets = arrays.bytes_of(texts["text"])
-        sizes = found["end"] - found["start"]
+        starts, ends = _periodic_strings(data, offsets, length)
+        owners = np.searchsorted(offsets, starts, side="right") - 1
+        rows, sizes = np.append(found["row"], owners), found["end"] - found["start"]
         data = data[arrays.ranges(offsets[found["row"]] + found["start"], sizes)]
+        places = np.append(found["start"], starts - offsets[owners])
         return {
-            "first_id": found["first_id"],
-            "digest": found["digest"],
-            "origin": found["start"],
-            "text": arrays.binary_array(data, arrays.offsets_of(sizes)),
+            "first_id": texts["first_id"].take(rows),
+            "digest": texts["digest"].take(rows),
+            "origin": texts["origin"].to_numpy()[rows] + places,
+            "n_known": np.append(0 * sizes, ends - starts + length - 1),
+            "text": arrays.binary_array(data, arrays.offsets_of(np.append(sizes, 0 * starts))),
         }
 
     with Scratch(blocks.parcels.sparkSession) as early:
@@ -98,19 +109,42 @@ def _candidate_regions(blocks: Blocks, length: int, scratch: Scratch) -> Blocks:
         return blocks.map(regions, repeats).saved(scratch, "regions")
 
 
+def _periodic_strings(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """The long ranges of offsets whose string also starts one and two short periods earlier.
+
+    The first two occurrences of a string are never among them, so every other tie is still found.
+    """
+    eight, nothing = arrays.eight_bytes(data), np.empty(0, np.int64)
+    samples, found = np.arange(0, len(data) - _MAX_PERIOD, length), [(nothing, nothing)]
+    unexplained = np.ones(len(samples), bool)
+    for period in range(1, _MAX_PERIOD + 1):
+        echoes = (eight[samples] == eight[samples + period]) & unexplained
+        if not (echoes[1:] & echoes[:-1]).any():
+            continue
+        repeats = np.concatenate(([False], data[period:] == data[:-period], np.zeros(period, bool)))
+        repeats[np.maximum(offsets[:, None] - np.arange(period), 0)] = False
+        starts, ends = np.flatnonzero(repeats[1:] != repeats[:-1]).reshape(-1, 2).T
+        is_long = ends - starts >= period + 2 * length
+        starts, ends = starts[is_long] + 2 * period, ends[is_long] + period - length + 1
+        found.append((starts, ends))
+        unexplained &= np.searchsorted(starts, samples) == np.searchsorted(ends, samples)
+    return arrays.merge_intervals(*map(np.concatenate, zip(*found)))
+
+
 def _anchors(texts: pa.Table, length: int, n_choices: int) -> list[np.ndarray]:
     """Each anchor's hash, and the places in the block where its strings start and end."""
     data, offsets = arrays.bytes_of(texts["text"])
     found = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))]
+    known = np.column_stack(_periodic_strings(data, offsets, length)).ravel()
+    all_borders = np.sort(np.concatenate((offsets, offsets - length + 1, known)))
     for first, hashes in _rolling_hashes(data, length - n_choices + 1, n_choices - 1):
         chosen = _sliding_argmin(hashes, n_choices)
-        # A run of strings with one anchor also ends where a text starts or runs out of strings.
-        near = offsets[slice(*np.searchsorted(offsets, [first, first + len(chosen) + length]))]
-        borders = np.clip(np.append(near, near - length + 1) - first, 0, len(chosen))
-        edges = np.union1d(arrays.run_offsets(chosen), borders)
+        # A run of strings with one anchor also ends where a text's strings or known ones do.
+        borders = all_borders[slice(*np.searchsorted(all_borders, [first, first + len(chosen)]))]
+        edges = np.union1d(arrays.run_offsets(chosen), borders - first)
         starts, ends = first + edges[:-1], first + edges[1:] - 1 + length
         rows = np.searchsorted(offsets, starts, side="right") - 1
-        whole = ends <= offsets[rows + 1]
+        whole = (ends <= offsets[rows + 1]) & (np.searchsorted(known, starts, "right") % 2 == 0)
         anchors = hashes[chosen[edges[:-1]]]
         found.append((anchors[whole], (starts + rows)[whole], (ends + rows)[whole]))
     anchors, starts, ends = map(np.concatenate, zip(*found))
@@ -205,11 +239,13 @@ def _covered(regions: Blocks, tied: DataFrame, length: int) -> DataFrame:
     def spans(index: pa.Table, runs: pa.Table) -> pa.Table:
         starts, n_strings = arrays.numbers(runs, "position", "length")
         starts, ends = arrays.merge_intervals(starts, starts + n_strings - 1 + length)
-        index = index.sort_by("position")
+        known, index = index.filter(pc.field("n_known") > 0), index.sort_by("position")
         index = index.take(np.searchsorted(index["position"].to_numpy(), starts, "right") - 1)
         shifts = np.subtract(*arrays.numbers(index, "origin", "position"))
-        keys = {name: index[name] for name in ("first_id", "digest")}
-        return arrays.table_of({**keys, "start": starts + shifts, "end": ends + shifts}, schema)
+        origins, sizes = arrays.numbers(known, "origin", "n_known")
+        bounds = np.append(starts + shifts, origins), np.append(ends + shifts, origins + sizes)
+        keys = pa.concat_tables([index, known]).select(["first_id", "digest"])
+        return arrays.table_of(pa.table([*keys.columns, *bounds], schema.names), schema)
 
     runs = corpus.by_position(tied.select("position", "length"), regions.count)
     index = corpus.by_position(regions.rows(index_of, _REGION_INDEX), regions.count)

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from keyloom.functions.columns import quotient
 from keyloom.llm.arrays import merge_intervals, offsets_of
 from keyloom.llm.blocks import PARCELS, Blocks, block_bytes, blocks_for, by_block, parcels_of
 from keyloom.llm.columns import annotate, let, ordered_id, whole_text
@@ -42,18 +43,22 @@ def distinct_texts(docs: DataFrame) -> DataFrame:
     )
 
 
-def text_blocks(docs: DataFrame, texts: DataFrame) -> Blocks:
+def text_blocks(docs: DataFrame, texts: DataFrame, overlap: int | None = None) -> Blocks:
     """The distinct texts in blocks, as ``first_id``, ``digest``, ``n_copies`` and ``text``.
 
     Rows are dealt by id as well as by text, so copies spread over all blocks. Only the block of a
     text's first copy keeps it. Copies that share their id too would all meet in one block, so if
     they could overfill it they are merged first, mostly before they move.
+
+    Given an ``overlap``, a long text is dealt to several blocks, in pieces that share so many
+    bytes. ``origin`` says at which byte of its text a piece starts.
     """
     spark, row_overhead = docs.sparkSession, 64
     weight = F.col("n_bytes") + row_overhead * F.col("n_copies")
     n_bytes, heaviest = (n or 0 for n in texts.agg(F.sum(weight), F.max(weight)).first())
-    count = blocks_for(spark, n_bytes)
-    block = F.pmod(F.xxhash64(*_KEY), F.lit(count)).cast("int").alias("block")
+    count, stride = blocks_for(spark, n_bytes), max(block_bytes(spark) // 8, overlap or 1)
+    block = F.pmod(F.xxhash64(*_KEY) + quotient("origin", stride), F.lit(count))
+    block = block.cast("int").alias("block")
     rows = docs.select(
         ordered_id().alias("first_id"),
         text_digest().alias("digest"),
@@ -62,16 +67,37 @@ def text_blocks(docs: DataFrame, texts: DataFrame) -> Blocks:
     if heaviest > block_bytes(spark) and _most_rows_of_an_id(docs) > _MAX_REPEATS:
         rows = rows.distinct()
 
+    def origins(size: Column) -> Column:
+        last = F.lit(0) if overlap is None else F.greatest(size - overlap - 1, F.lit(0))
+        return F.sequence(F.lit(0), last.cast("int"), F.lit(stride))
+
+    def pieces(row: Column) -> Column:
+        def piece(origin: Column) -> Column:
+            text = row["text"].substr(origin + 1, F.lit(stride + overlap))
+            return F.struct(row["first_id"], row["digest"], text, origin)
+
+        return F.transform(origins(F.octet_length(row["text"])), piece)
+
     def first_copies(key: tuple, wanted: pa.Table, copies: pa.Table) -> pa.Table:
-        wanted = wanted.drop_columns("block").sort_by([(name, "ascending") for name in _KEY])
-        found = copies["text"].take(pc.index_in(wanted["digest"], copies["digest"]))
+        wanted = wanted.drop_columns("block").sort_by([(c, "ascending") for c in (*_KEY, "origin")])
+        found = copies["text"].take(pc.index_in(_piece_names(wanted), _piece_names(copies)))
         return parcels_of({key[0].as_py(): wanted.append_column("text", found)})
 
-    wanted = by_block(texts.select(block, *_KEY, "n_copies"), count)
-    copies = by_block(rows.select(block, "digest", "text"), count)
+    if overlap is None:
+        rows = rows.withColumn("origin", F.lit(0))
+    else:
+        rows = rows.select(F.inline(let(F.struct("*"), pieces))).toDF(*rows.columns, "origin")
+    texts = texts.withColumn("origin", F.explode(origins(quotient("n_bytes", F.col("n_copies")))))
+    wanted = by_block(texts.select(block, *_KEY, "n_copies", "origin"), count)
+    copies = by_block(rows.select(block, "digest", "origin", "text"), count)
     return Blocks(wanted.cogroup(copies).applyInArrow(first_copies, PARCELS), count, gathered=True)
 
 
+def _piece_names(pieces: pa.Table) -> pa.ChunkedArray:
+    origins = pieces["origin"].cast(pa.string()).cast(pieces["digest"].type)
+    return pc.binary_join_element_wise(pieces["digest"], origins, pa.scalar(b"", origins.type))
+
+
 def _most_rows_of_an_id(docs: DataFrame) -> int:
     return docs.groupBy(ordered_id().alias("id")).count().agg(F.max("count")).first()[0]
 
@@ -110,15 +136,22 @@ def with_spans(
 
     Only a text's first copy is matched and later ones get a null struct, so no key is hot.
     """
-    listed = spans.groupBy(*_KEY).agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-    )
+    bounds = [F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "end")]
+    listed = spans.groupBy(*_KEY).agg(let(F.struct(*bounds), _united).alias("spans"))
     facts = texts.join(listed, _KEY, "left").select(
         *_KEY, "n_copies", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")
     )
     return annotate(docs, {"first_id": ordered_id(), "digest": text_digest()}, facts, results)
 
 
+def _united(bounds: Column) -> Column:
+    """The union of spans, from their sorted starts and their sorted ends."""
+    starts, ends = bounds["start"], bounds["end"]
+    opening = F.filter(starts, lambda start, at: ~(F.get(ends, at - 1) >= start).eqNullSafe(True))
+    closing = F.filter(ends, lambda end, at: ~(F.get(starts, at + 1) <= end).eqNullSafe(True))
+    return F.arrays_zip(opening, closing).cast(_SPANS)
+
+
 def whole_span_if(condition: Column) -> Column:
     """The list of spans that covers a document's whole text if a condition holds, else nothing."""
     whole = F.struct(F.lit(0).alias("start"), F.octet_length(whole_text()).alias("end"))

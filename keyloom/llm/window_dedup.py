@@ -7,7 +7,6 @@ words themselves, so neither the sketch nor a hash collision can change the resu
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 import numpy as np
@@ -22,9 +21,7 @@ from keyloom.llm.blocks import Records, blocks_for
 from keyloom.llm.columns import WORD, count_of, whole_text
 from keyloom.llm.count_min import CountMin
 from keyloom.llm.scratch import Scratch, lasting_table
-from keyloom.llm.words import Words
-
-_BLOCKS_PER_SKETCH_SHARD = 2
+from keyloom.llm.words import BYTES_PER_WORD, Words
 
 
 def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -45,7 +42,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
     texts = lasting_table(corpus.distinct_texts(docs), "texts")
     with Scratch(spark) as scratch:
         blocks = corpus.text_blocks(docs, texts).saved(scratch, "blocks")
-        sketch = CountMin(math.ceil(blocks.count / _BLOCKS_PER_SKETCH_SHARD))
+        sketch = CountMin.for_blocks(blocks, BYTES_PER_WORD)
         repeats = sketch.repeats(blocks, lambda rows: Words(rows["text"]).windows(window)[0])
         repeats = repeats.saved(scratch, "repeats")
         # A group gets as many words as a block has bytes.

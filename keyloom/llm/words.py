@@ -7,6 +7,9 @@ import pyarrow as pa
 
 from keyloom.llm.arrays import GOLDEN, binary_array, bytes_of, eight_bytes, mix, offsets_of, ranges
 
+# About what a word of prose takes, with the space after it.
+BYTES_PER_WORD = 8
+
 
 class Words:
     """The runs of anything but ASCII white space in some texts, numbered through all of them.

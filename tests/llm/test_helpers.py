@@ -77,12 +77,18 @@ def test_repeated_rows_do_not_crowd_one_block(spark, many_blocks, monkeypatch):
     assert max(block_sizes) < 25
 
 
-def test_the_sketch_never_underestimates_and_clears_most_unique_keys(spark, many_blocks):
+def test_merged_sketches_equal_that_of_the_whole_and_never_underestimate(spark, many_blocks):
     texts = [prose(n, 100) + " hot" * n for n in range(40)]
-    docs, sketch = docs_frame(spark, enumerate(texts)), CountMin(4)
+    docs = docs_frame(spark, enumerate(texts))
     blocks = text_blocks(docs, distinct_texts(docs))
+    sketch = CountMin.for_blocks(blocks, bytes_per_key=7)
     repeats = sketch.repeats(blocks, lambda rows: Words(rows["text"]).hashes())
 
+    whole = zip(*sketch.filled(Words(pa.array(texts)).hashes()))
+    merged = repeats.rows(lambda block, own: own, "counter bigint, total bigint")
+    assert blocks.count > 5 and sketch.n_slices > 2
+    assert dict(rows_of(merged)) == {counter: total for counter, total in whole if total > 1}
+
     def estimated(block, rows, own):
         words = Words(rows["text"])
         return {"word": words.to_arrow(), "estimate": sketch.estimates(words.hashes(), own)}

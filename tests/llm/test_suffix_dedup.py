@@ -2,10 +2,13 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from keyloom.llm import blocks
 from keyloom.llm.doubling import RUNS, double_prefixes
 from keyloom.llm.scratch import Scratch
 from keyloom.llm.suffix_dedup import remove_repeated_bytes
@@ -68,6 +71,40 @@ def test_repeats_far_into_very_long_texts(spark):
     assert_as_brute_force(spark, [(1, long), (2, borrowed), (3, "x" * 100_000 + "y")])
 
 
+@pytest.mark.parametrize("length", [12, 200])
+def test_runs_of_short_patterns_and_what_ties_with_their_ends(spark, many_blocks, length):
+    draw, patterns = random.Random(length), ["x", "ab", "é", "aab", "=-" * 3 + "+", prose(1, 4)]
+
+    def run():
+        pattern = draw.choice(patterns)
+        return (pattern * 5 * length)[draw.randrange(3) : draw.randrange(5 * length)]
+
+    docs = [(n, "".join(run() for _ in range(draw.randint(1, 3)))) for n in range(60)]
+    assert_as_brute_force(spark, [*docs, (60, "q" * 9 * length), (61, "q" * length)], length)
+
+
+def test_huge_runs_of_one_pattern_take_little_memory(spark, monkeypatch):
+    finish = blocks.table_of
+
+    def measured(columns, schema):
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        if peak > 150e6 or len(pa.table(columns)) > 10_000:
+            raise MemoryError("too much for the test")
+        return finish(columns, schema)
+
+    def traced(parcels, opened=blocks._opened):
+        tracemalloc.start()
+        return opened(parcels)
+
+    monkeypatch.setattr(blocks, "table_of", measured)
+    monkeypatch.setattr(blocks, "_opened", traced)
+    size = 8 << 20
+    docs = docs_frame(spark, [(1, f"<{'x' * size}>"), (2, f"[{'ab' * (size // 2)}]")])
+    found = remove_repeated_bytes(docs).select("doc_id", "removed_spans", "clean_text")
+    assert_rows(found, [(1, [(1, size + 1)], "<>"), (2, [(1, size + 1)], "[]")])
+
+
 @pytest.mark.parametrize("docs", [[], [(1, None), (2, prose(1, 100))]])
 def test_nothing_repeats(spark, docs):
     assert_as_brute_force(spark, docs)
