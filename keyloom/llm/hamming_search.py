@@ -1,32 +1,38 @@
 """Exact nearest neighbours of binary codes by multi-index hashing (Norouzi et al., 2014).
 
-A code is cut into ``m`` segments of 16 bits, each with its own hash table. Two codes within
-distance ``m * r + s`` are within ``r`` in one of the first ``s + 1`` segments, or within ``r - 1``
-in one of the others. So a search widens the radius one segment at a time and verifies what it
-finds, until the distance that it has covered reaches that of its k-th best.
-
-Distinct rows are hashed into shards of bounded size and queries into blocks, by id and code
-together, so neither can be a hot key. A task searches one shard for one block, and the best of all
-shards are merged. Neither side is broadcast.
+A code is cut into ``m`` segments, each with its own hash table. Two codes within distance
+``m * r + s`` are within ``r`` in one of the first ``s + 1`` segments, or within ``r - 1`` in one of
+the others. So a search widens the radius and verifies what it finds, until the distance that it has
+covered reaches that of its k-th best.
+
+The tables are spread over the cluster, in buckets of their values' leading bits. Each radius is one
+round, in which a query goes only to the buckets within that radius of its own. After each round,
+the queries whose k-th best over all buckets is covered retire. Nothing is broadcast.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyloom.functions.columns import or_zero
 from keyloom.llm import arrays
+from keyloom.llm.multi_index import Postings, Segment, segments_for
+from keyloom.llm.scratch import Scratch, lasting_table
+from keyloom.operators.joins import splittable_join
+from keyloom.operators.slots import top_per_group
 
-_SEGMENT_BITS = 16
-_QUERIES_AT_ONCE = 32
-_FOUND = "query_id bigint, query_code bigint, neighbor_id bigint, distance int"
-# A find is one number: its query in the batch, then its distance, then its row.
-_ROW_BITS, _QUERY_SHIFT = 32, 56
+_FOUND = "query bigint, distance int, id bigint"
+_NO_FINDS = "CAST(array() AS array<struct<distance: int, id: bigint>>)"
+_BUCKET = ["segment", "prefix"]
+_MAX_TASKS = 100_000
 
 
 def sign_code(vector: Column | str) -> Column:
@@ -48,17 +54,13 @@ def sign_code(vector: Column | str) -> Column:
 
 
 def nearest_codes(
-    rows: DataFrame,
-    queries: DataFrame,
-    k: int = 10,
-    shard_rows: int = 1 << 18,
-    block_queries: int = 1 << 16,
+    rows: DataFrame, queries: DataFrame, k: int = 10, bucket_rows: int = 1 << 18
 ) -> DataFrame:
     """The ``k`` rows nearest in Hamming distance to each query. Both have an ``id`` and a ``code``.
 
     Returns ``query_id``, ``rank`` from 1, ``neighbor_id`` and ``distance``. Ties go to the smaller
-    id, and a query that is among the rows finds itself. Shorter codes are extended with zeros. The
-    sizes of shards and blocks do not change the result.
+    id, and a query that is among the rows finds itself. Shorter codes are extended with zeros. A
+    task holds about ``bucket_rows`` rows at a time, which does not change the result.
 
     Rows and queries with a null id or code are left out, and repeated ones count once. Queries that
     share an id but not a code are ranked apart. With fewer than ``k`` rows a query gets them all,
@@ -66,105 +68,120 @@ def nearest_codes(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    rows, queries = _codes(rows), _codes(queries)
-    (n_rows, row_words), (n_queries, query_words) = (
-        side.agg(F.count("*"), F.max(F.size("code"))).first() for side in (rows, queries)
-    )
-    n_words, schema = max(row_words or 1, query_words or 1), arrays.arrow_schema(_FOUND)
-    n_shards = max(math.ceil(n_rows / shard_rows), 1)
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_blocks = max(math.ceil(n_queries / block_queries), math.ceil(n_cores / n_shards))
-
-    def search(key: tuple, shard: pa.Table, block: pa.Table) -> pa.Table:
-        if not len(shard) or not len(block):
-            return schema.empty_table()
-        (ids, codes), (query_ids, sought) = _matrix(shard, n_words), _matrix(block, n_words)
-        needed = _first_copies(codes, k)
-        query, row, distance = MultiIndex(codes[needed]).search(sought, k)
-        # Every shard gets the same blocks, so a query's place in them tells those of one id apart.
-        found = (query_ids[query], key[1].as_py() << _ROW_BITS | query, ids[needed][row], distance)
-        return arrays.table_of(dict(zip(schema.names, found)), schema)
-
-    def dealt(side: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        words = (or_zero(F.get("code", place)) for place in range(n_words))
-        side = side.withColumn("code", F.array(*words)).distinct()
-        side = side.withColumn(own, F.pmod(F.xxhash64("id", "code"), F.lit(n_own)).cast("int"))
-        return side.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-
-    shards = dealt(rows, "shard", n_shards, "block", n_blocks).groupBy("shard", "block")
-    blocks = dealt(queries, "block", n_blocks, "shard", n_shards).groupBy("shard", "block")
-    nearest_first = Window.partitionBy("query_id", "query_code").orderBy("distance", "neighbor_id")
-    return (
-        shards.cogroup(blocks)
-        .applyInArrow(search, _FOUND)
-        .withColumn("rank", F.row_number().over(nearest_first))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "neighbor_id", "distance")
-    )
-
+    with Scratch(rows.sparkSession) as scratch:
+        both = scratch.table(_codes(rows, False).union(_codes(queries, True)), "codes")
+        n_words, n_rows = both.agg(F.max(F.size("code")), F.count_if(~F.col("is_query"))).first()
+        words = [or_zero(F.get("code", place)) for place in range(n_words or 1)]
+        both = both.withColumn("code", F.array(*words)).distinct()
+        rows, queries = both.where("NOT is_query"), both.where("is_query")
+        # A later row of one code loses its tie with the first k, so a hot code needs no more.
+        rows = top_per_group(rows, ["code"], ["id"], k).select("id", "code")
+        index = _Index.of(rows, n_rows, len(words), bucket_rows, scratch)
+        answers = index.search(queries.select("code").distinct(), k, scratch)
+        nearest = splittable_join(queries, answers, ["code"]).select("id", F.posexplode("best"))
+        nearest = nearest.select("id", F.col("pos") + 1, "col.id", "col.distance")
+        return lasting_table(nearest.toDF("query_id", "rank", "neighbor_id", "distance"), "nearest")
+
+
+@dataclass(frozen=True)
+class _Index:
+    """Each row once per ``segment``, in the bucket of its value's ``prefix`` of so many bits.
+
+    ``buckets`` says into how many parts each is dealt, which is one unless it is crowded.
+    """
 
-class MultiIndex:
-    """One table per segment, from each of its values to the rows of a code matrix that have it."""
-
-    def __init__(self, codes: np.ndarray) -> None:
-        self._codes = codes
-        segments = codes.view(np.uint16).T
-        self._rows = np.argsort(segments, kind="stable")
-        self._sizes = [np.bincount(values, minlength=1 << _SEGMENT_BITS) for values in segments]
-        self._starts = [arrays.offsets_of(sizes) for sizes in self._sizes]
-        values = np.arange(1 << _SEGMENT_BITS, dtype=np.uint16)
-        self._flips = [values[np.bitwise_count(values) == r] for r in range(_SEGMENT_BITS + 1)]
-
-    def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query, row and distance of each query's ``k`` nearest rows; first rows win ties."""
-        firsts, k = range(0, len(queries), _QUERIES_AT_ONCE), min(k, len(self._codes))
-        batches = [self._search_batch(queries[at : at + _QUERIES_AT_ONCE], k) for at in firsts]
-        finds = np.concatenate(batches)
-        return np.arange(len(finds)) // k, finds % (1 << _ROW_BITS), _distances(finds)
-
-    def _search_batch(self, queries: np.ndarray, k: int) -> np.ndarray:
-        n_segments = len(self._rows)
-        best, kth = np.empty(0, np.int64), np.full(len(queries), _SEGMENT_BITS * n_segments)
-        covered = -1
-        while len(active := np.flatnonzero(kth > covered)):
-            covered += 1
-            radius, segment = divmod(covered, n_segments)
-            probes = queries.view(np.uint16)[active, segment, None] ^ self._flips[radius]
-            sizes = self._sizes[segment][probes]
-            places = arrays.ranges(self._starts[segment][probes].ravel(), sizes.ravel())
-            query, row = np.repeat(active, sizes.sum(axis=1)), self._rows[segment][places]
-
-            differing = self._codes.take(row, axis=0) ^ queries.take(query, axis=0)
-            distance = np.bitwise_count(differing).sum(axis=1, dtype=np.int64)
-            near = distance <= kth[query]
-            finds = query[near] << _QUERY_SHIFT | distance[near] << _ROW_BITS | row[near]
-            best = np.union1d(best, finds)
-            owners = best >> _QUERY_SHIFT
-            ranks = np.arange(len(best)) - np.searchsorted(owners, owners)
-            kth[owners[ranks == k - 1]] = _distances(best[ranks == k - 1])
-            best = best[ranks < k]
-        return best
-
-
-def _distances(finds: np.ndarray) -> np.ndarray:
-    return finds % (1 << _QUERY_SHIFT) >> _ROW_BITS
-
-
-def _codes(side: DataFrame) -> DataFrame:
+    postings: DataFrame
+    buckets: DataFrame
+    segments: list[Segment]
+    prefix_bits: int
+
+    @classmethod
+    def of(
+        cls, rows: DataFrame, n_rows: int, n_words: int, bucket_rows: int, scratch: Scratch
+    ) -> _Index:
+        segments = segments_for(n_rows, n_words)
+        n_bits = min((n_rows // bucket_rows).bit_length(), *(own.width for own in segments))
+        postings = rows.select("id", "code", _own_buckets(segments, n_bits))
+        n_parts = F.ceil(F.count("*") / bucket_rows).alias("n_parts")
+        buckets = scratch.table(postings.groupBy(*_BUCKET).agg(n_parts), "buckets")
+        part = F.pmod(F.xxhash64("id", "code"), "n_parts").alias("part")
+        postings = splittable_join(postings, buckets, _BUCKET).select(*_BUCKET, part, "id", "code")
+        return cls(scratch.table(postings, "postings"), buckets, segments, n_bits)
+
+    def search(self, codes: DataFrame, k: int, scratch: Scratch) -> DataFrame:
+        """Each ``code`` with its ``best`` rows in order, as ``distance`` and ``id``."""
+        start = {"query": F.monotonically_increasing_id(), "best": F.expr(_NO_FINDS)}
+        active, retired = scratch.table(codes.withColumns(start), "queries"), []
+        farthest = sum(segment.width for segment in self.segments)
+        kth = F.coalesce(F.get("best", k - 1)["distance"], F.lit(farthest))
+        for radius in count():
+            found = self._finds(active.select("query", "code", kth.alias("bound")), radius, k)
+            found = top_per_group(found, ["query"], ["distance", "id"], k).groupBy("query")
+            found = found.agg(F.collect_list(F.struct("distance", "id")).alias("found"))
+            known = F.concat("best", F.coalesce("found", F.expr(_NO_FINDS)))
+            best = F.slice(F.sort_array(known), 1, k).alias("best")
+            queries = active.join(found, "query", "left").select("query", "code", best)
+            queries = scratch.table(queries, "queries")
+            is_covered = kth < len(self.segments) * (radius + 1)
+            retired.append(queries.where(is_covered))
+            active = queries.where(~is_covered)
+            if active.isEmpty():
+                return reduce(DataFrame.union, retired).drop("query")
+
+    def _finds(self, queries: DataFrame, radius: int, k: int) -> DataFrame:
+        """What the queries find at one radius, within the ``bound`` of their k-th best so far."""
+        n_bits, n_segments = self.prefix_bits, len(self.segments)
+        probes = queries.select("*", _own_buckets(self.segments, n_bits), F.lit(-1).alias("bit"))
+        probes = probes.where(F.col("bound") >= n_segments * radius + F.col("segment"))
+        for _ in range(min(radius, n_bits)):
+            # Each step flips a higher bit than the one before, or the one past the last for none.
+            higher = F.sequence(F.least(F.col("bit") + 1, F.lit(n_bits)), F.lit(n_bits))
+            flipped = F.expr(f"prefix ^ (shiftleft(1L, bit) % {2**n_bits})")
+            probes = probes.withColumn("bit", F.explode(higher)).withColumn("prefix", flipped)
+        part = F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part")
+        probes = splittable_join(probes, self.buckets, _BUCKET)
+        probes = probes.select(*_BUCKET, part, "query", "code", "bound")
+        task = (F.col("prefix") * n_segments + F.col("segment") + F.col("part")) % _MAX_TASKS
+        return (
+            self.postings.unionByName(probes, allowMissingColumns=True)
+            .repartitionById(min(n_segments << n_bits, _MAX_TASKS), task.cast("int"))
+            .sortWithinPartitions(*_BUCKET, "part", F.isnotnull("query"))
+            .mapInArrow(partial(_probe_parts, self.segments, n_bits, radius, k), _FOUND)
+        )
+
+
+def _codes(side: DataFrame, is_query: bool) -> DataFrame:
     id_, code = F.col("id").cast("bigint"), F.col("code").cast("array<bigint>")
-    return side.select(id_.alias("id"), code.alias("code")).dropna()
+    return side.select(id_, code, F.lit(is_query)).toDF("id", "code", "is_query").dropna()
 
 
-def _matrix(side: pa.Table, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The rows in order of id and code: their ids, and their codes as a matrix of words."""
-    ids = side["id"].to_numpy()
-    codes = arrays.one_array(side["code"]).flatten().to_numpy().reshape(-1, n_words)
-    order = np.lexsort((*codes.T, ids))
-    return ids[order], codes[order].view(np.uint64)
-
-
-def _first_copies(codes: np.ndarray, k: int) -> np.ndarray:
-    """The first ``k`` rows of each code, in order. A later one loses its tie with all of these."""
-    order = np.lexsort(codes.T)
-    edges = arrays.run_offsets(*codes[order].T)
-    return np.sort(order[arrays.ranges(edges[:-1], np.minimum(np.diff(edges), k))])
+def _own_buckets(segments: list[Segment], n_bits: int) -> Column:
+    prefixes = (
+        F.shiftright(F.col("code")[own.word], own.shift + own.width - n_bits) for own in segments
+    )
+    masked = [prefix.bitwiseAND(2**n_bits - 1) for prefix in prefixes]
+    return F.posexplode(F.array(*masked)).alias(*_BUCKET)
+
+
+def _probe_parts(
+    segments: list[Segment], n_bits: int, radius: int, k: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Hold each part's rows, which come first, while any number of its probes stream past."""
+    part, held, postings = None, [], None
+    for batch in batches:
+        keys = arrays.numbers(batch, *_BUCKET, "part")
+        is_probe = batch["query"].is_valid().to_numpy(zero_copy_only=False)
+        for first, end in pairwise(arrays.run_offsets(*keys, is_probe)):
+            rows, key = batch[first:end], [int(own[first]) for own in keys]
+            codes = rows["code"].flatten().to_numpy().reshape(len(rows), -1)
+            if key != part:
+                part, held, postings = key, [], None
+            if not is_probe[first]:
+                held.append((rows["id"].to_numpy(), codes))
+            elif held:
+                low_bits, columns = segments[key[0]].width - n_bits, map(np.concatenate, zip(*held))
+                postings = postings or Postings(segments, key[0], low_bits, *columns)
+                numbers, bounds = arrays.numbers(rows, "query", "bound")
+                for query, ids, distances in postings.search(codes, bounds, radius, k):
+                    found = {"query": numbers[query], "distance": distances, "id": ids}
+                    yield pa.record_batch(found)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyloom.llm import hamming_search
-from keyloom.llm.hamming_search import MultiIndex, nearest_codes, sign_code
+from keyloom.llm.hamming_search import nearest_codes, sign_code
 from tests.support import assert_rows, frame
 
 CODES = "id bigint, code array<bigint>"
@@ -23,14 +23,28 @@ def brute_force(rows, queries, k):
 
 
 @pytest.mark.parametrize(("n_rows", "n_words", "k"), [(5000, 1, 10), (300, 3, 1), (3, 1, 5)])
-def test_the_index_has_full_recall(n_rows, n_words, k):
-    random = np.random.default_rng(n_rows)
-    codes = random.integers(2**64, size=(n_rows, n_words), dtype=np.uint64)
-    queries = np.concatenate([codes[:40] ^ np.uint64(0x1_0001_0001), ~codes[:2]])
-    _, rows, distances = MultiIndex(codes).search(queries, k)
-    exact = np.bitwise_count(queries[:, None] ^ codes).sum(axis=2)
-    assert rows.tolist() == np.argsort(exact, kind="stable")[:, :k].ravel().tolist()
-    assert distances.tolist() == np.sort(exact)[:, :k].ravel().tolist()
+def test_the_index_has_full_recall(spark, n_rows, n_words, k):
+    codes = np.random.default_rng(n_rows).integers(-(2**63), 2**63, size=(n_rows, n_words))
+    sought = np.concatenate([codes[:40] ^ 0x1_0001_0001, ~codes[:2]])
+    rows, queries = (list(enumerate(side.tolist())) for side in (codes, sought))
+    found = nearest_codes(frame(spark, CODES, rows), frame(spark, CODES, queries), k, 700)
+    assert_rows(found, list(brute_force(rows, queries, k)))
+
+
+def test_a_query_with_close_neighbours_visits_only_its_own_buckets(spark, monkeypatch):
+    probe_parts, n_probes = hamming_search._probe_parts, spark.sparkContext.accumulator(0)
+
+    def counted(*arguments):
+        batches = list(arguments[-1])
+        n_probes.add(sum(len(batch["query"].drop_null()) for batch in batches))
+        return probe_parts(*arguments[:-1], batches)
+
+    monkeypatch.setattr(hamming_search, "_probe_parts", counted)
+    rows = spark.range(20_000).selectExpr("id", "array(xxhash64(id div 4) ^ (id % 4)) AS code")
+    found = nearest_codes(rows, rows.where("id % 20 = 0"), k=4, bucket_rows=100)
+    assert found.where("neighbor_id div 4 = query_id div 4").count() == 4000
+    # One of 256 buckets in each of four segments, some of which have two parts.
+    assert 4 * 1000 <= n_probes.value < 2 * 4 * 1000
 
 
 def test_a_hot_code_ties_and_odd_rows_over_many_shards(spark):
@@ -40,21 +54,20 @@ def test_a_hot_code_ties_and_odd_rows_over_many_shards(spark):
     queries = rows[:12] + rows[-5:]
     clashing = {name: F.lit("x") for name in ("shard", "block", "rank", "distance")}
     sides = (frame(spark, CODES, side).withColumns(clashing) for side in (rows, queries))
-    found = nearest_codes(*sides, k=4, shard_rows=70, block_queries=6)
+    found = nearest_codes(*sides, k=4, bucket_rows=70)
     assert_rows(found, list(brute_force(rows, queries, 4)))
 
 
 def test_neither_a_hot_id_nor_a_repeated_row_fills_a_task(spark, monkeypatch):
-    to_matrix = hamming_search._matrix
-
-    def bounded(side, n_words):
-        if len(side) > 100:
-            raise MemoryError("too many rows for the test")
-        return to_matrix(side, n_words)
+    class Bounded(hamming_search.Postings):
+        def __init__(self, *arguments):
+            if len(arguments[-1]) > 100:
+                raise MemoryError("too many rows for the test")
+            super().__init__(*arguments)
 
-    monkeypatch.setattr(hamming_search, "_matrix", bounded)
+    monkeypatch.setattr(hamming_search, "Postings", Bounded)
     rows = [(n % 2 * n, [n * n]) for n in range(300)] + [(5, [9]), (5, [9, 0])] * 100
-    found = nearest_codes(*[frame(spark, CODES, rows)] * 2, k=3, shard_rows=90, block_queries=90)
+    found = nearest_codes(*[frame(spark, CODES, rows)] * 2, k=3, bucket_rows=70)
     assert_rows(found, list(brute_force(rows, rows, 3)))
 
 
