@@ -60,7 +60,9 @@ def pack_documents(
     One row per piece of a document: its ``start`` and ``length`` among the document's
     ``doc_tokens`` ids, its ``offset`` in the sequence ``sequence_id``, and its ``ids`` as
     little-endian 32-bit numbers. Every id lies in exactly one piece. Sequence ids rise with the
-    document ids, but are not consecutive. Any file of the ``tokenizers`` library will do.
+    document ids, but are not consecutive. It takes a file of the ``tokenizers`` library. One that
+    drops white space is taken to encode each word on its own, so none of its tokens or rules may
+    span two words.
 
     A null or empty text is just the end id. Null ids come last, and repeated rows are each packed.
     Rows that tie on their id are ordered by text, after being dealt over several lanes if they

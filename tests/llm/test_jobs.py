@@ -3,6 +3,7 @@
 import hashlib
 import os
 import zlib
+from functools import partial
 
 import numpy as np
 import pytest
@@ -10,7 +11,13 @@ from pyspark.sql import functions as F
 
 from keyloom.llm import jobs
 from keyloom.llm.__main__ import main
-from tests.llm import test_alignment, test_packing, test_piece_codec, test_suffix_dedup
+from tests.llm import (
+    test_alignment,
+    test_packing,
+    test_piece_codec,
+    test_quality_classifier,
+    test_suffix_dedup,
+)
 from tests.support import assert_matches_sql, assert_rows, rows_of
 
 SMALL = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -48,9 +55,19 @@ def test_packed_pieces_have_the_checksums_of_their_ids_and_little_padding(spark,
     assert n_tokens > 0.97 * 4096 * len({piece.sequence_id for piece in pieces})
 
 
-def test_shards_hold_every_document(spark, texts):
-    sizes = jobs.shard_corpus(spark, SMALL).select("doc_id", "n_bytes", "oversized")
+def test_shards_split_to_their_limit_and_hold_every_document(spark, texts, monkeypatch):
+    monkeypatch.setattr(jobs, "SHARD_BYTES", 100_000)
+    shards = jobs.shard_corpus(spark, SMALL)
+    sizes = shards.select("doc_id", "n_bytes", "oversized")
     assert_rows(sizes, [(doc_id, len(text.encode()), False) for doc_id, text in texts.items()])
+    totals = rows_of(shards.groupBy("shard", "shard_bytes").sum("n_bytes"))
+    assert len(totals) > 4 and all(told == found <= 100_000 for _, told, found in totals)
+
+
+def test_scores_are_those_of_the_rules_applied_by_hand(spark, texts):
+    score = partial(test_quality_classifier.plain_score, jobs.quality_model(spark, SMALL))
+    found = jobs.classify_quality(spark, SMALL).select("doc_id", "score")
+    assert_rows(found, [(doc_id, float(score(text))) for doc_id, text in texts.items()])
 
 
 def test_pieces_are_those_of_the_library(spark, texts):

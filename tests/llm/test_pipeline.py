@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpora import docs_frame, edited, odd_docs, prose
-from tests.support import on_disk, rows_of
+from keyloom.llm.jobs import quality_model
+from tests.llm import test_jaccard, test_packing, test_suffix_dedup
+from tests.llm.corpora import docs_frame, edited, odd_docs, prose, words_in
+from tests.llm.test_quality_classifier import plain_score
+from tests.support import assert_rows
 
 SMALL = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 CLASHING = ["source", "kept", "score", "clean_text", "component_id", "content", "row"]
@@ -57,12 +60,20 @@ def test_repeated_passages_are_cut_out(spark):
 
 
 @pytest.mark.parametrize("docs", [[], [*odd_docs(), (1, prose(1, 100_000))]], ids=["empty", "odd"])
-def test_every_stage_takes_empty_and_odd_tables(spark, tmp_path, docs):
-    given = documents(spark, docs).withColumn("source", F.lit(None).cast("string"))
-    for name, stage in corpus_pipeline.STAGES:
-        ids = rows_of(on_disk(stage(spark, given, SMALL), tmp_path / name).select("doc_id"))
-        assert {doc_id for (doc_id,) in ids} <= {doc_id for doc_id, _ in docs}
-        assert bool(ids) == bool(docs)
+def test_every_stage_gives_exact_rows_for_empty_and_odd_tables(spark, docs):
+    model, groups = quality_model(spark, SMALL), test_jaccard.brute_force(docs, 75, 5)
+    expected = {
+        "quality_rules": [doc for doc in docs if len(words_in(doc[1])) >= 50],
+        "quality_classifier": [doc for doc in docs if plain_score(model, doc[1]) >= 0.3],
+        "near_duplicates": {doc for doc, group in zip(docs, groups) if group[2] == doc[0]},
+        "suffix_dedup": [(row[0], row[-1]) for row in test_suffix_dedup.brute_force(docs, 200)],
+    }
+    *stages, (_, pack) = corpus_pipeline.STAGES
+    for name, stage in stages:
+        assert kept_by(stage, spark, docs) == sorted(expected[name], key=repr)
+    firsts = pack(spark, documents(spark, docs), SMALL).where("start = 0")
+    sizes = [(doc_id, len(test_packing.ids_of(text))) for doc_id, text in docs]
+    assert_rows(firsts.select("doc_id", "doc_tokens"), sizes)
 
 
 def test_the_whole_run_packs_most_documents_and_no_two_copies(spark):

@@ -1,13 +1,17 @@
 """The rule ensemble, its compiled form, and the quality model built on it."""
 
+import unicodedata
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from keyloom.llm.quality_classifier import fit_quality_model, score_quality
+from keyloom.llm.columns import whole_text
+from keyloom.llm.quality_classifier import fit_quality_model, score_quality, text_statistics
 from keyloom.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble, holds, lasso_logistic
-from tests.llm.corpora import docs_frame, odd_docs, prose
+from tests.llm.corpora import docs_frame, odd_docs, prose, words_in
 from tests.support import frame, n_shuffles, on_disk, plan_of, rows_of
 
 LABELS = "doc_id bigint, quality int"
@@ -59,6 +63,38 @@ def test_unseen_texts_are_told_apart_in_one_scan(spark, tmp_path):
     assert n_shuffles(scored) == 0 and "Python" not in plan_of(scored)
 
 
+def plain_statistics(text):
+    words, kinds = words_in(text), [unicodedata.category(char) for char in text]
+    per_word = {
+        "chars_per_word": len(text),
+        "distinct_word_share": len({(word, at // 100) for at, word in enumerate(words)}),
+        "stutter_share": sum(one == other for one, other in pairwise(words)),
+        "line_breaks_per_word": text.count("\n"),
+    }
+    marks = {"symbol": "#*$%&|<>", "exclamation": "!?", "stop": ".", "comma": ",;:"}
+    per_char = {f"{name}_share": sum(map(text.count, own)) for name, own in marks.items()}
+    per_char |= {"upper_share": kinds.count("Lu"), "digit_share": kinds.count("Nd")}
+    return {
+        "n_words": len(words),
+        **{name: count / max(len(words), 1) for name, count in per_word.items()},
+        **{name: count / max(len(text), 1) for name, count in per_char.items()},
+    }
+
+
+def plain_score(model, text):
+    values, log_odds = plain_statistics(text or ""), model.intercept
+    for rule, weight in zip(model.rules, model.weights):
+        log_odds += weight * all((values[name] > bound) == (op == ">") for name, op, bound in rule)
+    return 1 / (1 + np.exp(-log_odds))
+
+
+def test_statistics_are_those_counted_character_by_character(spark):
+    docs = [*labelled_corpus(0, 9)[0], *odd_docs(), (20, "É Ω ٣7 a a a!?\n\n;: " + prose(1, 900))]
+    found = docs_frame(spark, docs).select(whole_text(), text_statistics(whole_text()))
+    for text, statistics in found.collect():
+        assert statistics.asDict() == plain_statistics(text)
+
+
 def test_odd_rows_odd_labels_and_clashing_columns(spark):
     docs, labels = labelled_corpus(0, 40)
     labels += [(None, 1), (1, None), (2, 7), (3, 1), (900, 0), (905, 1), (905, 0), (12345, 1)]
