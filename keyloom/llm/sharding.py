@@ -19,6 +19,9 @@ from keyloom.llm.scratch import Scratch, lasting_table
 _HASH_BITS = 62
 # One pass over the hashes measures so many further levels of splits.
 _BITS_PER_PASS = 6
+# The column of shard numbers says in its metadata how many there are.
+_N_SHARDS = "n_shards"
+_MAX_WRITE_TASKS = 1 << 20
 
 
 def assign_shards(
@@ -44,6 +47,7 @@ def assign_shards(
         slot_bits = (total // max_bytes).bit_length()
         buckets = _split_buckets(weights, max_bytes, slot_bits + _BITS_PER_PASS, scratch)
         directory = lasting_table(_directory(buckets, slot_bits), "directory")
+        n_shards = buckets.count()
 
     def results(slot: Column) -> dict[str, Column]:
         def holding(own: Column) -> Column:
@@ -57,12 +61,20 @@ def assign_shards(
             "oversized": bucket["n_bytes"] > max_bytes,
         }
 
-    return annotate(docs, {"slot": _prefix(row_hash, slot_bits)}, directory, results)
+    sharded = annotate(docs, {"slot": _prefix(row_hash, slot_bits)}, directory, results)
+    return sharded.withMetadata("shard", {_N_SHARDS: n_shards})
 
 
 def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
-    """Write each shard as one Parquet file under ``shard=N`` in a new folder, and read it back."""
-    sharded.repartition("shard").write.partitionBy("shard").parquet(folder)
+    """Write each shard as one Parquet file under ``shard=N`` in a new folder, and read it back.
+
+    There is about a task per shard, whatever the session's number of shuffle partitions.
+    """
+    n_shards = sharded.schema["shard"].metadata.get(_N_SHARDS)
+    if n_shards is None:
+        n_shards = sharded.agg(F.approx_count_distinct("shard")).first()[0]
+    n_tasks = min(max(n_shards, 1), _MAX_WRITE_TASKS)
+    sharded.repartition(n_tasks, "shard").write.partitionBy("shard").parquet(folder)
     return sharded.sparkSession.read.schema(sharded.schema).parquet(folder)
 
 

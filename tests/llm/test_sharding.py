@@ -43,3 +43,10 @@ def test_each_shard_is_written_as_one_file(spark, tmp_path, n_docs):
     assert rows_of(written.select(*sharded.columns)) == rows_of(sharded)
     folders = sorted(file.parent.name for file in tmp_path.glob("shards/*/*.parquet"))
     assert folders == sorted({f"shard={row.shard}" for row in sharded.collect()})
+
+
+def test_write_tasks_grow_with_the_shards(spark, tmp_path):
+    sharded = assign_shards(docs_frame(spark, [(n, prose(n, 30)) for n in range(60)]), 600)
+    write_shards(sharded, str(tmp_path / "shards"))
+    files = list(tmp_path.glob("shards/*/*.parquet"))
+    assert len({file.name.split("-")[1] for file in files}) > len(files) / 2 > 10
