@@ -61,17 +61,24 @@ def aggregate_spans(
     table: KeyedTable,
     *aggregates: SpanAggregate,
     by: Names | None = None,
+    state: str | None = None,
+    earlier: DataFrame | None = None,
     piece_rows: int = 64,
     fan_in: int = 256,
 ) -> DataFrame:
     """Exactly one row per span: its key prefix, followed by the columns of each aggregate.
 
     Args:
+        state: Also give each span's merged states, in a binary column of this name.
+        earlier: Such a result for other rows of the table, which is merged in. A stored summary is
+            thus brought up to date from new rows alone. States are pickles, so it must be trusted.
         piece_rows: How many rows of a span a task must hold to summarise them before the shuffle.
         fan_in: About how many states of a span one task merges. Neither changes the result.
     """
     if not aggregates or piece_rows < 1 or fan_in < 2:
         raise ValueError("Give an aggregate, pieces of a row or more, and a fan-in of two or more")
+    if earlier is not None and state is None:
+        raise ValueError("Name the column that holds the earlier states")
     prefix, key = table.key.span_prefix(by), table.key.columns
     results = StructType.fromDDL(", ".join(aggregate.schema for aggregate in aggregates))
     reducer = _Reducer(aggregates, prefix, key, to_arrow_schema(results))
@@ -91,8 +98,12 @@ def aggregate_spans(
             branch = F.pmod(token(*key), F.lit(n_branches))
             states = combined(states.repartition(*prefix, branch), min_rows=2)
         rows = rows.where(F.isnull(_STATES)).union(states)
-    schema = StructType([*rows.select(*prefix).schema.toNullable(), *results])
-    return rows.repartition(*prefix).sortWithinPartitions(*key).mapInArrow(reducer.finish, schema)
+    if earlier is not None:
+        rows = rows.unionByName(earlier.select(*prefix, F.col(state).alias(_STATES)), True)
+    *keys, packed = rows.select(*prefix, _STATES).schema.toNullable()
+    schema = StructType([*keys, *results, packed])
+    spans = rows.repartition(*prefix).sortWithinPartitions(*key).mapInArrow(reducer.finish, schema)
+    return spans.drop(_STATES) if state is None else spans.withColumnRenamed(_STATES, state)
 
 
 @dataclass(frozen=True)
@@ -123,8 +134,8 @@ class _Reducer:
         for spans in filter(len, self.combine(1, batches)):
             records = [self._result(pickle.loads(packed)) for packed in spans[_STATES].to_pylist()]
             results = pa.RecordBatch.from_pylist(records, self.results)
-            columns = [*spans.select(self.prefix).columns, *results.columns]
-            yield pa.record_batch(columns, [*self.prefix, *self.results.names])
+            columns = [*spans.select(self.prefix).columns, *results.columns, spans[_STATES]]
+            yield pa.record_batch(columns, [*self.prefix, *self.results.names, _STATES])
 
     def _state_rows(
         self, rows: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray

@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from keyloom import KeyedTable, aggregate_spans
 from keyloom.operators.measures import Coverage, Spread
 from keyloom.session import configured
-from tests.support import assert_rows, frame, output_rows
+from tests.support import assert_rows, frame, on_disk, output_rows, rows_of
 
 HOUR = timedelta(hours=1)
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
@@ -91,6 +91,17 @@ def test_no_task_merges_the_states_of_all_others(spark):
     assert tree.most_merges < 40 < flat.most_merges
 
 
+def test_a_stored_summary_is_brought_up_to_date_from_new_rows_alone(numbers, tmp_path):
+    def summary(condition, **options):
+        squares = numbers.select("square").where(condition)
+        return aggregate_spans(squares, Spread("square"), **options)
+
+    stored = on_disk(summary("n < 7", state="state"), tmp_path / "summary")
+    for new in ("n BETWEEN 7 AND 60", "n IN (61, 62)"):
+        stored = summary(new, state="state", earlier=stored)
+    assert rows_of(stored.drop("state")) == rows_of(summary("n < 63"))
+
+
 def test_prefixes_limits_and_empty_tables(grid):
     def sizes(table, **options):
         return aggregate_spans(table, tracing(), **options).drop("largest_piece", "most_merges")
