@@ -51,8 +51,9 @@ def scan_catalog(spark: SparkSession, name: str, key: Key | str | None = None) -
     rows, sets = spark.table(identifier), properties.get(_SETS, "").split()
     buckets = {column.name for column in spark.catalog.listColumns(identifier) if column.isBucket}
     details, source = _details(spark, identifier), None
-    # Partitions can lie anywhere, so only an unpartitioned table is known to be its folder.
-    if details.get("Provider", "").lower() in FORMATS and _PARTITIONED not in details:
+    # Partitions can lie anywhere and options can filter files. Other tables are just their folder.
+    is_folder = details.keys().isdisjoint([_PARTITIONED, "Storage Properties"])
+    if is_folder and details.get("Provider", "").lower() in FORMATS:
         source = FileSource(rows, [details["Location"]], details["Provider"])
     return KeyedTable(rows, key, table, sets, sibling, buckets == set(key.partition), source=source)
 

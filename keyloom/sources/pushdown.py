@@ -7,6 +7,7 @@ That also keeps it clear of any kept copy of the scan.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -25,6 +26,8 @@ _FROM_FOOTERS = {
     "spark.sql.sources.useV1SourceList": "avro,csv,json,kafka,text",
     **{f"spark.sql.{name}.aggregatePushdown": "true" for name in FORMATS},
 }
+# Two threads that changed these at once would not both restore them.
+_PLANNING = threading.Lock()
 
 
 class Count(NamedTuple):
@@ -62,6 +65,6 @@ class FileSource:
             stored = spark.read.load(path, self.format, self.rows.schema)
             return reduce(DataFrame.transform, self.filters, stored).agg(F.count("*"))
 
-        with configured(spark, _FROM_FOOTERS):
+        with _PLANNING, configured(spark, _FROM_FOOTERS):
             counts = [count_of(path) for path in self.paths] or [spark.range(0)]
             return planned_now(reduce(DataFrame.union, counts))
