@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from keyloom.llm.arrays import GOLDEN, group_numbers, mix, numbers, run_offsets
+from keyloom.llm.arrays import GOLDEN, mix, numbers, offsets_of, ranges, run_offsets
 from keyloom.llm.blocks import Blocks, Records, block_bytes, blocks_for
 
 # With these, about one key in a thousand that occurs once is estimated to be repeated.
@@ -73,8 +73,12 @@ class CountMin:
 
 def _add_slice(number: int, parts: pa.Table) -> tuple[Records, np.ndarray]:
     counters, counts, senders = numbers(parts, "counter", "count", "sender")
-    places = group_numbers(counters)
-    totals = np.zeros(len(counters), np.int64)
-    np.add.at(totals, places, counts.astype(np.int64))
-    repeated = np.flatnonzero(totals[places] > 1)
-    return {"counter": counters[repeated], "total": totals[places[repeated]]}, senders[repeated]
+    # Sorting numbers that end in their own place is several times faster than an argsort.
+    n_bits = len(counters).bit_length()
+    packed = np.sort(counters - counters.min() << n_bits | np.arange(len(counters)))
+    order, edges = packed & (1 << n_bits) - 1, run_offsets(packed >> n_bits)
+    totals, sizes = np.diff(offsets_of(counts[order])[edges]), np.diff(edges)
+    repeated = np.flatnonzero(totals > 1)
+    rows = order[ranges(edges[repeated], sizes[repeated])]
+    totals = np.repeat(totals[repeated], sizes[repeated])
+    return {"counter": counters[rows], "total": totals}, senders[rows]
