@@ -1,10 +1,16 @@
 """Results do not change when tasks fail and are run again."""
 
+from functools import partial
+
 import pytest
 from pyspark import TaskContext
 
-from keyloom.llm import blocks
+from keyloom.llm import arrays, blocks
+from keyloom.llm.alignment import align_tokenizers
+from keyloom.llm.collocations import count_phrases
 from keyloom.llm.jaccard import near_duplicates
+from keyloom.llm.jobs import BYTE_TOKENIZER, PIECE_MODEL
+from keyloom.llm.minhash import minhash_duplicates
 from keyloom.llm.suffix_dedup import remove_repeated_bytes
 from keyloom.llm.warc import index_pages, read_archives, write_archives
 from keyloom.llm.window_dedup import remove_repeated_windows
@@ -12,18 +18,34 @@ from tests.llm.corpora import docs_frame, edited, prose
 from tests.support import assert_rows, frame, rows_of
 
 
-@pytest.mark.parametrize("dedup", [near_duplicates, remove_repeated_bytes, remove_repeated_windows])
-def test_every_step_on_blocks_can_be_run_again(spark, monkeypatch, dedup):
-    docs = docs_frame(spark, [(n, edited(prose(n % 3, 150), n, n % 2)) for n in range(12)])
-    expected, finish = rows_of(dedup(docs)), blocks.table_of
+def aligned(docs):
+    return align_tokenizers(docs, BYTE_TOKENIZER, PIECE_MODEL).documents
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        near_duplicates,
+        remove_repeated_bytes,
+        remove_repeated_windows,
+        minhash_duplicates,
+        partial(count_phrases, min_count=2),
+        aligned,
+    ],
+)
+def test_every_python_step_can_be_run_again(spark, monkeypatch, operator):
+    texts = (edited(prose(n % 3, 150), n, n % 2) for n in range(12))
+    docs = docs_frame(spark, enumerate(texts), ["lang"])
+    expected, finish = rows_of(operator(docs)), arrays.table_of
 
     def finish_on_second_attempt(columns, schema):
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("lost for the test")
         return finish(columns, schema)
 
-    monkeypatch.setattr(blocks, "table_of", finish_on_second_attempt)
-    assert rows_of(dedup(docs)) == expected
+    for module in (arrays, blocks):
+        monkeypatch.setattr(module, "table_of", finish_on_second_attempt)
+    assert rows_of(operator(docs)) == expected
 
 
 def test_a_half_written_archive_is_never_read(spark, tmp_path):
