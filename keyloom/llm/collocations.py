@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from keyloom.functions.columns import quotient
 from keyloom.llm import arrays
 from keyloom.llm.blocks import Records, block_bytes, blocks_for, send_from_texts
-from keyloom.llm.columns import whole_text
+from keyloom.llm.columns import let, whole_text
 from keyloom.llm.multikey import frequent_prefixes
 from keyloom.llm.scratch import Scratch, lasting_table
 from keyloom.llm.vocabulary import per_worker
@@ -45,6 +45,8 @@ _BYTES_PER_HOT_SUFFIX = 64
 _SAMPLES_PER_HOT_PREFIX = 256
 # Bounds the hashes that are broadcast. If it bit, some buckets would merely be larger.
 _MAX_HOT_PREFIXES = 1 << 22
+# Scores are graded on a logarithmic scale, with so many steps to a factor of e.
+_GRADES_PER_E = 64
 
 
 def mine_collocations(
@@ -70,9 +72,10 @@ def mine_collocations(
     with Scratch(docs.sparkSession) as scratch:
         counts = scratch.table(count_phrases(docs, max_words, min_count), "phrases")
         candidates = counts.where("n_words > 1").withColumnRenamed("count", "a")
-        scored = _scored(_not_nested(candidates, nested_percent), counts)
+        scored = scratch.table(_scored(_not_nested(candidates, nested_percent), counts), "scores")
         order = [F.desc("score"), F.desc("a"), "phrase"]
-        best = top_per_group(scored, ["lang"], order, per_language, "rank")
+        contenders = _contenders(scored, per_language)
+        best = top_per_group(contenders, ["lang"], order, per_language, "rank")
         totals = counts.where("n_words = 0").select("lang", F.col("count").alias("n"))
         ranking = splittable_join(best, totals, ["lang"]).select(
             "lang", F.col("rank").cast("bigint"), "phrase", "a", "l", "r", "n", "score"
@@ -242,3 +245,24 @@ def _scored(candidates: DataFrame, counts: DataFrame) -> DataFrame:
     score = quotient(a * a * SCORE_SCALE, left * right).alias("score")
     lowest = F.min(F.struct(score, "cut", "l", "r")).alias("lowest")
     return cuts.groupBy("lang", "phrase", "a").agg(lowest).select("lang", "phrase", "a", "lowest.*")
+
+
+def _contenders(scored: DataFrame, n_best: int) -> DataFrame:
+    """Leave out the phrases that a histogram of their language shows ``n_best`` others to beat.
+
+    What remains to be ranked in one task then depends on ``n_best`` rather than on the corpus.
+    """
+    graded = scored.withColumn("grade", F.floor(_GRADES_PER_E * F.log1p("score")))
+    histograms = graded.groupBy("lang", "grade").count().groupBy("lang")
+    best_first = F.sort_array(F.collect_list(F.struct("grade", "count")), asc=False)
+
+    def until_enough(so_far: Column, step: Column) -> Column:
+        further = step.withField("count", so_far["count"] + step["count"])
+        return F.when(so_far["count"] < n_best, further).otherwise(so_far)
+
+    def lowest(steps: Column) -> Column:
+        return F.aggregate(F.slice(steps, 2, F.size(steps)), steps[0], until_enough)["grade"]
+
+    floors = histograms.agg(let(best_first, lowest).alias("lowest"))
+    contenders = splittable_join(graded, floors, ["lang"]).where("grade >= lowest")
+    return contenders.select(*scored.columns)
