@@ -14,19 +14,24 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyloom.llm.columns import ordered_id
 from keyloom.llm.jaccard import near_duplicates
 from keyloom.llm.jobs import WORD_TOKENIZER, quality_model, read_table, spread
 from keyloom.llm.packing import assemble_sequences, pack_documents
 from keyloom.llm.quality_classifier import score_quality
-from keyloom.llm.quality_rules import apply_quality_rules
+from keyloom.llm.quality_rules import LineLimits, apply_quality_rules
 from keyloom.llm.scratch import Scratch, lasting_table
 from keyloom.llm.suffix_dedup import remove_repeated_bytes
 from keyloom.session import build_session
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip each source's boilerplate, and drop short, repetitive and depleted documents."""
-    judged = apply_quality_rules(_wrapped(spread(docs), "source"))
+    """Strip each source's boilerplate, and drop short, repetitive and depleted documents.
+
+    Copies do not deplete one another here, so that the near-duplicate stage can keep one of them.
+    """
+    limits = LineLimits(copies_count_once=True)
+    judged = apply_quality_rules(_wrapped(spread(docs), "source"), limits)
     return _unwrapped(judged.where("kept"), F.col("clean_text"))
 
 
@@ -38,10 +43,12 @@ def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates. Repeated rows become one."""
-    grouped = near_duplicates(_wrapped(docs), count_links=False)
-    firsts = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    firsts = firsts.withColumn("content", F.xxhash64("text"))
-    return _unwrapped(firsts.dropDuplicates(["doc_id", "content"]))
+    key = {"id": ordered_id(), "content": F.xxhash64("text")}
+    rows = _wrapped(docs).withColumns(key)
+    grouped = near_duplicates(rows, count_links=False)
+    firsts = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(*key)
+    # The texts move once, since dropping repeats leaves them where the join needs them.
+    return _unwrapped(rows.dropDuplicates(list(key)).join(firsts.distinct(), list(key)))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
