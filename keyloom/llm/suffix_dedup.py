@@ -19,6 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,17 +114,21 @@ def _periodic_strings(data: np.ndarray, offsets: np.ndarray, length: int) -> tup
     """The long ranges of offsets whose string also starts one and two short periods earlier.
 
     The first two occurrences of a string are never among them, so every other tie is still found.
+    Only the surroundings of two neighbouring samples that recur a period later are searched.
     """
-    eight, nothing = arrays.eight_bytes(data), np.empty(0, np.int64)
+    nothing = np.empty(0, np.int64)
+    if len(data) <= _MAX_PERIOD:
+        return nothing, nothing
     samples, found = np.arange(0, len(data) - _MAX_PERIOD, length), [(nothing, nothing)]
-    unexplained = np.ones(len(samples), bool)
+    ahead = sliding_window_view(arrays.eight_bytes(data)[:-1], _MAX_PERIOD + 1)[::length]
+    recurs, unexplained = ahead == ahead[:, :1], np.ones(len(samples), bool)
     for period in range(1, _MAX_PERIOD + 1):
-        echoes = (eight[samples] == eight[samples + period]) & unexplained
-        if not (echoes[1:] & echoes[:-1]).any():
+        echoes = recurs[:, period] & unexplained
+        hints = samples[:-1][echoes[1:] & echoes[:-1]]
+        if not len(hints):
             continue
-        repeats = np.concatenate(([False], data[period:] == data[:-period], np.zeros(period, bool)))
-        repeats[np.maximum(offsets[:, None] - np.arange(period), 0)] = False
-        starts, ends = np.flatnonzero(repeats[1:] != repeats[:-1]).reshape(-1, 2).T
+        around = np.clip([hints - length, hints + 2 * length + 8], 0, len(data) - period)
+        starts, ends = _echoing_runs(data, offsets, period, *arrays.merge_intervals(*around))
         is_long = ends - starts >= period + 2 * length
         starts, ends = starts[is_long] + 2 * period, ends[is_long] + period - length + 1
         found.append((starts, ends))
@@ -131,6 +136,20 @@ def _periodic_strings(data: np.ndarray, offsets: np.ndarray, length: int) -> tup
     return arrays.merge_intervals(*map(np.concatenate, zip(*found)))
 
 
+def _echoing_runs(
+    data: np.ndarray, offsets: np.ndarray, period: int, lows: np.ndarray, highs: np.ndarray
+) -> np.ndarray:
+    """Within given ranges, the starts and ends of runs of bytes that recur a period later."""
+    edges = []
+    for low, high in zip(lows, highs):
+        repeats = np.zeros(high - low + 2, bool)
+        repeats[1:-1] = data[low:high] == data[low + period : high + period]
+        borders = offsets[slice(*np.searchsorted(offsets, [low, high + period]))] - low
+        repeats[np.clip(borders[:, None] - np.arange(period), 0, len(repeats) - 1)] = False
+        edges.append(low + np.flatnonzero(repeats[1:] != repeats[:-1]))
+    return np.concatenate(edges).reshape(-1, 2).T
+
+
 def _anchors(texts: pa.Table, length: int, n_choices: int) -> list[np.ndarray]:
     """Each anchor's hash, and the places in the block where its strings start and end."""
     data, offsets = arrays.bytes_of(texts["text"])

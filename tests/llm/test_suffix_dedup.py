@@ -8,10 +8,10 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from keyloom.llm import blocks
+from keyloom.llm import arrays, blocks
 from keyloom.llm.doubling import RUNS, double_prefixes
 from keyloom.llm.scratch import Scratch
-from keyloom.llm.suffix_dedup import remove_repeated_bytes
+from keyloom.llm.suffix_dedup import _periodic_strings, remove_repeated_bytes
 from keyloom.session import configured
 from tests.llm.corpora import docs_frame, edited, odd_docs, prose
 from tests.support import assert_rows, frame, rows_of
@@ -83,6 +83,24 @@ def test_runs_of_short_patterns_and_what_ties_with_their_ends(spark, many_blocks
     assert_as_brute_force(spark, [*docs, (60, "q" * 9 * length), (61, "q" * length)], length)
 
 
+@pytest.mark.parametrize("length", [3, 12, 200])
+def test_strings_are_spared_a_rank_only_after_two_occurrences_in_their_text(length):
+    draw, patterns = random.Random(length), [b"x", b"\0", b"ab", b"aab", b"0123456789" * 3 + b"!"]
+
+    def run():
+        return (draw.choice(patterns) * 8 * length)[: draw.randrange(8 * length)]
+
+    texts = [b"".join(run() for _ in range(draw.randrange(4))) for _ in range(200)]
+    data, offsets = arrays.bytes_of(pa.array(texts))
+    starts, ends = _periodic_strings(data, offsets, length)
+    assert len(starts) > 20
+    for start, end, row in zip(starts, ends, offsets.searchsorted(starts, "right") - 1):
+        text = texts[row]
+        for at in range(start - offsets[row], end - offsets[row]):
+            string = text[at : at + length]
+            assert len(string) == length and 0 < text.find(string, text.find(string) + 1) < at
+
+
 def test_huge_runs_of_one_pattern_take_little_memory(spark, monkeypatch):
     finish = blocks.table_of
 
