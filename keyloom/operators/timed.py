@@ -42,13 +42,12 @@ class Batch:
         The condition sees the columns ``reading``, by default all, as they are before the batch.
         """
         before = self.table.visible_at(self.at).select(*reading)
-        applied = upserts.last_applied(before, writes, condition)
+        applied, outcomes = upserts.judge_updates(before, writes, condition)
         cells = {
             name: F.when(upserts.is_written(name), self._whole(name, upserts.written_value(name)))
             for name in writes.value_columns(self.table.shape)
         }
-        outcomes = *self.outcomes, upserts.outcomes(before, writes, condition)
-        return replace(self._adding(applied, cells), outcomes=outcomes)
+        return replace(self._adding(applied, cells), outcomes=(*self.outcomes, outcomes))
 
     def accumulate(self, deltas: DataFrame, *changes: Change, sequence: str) -> Batch:
         """Add the changes that :func:`keyloom.operators.deltas.accumulate` would make."""

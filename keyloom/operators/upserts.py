@@ -17,6 +17,7 @@ from keyloom.functions.columns import quoted
 from keyloom.functions.nested import comparable_sql
 from keyloom.operators.joins import full_join
 from keyloom.operators.lookup import lookup
+from keyloom.session import materialize
 from keyloom.table import KeyedTable
 
 # After `with_changes`: true where the key was stored before, null where it is new.
@@ -105,7 +106,8 @@ def update_if(table: KeyedTable, writes: Writes, condition: Column) -> DataFrame
     The condition sees the update's own columns and, as the struct ``stored``, the table's selected
     columns as they were before this batch.
     """
-    changes = last_applied(table, writes, condition)
+    paired = lookup(writes.bound_to(table), table, into="stored")
+    changes = _last_writes(table, writes, paired.where(condition))
     return overwrite(table, with_changes(table, changes, "left"), _new_values(table, writes))
 
 
@@ -114,20 +116,18 @@ def outcomes(table: KeyedTable, writes: Writes, condition: Column) -> DataFrame:
 
     The condition is as in :func:`update_if`, with ``stored`` null for a key that the table lacks.
     """
-    key = table.key.columns
-    judged = lookup(writes.bound_to(table), table, how="left", into="stored")
-    judged = judged.withColumn(_APPLIES, condition.eqNullSafe(True))
-    if writes.order:
-        judged = judged.select(*key, writes.order, _APPLIES).distinct()
-    applies = F.col(_APPLIES)
-    counts = F.count_if(applies).alias("n_applied"), F.count_if(~applies).alias("n_refused")
-    return judged.groupBy(*key).agg(*counts)
+    return _tallied(table, writes, _judged(table, writes, condition))
 
 
-def last_applied(table: KeyedTable, writes: Writes, condition: Column) -> DataFrame:
-    """Per key, what its updates that meet ``condition`` write; see :func:`is_written`."""
-    paired = lookup(writes.bound_to(table), table, into="stored")
-    return _last_writes(table, writes, paired.where(condition))
+def judge_updates(
+    table: KeyedTable, writes: Writes, condition: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Per key, what :func:`update_if` would write (see :func:`is_written`), and its outcomes.
+
+    Both come from one join with the table, which runs now. Updates of absent keys are refused.
+    """
+    judged = materialize(_judged(table, writes, F.when(F.isnotnull("stored"), condition)), "judged")
+    return _last_writes(table, writes, judged.where(_APPLIES)), _tallied(table, writes, judged)
 
 
 def is_written(column: str) -> Column:
@@ -158,6 +158,22 @@ def overwrite(table: KeyedTable, joined: DataFrame, values: Mapping[str, Column]
     return joined.select(*[values.get(c, F.col(c)).alias(c) for c in table.rows.columns])
 
 
+def _judged(table: KeyedTable, writes: Writes, condition: Column) -> DataFrame:
+    """What each statement writes, and whether it meets ``condition``."""
+    paired = lookup(writes.bound_to(table), table, how="left", into="stored")
+    needed = *table.key.columns, *writes.value_columns(table), writes.order, writes.named
+    applies = condition.eqNullSafe(True).alias(_APPLIES)
+    return paired.select(*dict.fromkeys(filter(None, needed)), applies)
+
+
+def _tallied(table: KeyedTable, writes: Writes, judged: DataFrame) -> DataFrame:
+    key, applies = table.key.columns, F.col(_APPLIES)
+    if writes.order:
+        judged = judged.select(*key, writes.order, _APPLIES).distinct()
+    counts = F.count_if(applies).alias("n_applied"), F.count_if(~applies).alias("n_refused")
+    return judged.groupBy(*key).agg(*counts)
+
+
 def _last_writes(table: KeyedTable, writes: Writes, rows: DataFrame) -> DataFrame:
     """Per key and column C: ``_has_C``, whether it is written, and ``_new_C``, the winner."""
     aggregates = []

@@ -160,6 +160,17 @@ def test_elements_keep_their_own_expiry_through_changes_and_conditions(spark, wa
     assert_rows(table.to_df(20 * SECOND), lasting)
 
 
+def test_an_update_of_an_absent_key_is_refused_whatever_its_condition(spark, table):
+    def fill_in(batch, statements):
+        return batch.update_if(Writes(statements, ["v"]), F.isnull("stored.v"))
+
+    table = save(table, frame(spark, TABLE, [("a", 1, 1, None), ("b", 1, 1, "set")]), timestamp=0)
+    updates = frame(spark, "k string, n int, v string", [(k, 1, "new") for k in "abc"])
+    table = mutate_at(table, updates, fill_in, SECOND)
+    assert_rows(table.to_df(), [("a", 1, 1, "new"), ("b", 1, 1, "set")])
+    assert (table.state.progress["n_applied"], table.state.progress["n_refused"]) == (1, 2)
+
+
 def test_a_batch_does_not_revive_what_a_later_delete_covers(spark, table):
     def count(batch, deltas):
         return batch.accumulate(deltas, CounterAdd("u", F.lit(1)), sequence="n")
