@@ -3,11 +3,14 @@
 Each key has one small record in Spark's state store, with a timeout in event time. No silence fits
 inside a period as long as the allowed gap, so every task first reduces its rows to one stretch per
 key and period. A key with a third of all rows thus reaches its state as a few rows from each task.
+
+Spark takes far longer to hand an entry of the store to Python than a record takes to update. So a
+group of keys can share an entry, which times out when the first of them is due.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from functools import partial
 from operator import attrgetter
@@ -19,7 +22,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from keyloom.functions.clock import (
     END_OF_TIME,
@@ -31,16 +33,31 @@ from keyloom.functions.clock import (
 from keyloom.functions.columns import quotient
 from keyloom.keys import Key, Names, as_names
 from keyloom.operators.screening import no_nulls, screen
+from keyloom.session import small_frame
+from keyloom.sources.stored import StoredTable
 from keyloom.sources.warehouse import Warehouse
 from keyloom.streaming.sink import keep_current
 
-_STATE = "first long, last long, due long, n_rows long, valued long, value string, alerted boolean"
-_ALERT = "last_at long, resumed_at long, n_rows long, last_value string"
+_STATE = (
+    "records array<struct<key string, alerted boolean, "
+    "first long, last long, due long, n_rows long, valued long, value string>>"
+)
+_ALERT = "key string, last_at long, resumed_at long, n_rows long, last_value string"
 _COMPLETED = {
     "resumed_at": "max(resumed_at)",
     "n_rows": "max(n_rows)",
     "last_value": "max_by(last_value, n_rows)",
 }
+# A key is kept as JSON, which by default would cut times to milliseconds.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
+# In the table's progress: into how many groups the keys were dealt when the stream first started.
+_N_GROUPS = "state_groups"
+_KEYS_PER_GROUP = 32
+_GROUP_PER_KEY = 2**62
 _MAX_HELD_ROWS = 1 << 18
 # Up to this time, in the year 2223, a thousand times the microseconds still fit in 64 bits.
 _EXACT_UNTIL = 8 * 10**15
@@ -76,6 +93,7 @@ def stream_silences(
     at: Instant,
     gap: timedelta,
     value: str,
+    expected_keys: int | None = None,
     **options: Any,
 ) -> StreamingQuery:
     """Keep a table of the times when a key had no row for more than ``gap``.
@@ -88,30 +106,45 @@ def stream_silences(
     Rows may come in any order within a batch, and batches should advance in time. A row that is
     late all the same withdraws no alert: it counts towards its key's current rows, or ends its
     silence. Rows without a key or a time are ignored. The options are those of `keep_current`.
+
+    Given ``expected_keys``, a rough count of all the keys there will be, a few dozen share an entry
+    of the state, which is much faster if batches touch most of them. It never changes the alerts,
+    and only its value at the stream's first start counts.
     """
     by, gap_micros = as_names(by), gap // timedelta(microseconds=1)
     if gap_micros < 1:
         raise ValueError("A silence lasts some time")
-    keys = [f"key_{place}" for place in range(len(by))]
-    rows = stream.select(*by, instant_micros(stream, at), value).toDF(*keys, "at", "value")
-    stretches = _stretches(screen(rows, no_nulls(*keys, "at")).accepted, keys, gap_micros)
-    schema = StructType([*rows.select(*keys).schema.toNullable(), *StructType.fromDDL(_ALERT)])
-    alerts = stretches.groupBy(*keys).applyInPandasWithState(
-        partial(_watch, gap_micros, schema.names),
-        schema,
-        _STATE,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
+    rows = screen(stream, no_nulls(*by)).accepted
+    rows = rows.select(F.to_json(F.struct(*by), _EXACT_TIMES), instant_micros(stream, at), value)
+    stretches = _stretches(rows.toDF("key", "at", "value").dropna(subset="at"), gap_micros)
+
+    def typed(alerts: DataFrame) -> DataFrame:
+        key = F.from_json("key", stream.select(*by).schema, _EXACT_TIMES)
+        return alerts.select(
+            *[key[name].alias(name) for name in by],
+            from_epoch_micros("last_at").alias("last_at"),
+            from_epoch_micros("resumed_at").alias("resumed_at"),
+            "n_rows",
+            F.col("last_value").cast(stream.schema[value].dataType),
+        )
+
+    schema = typed(small_frame(warehouse.spark, [], _ALERT)).schema
+    table = warehouse.create_table(target, schema, Key(by, ("last_at",))).merging_by(_COMPLETED)
+    table = _with_groups(table, expected_keys)
+    group = F.pmod(F.xxhash64("key"), F.lit(table.state.progress[_N_GROUPS])).alias("group")
+    groups = stretches.select(group, "*").groupBy("group")
+    alerts = groups.applyInPandasWithState(
+        partial(_watch, gap_micros), _ALERT, _STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
-    alerts = alerts.select(
-        *[F.col(key).alias(name) for key, name in zip(keys, by)],
-        from_epoch_micros("last_at").alias("last_at"),
-        from_epoch_micros("resumed_at").alias("resumed_at"),
-        "n_rows",
-        F.col("last_value").cast(stream.schema[value].dataType),
-    )
-    table = warehouse.create_table(target, alerts.schema, Key(by, ("last_at",)))
-    return keep_current(table.merging_by(_COMPLETED), alerts, **options)
+    return keep_current(table, typed(alerts), **options)
+
+
+def _with_groups(table: StoredTable, expected_keys: int | None) -> StoredTable:
+    """Fix the number of groups for good, since with another a key would not find its record."""
+    if _N_GROUPS in table.state.progress:
+        return table
+    n_groups = _GROUP_PER_KEY if expected_keys is None else expected_keys // _KEYS_PER_GROUP + 1
+    return table.publish(progress={**table.state.progress, _N_GROUPS: max(n_groups, 1)})
 
 
 def _ticks(micros: Column) -> Column:
@@ -124,15 +157,15 @@ def _ticks(micros: Column) -> Column:
     return exact + quotient(micros, MICROS_PER_SECOND) + END_OF_TIME // MICROS_PER_SECOND
 
 
-def _stretches(rows: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
+def _stretches(rows: DataFrame, gap: int) -> DataFrame:
     """Each task's rows as one stretch per key and ``period``, under a watermark that drops none."""
     at = F.col("at")
     valued = F.when(F.isnull("value"), -END_OF_TIME).otherwise(at)
     one, text = F.lit(1).cast("long"), F.col("value").cast("string")
     single = _Stretch(at, at, _ticks(at + gap), one, valued, text)
-    rows = rows.select(*keys, at - F.pmod(at, F.lit(gap)), *single)
-    rows = rows.toDF(*keys, "period", *_Stretch._fields)
-    merged = rows.mapInArrow(partial(_merge_periods, [*keys, "period"]), rows.schema.toNullable())
+    rows = rows.select("key", at - F.pmod(at, F.lit(gap)), *single)
+    rows = rows.toDF("key", "period", *_Stretch._fields)
+    merged = rows.mapInArrow(partial(_merge_periods, ["key", "period"]), rows.schema.toNullable())
     timed = merged.select(F.timestamp_millis(_ticks(F.col("last"))).alias("clock"), "*")
     timed = timed.withWatermark("clock", "0 seconds")
     # Timeouts need the watermarked column, but Spark would drop the rows that are late by it.
@@ -161,34 +194,43 @@ def _merge_periods(by: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator
 
 
 def _watch(
-    gap: int, columns: list[str], key: tuple, frames: Iterable[pd.DataFrame], state: GroupState
+    gap: int, group: tuple, frames: Iterable[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Take in a key's new stretches, or its timeout, and give its new and completed alerts."""
-    current, alerted = (_Stretch(*state.get[:-1]), state.get[-1]) if state.exists else (None, False)
+    """Take in a group's new stretches, or its timeout, and give its new and completed alerts."""
+    records = state.get[0] if state.exists else []
+    latest = {key: _Stretch(*fields) for key, _, *fields in records}
+    alerted = {key for key, is_alerted, *_ in records if is_alerted}
     silences = []
-    for stretch in [] if state.hasTimedOut else _in_order(frames):
+    for key, stretch in [] if state.hasTimedOut else _in_order(frames):
+        current = latest.get(key)
         advances = current and stretch.last > current.last
-        if advances and (alerted or stretch.first - current.last > gap):
-            silences.append((current, max(stretch.first, current.last)))
-            current, alerted = None, False
-        current = current.joined(stretch) if current else stretch
-
-    if not alerted and current.due < state.getCurrentWatermarkMs():
-        silences.append((current, None))
-        alerted = True
-    state.update((*current, alerted))
-    if not alerted:
-        state.setTimeoutTimestamp(current.due)
+        if advances and (key in alerted or stretch.first - current.last > gap):
+            silences.append((key, current, max(stretch.first, current.last)))
+            alerted.discard(key)
+            current = None
+        latest[key] = current.joined(stretch) if current else stretch
+
+    now, deadlines = state.getCurrentWatermarkMs(), []
+    for key in latest.keys() - alerted:
+        if latest[key].due < now:
+            silences.append((key, latest[key], None))
+            alerted.add(key)
+        else:
+            deadlines.append(latest[key].due)
+    state.update(([(key, key in alerted, *own) for key, own in latest.items()],))
+    if deadlines:
+        state.setTimeoutTimestamp(min(deadlines))
     if silences:
-        alerts = [(*key, own.last, end, own.n_rows, own.value) for own, end in silences]
-        yield pd.DataFrame(alerts, columns=columns, dtype=object)
+        alerts = [(key, own.last, end, own.n_rows, own.value) for key, own, end in silences]
+        yield pd.DataFrame(alerts, columns=["key", "last_at", *_COMPLETED], dtype=object)
 
 
-def _in_order(frames: Iterable[pd.DataFrame]) -> list[_Stretch]:
-    """One stretch per period, however many tasks sent one."""
-    periods: dict[int, _Stretch] = {}
+def _in_order(frames: Iterable[pd.DataFrame]) -> list[tuple[str, _Stretch]]:
+    """One stretch per key and period, however many tasks sent one, beside its key."""
+    periods: dict[tuple[str, int], _Stretch] = {}
     for frame in frames:
-        for period, *fields in frame.to_numpy(object)[:, -1 - len(_Stretch._fields) :].tolist():
-            stretch = _Stretch(*fields)
-            periods[period] = stretch.joined(periods[period]) if period in periods else stretch
-    return sorted(periods.values(), key=_last)
+        rows = frame.to_numpy(object)[:, -2 - len(_Stretch._fields) :]
+        for key, period, *fields in rows.tolist():
+            stretch, known = _Stretch(*fields), periods.get((key, period))
+            periods[key, period] = stretch.joined(known) if known else stretch
+    return [(key, periods[key, period]) for key, period in sorted(periods)]

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from datetime import date, timedelta
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -197,8 +198,10 @@ def follow_silences(warehouse: Warehouse, readings: DataFrame, **options: Any) -
 def stream_silent_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts after all readings have been streamed in order of time."""
     readings = read(spark, data_dir, "readings")
+    n_rows, n_videos = readings.agg(F.count("*"), F.approx_count_distinct("video_id")).first()
+    follow = partial(follow_silences, expected_keys=n_videos)
     batches = _in_even_batches(readings, "read_at")
-    warehouse = _resumed_for_each(spark, data_dir, follow_silences, readings.count(), batches)
+    warehouse = _resumed_for_each(spark, data_dir, follow, n_rows, batches)
     alerts = warehouse.table(SILENT_VIDEOS).to_df()
     return alerts.withColumnsRenamed({"n_rows": "n_readings", "last_value": "last_views"})
 

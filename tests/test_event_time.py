@@ -101,16 +101,17 @@ def test_published_open_and_late_rows_add_up_after_every_stop(warehouse, arrive)
     assert_rows(warehouse.scan("a.hours").to_df(), [(hour(0), 1), (hour(1), 1), (hour(2), 2)])
 
 
-def watch(warehouse, stream):
-    columns = {"by": "k", "at": "at", "value": "id"}
-    query = stream_silences(warehouse, "a.alerts", stream, gap=3 * HOUR, **columns)
+def watch(warehouse, stream, **options):
+    options = {"by": "k", "at": "at", "value": "id", **options}
+    query = stream_silences(warehouse, "a.alerts", stream, gap=3 * HOUR, **options)
     query.awaitTermination()
     return query
 
 
-def test_an_alert_is_raised_by_the_streams_time_alone_and_completed_later(warehouse, arrive):
+@pytest.mark.parametrize("n_keys", [None, 3], ids=["apart", "grouped"])
+def test_an_alert_is_raised_by_the_streams_time_and_completed_later(warehouse, arrive, n_keys):
     def alerts_after(*rows):
-        watch(warehouse, arrive(rows))
+        watch(warehouse, arrive(rows), expected_keys=n_keys)
         return rows_of(warehouse.scan("a.alerts").to_df())
 
     big = 2**53 + 1
@@ -125,6 +126,23 @@ def test_an_alert_is_raised_by_the_streams_time_alone_and_completed_later(wareho
     ]
 
 
+def test_grouped_keys_stay_exact_and_keep_their_group_after_a_restart(warehouse, arrive):
+    def follow(n_keys, *rows):
+        since = f"TIMESTAMP_NTZ '{hour(2.5) + TICK}' AS since"
+        stream = arrive(rows).selectExpr("*", "binary(k) AS raw", since)
+        return watch(warehouse, stream, by=["k", "id", "raw", "since"], expected_keys=n_keys)
+
+    big, odd = 2**53, '"\\é\n'
+    follow(3, (big, odd, hour(0)), (big + 1, odd, hour(1)), (big, "", hour(2)))
+    query = follow(10**6, (big, odd, hour(5)))
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    rest = odd.encode(), hour(2.5) + TICK
+    assert_rows(
+        warehouse.scan("a.alerts").to_df().drop("n_rows", "last_value"),
+        [(odd, big, *rest, hour(0), hour(5)), (odd, big + 1, *rest, hour(1), None)],
+    )
+
+
 def test_silences_equal_the_batch_answer_with_one_record_per_key(spark, warehouse, monkeypatch):
     monkeypatch.setattr("keyloom.streaming.silences._MAX_HELD_ROWS", 50)
     rng, start = random.Random(6), datetime(1969, 12, 30)
