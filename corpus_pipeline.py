@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyloom.llm.columns import ordered_id
+from keyloom.llm.columns import WORD, ordered_id
 from keyloom.llm.jaccard import near_duplicates
 from keyloom.llm.jobs import WORD_TOKENIZER, quality_model, read_table, spread
 from keyloom.llm.packing import assemble_sequences, pack_documents
@@ -52,8 +52,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes or more that occurs twice. No document is dropped."""
-    return _unwrapped(remove_repeated_bytes(_wrapped(docs)), F.col("clean_text"))
+    """Cut out every passage of 200 bytes or more that occurs twice.
+
+    A document goes only if these cuts leave it without a word, so that it has nothing to pack.
+    """
+    cleaned, rest = remove_repeated_bytes(_wrapped(docs)), F.col("clean_text")
+    return _unwrapped(cleaned.where((F.size("removed_spans") == 0) | rest.rlike(WORD)), rest)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
