@@ -59,14 +59,23 @@ def test_repeated_passages_are_cut_out(spark):
     assert kept == [(1, "one<>two"), (2, "three[]"), docs[2]]
 
 
+def test_only_documents_that_the_cuts_leave_without_a_word_go(spark):
+    passage = prose(1, 60)
+    docs = [(1, f"<{passage}>"), (2, passage), (3, f" {passage}\n"), (4, ""), (5, " "), (6, None)]
+    kept = kept_by(corpus_pipeline.remove_repeated_passages, spark, docs)
+    assert kept == [(1, "<>"), (4, ""), (5, " "), (6, "")]
+
+
 @pytest.mark.parametrize("docs", [[], [*odd_docs(), (1, prose(1, 100_000))]], ids=["empty", "odd"])
 def test_every_stage_gives_exact_rows_for_empty_and_odd_tables(spark, docs):
     model, groups = quality_model(spark, SMALL), test_jaccard.brute_force(docs, 75, 5)
+    cut = [(row[0], row[-1]) for row in test_suffix_dedup.brute_force(docs, 200)]
+    left = [doc for doc, (_, text) in zip(cut, docs) if doc[1] == (text or "") or words_in(doc[1])]
     expected = {
         "quality_rules": [doc for doc in docs if len(words_in(doc[1])) >= 50],
         "quality_classifier": [doc for doc in docs if plain_score(model, doc[1]) >= 0.3],
         "near_duplicates": {doc for doc, group in zip(docs, groups) if group[2] == doc[0]},
-        "suffix_dedup": [(row[0], row[-1]) for row in test_suffix_dedup.brute_force(docs, 200)],
+        "suffix_dedup": left,
     }
     *stages, (_, pack) = corpus_pipeline.STAGES
     for name, stage in stages:
