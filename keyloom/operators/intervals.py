@@ -18,10 +18,16 @@ from keyloom.keys import Names, as_names
 from keyloom.operators.joins import splittable_join
 from keyloom.operators.screening import no_nulls
 from keyloom.operators.series import Series
+from keyloom.session import materialize
 from keyloom.table import KeyedTable
 
-# Each size of bin is 2^3 times the one before, so an interval lies in nine bins at most.
+# Testing a row against this many others is cheaper than shuffling copies of it into bins.
+_FEW_ROWS = 32
+# A bin is 2^shift microseconds wide, and each of a side's widths is 2^3 times the one before.
 _BITS_PER_LEVEL = 3
+_MAX_SHIFT = 63
+# In place of a shift, for a key whose rows all share one bin.
+_ALL_TIME = -1
 # The order in which things happen at one moment. Each is also what it takes off a running count.
 _ENTER, _PROBE, _LEAVE = -1, 0, 1
 
@@ -57,20 +63,25 @@ def overlap_join(left: Intervals, right: Intervals, on: Names, into: str = "foun
 
     Adds the right row as the struct ``into``, and the shared microseconds as ``overlap_us``.
 
-    An interval goes into bins about as wide as it is long, so lengths may differ by any factor. Two
-    intervals overlap if one holds the start of the other, and are paired only in that start's bin.
+    A key with few rows on either side is joined as it is, and its rows are not copied. Under other
+    keys two intervals meet in bins about as wide as the longer one, so lengths may differ by any
+    factor. They are paired only in the bin where their shared time starts.
     """
     on = as_names(on)
     ours, theirs = (
         side.in_micros(on).select(*on, F.struct("_start", "_end", "_row").alias(name))
         for name, side in (("_left", left), ("_right", right))
     )
-    starts = F.col("_left._start"), F.col("_right._start")
-    pairs = _starts_beside(ours, theirs, on).where(starts[0] >= starts[1])
-    pairs = pairs.unionByName(_starts_beside(theirs, ours, on).where(starts[0] < starts[1]))
-    shared = F.least("_left._end", "_right._end") - F.greatest(*starts)
+    start, end = F.greatest("_left._start", "_right._start"), F.least("_left._end", "_right._end")
+    crowded = materialize(_crowded_keys(ours, theirs, on), "crowded")
+    if crowded.isEmpty():
+        pairs = splittable_join(ours, theirs, on)
+    else:
+        sides = (_in_bins(side, crowded, on) for side in (ours, theirs))
+        pairs = splittable_join(*sides, [*on, "_shift", "_bin"])
+        pairs = pairs.where(F.col("_bin") == _bin_of(start))
     found = F.col("_right._row").alias(into)
-    return pairs.where(shared > 0).select("_left._row.*", found, shared.alias("overlap_us"))
+    return pairs.where(start < end).select("_left._row.*", found, (end - start).alias("overlap_us"))
 
 
 def overlaps_between_rows(table: KeyedTable, covers: Intervals) -> DataFrame:
@@ -151,21 +162,49 @@ def lookup_recent(
     return met.select("_probe.*", count, *results)
 
 
-def _starts_beside(starting: DataFrame, holding: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Pair each interval of ``starting`` with those of ``holding`` in the bins of its start."""
-    start, held = F.col(starting.columns[-1])["_start"], F.col(holding.columns[-1])
-    length = F.coalesce(F.try_subtract(held["_end"], held["_start"]), F.lit(END_OF_TIME))
-    level = F.floor(F.log2(length) / _BITS_PER_LEVEL).cast("int")
-    holding = holding.withColumn("_shift", level * _BITS_PER_LEVEL)
-    shifts = holding.agg(F.collect_set("_shift")).first()[0]
+def _crowded_keys(ours: DataFrame, theirs: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys with many rows on both sides, and the shifts that each side meets on the other."""
 
-    def bin_of(moment: Column) -> Column:
-        return F.call_function("shiftright", moment, F.col("_shift"))
+    def bits(side: str) -> Column:
+        # Gathered as bits, because collecting sets would make Spark sort all the rows.
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), _own_shift(side))
+        return F.bit_or(F.when(F.isnotnull(side), bit)).alias(side)
 
-    bins = F.explode(F.sequence(bin_of(held["_start"]), bin_of(held["_end"] - 1)))
-    starting = starting.withColumn("_shift", F.explode(F.lit(shifts).cast("array<int>")))
-    sides = starting.withColumn("_bin", bin_of(start)), holding.withColumn("_bin", bins)
-    return splittable_join(*sides, [*on, "_shift", "_bin"])
+    def shifts(side: str) -> Column:
+        return F.filter(F.sequence(F.lit(0), F.lit(_MAX_SHIFT)), lambda n: F.bit_get(side, n) == 1)
+
+    keys = ours.unionByName(theirs, allowMissingColumns=True).groupBy(*on)
+    fewest = F.least(F.count("_left"), F.count("_right")).alias("_fewest")
+    crowded = keys.agg(fewest, bits("_left"), bits("_right")).where(F.col("_fewest") > _FEW_ROWS)
+    met = F.struct(shifts("_right").alias("_left"), shifts("_left").alias("_right"))
+    return crowded.select(*on, met.alias("_met"))
+
+
+def _in_bins(rows: DataFrame, crowded: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Each interval once for every ``_shift`` and ``_bin`` in which it can meet the other side."""
+    side = rows.columns[-1]
+    wider = F.transform(F.col("_met")[side], lambda shift: F.greatest(shift, _own_shift(side)))
+    shifts = F.coalesce(F.array_distinct(wider), F.array(F.lit(_ALL_TIME)))
+    bins = F.sequence(_bin_of(F.col(side)["_start"]), _bin_of(F.col(side)["_end"] - 1))
+    # A generator drops its spent column by position, so it goes before those that pruning splits.
+    rows = splittable_join(rows, crowded, on, "left").select(shifts.alias("_shift"), *on, side)
+    return rows.withColumn("_shift", F.explode("_shift")).withColumn("_bin", F.explode(bins))
+
+
+def _own_shift(side: str) -> Column:
+    """The shift of the side's narrowest bins that are as wide as its interval is long.
+
+    The two sides never have the same, so no bin holds much shorter intervals of both.
+    """
+    interval, offset = F.col(side), int(side == "_right")
+    length = F.coalesce(F.try_subtract(interval["_end"], interval["_start"]), F.lit(END_OF_TIME))
+    level = F.ceil((F.log2(length) + offset) / _BITS_PER_LEVEL).cast("int")
+    return F.least(level * _BITS_PER_LEVEL, F.lit(_MAX_SHIFT)) - offset
+
+
+def _bin_of(moment: Column) -> Column:
+    shift = F.col("_shift")
+    return F.when(shift == _ALL_TIME, 0).otherwise(F.call_function("shiftright", moment, shift))
 
 
 def _with_key(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

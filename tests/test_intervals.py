@@ -64,6 +64,38 @@ def test_a_hot_key_is_joined_without_testing_all_its_pairs(spark, no_broadcast):
     assert overlap_join(side, side, on="k").count() == 3 * 200_000 - 2
 
 
+def test_crowded_and_sparse_keys_are_joined_together(spark):
+    ends = [(-4, key, at, at + 9) for key in ("hot", "rare") for at in (-(2**63), 2**63 - 10)]
+    ours = [*intervals(5, 200), *ends, (-3, "hot", -(2**63), 2**63 - 1)]
+    theirs = [*intervals(6, 150), *ends, (-3, "hot", 0, 2**63 - 1)]
+    sides = (Intervals(frame(spark, SPANS, rows), "since", "until") for rows in (ours, theirs))
+    pairs = [(*one, other, shared(one[1:], other[1:])) for one in ours for other in theirs]
+    found, expected = overlap_join(*sides, on="k"), [pair for pair in pairs if pair[-1]]
+    assert_rows(found, expected)
+    assert_rows(found.select("id", "found.until"), [(pair[0], pair[4][3]) for pair in expected])
+
+
+@pytest.mark.parametrize(("n_keys", "most_copies"), [(600, 1), (1, 2)])
+def test_intervals_of_many_lengths_are_shuffled_with_few_copies(
+    spark, no_broadcast, n_keys, most_copies
+):
+    rows = spark.range(3000).selectExpr(f"id % {n_keys} AS k", "id", "id * 1000000000 AS since")
+    short, long = (
+        Intervals(rows.selectExpr("*", f"since + {length} AS until"), "since", "until")
+        for length in ("shiftleft(7, id % 7 * 3)", "900000000")
+    )
+    totals = overlap_join(short, long, on="k").selectExpr("count(*)", "sum(overlap_us)")
+    assert max(output_rows(totals, "Exchange")) <= most_copies * 3000
+    assert_rows(totals, [(3000, sum(7 << n % 7 * 3 for n in range(3000)))])
+
+
+def test_short_intervals_do_not_meet_each_other_in_the_bins_of_long_ones(spark, no_broadcast):
+    until = "if(id = 0, 20000000, id * 100 + 50) AS until"
+    rows = spark.range(200_000).selectExpr("0 AS k", "id * 100 AS since", until)
+    side = Intervals(rows, "since", "until")
+    assert overlap_join(side, side, on="k").count() == 3 * 200_000 - 2
+
+
 @pytest.mark.parametrize("block_rows", [10_000, 6])
 def test_time_between_rows_is_credited_as_by_listing_overlaps(spark, block_rows):
     rng, covers = random.Random(4), intervals(3, 150)
