@@ -102,12 +102,21 @@ def _most_rows_of_an_id(docs: DataFrame) -> int:
     return docs.groupBy(ordered_id().alias("id")).count().agg(F.max("count")).first()[0]
 
 
+def outline(block: int, texts: pa.Table) -> pa.Table:
+    """A block with each text's ``length`` in its place, which is enough for positions and spans."""
+    return texts.select(_KEY).append_column("length", _lengths(texts))
+
+
 def text_positions(block: int, texts: pa.Table) -> np.ndarray:
     """The position of each text's first byte. One is skipped between texts, so none touch."""
-    lengths = pc.binary_length(texts["text"]).to_numpy().astype(np.int64)
+    lengths = _lengths(texts).to_numpy().astype(np.int64)
     return (block << PLACE_BITS) + offsets_of(lengths + 1)[:-1]
 
 
+def _lengths(texts: pa.Table) -> pa.ChunkedArray:
+    return pc.binary_length(texts["text"]) if "text" in texts.column_names else texts["length"]
+
+
 def by_position(rows: DataFrame, n_blocks: int) -> GroupedData:
     """Group rows by the block that their ``position`` lies in."""
     block = F.shiftright("position", PLACE_BITS).cast("int")

@@ -49,7 +49,8 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
         n_groups = blocks_for(spark, repeats.total("n_rows") * window)
         suspects = blocks.send(partial(_suspects, sketch, window, n_groups), n_groups, repeats)
         later = suspects.send(_later_windows, blocks.count).saved(scratch, "windows")
-        spans = lasting_table(blocks.rows(_covered, corpus.SPAN_ROWS, later), "spans")
+        outlines = blocks.map(corpus.outline)
+        spans = lasting_table(outlines.rows(_covered, corpus.SPAN_ROWS, later), "spans")
 
     def removed(first_copy: Column) -> dict[str, Column]:
         of_later_copy = corpus.whole_span_if(F.col("n_words") >= window)

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from keyloom.llm import window_dedup
+from keyloom.llm.blocks import Blocks
 from keyloom.llm.count_min import CountMin
 from keyloom.llm.window_dedup import remove_repeated_windows
 from tests.llm.corpora import docs_frame, edited, odd_docs, prose, rank_of, words_in
@@ -60,6 +61,21 @@ def test_a_sketch_that_suspects_every_window_changes_nothing(spark, monkeypatch)
     assert_as_brute_force(spark, [(n, edited(prose(1, 80), n, 3)) for n in range(8)])
 
 
+def test_texts_are_not_shuffled_to_meet_their_spans(spark, monkeypatch):
+    rows, n_bytes = Blocks.rows, []
+
+    def weighed(blocks, work, ddl, beside=None):
+        if beside is not None:
+            n_bytes.append(blocks.total("n_bytes"))
+        return rows(blocks, work, ddl, beside)
+
+    monkeypatch.setattr(Blocks, "rows", weighed)
+    docs = [(n, f"{prose(n, 2000)} {prose(0, 20)}") for n in range(1, 9)]
+    assert_as_brute_force(spark, docs + odd_docs())
+    for_suspects, for_spans = n_bytes
+    assert for_spans < for_suspects / 10
+
+
 def test_the_end_of_a_very_long_text_counts(spark):
     long = prose(1, 150_000)
     assert_as_brute_force(spark, [(1, long[-300:]), (2, long), (3, "x" * 1_000_000)])
