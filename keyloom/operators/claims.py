claim_with_ttl: settle most attempts in one ordered pass

Symptom: claim_with_ttl read 20.1 million rows to judge 717,319 plays.
Evidence: every round of link following scanned and shuffled all first claims again, the last lookup computed the holders three times, and the counts took a scan of their own. Only 26,774 attempts depend on links at all.
Fix: one ordered pass settles each burst's first claim and all that it refuses. Links and the lookup work on the remaining attempts, and the counts are taken while the outcomes are written.
Effect: at 1 GB of input CPU 640 -> 440 s, shuffle 3.20 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 1.51 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 268 -> 84 MB; at 6 GB of input CPU 2441 -> 1257 s, shuffle 27.37 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 30.55 -> 9.60 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 336 -> 403 MB; with hot keys, at 1 GB of input CPU 813 -> 410 s, shuffle 4.57 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 1.56 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 268 -> 101 MB.

@@ -1,8 +1,10 @@
 """Inserts that take a key only if it is free, and then hold it for a time to live.
 
 Whether an attempt succeeds depends on all earlier ones, yet no key has to pass through one task.
-An attempt after a pause of a whole lifetime succeeds for certain. Any success is followed by the
-first attempt after it expires, and those links are followed in steps that double in length.
+An attempt after a pause of a whole lifetime succeeds for certain and opens a burst. One ordered
+pass settles it and all that it refuses, which leaves only the attempts after its expiry. There, any
+success is followed by the first attempt after it expires, and those links are followed in steps
+that double in length.
 """
 
 from __future__ import annotations
@@ -34,24 +36,43 @@ def settle_claims(
         raise ValueError(f"A claim needs a time to live above zero, not {ttl}")
     life = duration_micros(attempts, ttl)
     timed = attempts.select(*key, attempt_id, instant_micros(attempts, at).alias("_time"))
+    bursts = materialize(_in_bursts(timed, key, attempt_id, life), "bursts")
+    time, opener_expiry = F.col("_time"), F.col("_opener._time") + life
+    settled = bursts.where(time < opener_expiry).select(*timed.columns, "_opener")
+    # The first attempt after the opener's expiry is certain too.
+    is_certain = (F.col("_prior") < opener_expiry).alias("_certain")
+    rest = bursts.where(time >= opener_expiry).select(*timed.columns, "_prior", is_certain)
+    rest = materialize(rest, "attempts")
+
     # Of attempts at one moment only the first can succeed.
-    firsts = timed.groupBy(*key, "_time").agg(F.min(attempt_id).alias("holder_id"))
-    holders = KeyedTable(_successes(firsts, list(key), life), Key(tuple(key), ("_time",)))
-    held = lookup_as_of(timed, holders, "_time", once_by=attempt_id)
-    return held.select(
+    moments = rest.where(F.col("_prior") < time).withColumnRenamed(attempt_id, "holder_id")
+    successes = materialize(_successes(moments, list(key), life), "holders")
+    holders = KeyedTable(successes, Key(tuple(key), ("_time",))).select("_time", "holder_id")
+    held = lookup_as_of(rest.select(*timed.columns), holders, "_time")
+    held = held.unionByName(settled.withColumnRenamed("_opener", "found"))
+    outcomes = held.select(
         *key,
         attempt_id,
         (F.col("found.holder_id") == F.col(attempt_id)).alias("applied"),
         "found.holder_id",
         from_epoch_micros(F.col("found._time") + life).alias("expires_at"),
     )
+    return outcomes.dropDuplicates([attempt_id])
+
+
+def _in_bursts(timed: DataFrame, key: Sequence[str], attempt_id: str, life: Column) -> DataFrame:
+    """Each attempt with the time of the ``_prior`` one, and the ``_opener`` of its burst."""
+    time, prior = F.col("_time"), F.col("_prior")
+    # Copies are merged first, since no cut could part them.
+    series = Series.of(timed.distinct(), key, ["_time", attempt_id], like=timed)
+    claim = F.struct(time, F.col(attempt_id).alias("holder_id"))
+    opening = F.when(prior.isNull() | (time >= prior + life), claim)
+    return series.shifted(time, {"_prior": -1}).filled_forward("_opener", opening).to_df()
 
 
-def _successes(firsts: DataFrame, key: list[str], life: Column) -> DataFrame:
+def _successes(moments: DataFrame, key: list[str], life: Column) -> DataFrame:
+    """The moments that are ``_certain`` to succeed, and those that links lead to from them."""
     place, time = [*key, "_time"], F.col("_time")
-    spaced = Series.of(materialize(firsts, "attempts"), key, "_time").shifted(time, {"_prior": -1})
-    is_certain = F.isnull("_prior") | (time >= F.col("_prior") + life)
-    moments = materialize(spaced.to_df().withColumn("_certain", is_certain), "moments")
 
     # A link matters only if it leads to an attempt that is not certain, and it then starts within
     # the same burst. In reverse time, the first attempt after an expiry is an as-of lookup.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from keyloom.keys import Key
@@ -44,9 +44,11 @@ def claim_keys(
     key = Key.of(key)
     screened = screen(feed, no_nulls(*key.columns, attempt_id, at)).computed_once()
     outcomes = settle_claims(screened.accepted, key.columns, attempt_id, at, ttl)
-    outcomes = materialize(outcomes, "claims")
-    n_applied, n_attempts = outcomes.agg(F.count_if("applied"), F.count("*")).first()
-    counts = {"n_applied": n_applied, "n_refused": n_attempts - n_applied}
+    # Counted in the writing stage, where Spark takes only one attempt of each task.
+    written, applied = Observation(), F.col("applied")
+    tallies = F.count_if(applied).alias("n_applied"), F.count_if(~applied).alias("n_refused")
+    outcomes = materialize(outcomes.observe(written, *tallies), "claims")
+    counts = written.get
     last = outcomes.groupBy(*key.columns).agg(
         F.max_by("holder_id", "expires_at").alias("holder_id"),
         F.max("expires_at").alias("expires_at"),

@@ -12,6 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from keyloom import KeyedTable, UnknownName, Warehouse, copy_table, mutate, save, save_to_many
+from keyloom.operators import claims as claim_operator
 from keyloom.operators.deltas import CounterAdd, accumulate
 from keyloom.operators.sizing import ShardBounds
 from keyloom.plans.cascade import cascade_delete
@@ -327,6 +328,36 @@ def test_claims_agree_with_trying_each_in_turn(spark, warehouse, small_blocks):
     assert claims.holders.quarantined().count() == 2
 
 
+def test_only_attempts_that_outlast_a_first_claim_are_looked_up(spark, warehouse, monkeypatch):
+    lookup_as_of, sizes = claim_operator.lookup_as_of, []
+
+    def measured(rows, *args, **options):
+        sizes.append(rows.count())
+        return lookup_as_of(rows, *args, **options)
+
+    monkeypatch.setattr(claim_operator, "lookup_as_of", measured)
+    pairs = [(n, "pairs", n // 2 * 100 + n % 2) for n in range(200)]
+    chain = [(200 + n, "chain", 4 * n) for n in range(6)]
+    attempts = [(n, key, seconds * 10**6) for n, key, seconds in pairs + chain]
+    feed = frame(spark, "id int, k string, at long", attempts)
+    claims = claim_keys(warehouse, "a.holders", feed, "k", 6, attempt_id="id", at="at")
+    assert_rows(claims.outcomes.select("id", "holder_id"), [(n, n - n % 2) for n in range(206)])
+    assert max(sizes) == 4
+
+
+@pytest.mark.parametrize("n_usable", [0, 1])
+def test_claims_of_null_and_repeated_ids(spark, warehouse, n_usable):
+    unusable = [(None, "a", 0), (5, None, 0), (6, "a", None)] * 2
+    # Both rows with the id 1 take their key, though only one of them is reported.
+    usable = [(1, "a", 0), (1, "b", 0), (2, "a", 0), (2, "a", 0), (3, "b", 1)] * n_usable
+    feed = frame(spark, "id int, k string, at long", usable + unusable)
+    claims = claim_keys(warehouse, "a.holders", feed, "k", 6, attempt_id="id", at="at")
+    expected = [(1, True, 1), (2, False, 1), (3, False, 1)] * n_usable
+    assert_rows(claims.outcomes.select("id", "applied", "holder_id"), expected)
+    assert (claims.n_applied, claims.n_refused) == (n_usable, 2 * n_usable)
+    assert_rows(claims.holders.quarantined().select("id", "k", "at"), unusable)
+
+
 def test_a_cascade_finishes_after_a_stop_and_then_finds_nothing(spark, warehouse):
     clips = [("gone", "cut", True), ("cut", "gone", False), ("recut", "cut", None)]
     clips += [("loop", "loop", False), ("stray", "unknown", False)]
