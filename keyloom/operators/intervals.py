@@ -143,17 +143,19 @@ def lookup_recent(
     """
     on = as_names(on)
 
-    def marks(side: Events, turn: int, **more: Column) -> DataFrame:
-        wait = duration_micros(side.rows, within) if turn == _LEAVE else 0
-        moment = instant_micros(side.rows, side.at) + wait
-        rows = side.rows.select(*on, moment, F.lit(turn), *more.values())
-        return _with_key(rows.toDF(*on, "_at", "_turn", *more), [*on, "_at"])
+    def marks(side: Events, **more: Column) -> DataFrame:
+        rows = side.rows.select(*on, instant_micros(side.rows, side.at), *more.values())
+        return _with_key(rows.toDF(*on, "_at", *more), [*on, "_at"])
 
     event = F.struct(*[F.col(column).alias(name) for name, column in latest.items()], F.lit(True))
+    enters = F.col("_turn") == _ENTER
+    wait = F.when(enters, 0).otherwise(duration_micros(events.rows, within))
+    probing = marks(probes, _turn=F.lit(_PROBE), _probe_id=F.col(probes.id), _probe=F.struct("*"))
     timeline = (
-        marks(events, _ENTER, _event_id=F.col(events.id), _event=event)
-        .unionByName(marks(probes, _PROBE, _probe_id=F.col(probes.id), _probe=F.struct("*")), True)
-        .unionByName(marks(events, _LEAVE, _event_id=F.col(events.id)), True)
+        marks(events, _event_id=F.col(events.id), _event=event)
+        .withColumn("_turn", F.explode(F.lit([_ENTER, _LEAVE])))
+        .withColumns({"_at": F.col("_at") + wait, "_event": F.when(enters, F.col("_event"))})
+        .unionByName(probing, True)
     )
     series = Series.of(timeline, on, ["_at", "_turn", "_event_id", "_probe_id"])
     found = series.filled_forward("_latest", "_event").running_sum(count, -F.col("_turn")).to_df()

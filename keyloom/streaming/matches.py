@@ -8,10 +8,12 @@ the result, together with how far each stream has come.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import timedelta
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -70,14 +72,18 @@ def stream_recent_matches(
     rule = {c: f"max_by({quoted(c)}, {quoted(count)})" for c in schema.names if c != probes.id}
     sink = BatchSink(warehouse.create_table(target, schema, probes.id).merging_by(rule))
 
+    def known(batch: Screened) -> DataFrame:
+        return held.table.to_df().unionByName(batch.accepted).dropDuplicates(["side", "id"])
+
     def add_batch(batch: DataFrame, batch_no: int) -> None:
         if held.has(batch_no):
             return
         floors = held.table.state.progress.get(_FLOORS, dict.fromkeys(sides, -END_OF_TIME))
         is_late = F.col("at") < _of_side(floors[PROBE], floors[EVENT])
-        screened = screen(Screened(batch), F.when(is_late, LATE))
-        known = held.table.to_df().unionByName(screened.accepted).dropDuplicates(["side", "id"])
-        with kept(known) as rows:
+        with (
+            _read_once(screen(Screened(batch), F.when(is_late, LATE))) as screened,
+            kept(known(screened)) as rows,
+        ):
             if not sink.has(batch_no):
                 sink.add(batch_no, matches(rows), screened)
             reached = rows.groupBy("side").agg(F.max("at") - duration_micros(rows, delay)).collect()
@@ -90,6 +96,19 @@ def stream_recent_matches(
     return sink.start(both, add_batch, **options)
 
 
+@contextmanager
+def _read_once(batch: Screened) -> Iterator[Screened]:
+    """Let matching, counting and quarantining share one reading of the feeds.
+
+    The copy stays on the executors' disks, which leaves their memory to the rows being matched.
+    """
+    batch.rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield Screened(batch.rows.select("*"))
+    finally:
+        batch.rows.unpersist()
+
+
 def _as_side(name: str, feed: Events, on: tuple[str, ...]) -> DataFrame:
     return feed.rows.select(
         F.lit(name).alias("side"),

@@ -7,8 +7,10 @@ from itertools import pairwise
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from keyloom import Events, Warehouse
+from keyloom.sources.stored import SaveReport
 from keyloom.streaming.feeds import read_feed, replay_in_order
 from keyloom.streaming.matches import held_table, stream_recent_matches
 from keyloom.streaming.silences import stream_silences
@@ -220,3 +222,20 @@ def test_held_rows_survive_stops_and_go_once_they_can_meet_nothing(warehouse, ar
     assert_rows(table.to_df(), expected)
     assert_rows(table.quarantined().select("probe", "reject_reason"), [(late, "late")])
     assert held() == [("event", "5"), ("probe", "4")]
+
+
+def test_a_batch_is_read_once_to_match_count_and_quarantine_it(spark, warehouse, arrive):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(key):
+        n_read.add(1)
+        return key
+
+    unusable = [(None, "a", hour(2)), (3, None, hour(2)), (4, "a", None)] * 2
+    probes = arrive([(1, "a", hour(2))] * 2 + unusable, feed="probes")
+    probes = probes.withColumn("k", F.udf(counted, "string").asNondeterministic()("k"))
+    table = match(warehouse, probes, arrive([(7, "a", hour(1))] * 2, feed="events"))
+    assert_rows(table.to_df(), [(1, "a", hour(2), 1, 7, hour(1))])
+    assert_rows(table.quarantined().select("probe.*"), unusable)
+    assert table.report == SaveReport(n_saved=4, n_rejected=6, n_written=1)
+    assert n_read.value == 8

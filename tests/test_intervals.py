@@ -132,3 +132,10 @@ def test_recent_events_are_counted_with_both_ends_included(spark, block_rows, wi
         latest = {"last_id": "id", "last_t": "t"}
         found = lookup_recent(*sides, "k", timedelta(microseconds=within), latest)
     assert_rows(found, list(recent_matches(*feeds, within)))
+
+
+def test_recent_events_are_read_once_to_enter_and_to_leave(spark):
+    sides = (Events(spark.range(n).selectExpr("id", "0 AS k"), "id", "id") for n in (3, 2))
+    found = lookup_recent(*sides, "k", timedelta(microseconds=1), {"last_id": "id"})
+    assert sorted(output_rows(found, "Range")) == [2, 3]
+    assert_rows(found, [(0, 0, 1, 0), (1, 0, 2, 1), (2, 0, 1, 1)])
