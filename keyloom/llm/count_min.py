@@ -46,8 +46,13 @@ class CountMin:
         edges = run_offsets(counters)
         return counters[edges[:-1]], np.diff(edges).astype(np.int32)
 
-    def repeats(self, blocks: Blocks, keys_of: Callable[[pa.Table], np.ndarray]) -> Blocks:
-        """Merge the blocks' sketches, and give each its ``counter``s with a ``total`` above 1."""
+    def repeats(
+        self, blocks: Blocks, keys_of: Callable[[pa.Table], np.ndarray], n_tags: int = 0
+    ) -> Blocks:
+        """Merge the blocks' sketches, and give each its ``counter``s with a ``total`` above 1.
+
+        Given ``n_tags``, those of the first row also get a ``tag`` below that number, for `tags`.
+        """
         slice_size = math.ceil(_DEPTH * self.width / self.n_slices)
 
         def sketch_block(block: int, records: pa.Table) -> tuple[Records, np.ndarray]:
@@ -55,7 +60,16 @@ class CountMin:
             senders = np.full(len(counters), block, np.int32)
             return {"counter": counters, "count": counts, "sender": senders}, counters // slice_size
 
-        return blocks.send(sketch_block, self.n_slices).send(_add_slice, blocks.count)
+        def merge_slice(number: int, parts: pa.Table) -> tuple[Records, np.ndarray]:
+            merged, senders = _add_slice(number, parts)
+            if not n_tags:
+                return merged, senders
+            counters, tags = merged["counter"], np.zeros(len(senders), np.int32)
+            in_first_row = counters < self.width
+            tags[in_first_row] = _tags(counters[in_first_row], senders[in_first_row], n_tags)
+            return {**merged, "tag": tags}, senders
+
+        return blocks.send(sketch_block, self.n_slices).send(merge_slice, blocks.count)
 
     def estimates(self, keys: np.ndarray, repeats: pa.Table | None) -> np.ndarray:
         """The estimated count of each of a block's keys, given that block's share of `repeats`."""
@@ -64,6 +78,16 @@ class CountMin:
         known, totals = pd.Index(repeats["counter"].to_numpy()), np.append(repeats["total"], 1)
         return np.min([totals[known.get_indexer(row)] for row in self._counters(keys)], axis=0)
 
+    def tags(self, keys: np.ndarray, repeats: pa.Table | None) -> np.ndarray:
+        """For each of a block's repeated keys, a hash of the set of blocks that hold it.
+
+        A key has the same tag in every block. Keys that the same blocks hold mostly share theirs.
+        """
+        if repeats is None:
+            return np.zeros(len(keys), np.int64)
+        known, tags = pd.Index(repeats["counter"].to_numpy()), np.append(repeats["tag"], 0)
+        return tags[known.get_indexer(next(self._counters(keys)))].astype(np.int64)
+
     def _counters(self, keys: np.ndarray) -> Iterator[np.ndarray]:
         """For each row of the sketch, the number of every key's counter in it."""
         for row in range(_DEPTH):
@@ -82,3 +106,10 @@ def _add_slice(number: int, parts: pa.Table) -> tuple[Records, np.ndarray]:
     rows = order[ranges(edges[repeated], sizes[repeated])]
     totals = np.repeat(totals[repeated], sizes[repeated])
     return {"counter": counters[rows], "total": totals}, senders[rows]
+
+
+def _tags(counters: np.ndarray, senders: np.ndarray, n_tags: int) -> np.ndarray:
+    """For each row of sorted counters, a hash of all the senders of its counter."""
+    edges = run_offsets(counters)
+    sums = np.add.reduceat(mix(senders.astype(np.uint64) + GOLDEN), edges[:-1])
+    return np.repeat(sums % np.uint64(n_tags), np.diff(edges))

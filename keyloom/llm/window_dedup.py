@@ -43,11 +43,15 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
     with Scratch(spark) as scratch:
         blocks = corpus.text_blocks(docs, texts).saved(scratch, "blocks")
         sketch = CountMin.for_blocks(blocks, BYTES_PER_WORD)
-        repeats = sketch.repeats(blocks, lambda rows: Words(rows["text"]).windows(window)[0])
-        repeats = repeats.saved(scratch, "repeats")
+        # As many tags as there are groups if every window is repeated.
+        n_tags = blocks.count * window
+        repeats = sketch.repeats(
+            blocks, lambda rows: Words(rows["text"]).windows(window)[0], n_tags
+        ).saved(scratch, "repeats")
         # A group gets as many words as a block has bytes.
         n_groups = blocks_for(spark, repeats.total("n_rows") * window)
-        suspects = blocks.send(partial(_suspects, sketch, window, n_groups), n_groups, repeats)
+        addressed = partial(_suspects, sketch, window, n_tags, n_groups)
+        suspects = blocks.send(addressed, n_groups, repeats)
         later = suspects.send(_later_windows, blocks.count).saved(scratch, "windows")
         outlines = blocks.map(corpus.outline)
         spans = lasting_table(outlines.rows(_covered, corpus.SPAN_ROWS, later), "spans")
@@ -64,6 +68,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
 def _suspects(
     sketch: CountMin,
     window: int,
+    n_tags: int,
     n_groups: int,
     block: int,
     texts: pa.Table,
@@ -73,10 +78,17 @@ def _suspects(
 
     A window that a smaller id in this very block holds is decided already. It travels without its
     words and to any group, so a window's own group hears of one document per block.
+
+    The windows of a shared passage overlap, and compress well only in the same parcel. So they go
+    by their common tag, to as many groups as they have copies. However common a passage is, each
+    of these groups then gets about one copy's worth of it.
     """
     words = Words(texts["text"])
     hashes, n_windows = words.windows(window)
-    chosen = sketch.estimates(hashes, repeats) > 1
+    n_copies = sketch.estimates(hashes, repeats)
+    chosen = n_copies > 1
+    hashes, n_copies = hashes[chosen], n_copies[chosen].astype(np.uint64)
+    groups = sketch.tags(hashes, repeats) * n_groups // n_tags + (hashes % n_copies).view(np.int64)
     firsts = ranges(words.offsets[:-1], n_windows)[chosen]
     rows = np.repeat(np.arange(len(texts)), n_windows)[chosen]
     ids = texts["first_id"].to_numpy()[rows]
@@ -97,7 +109,7 @@ def _suspects(
         "position": corpus.text_positions(block, texts)[rows] + places,
         "length": lengths.astype(np.int32),
     }
-    return records, np.where(decided, np.uint64(block), hashes[chosen]) % np.uint64(n_groups)
+    return records, np.where(decided, block, groups) % n_groups
 
 
 def _later_windows(group: int, suspects: pa.Table) -> tuple[Records, np.ndarray]:

@@ -1,14 +1,16 @@
 """Word-window deduplication against a brute-force version."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from keyloom.llm import window_dedup
-from keyloom.llm.blocks import Blocks
+from keyloom.llm.blocks import BLOCK_BYTES_SETTING, Blocks
 from keyloom.llm.count_min import CountMin
 from keyloom.llm.window_dedup import remove_repeated_windows
+from keyloom.session import configured
 from tests.llm.corpora import docs_frame, edited, odd_docs, prose, rank_of, words_in
 from tests.support import rows_of
 
@@ -76,6 +78,32 @@ def test_texts_are_not_shuffled_to_meet_their_spans(spark, monkeypatch):
     assert for_spans < for_suspects / 10
 
 
+def test_a_passage_travels_together_unless_it_is_common(spark, monkeypatch):
+    send, sent, counts = Blocks.send, [], []
+
+    def with_words(group, suspects):
+        ids = suspects["first_id"].to_numpy()[~suspects["decided"].to_numpy()]
+        return {"doc_id": ids, "receiver": np.full(len(ids), group)}
+
+    def watched(blocks, work, count, beside=None):
+        if work is window_dedup._later_windows:
+            sent.extend(rows_of(blocks.rows(with_words, "doc_id bigint, receiver bigint")))
+            counts.append(blocks.count)
+        return send(blocks, work, count, beside)
+
+    monkeypatch.setattr(Blocks, "send", watched)
+    pair = [(n, f"{prose(7, 300)} {n}") for n in (1000, 1001)]
+    crowd = [(n, f"{prose(8, 1000)} {n}") for n in range(2000, 2040)]
+    with configured(spark, {BLOCK_BYTES_SETTING: 30_000}):
+        assert_as_brute_force(spark, pair + crowd + odd_docs())
+
+    of_pair = Counter(group for doc_id, group in sent if doc_id == 1000)
+    assert sum(n for _, n in of_pair.most_common(2)) > 0.9 * of_pair.total()
+    of_crowd = Counter(group for doc_id, group in sent if doc_id in range(2000, 2040))
+    assert len(of_crowd) == counts[0] > 5
+    assert max(of_crowd.values()) < 1.5 * of_crowd.total() / len(of_crowd)
+
+
 def test_the_end_of_a_very_long_text_counts(spark):
     long = prose(1, 150_000)
     assert_as_brute_force(spark, [(1, long[-300:]), (2, long), (3, "x" * 1_000_000)])
